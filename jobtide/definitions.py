@@ -21,7 +21,7 @@ def with_views(statement: str) -> str:
     views, needed = _files("jobtide"), {}
 
     def include(text: str) -> None:
-        for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
+        for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text, re.IGNORECASE):
             if name in views and name not in needed:
                 include(views[name])
                 needed[name] = f"{name} AS (\n{views[name]})"
