@@ -1,5 +1,7 @@
 """What the text columns of a posting mean: dates, durations, flags and remote work."""
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ def text_date(text: Column | str) -> Column:
     return F.when(day.rlike(r"^\d{4}-\d\d-\d\d"), day.try_cast("date"))
 
 
+def seen_before(day: datetime.date) -> Column:
+    """Holds for a posting first seen before a day; null if it has no date."""
+    return text_date("first_seen") < day
+
+
 def duration_days() -> Column:
     """Days from a posting's first sighting to its last scan. Negative if the scan is dated earlier."""
     return F.datediff(text_date("last_processed_time"), text_date("first_seen"))

@@ -36,5 +36,5 @@ def folded(text: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """The distinct words of the folded text."""
-    return F.array_distinct(F.array_remove(F.split(folded(text), " "), ""))
+    """The distinct words of the folded text; none for a null."""
+    return F.coalesce(F.array_distinct(F.array_remove(F.split(folded(text), " "), "")), F.array())

@@ -1 +1,6 @@
-"""Recommendations, predictions and segments learned from postings, skills and feedback."""
+"""Learned models. Those that predict learn only from before a cutoff, so that later rows can judge them."""
+
+import datetime
+
+POSTING_CUTOFF = datetime.date(2024, 1, 1)
+FEEDBACK_CUTOFF = datetime.datetime(2024, 12, 23, tzinfo=datetime.UTC)

@@ -39,12 +39,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select(F.least("one", "other").alias("src"), F.greatest("one", "other").alias("dst"))
             .distinct()
         )
-    roots = moves.pop()
+    ends = moves.pop()
     while moves:
-        roots = _followed(moves.pop(), roots)
-    roots = materialize(roots)
-    components = roots.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(roots, components, ["target"]).select("node", "component", "size")
+        ends = _followed(moves.pop(), ends)
+    ends = materialize(ends)
+    components = ends.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup(ends, components, ["target"]).select("node", "component", "size")
 
 
 def _contraction(edges: DataFrame, seed: int) -> DataFrame:
@@ -62,6 +62,17 @@ def _followed(moves: DataFrame, onward: DataFrame) -> DataFrame:
     return joined.select("node", F.coalesce("onward", "target").alias("target"))
 
 
+def roots(moves: DataFrame) -> DataFrame:
+    """Where each ``node`` ends up by following its one ``target``, and that node's, as far as they lead.
+
+    There must be no cycle. Each pass doubles the distance covered.
+    """
+    moves = materialize(moves)
+    while not lookup(moves, moves.select(F.col("node").alias("target")), ["target"], "left_semi").isEmpty():
+        moves = materialize(_followed(moves, moves))
+    return moves
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each ``node`` of a graph with a positive ``weight`` per edge, its ``degree`` and its weighted PageRank.
 

@@ -28,3 +28,10 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(partitions, *by)
+
+
+def repeated(rows: DataFrame, times: Column, index: str, run_length: int = 10_000) -> DataFrame:
+    """Each row ``times`` times, at least once, numbered from 0 in ``index``. Many tasks share a long run."""
+    runs = rows.withColumn("_from", F.explode(F.sequence(F.lit(0), times - 1, F.lit(run_length))))
+    last = F.least(F.col("_from") + run_length, times) - 1
+    return spread(runs, *runs.columns).withColumn(index, F.explode(F.sequence("_from", last))).drop("_from")

@@ -29,13 +29,13 @@ def _duration_figures() -> list[Column]:
     ]
 
 
-def location_stats(postings: DataFrame) -> DataFrame:
+def location_stats(postings: DataFrame, location: str = "job_location") -> DataFrame:
     """The heat map: postings, mean duration, remote postings and distinct companies per location.
 
     ``top_job_type`` is the last type in code point order; ``location_common_job_type`` gives the commonest.
     """
     return (
-        located(postings)
+        located(postings, location)
         .withColumns({"duration": duration_days(), "remote": is_remote()})
         .groupBy("location_key")
         .agg(

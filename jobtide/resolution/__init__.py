@@ -1 +1 @@
-"""Jobs that merge different spellings of one company, place or skill."""
+"""Merging the many spellings of one company, place or skill, and the reports that this repairs."""

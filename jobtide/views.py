@@ -26,9 +26,9 @@ def current_postings(postings: DataFrame, *fields: str) -> DataFrame:
     )
 
 
-def located(postings: DataFrame) -> DataFrame:
+def located(postings: DataFrame, location: str = "job_location") -> DataFrame:
     """The postings that name a location, with it as ``location_key``, untrimmed."""
-    return postings.where(non_blank("job_location")).withColumn("location_key", F.col("job_location"))
+    return postings.where(non_blank(location)).withColumn("location_key", F.col(location))
 
 
 def listed_items() -> Column:
