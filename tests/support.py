@@ -14,11 +14,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from jobtide.definitions import with_views
+from jobtide.session import build_session
 from jobtide.sources.datasets import TABLE_SCHEMAS
 
 START = datetime.datetime(2024, 12, 1, tzinfo=datetime.UTC)
 
 
+def local_session(scratch: Path) -> SparkSession:
+    settings = {
+        "spark.master": "local[4]",
+        "spark.driver.memory": "6g",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.checkpoint.dir": str(scratch / "shared"),
+    }
+    spark = build_session("jobtide-tests", settings)
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
 def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
