@@ -13,7 +13,7 @@ from jobtide.functions.text import non_empty, words
 from jobtide.models import POSTING_CUTOFF
 from jobtide.operators.ranking import commonest_values
 from jobtide.sources.datasets import read_table
-from jobtide.views import current_postings, skill_sets
+from jobtide.views import skilled_postings
 from jobtide.workspace import materialize
 
 # The model goes to every task and holds a weight for each level and term, so these bound its size.
@@ -26,7 +26,7 @@ MIN_TERM_POSTINGS = 5
 
 def _described(postings: DataFrame, skills: DataFrame, cutoff: datetime.date) -> DataFrame:
     """Each current posting's ``terms``, and its ``known_level`` if the model may learn from it."""
-    current = current_postings(postings, "job_title", "first_seen", "job_level", "job_type")
+    current = skilled_postings(postings, skills, "job_title", "first_seen", "job_level", "job_type", how="left")
     # Skills are in lower case, so no skill can be taken for one of the other terms.
     terms = F.concat(
         F.transform(words("job_title"), lambda word: F.concat(F.lit("TITLE "), word)),
@@ -34,9 +34,7 @@ def _described(postings: DataFrame, skills: DataFrame, cutoff: datetime.date) ->
         F.coalesce("skills", F.array()),
     )
     known_level = F.when(seen_before(cutoff) & non_empty("job_level"), F.col("job_level"))
-    return current.join(skill_sets(skills), "job_link", "left").select(
-        "job_link", terms.alias("terms"), known_level.alias("known_level")
-    )
+    return current.select("job_link", terms.alias("terms"), known_level.alias("known_level"))
 
 
 def predict_levels(postings: DataFrame, skills: DataFrame, cutoff: datetime.date = POSTING_CUTOFF) -> DataFrame:

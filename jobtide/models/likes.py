@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from jobtide.models import FEEDBACK_CUTOFF
 from jobtide.operators.joins import lookup
 from jobtide.sources.datasets import read_table
-from jobtide.views import current_postings, skill_sets, standing_reactions, votes
+from jobtide.views import skilled_postings, standing_reactions, votes
 from jobtide.workspace import materialize
 
 # The columns that earlier votes must agree in to count from each angle. The last angle is the user and a skill.
@@ -60,7 +60,12 @@ def like_probabilities(
     earlier = standing_reactions(feedback.where(F.col("event_time") < cutoff))
     later = votes(feedback).where(F.col("event_time") >= cutoff).select("event_id", "user_id", "job_link").distinct()
     pairs = earlier.withColumn("label", F.col("liked").cast("int")).unionByName(later, allowMissingColumns=True)
-    traits = current_postings(postings, "search_position", "job_level").join(skill_sets(skills), "job_link", "full")
+    links = materialize(votes(feedback).select("job_link").distinct())
+
+    def voted_on(table: DataFrame) -> DataFrame:
+        return lookup(table, links, ["job_link"], "left_semi")
+
+    traits = skilled_postings(voted_on(postings), voted_on(skills), "search_position", "job_level", how="full")
     examples = materialize(
         lookup(pairs, traits, ["job_link"], "left").withColumn("example", F.monotonically_increasing_id())
     )

@@ -1,64 +1,20 @@
-"""Segments of the job market: groups of postings that ask for similar skills.
+"""Segments of the job market: groups of postings that ask for similar skills."""
 
-On short sparse lists k-means settles close to where it starts, splitting some trades and mixing others. It is
-therefore run with surplus clusters, which are then joined where that loses least (Ward's criterion).
-"""
-
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.operators.ranking import commonest_values
+from jobtide.operators.clustering import cluster_sets
 from jobtide.sources.datasets import read_table
 from jobtide.views import skill_sets
-from jobtide.workspace import materialize
-
-# The centres go to every task and have one coordinate for each of this many skills, the commonest.
-MAX_SKILLS = 2048
-CLUSTERS_PER_SEGMENT = 4
-
-_LINKS_PER_TASK = 1_000_000
-
-
-def _joined_clusters(centres: np.ndarray, sizes: np.ndarray, segments: int) -> list[int]:
-    """The segment of each cluster, after joining the cheapest two until few enough are left."""
-    members = [[cluster] for cluster in range(len(centres))]
-    sizes = sizes + 1e-9
-    while len(members) > segments:
-        products = centres @ centres.T
-        distances = products.diagonal()[:, None] + products.diagonal() - 2 * products
-        costs = distances * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)
-        costs[np.tril_indices_from(costs)] = np.inf
-        kept, gone = np.unravel_index(costs.argmin(), costs.shape)
-        centres[kept] = np.average(centres[[kept, gone]], axis=0, weights=sizes[[kept, gone]])
-        sizes[kept] += sizes[gone]
-        members[kept] += members.pop(gone)
-        centres, sizes = np.delete(centres, gone, axis=0), np.delete(sizes, gone)
-    segment_of = {cluster: segment for segment, clusters in enumerate(members) for cluster in clusters}
-    return [segment_of[cluster] for cluster in sorted(segment_of)]
 
 
 def posting_segments(skills: DataFrame, segments: int = 20, seed: int = 42) -> DataFrame:
-    """Each link that has a skill, with its ``skill_count`` and its ``segment``, numbered from 0."""
-    sets = materialize(skill_sets(skills))
-    link = ["job_link", F.size("skills").alias("skill_count")]
-    vocabulary = commonest_values(sets, F.explode("skills"), MAX_SKILLS)
-    if not vocabulary:
-        return sets.select(*link, F.lit(0).alias("segment"))
-
-    def as_points(rows: DataFrame) -> DataFrame:
-        counted = CountVectorizerModel.from_vocabulary(vocabulary, "skills", "held").transform(rows)
-        return Normalizer(inputCol="held", outputCol="features").transform(counted)
+    """Each link that has a skill, with its ``skill_count`` and its ``segment``, numbered from 0.
 
-    # The first centres are drawn by position, so the rows are put in an order that depends on nothing else.
-    ordered = sets.repartition(8 + sets.count() // _LINKS_PER_TASK, "job_link").sortWithinPartitions("job_link")
-    clustering = KMeans(k=segments * CLUSTERS_PER_SEGMENT, initMode="random", maxIter=5, seed=seed)
-    model = clustering.fit(as_points(ordered))
-    centres = np.array(model.clusterCenters())
-    segment_of = _joined_clusters(centres, np.array(model.summary.clusterSizes[: len(centres)]), segments)
-    return model.transform(as_points(sets)).select(*link, F.get(F.lit(segment_of), "prediction").alias("segment"))
+    A long list weighs no more than a short one, and links with equal skills share a segment.
+    """
+    sets = skill_sets(skills).withColumn("skill_count", F.size("skills"))
+    return cluster_sets(sets, "skills", segments, seed=seed).withColumnRenamed("cluster", "segment")
 
 
 def run_posting_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.postings import seen_before
-from jobtide.functions.text import trimmed_or_null
+from jobtide.functions.text import non_blank
 from jobtide.models import POSTING_CUTOFF
 from jobtide.operators.joins import lookup
 from jobtide.operators.ranking import top_per_group
 from jobtide.sources.datasets import read_table
-from jobtide.views import current_postings, skill_sets
+from jobtide.views import skilled_postings
 from jobtide.workspace import materialize
 
 _TRAITS = ("job_title", "search_position", "job_level")
@@ -27,7 +27,7 @@ CAUTION = 2.0
 
 def _peer_groups() -> Column:
     """A number for each of a posting's peer groups. It has none for a trait that it leaves blank."""
-    groups = [F.when(trimmed_or_null(name).isNotNull(), F.xxhash64(F.lit(name), F.lower(F.trim(name)))) for name in _TRAITS]
+    groups = [F.when(non_blank(name), F.xxhash64(F.lit(name), F.lower(F.trim(name)))) for name in _TRAITS]
     return F.array_compact(F.array(F.lit(0).cast("bigint"), *groups))
 
 
@@ -50,11 +50,9 @@ def suggest_skills(
     postings: DataFrame, skills: DataFrame, k: int = 10, cutoff: datetime.date = POSTING_CUTOFF
 ) -> DataFrame:
     """Learns from the lists of links first seen before ``cutoff``, and suggests ``k`` skills for all others."""
-    described = materialize(
-        current_postings(postings, *_TRAITS, "first_seen")
-        .join(skill_sets(skills), "job_link", "left")
-        .select("job_link", _peer_groups().alias("groups"), F.when(seen_before(cutoff), F.col("skills")).alias("skills"))
-    )
+    current = skilled_postings(postings, skills, *_TRAITS, "first_seen", how="left")
+    known_skills = F.when(seen_before(cutoff), F.col("skills"))
+    described = materialize(current.select("job_link", _peer_groups().alias("groups"), known_skills.alias("skills")))
     unknown = described.where(F.col("skills").isNull())
     kinds = unknown.select("groups").distinct().withColumn("group", F.explode("groups"))
     likeliest_first = F.sort_array(F.collect_list(F.struct(-F.col("rate"), "skill")))["skill"]

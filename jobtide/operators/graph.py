@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from jobtide.operators.joins import lookup
 from jobtide.workspace import materialize
 
-_STEPS_PER_CHECK = 6
+# A node's scores take 24 bytes, so this bounds a broadcast at 24 MB of data.
+BROADCAST_NODES = 1_000_000
+
+_STEPS_PER_CHECK = 8
 
 
 def both_directions(pairs: DataFrame, first: str = "src", second: str = "dst") -> DataFrame:
@@ -73,32 +76,53 @@ def roots(moves: DataFrame) -> DataFrame:
     return moves
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, broadcast_nodes: int = BROADCAST_NODES
+) -> DataFrame:
     """Each ``node`` of a graph with a positive ``weight`` per edge, its ``degree`` and its weighted PageRank.
 
-    The scores add up to 1, and every ``score`` is within the fraction ``tolerance`` of the exact one: the
-    iteration stops when no node's residual exceeds that fraction of the score every node is given outright,
-    which bounds the relative error of all nodes at once.
+    The scores add up to 1, and every ``score`` is within the fraction ``tolerance`` of the exact one. Up to
+    ``broadcast_nodes`` nodes the scores are sent to the edges in each step; beyond it both are shuffled.
     """
     arcs = both_directions(materialize(edges.select("src", "dst", "weight")))
-    nodes = materialize(arcs.groupBy("src").agg(F.sum("weight").alias("strength"), F.count("*").alias("degree")))
+    nodes = materialize(
+        arcs.groupBy(F.col("src").alias("node"))
+        .agg(F.sum("weight").alias("strength"), F.count("*").alias("degree"))
+        .withColumn("id", F.monotonically_increasing_id())
+    )
     node_count, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
     given = (1 - damping) / max(node_count, 1)
-    # An arc from each node to itself carries its own last two scores through the aggregate.
+    sources, targets = nodes.withColumnRenamed("node", "src"), nodes.selectExpr("node AS dst", "id AS target")
+    # An arc from each node to itself carries its own last two guesses through the aggregate.
     flows = materialize(
-        lookup(arcs, nodes, ["src"])
-        .select("src", "dst", (damping * F.col("weight") / F.col("strength")).alias("share"))
-        .union(nodes.select("src", "src", F.lit(None)))
+        lookup(lookup(arcs, sources, ["src"]), targets, ["dst"])
+        .select("id", "target", (damping * F.col("weight") / F.col("strength")).alias("share"))
+        .union(nodes.select("id", "id", F.lit(None)))
     )
     start = given + damping * F.col("strength") / (total_strength or 1)
-    scores = nodes.select("src", start.alias("guess"), start.alias("guess_before"))
+    scores = nodes.select("id", start.alias("guess"), start.alias("guess_before"))
     weights = _chebyshev_weights(damping)
     while True:
         for weight in itertools.islice(weights, _STEPS_PER_CHECK):
-            scores = _rank_step(flows, scores, given, weight)
+            small = node_count <= broadcast_nodes
+            loaded = flows.join(F.broadcast(scores), "id") if small else lookup(flows, scores, ["id"])
+            scores = _rank_step(loaded, given, weight)
         scores = materialize(scores)
-        if scores.where(F.abs(F.col("score") - F.col("guess_before")) > tolerance * given).isEmpty():
-            return nodes.join(scores, "src").select(F.col("src").alias("node"), "degree", "score")
+        ranked = nodes.join(scores, "id")
+        if _settled(ranked, given, damping, tolerance):
+            return ranked.select("node", "degree", "score")
+
+
+def _settled(ranked: DataFrame, given: float, damping: float, tolerance: float) -> bool:
+    """Whether the last step's residuals prove that all scores are within the tolerance.
+
+    Residuals within a fraction of what each node is given outright cause errors within that fraction of the
+    scores. Residuals in proportion to the nodes' strengths keep that proportion as they spread, and add up to
+    ``1 / (1 - damping)`` times their size. Each kind is allowed just under half of the tolerance.
+    """
+    lowest_yield = ranked.select(F.min(F.col("score") / F.col("strength"))).scalar()
+    allowed = tolerance / (2 + tolerance) * (given + (1 - damping) * lowest_yield * F.col("strength"))
+    return ranked.where(F.abs(F.col("score") - F.col("guess_before")) > allowed).isEmpty()
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
@@ -113,16 +137,12 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
-def _rank_step(flows: DataFrame, scores: DataFrame, given: float, weight: float) -> DataFrame:
-    return (
-        lookup(flows, scores, ["src"])
-        .groupBy("dst")
-        .agg(
-            F.expr(f"{given!r}D + sum(share * guess) AS score"),
-            F.expr("max(guess) FILTER (WHERE share IS NULL) AS own"),
-            F.expr("max(guess_before) FILTER (WHERE share IS NULL) AS own_before"),
-        )
-        .selectExpr(
-            "dst AS src", "score", f"own_before + {weight!r}D * (score - own_before) AS guess", "own AS guess_before"
-        )
+def _rank_step(loaded_flows: DataFrame, given: float, weight: float) -> DataFrame:
+    received = loaded_flows.groupBy("target").agg(
+        F.expr(f"{given!r}D + sum(share * guess) AS score"),
+        F.expr("max(guess) FILTER (WHERE share IS NULL) AS own"),
+        F.expr("max(guess_before) FILTER (WHERE share IS NULL) AS own_before"),
+    )
+    return received.selectExpr(
+        "target AS id", "score", f"own_before + {weight!r}D * (score - own_before) AS guess", "own AS guess_before"
     )

@@ -7,6 +7,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import as_column
+from jobtide.operators.ranking import commonest_values
+
+# A key with fewer rows is no burden to a single task.
+BUSY_ROWS = 10_000
 
 # For each aggregate: the function over rows, and the one that joins two partial results.
 _AGGREGATES = {
@@ -29,17 +33,34 @@ class Running(NamedTuple):
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def busy_keys(rows: DataFrame, key: str, min_rows: int = BUSY_ROWS) -> Column:
+    """A condition that holds for every key with at least ``min_rows`` rows and a thousandth of all rows.
+
+    Keys are counted by hash bucket, which shuffles next to nothing, so it holds for a few other keys too.
+    """
+    bucket = F.shiftright(F.xxhash64(key), 48)
+    busy = commonest_values(rows, bucket, limit=1000, min_count=min_rows)
+    return bucket.isin(busy) if busy else F.lit(False)
+
+
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **columns: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    busy: Column | None = None,
+    **columns: Running,
 ) -> DataFrame:
-    """Adds running aggregates per key, like a window but without moving a whole key to one task.
+    """Adds running aggregates per key, like a window but without moving a whole large key to one task.
 
     ``block`` cuts the order into ranges, such as the hour of a time, and must not decrease along it. Rows are
-    scanned within their block, and one summary row per block carries the result across blocks. Keys and
-    blocks must not be null. An empty maximum or minimum is null, and an empty sum is 0.
+    scanned within their block, and one summary row per block carries the result across blocks. Given
+    ``busy_keys``, only those are cut. Keys and blocks must not be null. An empty maximum or minimum is null,
+    and an empty sum is 0.
     """
-    blocked = rows.withColumn("_block", block)
-    in_block = [*keys, "_block"]
+    busy = F.lit(True) if busy is None else busy
+    blocked = rows.withColumn("_block", F.when(busy, block)).withColumn("_hash", F.xxhash64(*keys, "_block"))
+    in_block = ["_hash", *keys, "_block"]
     totals, carried, results = [], {}, {}
     for name, running in columns.items():
         aggregate, combine = _AGGREGATES[running.aggregate]
@@ -48,8 +69,8 @@ def with_running(
         carried[other_blocks] = aggregate(other_blocks).over(running.frame(keys, ["_block"]))
         own_block = aggregate(running.value).over(running.frame(in_block, order))
         results[name] = combine(own_block, F.col(other_blocks))
-    summaries = blocked.groupBy(in_block).agg(*totals).withColumns(carried)
-    return blocked.join(summaries, in_block).withColumns(results).select(*rows.columns, *columns)
+    summaries = blocked.where(busy).groupBy(in_block).agg(*totals).withColumns(carried)
+    return blocked.join(summaries, in_block, "left").withColumns(results).select(*rows.columns, *columns)
 
 
 def with_run_number(

@@ -8,7 +8,7 @@ wrong, missing or extra letter, or two swapped ones, is all that parts them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.operators.joins import lookup
+from jobtide.operators.joins import lookup, spread
 
 # One letter changes a shorter name into another real one, and a longer text is not a name that someone typed.
 # Both are left to exact matching.
@@ -23,7 +23,7 @@ def _patterns(names: DataFrame) -> DataFrame:
         f" least({one}, {two}) || greatest({one}, {two}), substr(name, at + 2)) AS (swapped, ending)"
     )
     return (
-        names.where(F.length("name").between(*NAME_LENGTHS))
+        spread(names.where(F.length("name").between(*NAME_LENGTHS)), "name")
         .withColumn("digits", F.regexp_replace("name", r"\D", ""))
         .withColumn("at", F.explode(F.sequence(F.lit(1), F.length("name") + 1)))
         .select("*", endings)

@@ -1,50 +1,37 @@
-"""Batch work on the posting feed: filling it from the stored table, and reading history out of it.
+"""History read out of the posting feed: how each posting changed, and what held at a given moment.
 
-One link may own much of the feed, so its records are scanned in blocks and never in a single window.
+One link may own much of the feed, so a busy link's records are scanned in blocks and not in a single window.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.functions.postings import feed_flag
-from jobtide.functions.text import non_empty
-from jobtide.operators.ordered import Running, with_running
-from jobtide.schemas import FEEDBACK, FLAG_COLUMNS, POSTING_COLUMNS
+from jobtide.operators.ordered import BUSY_ROWS, Running, busy_keys, with_running
 from jobtide.sources.datasets import read_table
-from jobtide.sources.feeds import send, stamped, valid_records
-from jobtide.workspace import materialize, new_folder
+from jobtide.sources.feeds import stamped, valid_records
+from jobtide.workspace import materialize
 
 # Widths of the blocks that a link's records are scanned in: 16,384 offsets, or ten minutes.
 OFFSET_BLOCK_BITS = 14
 TIME_BLOCK_SECONDS = 600
 
 _FEED_ORDER = ("msg_offset", "msg_partition")
-_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def posting_messages(postings: DataFrame) -> DataFrame:
-    """Each posting row with a link as a message of the feed: keyed by link, all fields as compact JSON."""
-    spelled = postings.where(non_empty("job_link")).withColumns({name: feed_flag(name) for name in FLAG_COLUMNS})
-    value = F.to_json(F.struct(*POSTING_COLUMNS), _JSON_OPTIONS)
-    return spelled.select(F.col("job_link").alias("msg_key"), value.alias("msg_value"))
-
-
-def feedback_messages(feedback: DataFrame) -> DataFrame:
-    """Each feedback event as a JSON message keyed by its id, as ``feeds.open_feedback`` reads them."""
-    value = F.to_json(F.struct(*FEEDBACK.fieldNames()), _JSON_OPTIONS)
-    return feedback.select(F.col("event_id").cast("string").alias("msg_key"), value.alias("msg_value"))
-
-
-def field_history(feed: DataFrame, block_bits: int = OFFSET_BLOCK_BITS) -> DataFrame:
+def field_history(feed: DataFrame, block_bits: int = OFFSET_BLOCK_BITS, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """Every change of every field of a link, numbered in feed order, with the time span in which it held."""
-    values = materialize(
-        valid_records(feed)
-        .select("job_link", F.explode("fields").alias("field_name", "field_value"), *_FEED_ORDER, "msg_time")
-        .where(F.col("field_value").isNotNull() & (F.col("field_name") != "job_link"))
-    )
-    scan = {"keys": ["job_link", "field_name"], "order": _FEED_ORDER, "block": F.shiftright("msg_offset", block_bits)}
+    records = materialize(valid_records(feed))
+    values = records.select(
+        "job_link", F.explode("fields").alias("field_name", "field_value"), *_FEED_ORDER, "msg_time"
+    ).where(F.col("field_value").isNotNull() & (F.col("field_name") != "job_link"))
+    scan = {
+        "keys": ["job_link", "field_name"],
+        "order": _FEED_ORDER,
+        "block": F.shiftright("msg_offset", block_bits),
+        "busy": busy_keys(records, "job_link", busy_rows),
+    }
     # A redelivered record follows its own copy, and so drops out with the values that change nothing.
-    changes = materialize(
+    changes = (
         with_running(values, **scan, before=Running("max", stamped("field_value")))
         .where(~F.col("field_value").eqNullSafe(F.col("before.value")))
         .drop("before")
@@ -62,7 +49,7 @@ def field_history(feed: DataFrame, block_bits: int = OFFSET_BLOCK_BITS) -> DataF
     )
 
 
-def status_at_event(feedback: DataFrame, feed: DataFrame) -> DataFrame:
+def status_at_event(feedback: DataFrame, feed: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """Each feedback event with the open flag that the feed last reported for its link at that time.
 
     This as-of join puts reports and events on one timeline and carries the latest report forward, so that
@@ -78,17 +65,15 @@ def status_at_event(feedback: DataFrame, feed: DataFrame) -> DataFrame:
             F.struct("msg_time", *_FEED_ORDER, flag.alias("is_being_worked")).alias("report"),
         )
     )
-    events = (
-        feedback.select("event_id", "job_link", "reaction", F.col("event_time").alias("moment"))
-        .distinct()
-        .withColumn("timeline", F.coalesce("job_link", F.lit("")))
-    )
+    timeline = F.coalesce("job_link", F.lit("")).alias("timeline")
+    events = feedback.select("event_id", "job_link", "reaction", F.col("event_time").alias("moment")).distinct()
     # A report has no event id, which sorts it before the events of the same moment.
     scanned = with_running(
-        reports.unionByName(events, allowMissingColumns=True),
+        reports.unionByName(events.select("*", timeline), allowMissingColumns=True),
         keys=["timeline"],
         order=["moment", "event_id"],
         block=F.floor(F.unix_seconds("moment") / TIME_BLOCK_SECONDS),
+        busy=busy_keys(reports.select("timeline").union(feedback.select(timeline)), "timeline", busy_rows),
         latest=Running("max", "report"),
     )
     return scanned.where(F.col("event_id").isNotNull()).select(
@@ -96,14 +81,6 @@ def status_at_event(feedback: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def run_publish_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored postings as feed messages to an outbound folder."""
-    messages = posting_messages(read_table(spark, data_dir, "job_postings"))
-    outbound = new_folder(spark, "outbound")
-    send(messages, outbound)
-    return spark.read.schema(messages.schema).parquet(outbound)
-
-
 def run_live_field_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the live feed into a versioned history of each posting's fields."""
     return field_history(read_table(spark, data_dir, "live_feed"))

@@ -34,17 +34,26 @@ def location_stats(postings: DataFrame, location: str = "job_location") -> DataF
 
     ``top_job_type`` is the last type in code point order; ``location_common_job_type`` gives the commonest.
     """
-    return (
-        located(postings, location)
-        .withColumns({"duration": duration_days(), "remote": is_remote()})
-        .groupBy("location_key")
-        .agg(
-            F.count("*").alias("job_count"),
-            *_duration_figures(),
-            F.count_if("remote").alias("remote_job_count"),
-            F.count_distinct("company").alias("unique_companies"),
-            F.coalesce(F.max("job_type"), F.lit(UNKNOWN_JOB_TYPE)).alias("top_job_type"),
-        )
+    rows = located(postings, location).withColumns({"duration": duration_days(), "remote": is_remote()})
+    # Spark takes the maximum of a text by sorting, so the rows are first reduced by hashing, in a single scan.
+    sets = [["location_key", "job_type"], ["location_key", "company"]]
+    parts = rows.groupingSets(sets, "location_key", "job_type", "company").agg(
+        (F.grouping("company") == 1).alias("by_type"),
+        F.count("*").alias("job_count"),
+        F.count_if("remote").alias("remote_job_count"),
+        *_duration_figures(),
+    )
+
+    def total(name: str) -> Column:
+        return F.sum(F.when(F.col("by_type"), F.col(name))).alias(name)
+
+    return parts.groupBy("location_key").agg(
+        total("job_count"),
+        mean_days(*map(total, DURATION_TOTALS)).alias("avg_duration_days"),
+        *map(total, DURATION_TOTALS),
+        total("remote_job_count"),
+        F.count("company").alias("unique_companies"),
+        F.coalesce(F.max("job_type"), F.lit(UNKNOWN_JOB_TYPE)).alias("top_job_type"),
     )
 
 

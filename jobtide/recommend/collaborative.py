@@ -77,7 +77,7 @@ def _charts(votes: DataFrame, circles: DataFrame) -> DataFrame:
     ranked = with_running(
         materialize(liked).withColumns({"behind": -F.col("points"), "lot": F.xxhash64("job_link")}),
         keys=["audience"],
-        order=["lot", "job_link"],
+        order=["behind", "lot", "job_link"],
         block=F.struct("behind", F.shiftright("lot", 56)),
         position=Running("sum", F.lit(1)),
     )

@@ -151,6 +151,11 @@ class KeyedTable(Table):
         super().__init__(spark, path, **options)
         self.key = list(key)
 
+    def get(self, *key: object) -> DataFrame:
+        """The rows of one key. The condition reaches the scans, which skip what cannot hold it."""
+        conditions = [F.col(name) == value for name, value in zip(self.key, key, strict=True)]
+        return functools.reduce(DataFrame.where, conditions, self.read())
+
     def upsert(self, rows: DataFrame, label: str | None = None) -> "KeyedTable":
         """Store ``rows`` by key. Rows with a null in their key cannot be addressed and are left out."""
         self.append(rows.dropna(subset=self.key), label)

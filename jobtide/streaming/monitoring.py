@@ -1,8 +1,8 @@
 """Watching the posting feed itself: a readable log of its records, and its volume hour by hour."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from jobtide.schemas import RECORD_KEY
 from jobtide.sources.datasets import stream_table
@@ -12,20 +12,20 @@ from jobtide.streaming.job import StreamJob, TableJob
 from jobtide.workspace import new_folder
 
 
+def _log_line() -> Column:
+    return F.format_string("Offset = %d, Key = %s, Value = %s", "msg_offset", "msg_key", "msg_value").alias("log_line")
+
+
+def tail(feed: DataFrame, lines_per_batch: int = 50) -> StreamingQuery:
+    """Start showing the first lines of each batch on the console. ``ReplayLog`` keeps all of them."""
+    return feed.select(_log_line()).writeStream.start(format="console", numRows=lines_per_batch, truncate=False)
+
+
 class ReplayLog(StreamJob):
     """Appends one line for each record, well formed or not, to a log folder."""
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        null = F.lit("null")
-        line = F.concat(
-            F.lit("Offset = "),
-            F.col("msg_offset").cast("string"),
-            F.lit(", Key = "),
-            F.coalesce("msg_key", null),
-            F.lit(", Value = "),
-            F.coalesce("msg_value", null),
-        )
-        return feed.select(*RECORD_KEY, line.alias("log_line")).dropDuplicates(list(RECORD_KEY))
+        return feed.select(*RECORD_KEY, _log_line()).dropDuplicates(list(RECORD_KEY))
 
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.format("parquet").option("path", f"{self.output_dir}/log")

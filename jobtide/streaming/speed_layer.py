@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from jobtide.operators.joins import lookup
 from jobtide.schemas import FEED, POSTING_FIELDS, RECORD_KEY
@@ -184,6 +185,13 @@ class NewPostings(TableJob):
         )
 
 
+def start_speed_layer(
+    spark: SparkSession, source: str, interval_seconds: float, output_dir: str, start_at: str = "latest"
+) -> StreamingQuery:
+    """Start upserting the postings of a topic or folder every ``interval_seconds``, or resume doing so."""
+    return LivePostings(spark, output_dir).start(open_feed(spark, source, start_at), interval_seconds=interval_seconds)
+
+
 def restart_drill(feed: DataFrame, folder: str, stop_at: str) -> DataFrame:
     """Replay an archived feed with an outage, and return the ledger that the two runs leave.
 

@@ -3,27 +3,38 @@
 Each is a plain aggregate, so the rows of a much repeated key are reduced before they are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import non_blank, non_empty
 from jobtide.schemas import POSTING_FIELDS
 
 
+def _by_link(rows: DataFrame) -> GroupedData:
+    """Links all begin alike and are slow to sort, so their hash leads the key."""
+    return rows.where(non_empty("job_link")).groupBy(F.xxhash64("job_link").alias("_link_hash"), "job_link")
+
+
+def _current_rows(postings: DataFrame, fields: Sequence[str]) -> DataFrame:
+    fields = fields or POSTING_FIELDS
+    deciding = POSTING_FIELDS[: max(map(POSTING_FIELDS.index, fields)) + 1]
+    greatest = _by_link(postings).agg(F.max(F.struct(*deciding)).alias("row"))
+    return greatest.select("_link_hash", "job_link", *[f"row.{name}" for name in fields])
+
+
+def _distinct_mentions(skills: DataFrame) -> DataFrame:
+    return _by_link(skill_mentions(skills)).agg(F.collect_set("skill").alias("skills"))
+
+
 def current_postings(postings: DataFrame, *fields: str) -> DataFrame:
     """One row per non-empty link, with the given fields (all by default) of its greatest stored row.
 
     Rows compare column by column in table order, which puts the latest scan first. Columns after the last
     one asked for cannot change the answer and are not read.
     """
-    fields = fields or POSTING_FIELDS
-    deciding = POSTING_FIELDS[: max(map(POSTING_FIELDS.index, fields)) + 1]
-    return (
-        postings.where(non_empty("job_link"))
-        .groupBy("job_link")
-        .agg(F.max(F.struct(*deciding)).alias("row"))
-        .select("job_link", *[f"row.{name}" for name in fields])
-    )
+    return _current_rows(postings, fields).drop("_link_hash")
 
 
 def located(postings: DataFrame, location: str = "job_location") -> DataFrame:
@@ -47,13 +58,13 @@ def skill_sets(skills: DataFrame) -> DataFrame:
 
     However often a link repeats, its set is no larger than the vocabulary of skills.
     """
-    mentions = skill_mentions(skills.where(non_empty("job_link")))
-    return mentions.groupBy("job_link").agg(F.collect_set("skill").alias("skills"))
+    return _distinct_mentions(skills).drop("_link_hash")
 
 
-def skilled_postings(postings: DataFrame, skills: DataFrame, *fields: str) -> DataFrame:
-    """Current postings that have a skill, with their ``skills``. Both sides have one row per link."""
-    return current_postings(postings, *fields).join(skill_sets(skills), "job_link")
+def skilled_postings(postings: DataFrame, skills: DataFrame, *fields: str, how: str = "inner") -> DataFrame:
+    """``current_postings`` joined with ``skill_sets``, on the partitions that both aggregates leave."""
+    both = _current_rows(postings, fields).join(_distinct_mentions(skills), ["_link_hash", "job_link"], how)
+    return both.drop("_link_hash")
 
 
 def votes(feedback: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Building small inputs and comparing results."""
 
+import contextlib
 import datetime
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from jobtide.definitions import with_views
 from jobtide.session import build_session
@@ -24,6 +26,8 @@ def local_session(scratch: Path) -> SparkSession:
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "6g",
+        # Tiny inputs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "3",
@@ -67,6 +71,11 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), TABLE_SCHEMAS[name])
 
 
+def table_of(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """A data folder with the given tables, and all others empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -101,6 +110,14 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=key)
 
 
+def grouped(rows: Iterable[tuple]) -> dict:
+    """The rest of each row, listed under its first value."""
+    groups: dict = {}
+    for row in rows:
+        groups.setdefault(row[0], []).append(row[1:])
+    return groups
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal as multisets, floats to within rounding."""
     actual, expected = in_order(actual), in_order(expected)
@@ -115,6 +132,18 @@ def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+@contextlib.contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Settings that the test session leaves at their defaults, changed for a while."""
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
 def executed_plan(result: DataFrame) -> str:
     """Runs a DataFrame and returns the physical plan that adaptive execution ended up with."""
     result.collect()
