@@ -108,7 +108,7 @@ def test_set_similarity_misses_no_pair_at_any_size(spark, threshold):
     distinct = set()
     for size in [1, 2, 3, 4, 5, 6, 8, 11, 12, 13, 22, 25, 35, 40, 70, 80, 560, 620]:
         base = rng.sample(range(size + 30), size)
-        for _ in range(7):
+        for _ in range(12):
             changed = rng.sample(base, size - rng.randint(0, size // 6)) + rng.sample(range(999), rng.randint(0, size // 4))
             distinct.add((rng.choice([0, 0, 0, 1]), frozenset(changed)))
     numbered = dict(enumerate(distinct))
