@@ -15,7 +15,7 @@ from jobtide.plans.publishing import feedback_messages, posting_messages
 from jobtide.plans.results import result_table
 from jobtide.plans.skills import top_skills_of_level
 from jobtide.schemas import LOOKUP_REQUESTS, POSTINGS, SKILLS
-from jobtide.session import build_session
+from jobtide.session import build_session, local_settings
 from jobtide.sources.datasets import read_table
 from jobtide.sources.deliveries import stream_lines
 from jobtide.sources.feeds import open_feed, open_feedback, send
@@ -127,6 +127,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("jobtide", description=__doc__)
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine, with settings to suit it")
     parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     parser.add_argument("--rows", type=int, default=50, help="how many rows of a result to print")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -189,7 +190,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
         return
-    spark = build_session(settings=dict(setting.split("=", 1) for setting in args.conf))
+    settings = local_settings(args.local) if args.local else {}
+    spark = build_session(settings=settings | dict(setting.split("=", 1) for setting in args.conf))
     with scratch_scope(spark):
         result = args.action(spark, args)
         if result is not None:

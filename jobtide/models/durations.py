@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from jobtide.functions.postings import duration_days, is_remote, seen_before, text_date
 from jobtide.models import POSTING_CUTOFF
 from jobtide.operators.joins import lookup
-from jobtide.resolution.employers import company_key
 from jobtide.sources.datasets import read_table
 from jobtide.views import current_postings
 from jobtide.workspace import materialize
@@ -39,24 +38,31 @@ def _examples(postings: DataFrame, cutoff: datetime.date) -> DataFrame:
         .withColumns({"month": F.month(first_seen).cast("string"), "remote": is_remote()})
         .select(
             "job_link",
-            *_TRAITS,
-            company_key("company").alias("employer"),
+            F.struct(*_TRAITS).alias("traits"),
+            F.lower(F.trim("company")).alias("employer"),
             F.when(usable, F.log1p(duration_days())).alias("log_days"),
         )
     )
 
 
+def _expectations(examples: DataFrame) -> DataFrame:
+    """The ``prediction`` for each combination of ``traits``, fitted on one weighted row per combination."""
+    figures = [F.count("log_days").alias("postings"), F.avg("log_days").alias("label")]
+    kinds = materialize(examples.groupBy("traits").agg(*figures))
+    postings, lowest, highest = kinds.agg(F.sum("postings"), F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        return kinds.select("traits", F.lit(lowest or 0.0).alias("prediction"))
+    hasher = FeatureHasher(numFeatures=2**14, inputCols=list(_TRAITS), outputCol="features")
+    encoded = hasher.transform(kinds.select("*", "traits.*"))
+    ridge = LinearRegression(weightCol="postings", regParam=2 / postings, standardization=False, maxIter=12)
+    return ridge.fit(encoded.dropna(subset="label")).transform(encoded).select("traits", "prediction")
+
+
 def predict_durations(postings: DataFrame, cutoff: datetime.date = POSTING_CUTOFF) -> DataFrame:
     """Learns from the links first seen before ``cutoff``, and gives ``predicted_days`` for those seen since."""
     examples = materialize(_examples(postings, cutoff))
+    expected = lookup(examples, _expectations(examples), ["traits"])
     is_known = F.col("log_days").isNotNull()
-    known_count, shortest, longest = examples.agg(F.count("log_days"), F.min("log_days"), F.max("log_days")).first()
-    if shortest == longest:
-        expected = examples.withColumn("prediction", F.lit(shortest or 0.0))
-    else:
-        encoded = FeatureHasher(numFeatures=2**14, inputCols=list(_TRAITS), outputCol="features").transform(examples)
-        ridge = LinearRegression(labelCol="log_days", regParam=2 / known_count, standardization=False, maxIter=20)
-        expected = ridge.fit(encoded.where(is_known)).transform(encoded)
     habit = F.sum(F.col("log_days") - F.col("prediction")) / (F.count("*") + EMPLOYER_PRIOR_POSTINGS)
     employers = expected.where(is_known).groupBy("employer").agg(habit.alias("habit"))
     days = F.expm1(F.col("prediction") + F.coalesce("habit", F.lit(0.0)))

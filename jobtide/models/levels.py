@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.postings import seen_before
-from jobtide.functions.text import non_empty, words
+from jobtide.functions.text import non_empty
 from jobtide.models import POSTING_CUTOFF
 from jobtide.operators.ranking import commonest_values
 from jobtide.sources.datasets import read_table
@@ -27,12 +27,9 @@ MIN_TERM_POSTINGS = 5
 def _described(postings: DataFrame, skills: DataFrame, cutoff: datetime.date) -> DataFrame:
     """Each current posting's ``terms``, and its ``known_level`` if the model may learn from it."""
     current = skilled_postings(postings, skills, "job_title", "first_seen", "job_level", "job_type", how="left")
-    # Skills are in lower case, so no skill can be taken for one of the other terms.
-    terms = F.concat(
-        F.transform(words("job_title"), lambda word: F.concat(F.lit("TITLE "), word)),
-        F.array(F.concat_ws(" ", F.lit("TYPE"), "job_type")),
-        F.coalesce("skills", F.array()),
-    )
+    # Upper case keeps these words apart from the skills.
+    words = F.split(F.upper(F.concat_ws(" ", "job_title", "job_type")), r"[^\p{L}\p{N}]+")
+    terms = F.concat(words, F.coalesce("skills", F.array()))
     known_level = F.when(seen_before(cutoff) & non_empty("job_level"), F.col("job_level"))
     return current.select("job_link", terms.alias("terms"), known_level.alias("known_level"))
 

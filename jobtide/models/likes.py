@@ -26,11 +26,13 @@ _SKILL_ANGLE = len(_ANGLES)
 PRIOR_VOTES = 3
 
 
-def _tally_keys() -> Column:
-    """Generator of the tallies that a vote belongs to, each with its ``place`` in the list of angles."""
+def _entries(examples: DataFrame) -> DataFrame:
+    """Each example once for every ``tally`` that it belongs to, with the number of that tally's ``angle``."""
     fixed = F.array(*[F.xxhash64(F.lit(angle), *columns) for angle, columns in enumerate(_ANGLES)])
-    by_skill = F.transform("skills", lambda skill: F.xxhash64(F.lit(_SKILL_ANGLE), "user_id", skill))
-    return F.posexplode(F.concat(fixed, F.coalesce(by_skill, F.array()))).alias("place", "tally")
+    by_skill = examples.withColumn("skill", F.explode("skills")).select(
+        "example", "label", F.lit(_SKILL_ANGLE), F.xxhash64(F.lit(_SKILL_ANGLE), "user_id", "skill")
+    )
+    return examples.select("example", "label", F.posexplode(fixed).alias("angle", "tally")).union(by_skill)
 
 
 def _evidence(examples: DataFrame, like_rate: float) -> DataFrame:
@@ -38,14 +40,13 @@ def _evidence(examples: DataFrame, like_rate: float) -> DataFrame:
 
     An example's own vote is taken out of its tallies. Otherwise the model would learn to read the answer.
     """
-    entries = examples.select("example", "label", _tally_keys())
+    entries = _entries(examples)
     tallies = entries.dropna().groupBy("tally").agg(F.count("*").alias("votes"), F.sum("label").alias("likes"))
     others = F.coalesce("votes", F.lit(0)) - F.col("label").isNotNull().cast("int")
     likes = F.coalesce("likes", F.lit(0)) - F.coalesce("label", F.lit(0))
     measures = [(likes - like_rate * others) / (others + PRIOR_VOTES), F.log1p(others)]
-    angle = F.least("place", F.lit(_SKILL_ANGLE))
     evidence = [
-        F.coalesce(F.avg(F.when(angle == number, measure)), F.lit(0.0))
+        F.coalesce(F.avg(F.when(F.col("angle") == number, measure)), F.lit(0.0))
         for number in range(_SKILL_ANGLE + 1)
         for measure in measures
     ]

@@ -21,8 +21,10 @@ from jobtide.workspace import materialize
 
 _TRAITS = ("job_title", "search_position", "job_level")
 
-# A group vouches for the rate that lies this many standard deviations below the one it shows.
+# A group vouches for the rate this many standard deviations below the one it would show with this many more
+# postings that lack the skill.
 CAUTION = 2.0
+PRIOR_POSTINGS = 10
 
 
 def _peer_groups() -> Column:
@@ -43,7 +45,8 @@ def _leading_skills(known: DataFrame, k: int) -> DataFrame:
     counts = peers.select("group", F.explode("skills").alias("skill")).groupBy("group", "skill").count()
     sizes = peers.groupBy("group").agg(F.count("*").alias("size"))
     leading = top_per_group(counts, ["group"], [F.desc("count"), "skill"], k).join(sizes, "group")
-    return leading.select("group", "skill", _vouched_rate(F.col("count"), F.col("size") + 10).alias("rate"))
+    rate = _vouched_rate(F.col("count"), F.col("size") + PRIOR_POSTINGS)
+    return leading.select("group", "skill", rate.alias("rate"))
 
 
 def suggest_skills(

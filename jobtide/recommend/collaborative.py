@@ -31,6 +31,9 @@ TASTE_DIMENSIONS = 20
 MAX_CIRCLES = 48
 EVERYONE = -1
 
+# Silent members that are added to every audience, so that a tiny circle does not overrate its links.
+PRIOR_MEMBERS = 5
+
 # The factorisation solves each user and link in one task, so those with more votes are split into stand-ins.
 VOTES_PER_STAND_IN = 10_000
 _VOTES_PER_BLOCK = 5_000_000
@@ -81,8 +84,7 @@ def _charts(votes: DataFrame, circles: DataFrame) -> DataFrame:
         block=F.struct("behind", F.shiftright("lot", 56)),
         position=Running("sum", F.lit(1)),
     )
-    # A few made-up silent members keep a tiny circle from overrating its links.
-    score = F.col("points") / LIKE_POINTS / (F.col("members") + 5)
+    score = F.col("points") / LIKE_POINTS / (F.col("members") + PRIOR_MEMBERS)
     return lookup(ranked, sizes, ["audience"]).select("audience", "position", "job_link", score.alias("score"))
 
 

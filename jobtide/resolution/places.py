@@ -64,10 +64,8 @@ def resolve_locations(postings: DataFrame, requests: DataFrame | None = None) ->
     uses = postings.select(F.col("job_location").alias("location_text"), F.lit(True).alias("posted"))
     if requests is not None:
         uses = uses.union(requests.where(F.col("report_kind") == "location").select("lookup_key", F.lit(False)))
-    counted = uses.where(non_blank("location_text")).groupBy("location_text")
-    texts = materialize(
-        _parsed(counted.agg(F.count_if("posted").alias("job_count"), F.count_if(~F.col("posted")).alias("lookup_count")))
-    )
+    counts = [F.count_if("posted").alias("job_count"), F.count_if(~F.col("posted")).alias("lookup_count")]
+    texts = materialize(_parsed(uses.where(non_blank("location_text")).groupBy("location_text").agg(*counts)))
     gazetteer = materialize(_gazetteer(texts))
     corrections = likeliest_spellings(lookup(texts, gazetteer, ["name"], "left_anti"), gazetteer)
     corrected = lookup(texts, corrections, ["name"], "left").withColumn("name", F.coalesce("meant", "name"))
@@ -85,8 +83,8 @@ def resolve_locations(postings: DataFrame, requests: DataFrame | None = None) ->
 
 def resolved_location_stats(postings: DataFrame, places: DataFrame) -> DataFrame:
     """The heat map with one row per place of ``resolve_locations``. A remote remark still counts as written."""
-    placed = renamed(postings.withColumn("place", F.col("job_location")), "place", places.select("location_text", "place"))
-    return location_stats(placed, "place")
+    placed = postings.withColumn("place", F.col("job_location"))
+    return location_stats(renamed(placed, "place", places.select("location_text", "place")), "place")
 
 
 def resolved_location_cards(postings: DataFrame, requests: DataFrame) -> DataFrame:

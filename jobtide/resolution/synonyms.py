@@ -18,7 +18,7 @@ from jobtide.sources.datasets import read_table
 from jobtide.views import skill_sets, skilled_postings
 from jobtide.workspace import materialize
 
-# A variant's usual wording is in at least this many times as many postings, or as many for an added word.
+# A skill can be a typing error only of one that is in this many times as many postings.
 TYPO_RATIO = 10
 
 # Variants must fit their usual wording's context this well, where 1 is as well as that wording itself does,
@@ -51,9 +51,13 @@ def _contexts(sets: DataFrame, spellings: DataFrame) -> DataFrame:
 
     Two companions a mention describe a context as well as all pairs would, at a cost linear in the lists.
     """
-    shuffled = F.sort_array(F.transform("skills", lambda skill: F.struct(F.xxhash64("job_link", skill), skill.alias("skill"))))
-    rings = sets.where(F.size("skills") > 1).select(F.explode(F.array(shuffled["skill"])).alias("ring"))
-    mentions = rings.select("ring", F.posexplode("ring").alias("at", "spelling")).withColumn("side", F.explode(F.lit([-1, 1])))
+    lots = F.transform("skills", lambda skill: F.struct(F.xxhash64("job_link", skill), skill.alias("skill")))
+    mentions = (
+        sets.where(F.size("skills") > 1)
+        .select(F.sort_array(lots)["skill"].alias("ring"))
+        .select("ring", F.posexplode("ring").alias("at", "spelling"))
+        .withColumn("side", F.explode(F.lit([-1, 1])))
+    )
     companion = F.xxhash64(F.get("ring", F.pmod(F.col("at") + F.col("side"), F.size("ring"))))
     named = lookup(mentions.select("spelling", companion.alias("companion")), spellings, ["spelling"])
     return named.groupBy("name", "companion").count()

@@ -14,6 +14,20 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
+    """Settings for a session on one machine, where planning and compiling take longer than the data does."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.codegen.cache.maxEntries": "3000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
+
+
 def build_session(app_name: str = "jobtide", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one with ``settings``, and fill in the recommended settings."""
     spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.json import is_string_field, object_fields
-from jobtide.functions.text import as_column
 from jobtide.schemas import FEEDBACK
 from jobtide.sources.datasets import stream_folder
 
@@ -97,15 +96,14 @@ def valid_records(feed: DataFrame) -> DataFrame:
     )
 
 
-def stamped(value: Column | str) -> Column:
-    """A non-null value with its record's position in front, so that the greatest is the latest sent."""
-    value = as_column(value)
-    return F.when(value.isNotNull(), F.struct("msg_offset", "msg_partition", value.alias("value")))
+def stamped(value: str) -> Column:
+    """A SQL expression's non-null value behind its record's position, so that the greatest is the latest sent."""
+    return F.expr(f"if({value} IS NULL, NULL, struct(msg_offset, msg_partition, {value} AS value))")
 
 
 def stamped_fields(names: Sequence[str]) -> list[Column]:
     """The named fields of parsed records, each ``stamped``."""
-    return [stamped(F.col("fields")[name]).alias(name) for name in names]
+    return [stamped(f"fields['{name}']").alias(name) for name in names]
 
 
 def unstamped(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -44,7 +44,7 @@ class LatestReactions(TableJob):
         self.reactions.upsert(batch, label)
 
     def result(self) -> DataFrame:
-        return self.reactions.read().select("user_id", "job_link", "latest.reaction", "latest.event_time", "event_count")
+        return self.reactions.read().select(*self.reactions.key, "latest.reaction", "latest.event_time", "event_count")
 
 
 class BrowsingSessions(TableJob):
@@ -98,7 +98,9 @@ class BrowsingSessions(TableJob):
 class TrendingPostings(TableJob):
     """Keeps the ``k`` links liked by most users in each sliding window. Windows are aligned to midnight UTC."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, k: int = 10, length: str = "24 hours", slide: str = "6 hours"):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, k: int = 10, length: str = "24 hours", slide: str = "6 hours"
+    ):
         super().__init__(spark, output_dir)
         self.k, self.length, self.slide = k, length, slide
         key = {"window_start": "timestamp", "job_link": "string"}
@@ -137,7 +139,9 @@ class EarlyReactions(TableJob):
     def __init__(self, spark: SparkSession, output_dir: str, period: datetime.timedelta = datetime.timedelta(hours=24)):
         super().__init__(spark, output_dir)
         self.period = period
-        self.reactions = Table(spark, f"{output_dir}/reactions", "job_link string, event_time timestamp, reaction string")
+        self.reactions = Table(
+            spark, f"{output_dir}/reactions", "job_link string, event_time timestamp, reaction string"
+        )
         self.counts = KeyedTable(
             spark,
             f"{output_dir}/counts",

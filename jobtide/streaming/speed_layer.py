@@ -4,6 +4,7 @@ Every stored value carries the position of the record that sent it, and the high
 therefore written without reading the table, and a record that comes late or twice cannot undo a newer one.
 """
 
+import abc
 import logging
 from collections.abc import Sequence
 
@@ -25,7 +26,7 @@ from jobtide.sources.feeds import (
 )
 from jobtide.sources.tables import MergingTable
 from jobtide.streaming.job import TableJob
-from jobtide.workspace import new_folder
+from jobtide.workspace import new_folder, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -64,34 +65,45 @@ class FeedRejects(TableJob):
         return self.rejects.read()
 
 
-def _records_and_rejects(feed: DataFrame) -> DataFrame:
-    """Parsed records that keep their raw key and value only if they are to be quarantined."""
-    rejected = F.col("reason").isNotNull()
-    return parsed_records(feed).withColumns({raw: F.when(rejected, F.col(raw)) for raw in ("msg_key", "msg_value")})
-
-
-class LivePostings(TableJob):
-    """Keeps one row per link, each field at its latest non-null value. Bad records are quarantined."""
+class _QuarantiningJob(TableJob):
+    """Stores a batch's valid records and quarantines the others, parsing each message once."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.postings = latest_fields_table(spark, f"{output_dir}/postings", POSTING_FIELDS)
         self.quarantine = FeedRejects(spark, output_dir)
 
+    @abc.abstractmethod
+    def store(self, records: DataFrame, label: str) -> None:
+        """Write the valid records of a batch."""
+
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return _records_and_rejects(feed)
+        rejected = F.col("reason").isNotNull()
+        return parsed_records(feed).withColumns({raw: F.when(rejected, F.col(raw)) for raw in ("msg_key", "msg_value")})
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.quarantine.apply(batch, label)
-        valid = batch.where(F.col("reason").isNull())
-        self.postings.upsert(valid.select("job_link", *stamped_fields(POSTING_FIELDS)), label)
+        side_by_side(
+            self.spark,
+            lambda: self.store(batch.where(F.col("reason").isNull()), label),
+            lambda: self.quarantine.apply(batch, label),
+        )
+
+
+class LivePostings(_QuarantiningJob):
+    """Keeps one row per link, each field at its latest non-null value."""
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        super().__init__(spark, output_dir)
+        self.postings = latest_fields_table(spark, f"{output_dir}/postings", POSTING_FIELDS)
+
+    def store(self, records: DataFrame, label: str) -> None:
+        self.postings.upsert(records.select("job_link", *stamped_fields(POSTING_FIELDS)), label)
 
     def result(self) -> DataFrame:
         return unstamped(self.postings.read(), POSTING_FIELDS)
 
 
-class LiveCells(TableJob):
-    """Keeps every field the feed sends, known or not, as a cell of its link. Bad records are quarantined."""
+class LiveCells(_QuarantiningJob):
+    """Keeps every field the feed sends, known or not, as a cell of its link."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
@@ -102,16 +114,10 @@ class LiveCells(TableJob):
             {"cell_value": F.max},
             schema=f"job_link string, cell_name string, {stamped_schema(['cell_value'])}",
         )
-        self.quarantine = FeedRejects(spark, output_dir)
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return _records_and_rejects(feed)
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        self.quarantine.apply(batch, label)
+    def store(self, records: DataFrame, label: str) -> None:
         cells = (
-            batch.where(F.col("reason").isNull())
-            .select("job_link", *RECORD_KEY, F.explode("fields").alias("name", "value"))
+            records.select("job_link", *RECORD_KEY, F.explode("fields").alias("name", "value"))
             .where(F.col("value").isNotNull())
             .withColumns({"cell_name": F.concat(F.lit(f"{CELL_FAMILY}:"), "name"), "cell_value": stamped("value")})
         )

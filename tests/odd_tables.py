@@ -53,7 +53,10 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
 
     def skill_list(among: int) -> dict:
         items = rng.sample(_SKILLS[:7], rng.choice([0, 2, 5, 6])) + rng.choices(_SKILLS, k=rng.randrange(3))
-        return {"job_link": link(among), "job_skills": rng.choices([rng.choice([",", ", "]).join(items), None], [9, 1])[0]}
+        return {
+            "job_link": link(among),
+            "job_skills": rng.choices([rng.choice([",", ", "]).join(items), None], [9, 1])[0],
+        }
 
     def with_copies(rows: list) -> list:
         return rng.sample(rows + rows[::7], len(rows) + len(rows[::7]))

@@ -16,25 +16,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from jobtide.definitions import with_views
-from jobtide.session import build_session
+from jobtide.session import build_session, local_settings
 from jobtide.sources.datasets import TABLE_SCHEMAS
 
 START = datetime.datetime(2024, 12, 1, tzinfo=datetime.UTC)
 
 
 def local_session(scratch: Path) -> SparkSession:
-    settings = {
-        "spark.master": "local[4]",
-        "spark.driver.memory": "6g",
+    own_settings = {
         # Tiny inputs never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.checkpoint.dir": str(scratch / "shared"),
     }
-    spark = build_session("jobtide-tests", settings)
+    spark = build_session("jobtide-tests", local_settings(cores=3) | own_settings)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

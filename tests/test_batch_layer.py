@@ -31,7 +31,8 @@ def test_a_load_skips_headers_and_sets_bad_lines_aside(spark, tmp_path):
 
 def test_a_file_read_in_splits_has_one_header(spark, tmp_path):
     (tmp_path / "large.csv").write_text("".join(f"line {number}\n" for number in range(2000)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+    small_pieces = {"spark.sql.files.maxPartitionBytes": 4000, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    with settings(spark, small_pieces):
         lines = read_lines(spark, str(tmp_path))
         assert lines.rdd.getNumPartitions() > 3
         assert [row.line_text for row in lines.where("is_header").collect()] == ["line 0"]

@@ -2,11 +2,11 @@
 
 from jobtide.plans.cards import city_cards, location_cards
 from jobtide.plans.geography import location_stats
-from tests.support import at, frame, rows_of, table_of
+from tests.support import frame, rows_of, table_of
 
 
 def requests(spark, kind, keys):
-    rows = [{"request_id": n, "report_kind": kind, "lookup_key": key, "requested_at": at(0)} for n, key in enumerate(keys)]
+    rows = [{"request_id": number, "report_kind": kind, "lookup_key": key} for number, key in enumerate(keys)]
     return frame(spark, "lookup_requests", rows)
 
 
@@ -21,7 +21,8 @@ def test_means_are_rounded_exactly_and_away_from_zero(spark):
 
 
 def test_a_location_without_figures_shows_defaults(spark):
-    postings = frame(spark, "job_postings", [{"job_location": "a"}, {"job_location": "b", "job_type": "", "company": ""}])
+    rows = [{"job_location": "a"}, {"job_location": "b", "job_type": "", "company": ""}]
+    postings = frame(spark, "job_postings", rows)
     assert rows_of(location_cards(requests(spark, "location", ["a", "b", "A", ""]), location_stats(postings))) == [
         (0, "ok", "1", "N/A", "0", "0", "UNKNOWN"),
         (1, "ok", "1", "N/A", "0", "1", "N/A"),

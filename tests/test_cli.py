@@ -66,8 +66,8 @@ def test_jobs_are_listed_with_their_purpose(capsys):
 
 @pytest.mark.parametrize(
     "arguments",
-    [["speed", "feed"], ["run", "no_such_job", "data"], ["stream", "early-reactions", "feed", "out"], ["stream", "top-skills", "feed", "out"]],
+    ["speed feed", "run no_such_job data", "stream early-reactions feed out", "stream top-skills feed out"],
 )
 def test_incomplete_commands_are_refused(jobtide, arguments):
     with pytest.raises(SystemExit):
-        jobtide(*arguments)
+        jobtide(*arguments.split())

@@ -23,10 +23,11 @@ def crowded_data(tmp_path_factory) -> str:
     def skill() -> str:
         return f"skill {int(rng.paretovariate(0.15))}"
 
-    postings = [
-        {"job_location": rng.choice("aab"), "company": str(rng.random()), "first_seen": day(), "last_processed_time": day()}
-        for _ in range(40_000)
-    ]
+    def posting() -> dict:
+        employer = {"job_location": rng.choice("aab"), "company": str(rng.random())}
+        return employer | {"first_seen": day(), "last_processed_time": day()}
+
+    postings = [posting() for _ in range(40_000)]
     lists = [{"job_skills": ", ".join(skill() for _ in range(10))} for _ in range(20_000)]
     return write_tables(tmp_path_factory.mktemp("crowded"), job_postings=postings, job_skills=lists)
 
@@ -37,7 +38,8 @@ def data_dir(request) -> str:
 
 
 def test_distinct_companies_are_within_five_percent(spark, data_dir):
-    statement = f"SELECT coalesce(job_location, ''), count(*), count(DISTINCT company) {LOCATED} GROUP BY ROLLUP (job_location)"
+    statement = f"""SELECT coalesce(job_location, ''), count(*), count(DISTINCT company)
+        {LOCATED} GROUP BY ROLLUP (job_location)"""
     estimated = rows_of(estimates.run_approx_unique_companies(spark, data_dir).drop("grain"))
     for (*key_and_rows, estimate), (*expected, exact) in zip(estimated, sql_rows(data_dir, statement), strict=True):
         assert key_and_rows == expected
@@ -45,7 +47,8 @@ def test_distinct_companies_are_within_five_percent(spark, data_dir):
 
 
 def test_company_sketches_combine_for_a_period(spark):
-    seen = [("x", "2024-01-31"), ("x", "2024-02-01"), ("", "2024-02-09"), (None, "2024-02-09"), ("y", "2024-03-01"), ("z", None)]
+    seen = [("x", "2024-01-31"), ("x", "2024-02-01"), ("", "2024-02-09"), (None, "2024-02-09")]
+    seen += [("y", "2024-03-01"), ("z", None)]
     postings = frame(spark, "job_postings", [{"job_location": "a", "company": c, "first_seen": day} for c, day in seen])
     period = (datetime.date(2024, 1, 15), datetime.date(2024, 2, 15))
     result = estimates.unique_companies(estimates.monthly_company_sketches(postings), period)

@@ -18,9 +18,9 @@ def applied(spark, function, texts) -> dict:
 
 
 def test_a_date_is_a_valid_day_at_the_start_of_the_text(spark):
-    leap_day = datetime.date(2024, 2, 29)
+    leap_days = ["2024-02-29", "2024-02-29 23:59:59.9+00", "2024-02-29T00:00:00-11:00", "2024-02-299"]
     expected = {
-        **dict.fromkeys(["2024-02-29", "2024-02-29 23:59:59.9+00", "2024-02-29T00:00:00-11:00", "2024-02-299"], leap_day),
+        **dict.fromkeys(leap_days, datetime.date(2024, 2, 29)),
         **dict.fromkeys(["2023-02-29", "2024", "2024-2-9", "2024-2-9 1", " 2024-02-29", "29/02/2024", "", None]),
     }
     assert applied(spark, text_date, expected) == expected

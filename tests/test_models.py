@@ -28,13 +28,15 @@ def skills(spark, odd_data):
 
 def with_later_values(postings, **values):
     """The current postings, with other values in the rows that no model may learn from."""
-    changes = {name: F.when(seen_before(POSTING_CUTOFF), F.col(name)).otherwise(value) for name, value in values.items()}
+    is_early = seen_before(POSTING_CUTOFF)
+    changes = {name: F.when(is_early, F.col(name)).otherwise(value) for name, value in values.items()}
     return current_postings(postings).withColumns(changes)
 
 
 def test_levels_are_predicted_far_better_than_by_the_commonest(spark, sample_data):
     predicted = dict(rows_of(levels.run_job_level_prediction(spark, sample_data)))
-    stated = sql_rows(sample_data, f"SELECT job_link, job_level FROM current_rows WHERE job_level <> '' AND NOT {EARLY}")
+    held_out = f"job_level <> '' AND NOT {EARLY}"
+    stated = sql_rows(sample_data, f"SELECT job_link, job_level FROM current_rows WHERE {held_out}")
     commonest = max(collections.Counter(level for _, level in stated).values())
     assert sum(predicted[link] == level for link, level in stated) >= commonest + 0.25 * len(stated)
 
@@ -59,7 +61,8 @@ def test_durations_are_predicted_better_than_by_the_median(spark, sample_data):
     median = statistics.median(days for _, days in sql_rows(sample_data, f"{usable} AND {EARLY}"))
     later = sql_rows(sample_data, f"{usable} AND NOT {EARLY}")
     predicted = dict(rows_of(durations.run_posting_duration_prediction(spark, sample_data)))
-    assert sum(abs(predicted[link] - days) for link, days in later) <= 0.87 * sum(abs(median - days) for _, days in later)
+    error = sum(abs(predicted[link] - days) for link, days in later)
+    assert error <= 0.87 * sum(abs(median - days) for _, days in later)
 
 
 def test_every_later_link_gets_a_duration_whatever_its_last_scan(odd_data, postings):
@@ -80,7 +83,8 @@ def test_suggested_skills_beat_the_commonest_ones(spark, sample_data):
 
 
 def test_every_other_link_gets_ten_learned_skills_whatever_its_own_list(spark, odd_data, postings, skills):
-    learned = sql_rows(odd_data, f"SELECT job_link, skill FROM link_skills JOIN current_rows USING (job_link) WHERE {EARLY}")
+    early_lists = f"SELECT job_link, skill FROM link_skills JOIN current_rows USING (job_link) WHERE {EARLY}"
+    learned = sql_rows(odd_data, early_lists)
     others = {link for (link,) in sql_rows(odd_data, "SELECT job_link FROM current_rows")} - dict(learned).keys()
     rows = rows_of(skill_suggestions.suggest_skills(postings, skills))
     assert grouped(rows).keys() == others

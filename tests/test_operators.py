@@ -50,7 +50,9 @@ def test_running_aggregates_do_not_depend_on_which_keys_are_cut(spark, busy_rows
     )
     expected = []
     for key, place, value in values:
-        earlier, later = ([v for k, _, v in part if k == key and v is not None] for part in (values[:place], values[place + 1 :]))
+        of_key = {row[1]: row[2] for row in values if row[0] == key and row[2] is not None}
+        earlier = [of_key[other] for other in of_key if other < place]
+        later = [of_key[other] for other in of_key if other > place]
         expected.append((key, place, value, sum(earlier), max(earlier, default=None), min(later, default=None)))
     assert rows_of(result) == in_order(expected)
 
@@ -69,7 +71,7 @@ def test_co_occurrences_are_exact_with_large_baskets(spark, min_count):
 def test_frequent_itemsets_of_every_size(spark):
     rng = random.Random(0)
     baskets = [list("edcba")] * 4 + [rng.sample("abcdefgh", rng.randrange(6)) for _ in range(40)]
-    subsets = (subset for basket in baskets for n in range(1, 6) for subset in itertools.combinations(sorted(basket), n))
+    subsets = (part for basket in baskets for n in range(1, 6) for part in itertools.combinations(sorted(basket), n))
     expected = sorted((list(subset), count) for subset, count in collections.Counter(subsets).items() if count >= 4)
     assert rows_of(frequent_itemsets(table_of(spark, zip(baskets), "items array<string>"), "items", 4)) == expected
 
@@ -109,8 +111,9 @@ def test_set_similarity_misses_no_pair_at_any_size(spark, threshold):
     for size in [1, 2, 3, 4, 5, 6, 8, 11, 12, 13, 22, 25, 35, 40, 70, 80, 560, 620]:
         base = rng.sample(range(size + 30), size)
         for _ in range(12):
-            changed = rng.sample(base, size - rng.randint(0, size // 6)) + rng.sample(range(999), rng.randint(0, size // 4))
-            distinct.add((rng.choice([0, 0, 0, 1]), frozenset(changed)))
+            kept = rng.sample(base, size - rng.randint(0, size // 6))
+            added = rng.sample(range(999), rng.randint(0, size // 4))
+            distinct.add((rng.choice([0, 0, 0, 1]), frozenset(kept + added)))
     numbered = dict(enumerate(distinct))
     expected = [
         (one, other, len(a & b) / len(a | b))

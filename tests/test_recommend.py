@@ -12,6 +12,7 @@ from jobtide.recommend.shuffled import run_shuffled_recommendations, shuffled_re
 from jobtide.recommend.skill_match import run_skill_match_recommendations, skill_match_recommendations
 from jobtide.sources.datasets import read_table
 from jobtide.views import standing_reactions
+from tests.odd_tables import odd_tables
 from tests.support import event, frame, grouped, rows_of, skill_lists, sql_rows, table_of, write_tables
 
 
@@ -55,7 +56,7 @@ def test_skill_matches_have_exact_scores_close_to_the_best(spark, request, data)
         profile = collections.Counter(s for link, vote in votes if vote == "like" for s in skills.get(link, []))
         overlaps = {link: sum(profile[s] for s in skills[link]) for link in skills.keys() - dict(votes).keys()}
         norm = math.hypot(*profile.values())
-        scores[user] = {link: overlap / norm / len(skills[link]) ** 0.5 for link, overlap in overlaps.items() if overlap}
+        scores[user] = {link: shared / norm / len(skills[link]) ** 0.5 for link, shared in overlaps.items() if shared}
     result = run_skill_match_recommendations(spark, data_dir)
     lists = grouped(rows_of(result.select("user_id", "match_rank", "job_link", "score")))
     assert_full_lists(lists, scores, 5)
@@ -99,6 +100,13 @@ def test_collaborative_lists_are_full_and_beat_the_most_liked_postings(spark, re
     assert hits >= 2 * sum((user, link) in later for user, links in candidates.items() for link in links[:10])
 
 
+def test_later_events_do_not_change_collaborative_lists(spark, tmp_path, odd_data):
+    later = [event(1000 + user, user, "link-1", "like", minute=60 * 24 * 25) for user in range(30)]
+    longer = write_tables(tmp_path, feedback_events=later + odd_tables()["feedback_events"][::-1])
+    before, after = (rows_of(run_collaborative_recommendations(spark, folder)) for folder in (odd_data, longer))
+    assert before == after
+
+
 def test_circles_follow_tastes_when_busy_users_and_links_are_split(spark):
     votes = [(user, f"{user % 2}-{link}", 3) for user in range(20) for link in range(12) if (user + link) % 7]
     votes += [(99, f"{trade}-{link}", 1) for trade in range(2) for link in range(12)]

@@ -49,8 +49,8 @@ def test_the_company_ranking_counts_all_spellings(spark, employer_data):
 
 @pytest.fixture
 def place_data(tmp_path) -> str:
-    posted = ["Élmford, NW"] * 4 + ["Élmford, SE"] * 2 + ["ÉLMFORD, NW ", "Élmford, NW (remote)", "Greater Élmford Area"]
-    posted += ["Almford, NW", "Remote", "Northland (Remote)", "\t", "", None]
+    posted = ["Élmford, NW"] * 4 + ["Élmford, SE"] * 2 + ["ÉLMFORD, NW ", "Élmford, NW (remote)"]
+    posted += ["Greater Élmford Area", "Almford, NW", "Remote", "Northland (Remote)", "\t", "", None]
     typed = ["elmford nw", "Elmford", "Elmfrod, SE", "Elmfrd", "remote", "Nowhere", "x" * 5000, " ", None]
     return write_tables(
         tmp_path,
@@ -64,8 +64,9 @@ def place_data(tmp_path) -> str:
 
 def test_locations_and_lookups_lead_to_one_place_each(spark, place_data):
     rows = rows_of(places.run_location_name_resolution(spark, place_data))
+    leading = ["Élmford, NW", "Élmford, SE", "Almford, NW", "Remote", "Northland (Remote)"]
     assert {text: (place, kind) for text, place, kind, *_ in rows} == {
-        **{text: (text, "same") for text in ["Élmford, NW", "Élmford, SE", "Almford, NW", "Remote", "Northland (Remote)"]},
+        **{text: (text, "same") for text in leading},
         **dict.fromkeys(["ÉLMFORD, NW ", "Élmford, NW (remote)", "elmford nw"], ("Élmford, NW", "form")),
         **dict.fromkeys(["Greater Élmford Area", "Elmford"], ("Élmford, NW", "town")),
         **dict.fromkeys(["\t", "Nowhere", "x" * 5000], (None, "unknown")),
@@ -77,8 +78,9 @@ def test_locations_and_lookups_lead_to_one_place_each(spark, place_data):
 
 
 def test_the_heat_map_and_its_cards_count_all_spellings(spark, place_data):
-    stats = places.run_resolved_location_stats(spark, place_data).select("location_key", "job_count", "remote_job_count")
-    assert rows_of(stats.where("job_count > 1")) == [("Élmford, NW", 7, 1), ("Élmford, SE", 2, 0)]
+    stats = places.run_resolved_location_stats(spark, place_data).where("job_count > 1")
+    counts = rows_of(stats.select("location_key", "job_count", "remote_job_count"))
+    assert counts == [("Élmford, NW", 7, 1), ("Élmford, SE", 2, 0)]
     cards = rows_of(places.run_resolved_location_cards(spark, place_data))
     assert [count or status for _, status, count, *_ in cards] == [*"77271", *["not_found"] * 3, "bad_request"]
 
@@ -87,7 +89,8 @@ def test_the_heat_map_and_its_cards_count_all_spellings(spark, place_data):
 def synonym_data(tmp_path) -> str:
     """Four trades. 'basics' is an empty word, while a 'marine' skill belongs to another trade than its namesake."""
     rng = random.Random(0)
-    trades = [[f"{topic} {task}" for task in ("care", "design", "safety", "testing", "audit")] for topic in ("oven", "pump", "ward", "loan")]
+    tasks = ("care", "design", "safety", "testing", "audit")
+    trades = [[f"{topic} {task}" for task in tasks] for topic in ("oven", "pump", "ward", "loan")]
     lists = {"odd": ["C++", "C#", "c", "???", "!!!", " "], "alone": ["oven care basics"], "": ["unlinked"]}
     for number in range(400):
         first, second, third = rng.sample(trades[number % 4], 3)

@@ -49,7 +49,8 @@ def test_a_lookup_splits_a_hot_key(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, NO_BROADCAST | skew):
-        assert "skew=true" in executed_plan(lookup(facts, facts.groupBy("key").count(), ["key"]).agg(F.max("load"), F.max("count")))
+        joined = lookup(facts, facts.groupBy("key").count(), ["key"])
+        assert "skew=true" in executed_plan(joined.agg(F.max("load"), F.max("count")))
 
 
 def test_area_figures_read_only_their_columns_and_shuffle_once(table):
