@@ -13,48 +13,53 @@ from jobtide.operators.joins import lookup, spread
 from jobtide.workspace import materialize
 
 
-def frequent_itemsets(baskets: DataFrame, items: str, min_count: int) -> DataFrame:
+def frequent_itemsets(members: DataFrame, basket: str, item: str, min_count: int) -> DataFrame:
     """Every sorted ``itemset`` that at least ``min_count`` baskets hold in full, with that ``count``.
 
-    ``items`` is an array without repeats. Equal baskets are handled once, with a weight. A basket proposes a
-    larger set only from two frequent sets that it holds and that differ in their last item, so its work is
-    bounded by the frequent sets and not by its subsets.
+    ``members`` has one row per basket and item. Baskets with the same frequent items are handled once, with a
+    weight. A basket proposes a larger set only from two *siblings*: frequent sets that it holds and that differ
+    in their last item. Its work is thus bounded by the frequent sets and not by its subsets.
     """
-    distinct = materialize(
-        baskets.groupBy(F.sort_array(items).alias("items"))
+    members = members.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
+    singles = members.groupBy("item").count().where(F.col("count") >= min_count)
+    items = materialize(singles.withColumns({"itemset": F.array("item"), "id": F.monotonically_increasing_id()}))
+    siblings = materialize(
+        spread(lookup(members, items.select("item", "id"), ["item"]), "basket")
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
+        .groupBy("ids")
         .agg(F.count("*").alias("weight"))
-        .withColumn("basket", F.monotonically_increasing_id())
+        .selectExpr(
+            "monotonically_increasing_id() AS basket",
+            "weight",
+            "cast(arrays_zip(ids, ids) AS array<struct<last: bigint, id: bigint>>) AS siblings",
+        )
     )
-    # A proposal is the id of a frequent set, its ``stem``, and one more item. The empty set has the id -1.
-    proposals = distinct.select("basket", "weight", F.lit(-1).alias("stem"), F.explode("items").alias("item"))
-    levels: list[DataFrame] = []
+    levels = [items]
     while True:
-        level = materialize(_frequent(proposals, min_count, levels[-1] if levels else None))
-        levels.append(level)
-        if level.groupBy("stem").count().where(F.col("count") > 1).isEmpty():
+        # A proposal is the id of a frequent set, its ``stem``, and the id of one more item.
+        pairs = ordered_pairs(siblings, "siblings", "basket", "weight")
+        proposals = pairs.select("basket", "weight", F.col("a.id").alias("stem"), "b.last")
+        levels.append(materialize(_frequent(proposals, min_count, levels[-1], items)))
+        if levels[-1].groupBy("stem").count().where(F.col("count") > 1).isEmpty():
             return functools.reduce(DataFrame.union, [level.select("itemset", "count") for level in levels])
-        proposals = _next_proposals(proposals, level)
+        siblings = materialize(_siblings(proposals, levels[-1]))
 
 
-def _frequent(proposals: DataFrame, min_count: int, stems: DataFrame | None) -> DataFrame:
-    counted = proposals.groupBy("stem", "item").agg(F.sum("weight").alias("count"))
-    frequent = counted.where(F.col("count") >= min_count)
-    if stems is None:
-        named = frequent.withColumn("itemset", F.array("item"))
-    else:
-        named = lookup(frequent, stems.select(F.col("id").alias("stem"), "itemset"), ["stem"])
-        named = named.withColumn("itemset", F.array_append("itemset", F.col("item")))
-    return named.withColumn("id", F.monotonically_increasing_id())
+def _frequent(proposals: DataFrame, min_count: int, stems: DataFrame, items: DataFrame) -> DataFrame:
+    counted = proposals.groupBy("stem", "last").agg(F.sum("weight").alias("count"))
+    frequent = lookup(counted.where(F.col("count") >= min_count), stems.selectExpr("id AS stem", "itemset"), ["stem"])
+    return lookup(frequent, items.selectExpr("id AS last", "item"), ["last"]).withColumns(
+        {"itemset": F.sort_array(F.array_append("itemset", F.col("item"))), "id": F.monotonically_increasing_id()}
+    )
 
 
-def _next_proposals(proposals: DataFrame, frequent: DataFrame) -> DataFrame:
-    held = lookup(proposals, frequent.select("stem", "item", "id"), ["stem", "item"])
-    siblings = materialize(
+def _siblings(proposals: DataFrame, frequent: DataFrame) -> DataFrame:
+    held = lookup(proposals, frequent.select("stem", "last", "id"), ["stem", "last"])
+    return (
         spread(held, "basket", "stem")
         .groupBy("basket", "stem", "weight")
-        .agg(F.sort_array(F.collect_list(F.struct("item", "id"))).alias("siblings"))
+        .agg(F.sort_array(F.collect_list(F.struct("last", "id"))).alias("siblings"))
         .where(F.size("siblings") > 1)
         .drop("stem")
     )
-    pairs = ordered_pairs(siblings, "siblings", "basket", "weight")
-    return pairs.select("basket", "weight", F.col("a.id").alias("stem"), "b.item")

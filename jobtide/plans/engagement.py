@@ -8,7 +8,7 @@ from jobtide.operators.graph import both_directions
 from jobtide.operators.joins import lookup
 from jobtide.operators.ranking import top_per_group
 from jobtide.sources.datasets import read_table
-from jobtide.views import current_postings, skill_sets, standing_reactions
+from jobtide.views import current_postings, skill_parts, standing_reactions
 from jobtide.workspace import materialize
 
 
@@ -34,7 +34,7 @@ def company_feedback_rates(feedback: DataFrame, postings: DataFrame) -> DataFram
 def user_skill_profiles(feedback: DataFrame, skills: DataFrame, k: int = 10) -> DataFrame:
     """Each user's ``k`` favourite skills: those of most postings they like, then of fewest they skip."""
     counts = (
-        lookup(standing_reactions(feedback), skill_sets(skills), ["job_link"])
+        lookup(standing_reactions(feedback), skill_parts(skills), ["job_link"])
         .select("user_id", F.explode("skills").alias("skill"), "liked")
         .groupBy("user_id", "skill")
         .agg(*_vote_counts())

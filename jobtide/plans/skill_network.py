@@ -7,24 +7,29 @@ from jobtide.operators.cooccurrence import co_occurrences
 from jobtide.operators.graph import connected_components, page_rank
 from jobtide.operators.itemsets import frequent_itemsets
 from jobtide.sources.datasets import read_table
-from jobtide.views import skill_sets
+from jobtide.views import skill_parts
 from jobtide.workspace import materialize
 
 
-def _numbered_sets(skills: DataFrame) -> DataFrame:
-    """Skill sets under a number, which is much lighter to shuffle with every skill than a link."""
-    return materialize(skill_sets(skills).select(F.monotonically_increasing_id().alias("posting"), "skills"))
+def _members(skills: DataFrame) -> tuple[DataFrame, int]:
+    """A row for each ``posting`` and ``skill``, and the number of postings.
+
+    A posting is a number, which is much lighter to shuffle with every skill than a link. The few links that
+    come in several parts are known by their hash, made negative to keep clear of the running numbers.
+    """
+    is_whole = F.col("opens") & (F.size("skills") > 0)
+    number = F.when(is_whole, F.monotonically_increasing_id()).otherwise(F.xxhash64("job_link").bitwiseOR(-(2**63)))
+    parts = materialize(skill_parts(skills).select(number.alias("posting"), "skills", "opens"))
+    return parts.select("posting", F.explode("skills").alias("skill")), parts.where("opens").count()
 
 
 def skill_pairs(skills: DataFrame, min_postings: int = 3) -> DataFrame:
     """The pairs of skills that enough postings share. ``lift`` is their count over what chance would give."""
-    sets = _numbered_sets(skills)
-    members = sets.select("posting", F.explode("skills").alias("skill"))
-    postings = sets.select(F.count("*").cast("double")).scalar()
+    members, postings = _members(skills)
     return (
         co_occurrences(members, "posting", "skill", min_postings)
         .withColumnsRenamed({"item_a": "skill_a", "item_b": "skill_b"})
-        .withColumn("lift", F.col("pair_count") * postings / (F.col("count_a").cast("double") * F.col("count_b")))
+        .withColumn("lift", F.col("pair_count") * float(postings) / (F.col("count_a").cast("double") * F.col("count_b")))
     )
 
 
@@ -43,11 +48,10 @@ def skill_clusters(pairs: DataFrame) -> DataFrame:
 
 def skill_bundles(skills: DataFrame, min_postings: int = 10, one_in: int = 1000) -> DataFrame:
     """All sets of two or more skills that ``min_postings`` postings, and one in ``one_in``, ask for in full."""
-    sets = _numbered_sets(skills)
-    postings = sets.count()
+    members, postings = _members(skills)
     min_count = max(min_postings, -(-postings // one_in))
     return (
-        frequent_itemsets(sets, "skills", min_count)
+        frequent_itemsets(members, "posting", "skill", min_count)
         .where(F.size("itemset") >= 2)
         .select(
             F.array_join("itemset", ",").alias("bundle"),

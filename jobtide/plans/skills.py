@@ -13,7 +13,7 @@ from jobtide.operators.ranking import top_per_group
 from jobtide.plans.results import store_result
 from jobtide.sources.datasets import read_table
 from jobtide.sources.tables import KeyedTable
-from jobtide.views import listed_items, located, skilled_postings
+from jobtide.views import listed_items, located, posting_skill_parts
 from jobtide.workspace import materialize, new_folder
 
 
@@ -48,14 +48,15 @@ def top_skills_of_level(counts: DataFrame, level: str, k: int = 5) -> DataFrame:
     return of_level.orderBy(F.desc("skill_count"), "skill").limit(k)
 
 
-def _demand(skilled: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
+def _demand(parts: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
     """The ``posting_count`` per group and skill, and the ``group_size`` per group, from one pass.
 
     Every posting is given one extra, null skill, whose count is the size of its group.
     """
+    padded = F.expr("if(opens, concat(skills, array(NULL)), skills)")
     counts = materialize(
-        skilled.where(F.col(group).isNotNull())
-        .select(group, F.explode(F.array_append("skills", F.lit(None).cast("string"))).alias("skill"))
+        parts.where(F.col(group).isNotNull())
+        .select(group, F.explode(padded).alias("skill"))
         .groupBy(group, "skill")
         .agg(F.count("*").alias("posting_count"))
     )
@@ -65,7 +66,7 @@ def _demand(skilled: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
 
 def clean_skill_counts_by_level(postings: DataFrame, skills: DataFrame) -> DataFrame:
     """The postings of each level that ask for each skill, and their share of its postings with skills."""
-    counts, sizes = _demand(skilled_postings(postings, skills, "job_level"), "job_level")
+    counts, sizes = _demand(posting_skill_parts(postings, skills, "job_level"), "job_level")
     share = F.col("posting_count") / F.col("group_size")
     return lookup(counts, sizes, ["job_level"]).withColumn("share", share).drop("group_size")
 
@@ -74,7 +75,7 @@ def distinctive_skills_by_level(
     postings: DataFrame, skills: DataFrame, k: int = 10, min_postings: int = 5
 ) -> DataFrame:
     """The ``k`` skills most peculiar to each level. ``lift`` is their rate there over their rate anywhere."""
-    counts, sizes = _demand(skilled_postings(postings, skills, "job_level"), "job_level")
+    counts, sizes = _demand(posting_skill_parts(postings, skills, "job_level"), "job_level")
     counts = counts.withColumnRenamed("posting_count", "level_count")
     overall = counts.groupBy("skill").agg(F.sum("level_count").alias("overall_count"))
     exclusivity = F.col("level_count") / F.col("overall_count")
@@ -94,7 +95,7 @@ def distinctive_skills_by_level(
 def top_skills_by_location(postings: DataFrame, skills: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` skills that most postings of each location ask for."""
     counts = (
-        located(skilled_postings(postings, skills, "job_location"))
+        located(posting_skill_parts(postings, skills, "job_location"))
         .select("location_key", F.explode("skills").alias("skill"))
         .groupBy("location_key", "skill")
         .agg(F.count("*").alias("posting_count"))
@@ -104,7 +105,7 @@ def top_skills_by_location(postings: DataFrame, skills: DataFrame, k: int = 5) -
 
 def skill_demand_by_year(postings: DataFrame, skills: DataFrame) -> DataFrame:
     """Each skill's share of a year's postings and of the year before, null if that year had no postings."""
-    dated = skilled_postings(postings, skills, "first_seen")
+    dated = posting_skill_parts(postings, skills, "first_seen")
     counts, sizes = _demand(dated.withColumn("posting_year", F.year(text_date("first_seen"))), "posting_year")
     before = sizes.selectExpr("posting_year + 1 AS posting_year", "group_size AS size_before")
     year_before = Window.partitionBy("skill").orderBy("posting_year").rangeBetween(-1, -1)

@@ -15,7 +15,7 @@ from jobtide.operators.ranking import top_per_group
 from jobtide.operators.spelling import NAME_LENGTHS, likeliest_spellings
 from jobtide.resolution.groups import renamed, spelling_groups
 from jobtide.sources.datasets import read_table
-from jobtide.views import skill_sets, skilled_postings
+from jobtide.views import posting_skill_parts, skill_parts
 from jobtide.workspace import materialize
 
 # A skill can be a typing error only of one that is in this many times as many postings.
@@ -95,7 +95,7 @@ def skill_synonyms(skills: DataFrame) -> DataFrame:
     ``match_kind`` says what parts the two: nothing ('same'), their 'form', or a wording that 'context' vouched
     for. ``posting_count`` is the number of links with the skill, and ``group_mentions`` its sum over the group.
     """
-    sets = materialize(skill_sets(skills))
+    sets = materialize(skill_parts(skills))
     name = F.array_join(F.sort_array(words("spelling")), " ")
     spellings = materialize(
         sets.select(F.explode("skills").alias("spelling"))
@@ -112,7 +112,7 @@ def skill_synonyms(skills: DataFrame) -> DataFrame:
 
 def resolved_top_skills(postings: DataFrame, skills: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` skills that most postings of each level ask for, a posting counting once for all synonyms."""
-    asked = skilled_postings(postings, skills, "job_level").dropna().withColumn("skill", F.explode("skills"))
+    asked = posting_skill_parts(postings, skills, "job_level").dropna().withColumn("skill", F.explode("skills"))
     counts = (
         renamed(asked.drop("skills"), "skill", skill_synonyms(skills).select("skill", "resolved_skill"))
         .groupBy("job_level", "skill")

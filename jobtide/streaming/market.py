@@ -19,7 +19,7 @@ from jobtide.sources.feeds import stamped_fields, unstamped, valid_records
 from jobtide.sources.tables import CounterTable, Table
 from jobtide.streaming.job import TableJob, signed_changes
 from jobtide.streaming.speed_layer import latest_fields_table
-from jobtide.views import located, skill_sets
+from jobtide.views import located, skill_parts
 from jobtide.workspace import materialize, new_folder, side_by_side
 
 
@@ -93,8 +93,9 @@ class LiveTopSkills(TableJob):
             .agg(F.sum("sign").alias("posting_count"))
             .where(F.col("posting_count") != 0)
         )
-        lists = lookup(self.skills, moves.select("job_link"), ["job_link"], "left_semi")
-        self.counts.upsert(moves.join(skill_sets(lists), "job_link").withColumn("skill", F.explode("skills")), label)
+        lists = materialize(lookup(self.skills, moves.select("job_link"), ["job_link"], "left_semi"))
+        moved_skills = lookup(skill_parts(lists), moves, ["job_link"]).withColumn("skill", F.explode("skills"))
+        self.counts.upsert(moved_skills, label)
         order = [F.desc("posting_count"), "skill"]
         self.ranking.overwrite(top_per_group(self.counts.read(), ["job_level"], order, self.k, "skill_rank"), label)
         self.levels.upsert(batch, label)

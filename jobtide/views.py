@@ -9,8 +9,13 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import non_blank, non_empty
+from jobtide.operators.joins import lookup
+from jobtide.operators.ordered import busy_keys
 from jobtide.schemas import POSTING_FIELDS
 
+# A link with this many skill lists is some placeholder, and may have any number of different skills.
+BUSY_LISTS = 100_000
+
 
 def _by_link(rows: DataFrame) -> GroupedData:
     """Links all begin alike and are slow to sort, so their hash leads the key."""
@@ -56,7 +61,8 @@ def skill_mentions(skills: DataFrame) -> DataFrame:
 def skill_sets(skills: DataFrame) -> DataFrame:
     """One row per non-empty link that has a skill: ``skills``, the distinct mentions of all its lists.
 
-    However often a link repeats, its set is no larger than the vocabulary of skills.
+    However often a link repeats, its set is no larger than the vocabulary of skills. Where the set is not
+    needed as a whole, ``skill_parts`` avoids even that.
     """
     return _distinct_mentions(skills).drop("_link_hash")
 
@@ -67,6 +73,34 @@ def skilled_postings(postings: DataFrame, skills: DataFrame, *fields: str, how:
     return both.drop("_link_hash")
 
 
+def _whole_and_cut(skills: DataFrame, busy: Column) -> tuple[DataFrame, DataFrame]:
+    whole = _distinct_mentions(skills.where(~busy)).withColumn("opens", F.lit(True))
+    pieces = F.explode(F.array(F.array(), F.array("skill"))).alias("skills")
+    cut = skill_mentions(skills.where(busy & non_empty("job_link"))).select("job_link", pieces).distinct()
+    return whole, cut.withColumn("opens", F.size("skills") == 0)
+
+
+def _busy_links(skills: DataFrame) -> Column:
+    return busy_keys(skills.where(non_empty("job_link")), "job_link", BUSY_LISTS)
+
+
+def skill_parts(skills: DataFrame) -> DataFrame:
+    """``skill_sets`` for jobs that only count, and so need not have all skills of a link in one row.
+
+    A link with very many lists gets a row for each skill and an empty one. One row of every link ``opens`` it.
+    """
+    whole, cut = _whole_and_cut(skills, _busy_links(skills))
+    return whole.drop("_link_hash").unionByName(cut)
+
+
+def posting_skill_parts(postings: DataFrame, skills: DataFrame, *fields: str) -> DataFrame:
+    """The ``skill_parts`` of the ``current_postings``, with their fields."""
+    busy = _busy_links(skills)
+    whole, cut = _whole_and_cut(skills, busy)
+    usual = _current_rows(postings, fields).join(whole, ["_link_hash", "job_link"]).drop("_link_hash")
+    return usual.unionByName(lookup(cut, current_postings(postings.where(busy), *fields), ["job_link"]))
+
+
 def votes(feedback: DataFrame) -> DataFrame:
     """The likes and skips that a known user gave to a link."""
     is_vote = F.col("reaction").isin("like", "skip")

@@ -73,7 +73,8 @@ def test_frequent_itemsets_of_every_size(spark):
     baskets = [list("edcba")] * 4 + [rng.sample("abcdefgh", rng.randrange(6)) for _ in range(40)]
     subsets = (part for basket in baskets for n in range(1, 6) for part in itertools.combinations(sorted(basket), n))
     expected = sorted((list(subset), count) for subset, count in collections.Counter(subsets).items() if count >= 4)
-    assert rows_of(frequent_itemsets(table_of(spark, zip(baskets), "items array<string>"), "items", 4)) == expected
+    members = table_of(spark, [(n, item) for n, basket in enumerate(baskets) for item in basket], "n int, item string")
+    assert rows_of(frequent_itemsets(members, "n", "item", 4)) == expected
 
 
 def test_components_of_a_long_path_a_star_and_repeated_edges(spark):

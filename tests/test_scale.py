@@ -8,13 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from jobtide import views
+from jobtide.catalog import jobs
 from jobtide.definitions import statements
 from jobtide.operators.joins import lookup
 from jobtide.plans import audits, companies, duplicates, feed_history, geography, skills
 from jobtide.sources.datasets import read_table
 from jobtide.sources.feeds import valid_records
-from jobtide.views import skilled_postings
 from jobtide.workspace import materialize, scratch_scope, shared_root
+from tests.odd_tables import HOT_LINK
 from tests.support import arrow_table, assert_same_table, executed_plan, settings, sql_table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -42,6 +44,15 @@ def test_cutting_up_hot_keys_changes_no_result(odd_data, table, name):
     assert_same_table(job(*map(table, inputs)), sql_table(odd_data, statements()[name]))
 
 
+@pytest.mark.parametrize(
+    "name", ["clean_skill_counts_by_level", "skill_pairs", "user_skill_profiles", "stream_top_skills_by_level"]
+)
+def test_cutting_up_the_skills_of_a_busy_link_changes_no_count(spark, odd_data, table, monkeypatch, name):
+    monkeypatch.setattr(views, "BUSY_LISTS", 20)
+    assert {len(row.skills) for row in views.skill_parts(table("job_skills")).collect() if row[0] == HOT_LINK} == {0, 1}
+    assert_same_table(jobs()[name](spark, odd_data), sql_table(odd_data, statements()[name]))
+
+
 def test_a_lookup_splits_a_hot_key(spark):
     facts = spark.range(60_000, numPartitions=8).selectExpr("if(id % 4 = 0, id, 0) AS key", "md5(string(id)) AS load")
     skew = {
@@ -77,7 +88,7 @@ def test_skill_lists_are_split_after_the_join(spark, table):
 
 def test_postings_meet_their_skills_after_one_shuffle_each(spark, table):
     with settings(spark, NO_BROADCAST):
-        plan = executed_plan(skilled_postings(table("job_postings"), table("job_skills"), "company"))
+        plan = executed_plan(views.posting_skill_parts(table("job_postings"), table("job_skills"), "company"))
     assert plan.count("Exchange") == 2 and "job_location" not in plan
 
 
