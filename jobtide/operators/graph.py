@@ -42,12 +42,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select(F.least("one", "other").alias("src"), F.greatest("one", "other").alias("dst"))
             .distinct()
         )
-    ends = moves.pop()
+    merged = moves.pop()
     while moves:
-        ends = _followed(moves.pop(), ends)
-    ends = materialize(ends)
-    components = ends.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(ends, components, ["target"]).select("node", "component", "size")
+        merged = _followed(moves.pop(), merged)
+    merged = materialize(merged)
+    components = merged.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup(merged, components, ["target"]).select("node", "component", "size")
 
 
 def _contraction(edges: DataFrame, seed: int) -> DataFrame:
@@ -102,9 +102,9 @@ def page_rank(
     start = given + damping * F.col("strength") / (total_strength or 1)
     scores = nodes.select("id", start.alias("guess"), start.alias("guess_before"))
     weights = _chebyshev_weights(damping)
+    small = node_count <= broadcast_nodes
     while True:
         for weight in itertools.islice(weights, _STEPS_PER_CHECK):
-            small = node_count <= broadcast_nodes
             loaded = flows.join(F.broadcast(scores), "id") if small else lookup(flows, scores, ["id"])
             scores = _rank_step(loaded, given, weight)
         scores = materialize(scores)

@@ -86,6 +86,11 @@ class Table:
     def append(self, rows: DataFrame, label: str | None = None) -> "Table":
         return self._write(rows, label, replace=False)
 
+    def superseded_folders(self) -> list[str]:
+        """The data of earlier writes that no new reader needs, for whoever looks after the storage."""
+        commits = self._commits()
+        return [self.folder.child(f"data/{commit.name}") for commit in sorted(set(commits) - set(_live(commits)))]
+
     def _combine(self, parts: list[DataFrame]) -> DataFrame:
         """The rows that several writes, oldest first, leave together."""
         return functools.reduce(DataFrame.unionByName, parts)

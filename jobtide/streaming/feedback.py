@@ -1,4 +1,7 @@
-"""Jobs on the stream of users' reactions: standing reactions, sessions, trends and early responses."""
+"""Jobs on the stream of users' reactions: standing reactions, sessions, trends and early responses.
+
+A batch reads stored rows only as far back in time as it reaches itself, which lets the scans skip older files.
+"""
 
 import datetime
 
@@ -120,8 +123,9 @@ class TrendingPostings(TableJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         self.counts.upsert(batch.withColumn("liking_users", F.lit(1)), label)
         # Counts only grow, so the new leaders are among the old ones and the links just liked.
+        recent = F.col("window_start") >= batch.select(F.min("window_start")).scalar()
         leaders = self.ranking.read(batch.select("window_start").distinct()).select(self.counts.key)
-        contenders = self.counts.read(batch.unionByName(leaders).distinct())
+        contenders = self.counts.read(batch.unionByName(leaders).distinct()).where(recent)
         order = [F.desc("liking_users"), "job_link"]
         self.ranking.upsert(top_per_group(contenders, ["window_start"], order, self.k, "trend_rank"), label)
 
@@ -167,7 +171,9 @@ class EarlyReactions(TableJob):
             .withColumns({"afresh": ~earliest.eqNullSafe(F.col("announced_at")), "announced_at": earliest})
             .where(F.col("announced_at").isNotNull())
         )
-        due = arrived.unionByName(self.reactions.read(links.where("afresh").select("job_link")))
+        afresh = links.where("afresh")
+        recent = F.col("event_time") >= afresh.select(F.min("announced_at")).scalar()
+        due = arrived.unionByName(self.reactions.read(afresh.select("job_link")).where(recent))
         age = F.unix_micros("event_time") - F.unix_micros("announced_at")
         added = (
             lookup(due, links.select("job_link", "announced_at"), ["job_link"])

@@ -54,13 +54,13 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 @contextlib.contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Materialize into a new folder, and remove it on leaving. Results must be stored elsewhere by then."""
-    name = f"scratch-{uuid.uuid4().hex}"
+    root, name = Folder(spark, shared_root(spark)), f"scratch-{uuid.uuid4().hex}"
     outer = _scratch.set(name)
     try:
         yield
     finally:
         _scratch.reset(outer)
-        Folder(spark, shared_root(spark)).remove(name)
+        root.remove(name)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

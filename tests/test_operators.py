@@ -16,7 +16,8 @@ from jobtide.operators.joins import repeated
 from jobtide.operators.ordered import Running, busy_keys, with_running
 from jobtide.operators.set_similarity import connecting_pairs, similar_pairs
 from jobtide.operators.spelling import likeliest_spellings
-from tests.support import in_order, rows_of, table_of
+from jobtide.plans.skill_network import run_skill_centrality
+from tests.support import in_order, rows_of, sql_rows, table_of
 
 
 def components_of(edges) -> dict:
@@ -27,6 +28,18 @@ def components_of(edges) -> dict:
     return groups
 
 
+def assert_exact_ranks(ranked, edges) -> None:
+    nodes = sorted({end for edge in edges for end in edge[:2]})
+    weights = np.zeros((len(nodes), len(nodes)))
+    for src, dst, weight in edges:
+        weights[nodes.index(src), nodes.index(dst)] = weights[nodes.index(dst), nodes.index(src)] = weight
+    equations = np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0)
+    names, degrees, scores = map(list, zip(*rows_of(ranked)))
+    assert (names, degrees) == (nodes, list(np.count_nonzero(weights, axis=0)))
+    assert scores == pytest.approx(np.linalg.solve(equations, np.full(len(nodes), 0.15 / len(nodes))), rel=1e-3)
+    assert sum(scores) == pytest.approx(1)
+
+
 def test_repeated_numbers_every_copy_across_runs(spark):
     rows = table_of(spark, [("a", 1), ("b", 3), ("c", 7)], "key string, times int")
     expected = [(key, times, index) for key, times in rows_of(rows) for index in range(times)]
@@ -94,15 +107,13 @@ def test_page_rank_is_within_its_tolerance_of_the_exact_solution(spark, broadcas
     rng = random.Random(0)
     edges = [(0, leaf, rng.randrange(3, 500)) for leaf in range(1, 30)] + [(n, n + 1, 3) for n in range(25, 38)]
     edges += [(39, 40, 3), (40, 41, 90)]
-    weights = np.zeros((42, 42))
-    for src, dst, weight in edges:
-        weights[src, dst] = weights[dst, src] = weight
-    exact = np.linalg.solve(np.eye(42) - 0.85 * weights / weights.sum(axis=0), np.full(42, 0.15 / 42))
     ranked = page_rank(table_of(spark, edges, "src int, dst int, weight int"), broadcast_nodes=broadcast_nodes)
-    _, degrees, scores = zip(*rows_of(ranked))
-    assert list(degrees) == list(np.count_nonzero(weights, axis=0))
-    assert scores == pytest.approx(exact, rel=1e-3)
-    assert sum(scores) == pytest.approx(1)
+    assert_exact_ranks(ranked, edges)
+
+
+def test_skill_centrality_solves_its_equations(spark, odd_data):
+    pairs = sql_rows(odd_data, "SELECT skill_a, skill_b, pair_count FROM paired_skills")
+    assert_exact_ranks(run_skill_centrality(spark, odd_data), pairs)
 
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(2, 3)])

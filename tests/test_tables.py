@@ -22,6 +22,7 @@ def test_an_upsert_replaces_its_keys_and_leaves_the_others(spark, tmp_path, rows
     assert rows_of(table.read()) == [("a", None), ("b", 1), ("c", 3)]
     assert rows_of(table.get("a")) == [("a", None)]
     assert rows_of(table.overwrite(rows(("d", 1))).read()) == [("d", 1)]
+    assert table.superseded_folders() == sorted(map(str, (tmp_path / "data").iterdir()))[:2]
 
 
 def test_a_write_that_stops_before_its_commit_changes_nothing(spark, tmp_path, rows, monkeypatch):
