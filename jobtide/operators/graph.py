@@ -7,7 +7,7 @@ Intermediate results are written to the shared folder.
 import itertools
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.operators.joins import lookup
@@ -28,8 +28,9 @@ def both_directions(pairs: DataFrame, first: str = "src", second: str = "dst") -
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, named after its smallest node, and the component's ``size``.
 
-    Random contraction: every node moves to the neighbour with the lowest hash, and nodes that end up together
-    become one. That shrinks even a long path by a constant factor, so the number of passes is logarithmic.
+    Random contraction: every node takes three steps, each to the neighbour with the lowest hash, and nodes that
+    end up together become one. A star collapses at once, and even a long path shrinks by a constant factor, so
+    the number of passes is logarithmic.
     """
     edges = materialize(edges.select("src", "dst"))
     moves: list[DataFrame] = []
@@ -51,12 +52,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _contraction(edges: DataFrame, seed: int) -> DataFrame:
-    def by_hash(end: str):
+    def by_hash(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
 
-    lowest = F.min(F.least(by_hash("src"), by_hash("dst")))["node"]
+    lowest = F.min(by_hash("dst"))["node"]
     step = materialize(both_directions(edges).groupBy(F.col("src").alias("node")).agg(lowest.alias("target")))
-    return _followed(_followed(step, step), step)
+    walks = lookup(_followed(step, step), step.toDF("target", "onward"), ["target"])
+    # Every walk ends by swinging between two nodes, and settles on the lower one.
+    return walks.select("node", F.least(by_hash("target"), by_hash("onward"))["node"].alias("target"))
 
 
 def _followed(moves: DataFrame, onward: DataFrame) -> DataFrame:

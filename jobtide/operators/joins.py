@@ -22,12 +22,13 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
 
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """Deal rows out over all shuffle partitions ahead of a step that multiplies them.
+    """Deal rows out over the configured shuffle partitions, or else all cores, before a step that multiplies them.
 
     Adaptive execution sizes partitions by their input and would leave such a step to a few tasks.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *by)
+    spark = rows.sparkSession
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
+    return rows.repartition(int(partitions), *by)
 
 
 def repeated(rows: DataFrame, times: Column, index: str, run_length: int = 10_000) -> DataFrame:
