@@ -1,4 +1,4 @@
-"""Learned models. Those that predict learn only from before a cutoff, so that later rows can judge them."""
+"""Learned models. Those that predict learn only from before a cutoff, so that later rows can test them."""
 
 import datetime
 

@@ -14,6 +14,9 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     dimension just aggregated by the key does not. Adding the key's hash to the join gives it that shuffle,
     and lets the join sort numbers instead of links that all begin alike.
     """
+    types = [[dict(side.dtypes)[name] for name in on] for side in (facts, dimension)]
+    if types[0] != types[1]:
+        raise TypeError(f"Keys of different types hash differently: {on} are {types[0]} and {types[1]}")
     key_hash = F.xxhash64(*on)
     joined = facts.withColumn("_key_hash", key_hash).join(
         dimension.withColumn("_key_hash", key_hash), ["_key_hash", *on], how

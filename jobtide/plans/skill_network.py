@@ -26,10 +26,11 @@ def _members(skills: DataFrame) -> tuple[DataFrame, int]:
 def skill_pairs(skills: DataFrame, min_postings: int = 3) -> DataFrame:
     """The pairs of skills that enough postings share. ``lift`` is their count over what chance would give."""
     members, postings = _members(skills)
+    by_chance = F.col("count_a").cast("double") * F.col("count_b") / postings
     return (
         co_occurrences(members, "posting", "skill", min_postings)
         .withColumnsRenamed({"item_a": "skill_a", "item_b": "skill_b"})
-        .withColumn("lift", F.col("pair_count") * float(postings) / (F.col("count_a").cast("double") * F.col("count_b")))
+        .withColumn("lift", F.col("pair_count") / by_chance)
     )
 
 

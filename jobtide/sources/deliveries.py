@@ -6,7 +6,7 @@ All readers return *lines*: ``file_name``, ``is_header`` and ``line_text``.
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -76,9 +76,8 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_P
     """
     lines = archive.withColumn("part", F.expr(f"line_no div {lines_per_part}"))
     openings = lines.groupBy("file_name", "part").agg(F.min(F.struct("line_no", "line_text")).alias("opening"))
-    headers = openings.groupBy("file_name").agg(F.min("opening").alias("header"))
     repeated_headers = (
-        openings.join(headers, "file_name")
+        openings.withColumn("header", F.min("opening").over(Window.partitionBy("file_name")))
         .where(F.col("opening") != F.col("header"))
         .select("file_name", "header.*", "part")
     )

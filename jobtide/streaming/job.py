@@ -2,6 +2,7 @@
 
 import abc
 import contextlib
+import threading
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 class StreamJob(abc.ABC):
     """A streaming query that keeps its output, and its progress, under one folder.
@@ -56,7 +59,7 @@ class StreamJob(abc.ABC):
 
     def _start(self, streams: tuple[DataFrame, ...], **trigger) -> StreamingQuery:
         writer = self.prepare(*streams).writeStream.option("checkpointLocation", f"{self.output_dir}/progress")
-        with _state_settings(self.spark):
+        with _starting, _state_settings(self.spark):
             return self.sink(writer).trigger(**trigger).start()
 
 

@@ -94,8 +94,7 @@ def sql_rows(data_dir: str, statement: str) -> list[tuple]:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows in a fixed order, nulls first, with times in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return in_order(zip(*(column.to_pylist() for column in table.columns)))
+    return in_order(zip(*(column.to_pylist() for column in _collected(result).columns)))
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
@@ -121,8 +120,8 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected)
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
-    actual = result.toArrow()
+def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
+    actual = _collected(result)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(rows_of(actual), rows_of(expected))
 
@@ -145,6 +144,10 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def _collected(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9)

@@ -1,5 +1,9 @@
 """Every job that SQL can state, held against its statement."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from jobtide.catalog import jobs
@@ -10,16 +14,32 @@ JOBS = jobs()
 STATEMENTS = statements()
 
 
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases, run a few at a time: a small job spends most of its time being planned."""
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return JOBS[name](spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(3)
+    yield {
+        (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", ["sample_data", "odd_data", "no_data"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_equals_its_statement(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    expected = sql_table(data_dir, STATEMENTS[name])
+def test_job_equals_its_statement(results, request, name, data):
+    expected = sql_table(request.getfixturevalue(data), STATEMENTS[name])
     assert expected.num_rows > 0 or data == "no_data"
-    assert_same_table(JOBS[name](spark, data_dir), expected)
+    assert_same_table(results[name, data].result(), expected)
 
 
+@pytest.mark.parametrize("data", ["no_data"])
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys()))
-def test_job_without_a_statement_accepts_empty_tables(spark, no_data, name):
+def test_job_without_a_statement_accepts_empty_tables(results, name, data):
     expected = [("all", "", 0, 0)] if name == "approx_unique_companies" else []
-    assert rows_of(JOBS[name](spark, no_data)) == expected
+    assert rows_of(results[name, data].result()) == expected

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from jobtide.operators.cooccurrence import co_occurrences
 from jobtide.operators.graph import connected_components, page_rank, roots
 from jobtide.operators.itemsets import frequent_itemsets
-from jobtide.operators.joins import repeated
+from jobtide.operators.joins import lookup, repeated
 from jobtide.operators.ordered import Running, busy_keys, with_running
 from jobtide.operators.set_similarity import connecting_pairs, similar_pairs
 from jobtide.operators.spelling import likeliest_spellings
@@ -40,6 +40,11 @@ def assert_exact_ranks(ranked, edges) -> None:
     assert sum(scores) == pytest.approx(1)
 
 
+def test_a_lookup_refuses_keys_that_could_never_match(spark):
+    with pytest.raises(TypeError):
+        lookup(spark.range(1), table_of(spark, [(0,)], "id int"), ["id"])
+
+
 def test_repeated_numbers_every_copy_across_runs(spark):
     rows = table_of(spark, [("a", 1), ("b", 3), ("c", 7)], "key string, times int")
     expected = [(key, times, index) for key, times in rows_of(rows) for index in range(times)]
