@@ -7,9 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from jobtide.schemas import RECORD_KEY
 from jobtide.sources.datasets import stream_table
 from jobtide.sources.feeds import parsed_records
-from jobtide.sources.tables import CounterTable
+from jobtide.sources.tables import CounterTable, Table
 from jobtide.streaming.job import StreamJob, TableJob
-from jobtide.workspace import new_folder
+from jobtide.workspace import materialize, new_folder
 
 
 def _log_line() -> Column:
@@ -42,23 +42,22 @@ class HourlyVolume(TableJob):
         super().__init__(spark, output_dir)
         counters = ["record_count", "rejected_count", "posting_count"]
         self.hours = CounterTable(spark, f"{output_dir}/hours", {"hour_start": "timestamp"}, counters)
+        self.sightings = Table(spark, f"{output_dir}/sightings", "hour_start timestamp, job_link string")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        """A row states two facts: that its record exists, and that its link was seen that hour. New facts count."""
-        facts = F.expr(
-            "stack(2, msg_partition, msg_offset, reason IS NOT NULL, NULL, NULL, NULL, false, job_link)"
-            " AS (msg_partition, msg_offset, rejected, job_link)"
-        )
-        hours = parsed_records(feed).withColumn("hour_start", F.window("msg_time", "1 hour")["start"])
-        return hours.select("hour_start", facts).dropDuplicates()
+        hour_start = F.window("msg_time", "1 hour")["start"].alias("hour_start")
+        return parsed_records(feed).select(*RECORD_KEY, hour_start, "job_link").dropDuplicates(list(RECORD_KEY))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        increments = batch.groupBy("hour_start").agg(
-            F.count("msg_offset").alias("record_count"),
-            F.count_if("rejected").alias("rejected_count"),
-            F.count("job_link").alias("posting_count"),
-        )
+        # Unlike dropping copies in the stream, this reduces a busy link's rows before they are shuffled.
+        sighted = batch.select("hour_start", "job_link").dropna().distinct()
+        recent = F.col("hour_start") >= batch.select(F.min("hour_start")).scalar()
+        first_sighted = materialize(sighted.join(self.sightings.read().where(recent), sighted.columns, "left_anti"))
+        increments = batch.selectExpr(
+            "hour_start", "1 AS record_count", "int(job_link IS NULL) AS rejected_count", "0 AS posting_count"
+        ).union(first_sighted.selectExpr("hour_start", "0", "0", "1"))
         self.hours.upsert(increments, label)
+        self.sightings.append(first_sighted, label)
 
     def result(self) -> DataFrame:
         return self.hours.read()
