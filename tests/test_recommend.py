@@ -74,13 +74,21 @@ def test_the_skill_search_widens_when_short_lists_hide_the_best_match(spark):
     assert rows_of(result) == [(7, "twin", pytest.approx(1), 1)]
 
 
-def test_a_user_who_has_seen_all_short_lists_still_gets_matches(spark):
+def test_a_user_who_has_seen_all_short_lists_still_gets_matches(spark, monkeypatch):
+    monkeypatch.setattr("jobtide.recommend.skill_match.BROADCAST_ROWS", 0)
     lists = {f"seen-{number}": ["x"] for number in range(10)}
     feedback = frame(spark, "feedback_events", [event(n, 7, link, "like") for n, link in enumerate(lists)])
     skills = frame(spark, "job_skills", skill_lists(lists | {"new": "wxyz", "unrelated": "y"}))
     assert rows_of(skill_match_recommendations(feedback, skills, quality=0)) == [(7, "new", 0.5, 1)]
 
 
+def test_a_match_on_the_least_of_many_skills_is_found_if_there_is_no_other(spark):
+    usual = [f"skill {number}" for number in range(30)]
+    skills = frame(spark, "job_skills", skill_lists({"a": usual, "b": [*usual, "least"], "new": ["least"]}))
+    feedback = frame(spark, "feedback_events", [event(1, 7, "a", "like"), event(2, 7, "b", "like")])
+    assert rows_of(skill_match_recommendations(feedback, skills, quality=0)) == [(7, "new", 1 / 11, 1)]
+
+
 @pytest.mark.parametrize("data", ["sample_data", "odd_data"])
 def test_collaborative_lists_are_full_and_beat_the_most_liked_postings(spark, request, data):
     data_dir = request.getfixturevalue(data)
