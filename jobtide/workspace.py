@@ -5,6 +5,7 @@ import contextvars
 import functools
 import tempfile
 import uuid
+import weakref
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -18,6 +19,9 @@ T = TypeVar("T")
 
 _scratch = contextvars.ContextVar("scratch", default=f"scratch-{uuid.uuid4().hex}")
 
+# The folder, within the shared one, that this process wrote for each materialized DataFrame.
+_written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 @functools.cache
 def _local_root() -> str:
@@ -46,9 +50,19 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     true size, and so broadcasts it only if it is under the broadcast threshold.
     """
     spark = reader or rows.sparkSession
-    path = f"{shared_root(spark)}/{_scratch.get()}/{uuid.uuid4().hex}"
+    name = f"{_scratch.get()}/{uuid.uuid4().hex}"
+    path = f"{shared_root(spark)}/{name}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _written[stored] = name
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of results of ``materialize`` that nothing will read again. Others are left alone."""
+    for table in tables:
+        if name := _written.pop(table, None):
+            Folder(table.sparkSession, shared_root(table.sparkSession)).remove(name)
 
 
 @contextlib.contextmanager
