@@ -4,6 +4,7 @@ Every step is a join and a partial aggregate, so a node that touches most edges
 Intermediate results are written to the shared folder.
 """
 
+import functools
 import itertools
 from collections.abc import Iterator
 
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.operators.joins import lookup
-from jobtide.workspace import materialize
+from jobtide.workspace import materialize, release, supersede
 
 # A node's scores take 24 bytes, so this bounds a broadcast at 24 MB of data.
 BROADCAST_NODES = 1_000_000
@@ -38,15 +39,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         move = _contraction(edges, seed=len(moves))
         moves.append(move)
         ends = lookup(lookup(edges, move.toDF("src", "one"), ["src"]), move.toDF("dst", "other"), ["dst"])
-        edges = materialize(
-            ends.where(F.col("one") != F.col("other"))
-            .select(F.least("one", "other").alias("src"), F.greatest("one", "other").alias("dst"))
-            .distinct()
-        )
-    merged = moves.pop()
-    while moves:
-        merged = _followed(moves.pop(), merged)
-    merged = materialize(merged)
+        apart = ends.where(F.col("one") != F.col("other")).select(F.least("one", "other"), F.greatest("one", "other"))
+        edges = supersede(edges, apart.toDF("src", "dst").distinct())
+    merged = materialize(functools.reduce(lambda later, move: _followed(move, later), reversed(moves)))
+    release(edges, *moves)
     components = merged.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(merged, components, ["target"]).select("node", "component", "size")
 
@@ -59,7 +55,7 @@ def _contraction(edges: DataFrame, seed: int) -> DataFrame:
     step = materialize(both_directions(edges).groupBy(F.col("src").alias("node")).agg(lowest.alias("target")))
     walks = lookup(_followed(step, step), step.toDF("target", "onward"), ["target"])
     # Every walk ends by swinging between two nodes, and settles on the lower one.
-    return walks.select("node", F.least(by_hash("target"), by_hash("onward"))["node"].alias("target"))
+    return supersede(step, walks.select("node", F.least(by_hash("target"), by_hash("onward"))["node"].alias("target")))
 
 
 def _followed(moves: DataFrame, onward: DataFrame) -> DataFrame:
@@ -75,7 +71,7 @@ def roots(moves: DataFrame) -> DataFrame:
     """
     moves = materialize(moves)
     while not lookup(moves, moves.select(F.col("node").alias("target")), ["target"], "left_semi").isEmpty():
-        moves = materialize(_followed(moves, moves))
+        moves = supersede(moves, _followed(moves, moves))
     return moves
 
 
@@ -87,7 +83,8 @@ def page_rank(
     The scores add up to 1, and every ``score`` is within the fraction ``tolerance`` of the exact one. Up to
     ``broadcast_nodes`` nodes the scores are sent to the edges in each step; beyond it both are shuffled.
     """
-    arcs = both_directions(materialize(edges.select("src", "dst", "weight")))
+    edges = materialize(edges.select("src", "dst", "weight"))
+    arcs = both_directions(edges)
     nodes = materialize(
         arcs.groupBy(F.col("src").alias("node"))
         .agg(F.sum("weight").alias("strength"), F.count("*").alias("degree"))
@@ -102,17 +99,20 @@ def page_rank(
         .select("id", "target", (damping * F.col("weight") / F.col("strength")).alias("share"))
         .union(nodes.select("id", "id", F.lit(None)))
     )
+    release(edges)
     start = given + damping * F.col("strength") / (total_strength or 1)
     scores = nodes.select("id", start.alias("guess"), start.alias("guess_before"))
     weights = _chebyshev_weights(damping)
     small = node_count <= broadcast_nodes
     while True:
+        checked = scores
         for weight in itertools.islice(weights, _STEPS_PER_CHECK):
             loaded = flows.join(F.broadcast(scores), "id") if small else lookup(flows, scores, ["id"])
             scores = _rank_step(loaded, given, weight)
-        scores = materialize(scores)
+        scores = supersede(checked, scores)
         ranked = nodes.join(scores, "id")
         if _settled(ranked, given, damping, tolerance):
+            release(flows)
             return ranked.select("node", "degree", "score")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from jobtide.operators.cooccurrence import ordered_pairs
 from jobtide.operators.joins import lookup, spread
-from jobtide.workspace import materialize
+from jobtide.workspace import materialize, release, supersede
 
 
 def frequent_itemsets(members: DataFrame, basket: str, item: str, min_count: int) -> DataFrame:
@@ -42,8 +42,9 @@ def frequent_itemsets(members: DataFrame, basket: str, item: str, min_count: int
         proposals = pairs.select("basket", "weight", F.col("a.id").alias("stem"), "b.last")
         levels.append(materialize(_frequent(proposals, min_count, levels[-1], items)))
         if levels[-1].groupBy("stem").count().where(F.col("count") > 1).isEmpty():
+            release(siblings)
             return functools.reduce(DataFrame.union, [level.select("itemset", "count") for level in levels])
-        siblings = materialize(_siblings(proposals, levels[-1]))
+        siblings = supersede(siblings, _siblings(proposals, levels[-1]))
 
 
 def _frequent(proposals: DataFrame, min_count: int, stems: DataFrame, items: DataFrame) -> DataFrame:

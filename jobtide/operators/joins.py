@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,14 +24,17 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     return joined.drop("_key_hash")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The configured number of shuffle partitions, or else that of all cores."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """Deal rows out over the configured shuffle partitions, or else all cores, before a step that multiplies them.
+    """Deal rows out over all ``shuffle_partitions`` before a step that multiplies them.
 
     Adaptive execution sizes partitions by their input and would leave such a step to a few tasks.
     """
-    spark = rows.sparkSession
-    partitions = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
-    return rows.repartition(int(partitions), *by)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *by)
 
 
 def repeated(rows: DataFrame, times: Column, index: str, run_length: int = 10_000) -> DataFrame:

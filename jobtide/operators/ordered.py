@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import as_column
-from jobtide.operators.ranking import commonest_values
+from jobtide.workspace import materialize
 
 # A key with fewer rows is no burden to a single task.
 BUSY_ROWS = 10_000
@@ -34,13 +34,13 @@ class Running(NamedTuple):
 
 
 def busy_keys(rows: DataFrame, key: str, min_rows: int = BUSY_ROWS) -> Column:
-    """A condition that holds for every key with at least ``min_rows`` rows and a thousandth of all rows.
+    """A condition that holds for every key with at least ``min_rows`` rows, however many such keys there are.
 
-    Keys are counted by hash bucket, which shuffles next to nothing, so it holds for a few other keys too.
+    Keys are counted in 65,536 hash buckets, which shuffles next to nothing, so it holds for some other keys too.
     """
-    bucket = F.shiftright(F.xxhash64(key), 48)
-    busy = commonest_values(rows, bucket, limit=1000, min_count=min_rows)
-    return bucket.isin(busy) if busy else F.lit(False)
+    bucket = f"shiftright(xxhash64({key}), 48)"
+    busy = rows.groupBy(F.expr(bucket)).count().where(F.col("count") >= min_rows).collect()
+    return F.expr(f"{bucket} IN ({', '.join(f'{number}L' for number, _ in busy)})") if busy else F.lit(False)
 
 
 def with_running(
@@ -73,6 +73,12 @@ def with_running(
     return blocked.join(summaries, in_block, "left").withColumns(results).select(*rows.columns, *columns)
 
 
+def with_total_before(rows: DataFrame, order: Sequence[str], weight: Column | str, name: str) -> DataFrame:
+    """Adds the sum of ``weight`` over all rows of the table that come earlier in ``order``."""
+    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    return with_running(ranges, [], order, F.col("_range"), **{name: Running("sum", weight)}).drop("_range")
+
+
 def with_run_number(
     spans: DataFrame, keys: Sequence[str], start: Column | str, end: Column | str, max_gap: int, name: str
 ) -> DataFrame:

@@ -58,6 +58,11 @@ def skill_mentions(skills: DataFrame) -> DataFrame:
     return items.where(non_blank("skill")).withColumn("skill", F.lower(F.trim("skill")))
 
 
+def link_skills(skills: DataFrame) -> DataFrame:
+    """One row for each non-empty ``job_link`` and each ``skill`` that any of its lists mentions."""
+    return skill_mentions(skills.where(non_empty("job_link"))).distinct()
+
+
 def skill_sets(skills: DataFrame) -> DataFrame:
     """One row per non-empty link that has a skill: ``skills``, the distinct mentions of all its lists.
 

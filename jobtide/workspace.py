@@ -65,6 +65,13 @@ def release(*tables: DataFrame) -> None:
             Folder(table.sparkSession, shared_root(table.sparkSession)).remove(name)
 
 
+def supersede(old: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, and release the ``old`` one that it was computed from."""
+    stored = materialize(rows)
+    release(old)
+    return stored
+
+
 @contextlib.contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Materialize into a new folder, and remove it on leaving. Results must be stored elsewhere by then."""
