@@ -1,14 +1,12 @@
 """How long a posting will stay listed.
 
-Trade, level, job type and season each stretch a duration by a factor, which a regression on its logarithm
-learns. Employers are too many for a model that goes to every task, so their factors are a table of their own.
+Trade, level, job type, season and employer each stretch a duration by a factor, which a regression on its
+logarithm learns. The factors are tables with a row for every value, so no two values share one.
 Working in logarithms aims at the median, which the few postings that stay for months do not pull up.
 """
 
 import datetime
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +15,13 @@ from jobtide.models import POSTING_CUTOFF
 from jobtide.operators.joins import lookup
 from jobtide.sources.datasets import read_table
 from jobtide.views import current_postings
-from jobtide.workspace import materialize
+from jobtide.workspace import materialize, supersede
 
 # Longer and negative durations come from stray dates.
 MAX_DAYS = 365
 
-# An employer's own record counts for half once it has this many postings.
-EMPLOYER_PRIOR_POSTINGS = 3
+# The record of an employer, a trade and so on counts for half once it has this many postings.
+PRIOR_POSTINGS = 3
 
 _TRAITS = ("search_position", "job_level", "job_type", "month", "remote")
 
@@ -46,16 +44,20 @@ def _examples(postings: DataFrame, cutoff: datetime.date) -> DataFrame:
 
 
 def _expectations(examples: DataFrame) -> DataFrame:
-    """The ``prediction`` for each combination of ``traits``, fitted on one weighted row per combination."""
+    """The ``prediction`` for each combination of ``traits``, fitted on one weighted row per combination.
+
+    Each trait in turn explains what those before it have left over.
+    """
     figures = [F.count("log_days").alias("postings"), F.avg("log_days").alias("label")]
-    kinds = materialize(examples.groupBy("traits").agg(*figures))
-    postings, lowest, highest = kinds.agg(F.sum("postings"), F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        return kinds.select("traits", F.lit(lowest or 0.0).alias("prediction"))
-    hasher = FeatureHasher(numFeatures=2**14, inputCols=list(_TRAITS), outputCol="features")
-    encoded = hasher.transform(kinds.select("*", "traits.*"))
-    ridge = LinearRegression(weightCol="postings", regParam=2 / postings, standardization=False, maxIter=12)
-    return ridge.fit(encoded.dropna(subset="label")).transform(encoded).select("traits", "prediction")
+    overall = examples.agg(F.avg("log_days")).first()[0] or 0.0
+    kinds = materialize(examples.groupBy("traits").agg(*figures, F.lit(overall).alias("prediction")))
+    effect = F.sum(F.col("postings") * (F.col("label") - F.col("prediction"))) / (F.sum("postings") + PRIOR_POSTINGS)
+    for trait in _TRAITS:
+        # In a struct, a missing value joins like any other.
+        valued = kinds.withColumn("value", F.struct(f"traits.{trait}"))
+        fitted = lookup(valued, valued.groupBy("value").agg(F.coalesce(effect, F.lit(0.0)).alias("effect")), ["value"])
+        kinds = supersede(kinds, fitted.withColumn("prediction", F.expr("prediction + effect")).select(kinds.columns))
+    return kinds.select("traits", "prediction")
 
 
 def predict_durations(postings: DataFrame, cutoff: datetime.date = POSTING_CUTOFF) -> DataFrame:
@@ -63,7 +65,7 @@ def predict_durations(postings: DataFrame, cutoff: datetime.date = POSTING_CUTOF
     examples = materialize(_examples(postings, cutoff))
     expected = lookup(examples, _expectations(examples), ["traits"])
     is_known = F.col("log_days").isNotNull()
-    habit = F.sum(F.col("log_days") - F.col("prediction")) / (F.count("*") + EMPLOYER_PRIOR_POSTINGS)
+    habit = F.sum(F.col("log_days") - F.col("prediction")) / (F.count("*") + PRIOR_POSTINGS)
     employers = expected.where(is_known).groupBy("employer").agg(habit.alias("habit"))
     days = F.expm1(F.col("prediction") + F.coalesce("habit", F.lit(0.0)))
     return lookup(expected.where(~is_known), employers, ["employer"], "left").select(

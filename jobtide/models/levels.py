@@ -1,52 +1,63 @@
-"""The job level that a posting's title, job type and skills point to, by naive Bayes."""
+"""The job level that a posting's title, job type and skills point to, by naive Bayes.
+
+The model is a table of counts per term and level, and postings are scored by joining it, so there may be any number
+of either.
+"""
 
 import datetime
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.postings import seen_before
 from jobtide.functions.text import non_empty
 from jobtide.models import POSTING_CUTOFF
-from jobtide.operators.ranking import commonest_values
+from jobtide.operators.joins import lookup
+from jobtide.operators.ranking import commonest
 from jobtide.sources.datasets import read_table
-from jobtide.views import skilled_postings
+from jobtide.views import current_postings, link_skills
 from jobtide.workspace import materialize
 
-# The model goes to every task and holds a weight for each level and term, so these bound its size.
-MAX_LEVELS = 32
-MAX_TERMS = 2**16
-
-# A rarer term says more about chance than about a level.
-MIN_TERM_POSTINGS = 5
+# Every term is assumed to have been seen this many more times, spread over the levels like all terms together.
+# A rare term then says little, without being left out.
+PRIOR_MENTIONS = 10
 
 
-def _described(postings: DataFrame, skills: DataFrame, cutoff: datetime.date) -> DataFrame:
-    """Each current posting's ``terms``, and its ``known_level`` if the model may learn from it."""
-    current = skilled_postings(postings, skills, "job_title", "first_seen", "job_level", "job_type", how="left")
+def _mentions(current: DataFrame, skills: DataFrame) -> DataFrame:
+    """A row for each term of each posting, with the posting's ``level`` if the model may learn from it."""
     # Upper case keeps these words apart from the skills.
     words = F.split(F.upper(F.concat_ws(" ", "job_title", "job_type")), r"[^\p{L}\p{N}]+")
-    terms = F.concat(words, F.coalesce("skills", F.array()))
-    known_level = F.when(seen_before(cutoff) & non_empty("job_level"), F.col("job_level"))
-    return current.select("job_link", terms.alias("terms"), known_level.alias("known_level"))
+    asked = lookup(link_skills(skills), current, ["job_link"]).select("job_link", "level", "skill")
+    return current.select("job_link", "level", F.explode(words).alias("term")).union(asked)
 
 
 def predict_levels(postings: DataFrame, skills: DataFrame, cutoff: datetime.date = POSTING_CUTOFF) -> DataFrame:
-    """Learns from the links first seen before ``cutoff`` that state a level, and predicts that of all others."""
-    described = materialize(_described(postings, skills, cutoff))
-    known, unknown = described.dropna(subset="known_level"), described.where(F.col("known_level").isNull())
-    levels = commonest_values(known, "known_level", MAX_LEVELS)
-    terms = commonest_values(known, F.explode("terms"), MAX_TERMS, MIN_TERM_POSTINGS)
-    if len(levels) < 2 or not terms:
-        return unknown.select("job_link", F.lit(next(iter(levels), None)).cast("string").alias("predicted_level"))
-    labelled = known.withColumn("label", F.array_position(F.lit(levels), F.col("known_level")) - 1)
-    stages = [CountVectorizerModel.from_vocabulary(terms, "terms", "features"), NaiveBayes(smoothing=0.5)]
-    model = Pipeline(stages=stages).fit(labelled.where(F.col("label") >= 0))
-    predicted = F.get(F.lit(levels), F.col("prediction").cast("int"))
-    return model.transform(unknown).select("job_link", predicted.alias("predicted_level"))
+    """Learns from the links first seen before ``cutoff`` that state a level, and predicts that of all others.
+
+    A posting gets the likeliest of the levels that it shares a term with, or the commonest if there is none.
+    """
+    known_level = F.when(seen_before(cutoff) & non_empty("job_level"), F.col("job_level"))
+    current = current_postings(postings, "job_title", "first_seen", "job_level", "job_type")
+    current = materialize(current.select("job_link", "job_title", "job_type", known_level.alias("level")))
+    mentions = materialize(_mentions(current, skills))
+    counts = materialize(mentions.dropna(subset="level").groupBy("term", "level").count())
+    sizes = current.dropna(subset="level").groupBy("level").agg(F.count("*").alias("postings"))
+    shares = counts.groupBy("level").sum("count").toDF("level", "mentions")
+    share = F.col("mentions") / counts.select(F.sum("count")).scalar()
+    levels = materialize(sizes.join(shares, "level").withColumn("share", share))
+    # How much likelier a term makes a level than one that it was never seen with.
+    evidence = F.log1p(F.col("count") / (PRIOR_MENTIONS * F.col("share"))).cast("decimal(18,9)")
+    model = lookup(counts, levels, ["level"]).select("term", "level", "postings", evidence.alias("evidence"))
+    likeliest = (
+        lookup(mentions.where(F.col("level").isNull()).drop("level"), model, ["term"])
+        .groupBy("job_link", "level", "postings")
+        .agg((F.log("postings") + F.sum("evidence")).alias("score"))
+        .groupBy("job_link")
+        .agg(commonest("level", "score").alias("likeliest"))
+    )
+    predicted = F.coalesce("likeliest", levels.select(commonest("level", "postings")).scalar())
+    unknown = current.where(F.col("level").isNull()).join(likeliest, "job_link", "left")
+    return unknown.select("job_link", predicted.alias("predicted_level"))
 
 
 def run_job_level_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

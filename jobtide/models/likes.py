@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from jobtide.models import FEEDBACK_CUTOFF
 from jobtide.operators.joins import lookup
 from jobtide.sources.datasets import read_table
-from jobtide.views import skilled_postings, standing_reactions, votes
+from jobtide.views import current_postings, link_skills, standing_reactions, votes
 from jobtide.workspace import materialize
 
 # The columns that earlier votes must agree in to count from each angle. The last angle is the user and a skill.
@@ -26,21 +26,20 @@ _SKILL_ANGLE = len(_ANGLES)
 PRIOR_VOTES = 3
 
 
-def _entries(examples: DataFrame) -> DataFrame:
+def _entries(examples: DataFrame, skills: DataFrame) -> DataFrame:
     """Each example once for every ``tally`` that it belongs to, with the number of that tally's ``angle``."""
     fixed = F.array(*[F.xxhash64(F.lit(angle), *columns) for angle, columns in enumerate(_ANGLES)])
-    by_skill = examples.withColumn("skill", F.explode("skills")).select(
+    by_skill = lookup(examples, skills, ["job_link"]).select(
         "example", "label", F.lit(_SKILL_ANGLE), F.xxhash64(F.lit(_SKILL_ANGLE), "user_id", "skill")
     )
     return examples.select("example", "label", F.posexplode(fixed).alias("angle", "tally")).union(by_skill)
 
 
-def _evidence(examples: DataFrame, like_rate: float) -> DataFrame:
+def _evidence(entries: DataFrame, like_rate: float) -> DataFrame:
     """For each ``example`` and angle: how far the other votes lean towards liking, and how many they are.
 
     An example's own vote is taken out of its tallies. Otherwise the model would learn to read the answer.
     """
-    entries = _entries(examples)
     tallies = entries.dropna().groupBy("tally").agg(F.count("*").alias("votes"), F.sum("label").alias("likes"))
     others = F.coalesce("votes", F.lit(0)) - F.col("label").isNotNull().cast("int")
     likes = F.coalesce("likes", F.lit(0)) - F.coalesce("label", F.lit(0))
@@ -66,7 +65,7 @@ def like_probabilities(
     def voted_on(table: DataFrame) -> DataFrame:
         return lookup(table, links, ["job_link"], "left_semi")
 
-    traits = skilled_postings(voted_on(postings), voted_on(skills), "search_position", "job_level", how="full")
+    traits = current_postings(voted_on(postings), "search_position", "job_level")
     examples = materialize(
         lookup(pairs, traits, ["job_link"], "left").withColumn("example", F.monotonically_increasing_id())
     )
@@ -75,7 +74,8 @@ def like_probabilities(
     like_rate = (liked + 1) / (known + 2)
     if liked in (0, known):
         return scored.select(*later.columns, F.lit(like_rate).alias("like_probability"))
-    features = materialize(_evidence(examples, like_rate)).withColumn("features", array_to_vector(F.col("evidence")))
+    entries = _entries(examples, materialize(link_skills(voted_on(skills))))
+    features = materialize(_evidence(entries, like_rate)).withColumn("features", array_to_vector(F.col("evidence")))
     model = LogisticRegression(regParam=10 / known, maxIter=15).fit(features.dropna(subset="label"))
     probability = F.round(vector_to_array(F.col("probability"))[1], 6)
     predictions = model.transform(features.where(F.col("label").isNull()))

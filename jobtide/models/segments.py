@@ -1,11 +1,10 @@
 """Segments of the job market: groups of postings that ask for similar skills."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobtide.operators.clustering import cluster_sets
 from jobtide.sources.datasets import read_table
-from jobtide.views import skill_sets
+from jobtide.views import link_skills
 
 
 def posting_segments(skills: DataFrame, segments: int = 20, seed: int = 42) -> DataFrame:
@@ -13,8 +12,8 @@ def posting_segments(skills: DataFrame, segments: int = 20, seed: int = 42) -> D
 
     A long list weighs no more than a short one, and links with equal skills share a segment.
     """
-    sets = skill_sets(skills).withColumn("skill_count", F.size("skills"))
-    return cluster_sets(sets, "skills", segments, seed=seed).withColumnRenamed("cluster", "segment")
+    clusters = cluster_sets(link_skills(skills), "job_link", "skill", segments, seed=seed)
+    return clusters.toDF("job_link", "skill_count", "segment")
 
 
 def run_posting_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from jobtide.models import POSTING_CUTOFF
 from jobtide.operators.joins import lookup
 from jobtide.operators.ranking import top_per_group
 from jobtide.sources.datasets import read_table
-from jobtide.views import skilled_postings
+from jobtide.views import current_postings, link_skills
 from jobtide.workspace import materialize
 
 _TRAITS = ("job_title", "search_position", "job_level")
@@ -39,11 +39,11 @@ def _vouched_rate(count: Column, size: Column) -> Column:
     return (count + CAUTION**2 / 2 - margin) / (size + CAUTION**2)
 
 
-def _leading_skills(known: DataFrame, k: int) -> DataFrame:
+def _leading_skills(known: DataFrame, listed: DataFrame, k: int) -> DataFrame:
     """The ``k`` commonest skills of each peer group, with their ``rate``."""
-    peers = known.select(F.explode("groups").alias("group"), "skills")
-    counts = peers.select("group", F.explode("skills").alias("skill")).groupBy("group", "skill").count()
-    sizes = peers.groupBy("group").agg(F.count("*").alias("size"))
+    group = F.explode("groups").alias("group")
+    counts = lookup(listed, known, ["job_link"]).select(group, "skill").groupBy("group", "skill").count()
+    sizes = known.select(group).groupBy("group").agg(F.count("*").alias("size"))
     leading = top_per_group(counts, ["group"], [F.desc("count"), "skill"], k).join(sizes, "group")
     rate = _vouched_rate(F.col("count"), F.col("size") + PRIOR_POSTINGS)
     return leading.select("group", "skill", rate.alias("rate"))
@@ -53,14 +53,15 @@ def suggest_skills(
     postings: DataFrame, skills: DataFrame, k: int = 10, cutoff: datetime.date = POSTING_CUTOFF
 ) -> DataFrame:
     """Learns from the lists of links first seen before ``cutoff``, and suggests ``k`` skills for all others."""
-    current = skilled_postings(postings, skills, *_TRAITS, "first_seen", how="left")
-    known_skills = F.when(seen_before(cutoff), F.col("skills"))
-    described = materialize(current.select("job_link", _peer_groups().alias("groups"), known_skills.alias("skills")))
-    unknown = described.where(F.col("skills").isNull())
+    current, listed = current_postings(postings, *_TRAITS, "first_seen"), materialize(link_skills(skills))
+    linked = current.join(listed.select("job_link", F.lit(True).alias("listed")).distinct(), "job_link", "left")
+    is_known = F.coalesce(seen_before(cutoff) & F.col("listed"), F.lit(False))
+    described = materialize(linked.select("job_link", _peer_groups().alias("groups"), is_known.alias("known")))
+    unknown = described.where("NOT known")
     kinds = unknown.select("groups").distinct().withColumn("group", F.explode("groups"))
     likeliest_first = F.sort_array(F.collect_list(F.struct(-F.col("rate"), "skill")))["skill"]
     suggestions = (
-        lookup(kinds, _leading_skills(described.dropna(subset="skills"), k), ["group"])
+        lookup(kinds, _leading_skills(described.where("known"), listed, k), ["group"])
         .groupBy("groups")
         .agg(F.slice(F.array_distinct(likeliest_first), 1, k).alias("suggested"))
     )

@@ -1,80 +1,61 @@
-"""k-means for short sets of tokens, each taken as a point at distance 1 from the origin.
+"""k-means for sets of tokens, each taken as a point at distance 1 from the origin.
 
-Spark ML starts k-means from single rows, which for such sets share too little to find the groups, and its result
-depends on the order of the rows. This one starts from a random division of all rows and adds up whole numbers,
-so that the same sets give the same clusters however they are ordered, partitioned or recomputed.
-"""
+Spark ML starts k-means from single rows, which for short sets share too little to find the groups, and its result
+depends on the order of the rows. This one starts from a random division of all sets and adds up whole numbers, so
+that the same sets give the same clusters however they are ordered, partitioned or recomputed.
 
-from collections.abc import Callable, Iterator
+Every token is a coordinate of its own. The centres are a table with a row per token, and no set is ever gathered.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.workspace import materialize
-
-# Tokens are hashed to this many coordinates, which fixes the size of the centres at 128 KB each.
-DIMENSIONS = 2**14
-
-# Coordinates are added up in steps of one in this many.
-_RESOLUTION = 2**20
+from jobtide.operators.joins import lookup
+from jobtide.workspace import materialize, release, supersede
 
-_Assignment = Callable[[pa.RecordBatch], np.ndarray]
+# Coordinates are counted in steps of one in this many.
+_RESOLUTION = 2**22
 
 
-def cluster_sets(rows: DataFrame, tokens: str, k: int, min_gain: float = 0.02, seed: int = 42) -> DataFrame:
-    """``rows`` with a ``cluster`` from 0 to ``k - 1`` in place of their non-empty array of ``tokens``.
+def cluster_sets(
+    members: DataFrame, owner: str, token: str, k: int, min_gain: float = 0.02, seed: int = 42
+) -> DataFrame:
+    """Each ``owner`` with the ``size`` of its set and a ``cluster`` below ``k``, from a row per owner and token.
 
     Passes end once one adds less than the fraction ``min_gain`` to the spread between the clusters.
     """
-    coordinates = F.transform(tokens, lambda token: F.pmod(F.xxhash64(token), DIMENSIONS).cast("int"))
-    points = rows.withColumn("point", F.sort_array(coordinates)).drop(tokens)
-    points = materialize(points.withColumn("cluster", F.pmod(F.hash(F.lit(seed), "point"), k)))
-
-    def assign(batch: pa.RecordBatch) -> np.ndarray:
-        return batch["cluster"].to_numpy()
-
-    before, spread = -1.0, 0.0
-    while spread > (1 + min_gain) * before:
-        centres, sizes = _centres(points.select("point", "cluster"), assign, k)
-        middle = sizes @ centres / max(sizes.sum(), 1)
-        before, spread = spread, sizes @ np.square(centres - middle).sum(axis=1)
-        assign = _nearest(rows.sparkSession, centres)
-
-    def assigned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.drop_columns(["point", "cluster"]).append_column("cluster", pa.array(assign(batch), pa.int32()))
-
-    return points.mapInArrow(assigned, points.drop("point").schema)
-
-
-def _centres(points: DataFrame, assign: _Assignment, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the size of each cluster. A task hands on only sums, one per cluster and coordinate."""
-    width = DIMENSIONS + 1
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(k * width, np.int64)
-        for batch in batches:
-            sizes, starts = batch["point"].value_lengths().to_numpy(), assign(batch) * width
-            weights = np.rint(_RESOLUTION / np.sqrt(sizes)).astype(np.int64)
-            np.add.at(totals, starts.repeat(sizes) + batch["point"].flatten().to_numpy(), weights.repeat(sizes))
-            np.add.at(totals, starts + DIMENSIONS, 1)
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "total": totals[cells]})
-
-    sums = points.mapInArrow(partial_sums, "cell bigint, total bigint").groupBy("cell").sum("total").toArrow()
-    totals = np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), k * width).reshape(k, width)
-    return totals[:, :-1] / (np.maximum(totals[:, -1:], 1) * _RESOLUTION), totals[:, -1]
-
-
-def _nearest(spark: SparkSession, centres: np.ndarray) -> _Assignment:
-    shared, squares = spark.sparkContext.broadcast(centres), np.square(centres).sum(axis=1)
-
-    def assign(batch: pa.RecordBatch) -> np.ndarray:
-        sizes, coordinates = batch["point"].value_lengths().to_numpy(), batch["point"].flatten().to_numpy()
-        starts = sizes.cumsum() - sizes
-        overlaps = np.column_stack([np.add.reduceat(centre[coordinates], starts) for centre in shared.value])
-        return np.argmin(squares - 2 * overlaps / np.sqrt(sizes)[:, None], axis=1)
-
-    return assign
+    members = materialize(members.select(owner, F.col(token).alias("token")))
+    lot = F.pmod(F.xxhash64(F.lit(seed), F.bit_xor(F.xxhash64("token"))), k).cast("int")
+    sets = members.groupBy(owner).agg(F.count("*").cast("int").alias("size"), lot.alias("cluster"))
+    sets = materialize(sets.withColumn("point", F.monotonically_increasing_id()))
+    weight = F.round(_RESOLUTION / F.sqrt("size")).cast("bigint")
+    entries = supersede(members, lookup(members, sets, [owner]).select("point", "token", weight.alias("weight")))
+    totals = entries.groupBy("token").agg(F.sum("weight").alias("total"))
+    whole = totals.agg(F.sum(F.pow("total", 2).cast("decimal(38,0)"))).first()[0] or 0
+    assigned, before, spread = sets.select("point", "cluster"), -1.0, 0.0
+    while spread > (1 + min_gain) * before and (sizes := dict(assigned.groupBy("cluster").count().collect())):
+        centres = materialize(_centres(lookup(entries, assigned, ["point"]), sizes))
+        squares = centres.agg(*[F.expr(f"sum(at_{cluster} * at_{cluster})") for cluster in sizes]).first()
+        between = sum(size * square for size, square in zip(sizes.values(), squares)) - int(whole) / sum(sizes.values())
+        before, spread = spread, max(between, 0.0)
+        assigned = supersede(assigned, _nearest(lookup(entries, centres, ["token"]), dict(zip(sizes, squares))))
+        release(centres)
+    release(entries)
+    return sets.drop("cluster").join(assigned, "point").drop("point")
+
+
+def _centres(entries: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """For each token, where the mean of each cluster lies on its axis."""
+    means = [
+        F.expr(f"bigint(round(sum(if(cluster = {cluster}, weight, 0)) / {size})) AS at_{cluster}")
+        for cluster, size in sorted(sizes.items())
+    ]
+    return entries.groupBy("token").agg(*means)
+
+
+def _nearest(entries: DataFrame, squares: dict[int, int]) -> DataFrame:
+    distances = ", ".join(
+        f"struct({square}L - 2 * sum(weight * at_{cluster}) AS distance, {cluster} AS cluster)"
+        for cluster, square in sorted(squares.items())
+    )
+    return entries.groupBy("point").agg(F.expr(f"array_min(array({distances})).cluster AS cluster"))

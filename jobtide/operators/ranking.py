@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtide.functions.text import as_column
 from jobtide.operators.joins import lookup
 
 
@@ -44,10 +43,3 @@ def with_count_rank(rows: DataFrame, count: str, rank: str) -> DataFrame:
 def commonest(value: str, count: str) -> Column:
     """Aggregate over counted values: the non-null one with the highest count, ties going to the smallest."""
     return F.min(F.when(F.col(value).isNotNull(), F.struct(-F.col(count), value)))[value]
-
-
-def commonest_values(rows: DataFrame, value: Column | str, limit: int, min_count: int = 1) -> list:
-    """Up to ``limit`` values that occur at least ``min_count`` times, commonest first, then smallest first."""
-    counts = rows.select(as_column(value).alias("value")).groupBy("value").count()
-    leading = counts.where(F.col("count") >= min_count).orderBy(F.desc("count"), "value").limit(limit)
-    return [row.value for row in leading.collect()]

@@ -49,6 +49,17 @@ def test_every_other_link_gets_a_learned_level_whatever_it_states(odd_data, post
     assert rows_of(levels.predict_levels(with_later_values(postings, job_level="Other"), skills)) == rows
 
 
+def test_any_number_of_levels_is_learned(spark):
+    titles = {f"level {number}": f"grade{number} clerk" for number in range(40)}
+    rows = [
+        {"job_link": f"{level}/{year}", "first_seen": f"{year}-01-01", "job_title": title, "job_level": level}
+        for level, title in titles.items()
+        for year in (2022, 2023, 2024)
+    ]
+    predicted = levels.predict_levels(frame(spark, "job_postings", rows), frame(spark, "job_skills", []))
+    assert dict(rows_of(predicted)) == {f"{level}/2024": level for level in titles}
+
+
 def test_one_known_posting_is_enough_for_a_level_and_a_duration(spark):
     known = {"job_link": "a", "first_seen": "2023-01-01", "last_processed_time": "2023-01-08", "job_level": "Senior"}
     postings = frame(spark, "job_postings", [known, {"job_link": "b", "first_seen": "2024-01-01"}])
