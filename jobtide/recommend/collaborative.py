@@ -1,23 +1,23 @@
 """Recommendations from what users of the same taste respond to.
 
-Matrix factorisation places the users in a space of tastes, and k-means divides them into circles. A link's score
-is the interest it draws per member of the user's circle, or per user at large if that is more. Each audience
-needs a single chart of links, from which all its members' best unseen ones are read off exactly.
+Matrix factorisation places users and links in a space of tastes, and k-means divides the users into circles, the
+more the more users there are. A circle's chart of links supplies its members' candidates. Each member scores them
+by the interest they draw in the circle and by how near they lie to the member's own taste.
 """
 
 import datetime
 import math
+from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.models import FEEDBACK_CUTOFF
 from jobtide.operators.joins import lookup, repeated
-from jobtide.operators.ordered import Running, with_running
+from jobtide.operators.ordered import Running, with_running, with_total_before
 from jobtide.operators.ranking import top_per_group
 from jobtide.sources.datasets import read_table
 from jobtide.views import standing_reactions
@@ -28,9 +28,11 @@ LIKE_POINTS = 3
 SKIP_POINTS = 1
 
 TASTE_DIMENSIONS = 20
-MAX_CIRCLES = 48
 EVERYONE = -1
 
+# A user chooses each recommendation from this many unseen links of the chart.
+CANDIDATES_PER_SLOT = 5
+
 # Silent members that are added to every audience, so that a tiny circle does not overrate its links.
 PRIOR_MEMBERS = 5
 
@@ -39,31 +41,45 @@ VOTES_PER_STAND_IN = 10_000
 _VOTES_PER_BLOCK = 5_000_000
 
 
+class Tastes(NamedTuple):
+    """Each user's ``circle`` and ``taste``, and each link's ``appeal``. Both are vectors of length 1."""
+
+    users: DataFrame
+    links: DataFrame
+
+
 def _with_stand_in(votes: DataFrame, side: str, other_side: str, name: str, votes_each: int) -> DataFrame:
+    """Numbers the stand-ins of the users or links from 0, in an order that does not depend on that of the rows."""
     busy = votes.groupBy(side).agg(F.ceil(F.count("*") / votes_each).alias("parts")).where(F.col("parts") > 1)
-    stand_in = F.hash(side, F.pmod(F.xxhash64(other_side), "parts"))
-    return lookup(votes, busy, [side], "left").withColumn(name, stand_in).drop("parts")
+    part = F.coalesce(F.pmod(F.xxhash64(other_side), "parts"), F.lit(0))
+    parted = lookup(votes, busy, [side], "left").withColumn("part", part).drop("parts")
+    numbers = with_total_before(parted.select(side, "part").distinct(), [side, "part"], F.lit(1), name)
+    return materialize(lookup(parted, numbers, [side, "part"]).withColumn(name, F.col(name).cast("int")).drop("part"))
+
 
+def _dot(one: Column | str, other: Column | str) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
 
-def taste_circles(votes: DataFrame, seed: int = 42, votes_per_stand_in: int = VOTES_PER_STAND_IN) -> DataFrame:
-    """The ``circle`` of each user, from one row of ``user_id``, ``job_link`` and ``points`` per vote."""
-    vote_count, user_count = votes.agg(F.count("*"), F.approx_count_distinct("user_id")).first()
-    circle_count = min(MAX_CIRCLES, math.isqrt(2 * user_count))
-    if circle_count < 2:
-        return votes.select("user_id", F.lit(0).alias("circle")).distinct()
+
+def _directions(factors: DataFrame, rated: DataFrame, side: str, stand_in: str, name: str) -> DataFrame:
+    firsts = rated.groupBy(side).agg(F.min(stand_in).alias("id")).join(factors, "id")
+    measured = firsts.withColumn("length", F.greatest(F.sqrt(_dot("features", "features")), F.lit(1e-30)))
+    return measured.select(side, F.transform("features", lambda value: value / F.col("length")).alias(name))
+
+
+def learn_tastes(votes: DataFrame, seed: int = 42, votes_per_stand_in: int = VOTES_PER_STAND_IN) -> Tastes:
+    """The tastes behind one row of ``user_id``, ``job_link`` and ``points`` per vote. There must be a vote."""
     rated = _with_stand_in(votes, "user_id", "job_link", "user", votes_per_stand_in)
-    rated = materialize(_with_stand_in(rated, "job_link", "user_id", "item", votes_per_stand_in).drop("job_link"))
-    blocks = max(4, vote_count // _VOTES_PER_BLOCK)
+    rated = _with_stand_in(rated, "job_link", "user_id", "item", votes_per_stand_in)
     factorisation = ALS(
         rank=TASTE_DIMENSIONS, maxIter=6, regParam=0.3, implicitPrefs=True, alpha=1.5, ratingCol="points", seed=seed
     )
-    factors = factorisation.setNumBlocks(blocks).fit(rated).userFactors
-    tastes = Normalizer(inputCol="taste", outputCol="features").transform(
-        factors.select(F.col("id").alias("user"), array_to_vector(F.col("features")).alias("taste"))
-    )
-    circles = KMeans(k=circle_count, maxIter=8, seed=seed).fit(tastes).transform(tastes)
-    users = rated.groupBy("user_id").agg(F.min("user").alias("user"))
-    return users.join(circles, "user").select("user_id", F.col("prediction").alias("circle"))
+    model = factorisation.setNumBlocks(max(4, rated.count() // _VOTES_PER_BLOCK)).fit(rated)
+    links = materialize(_directions(model.itemFactors, rated, "job_link", "item", "appeal"))
+    users = materialize(_directions(model.userFactors, rated, "user_id", "user", "taste").orderBy("user_id"))
+    points = users.withColumn("features", array_to_vector(F.col("taste")))
+    circles = KMeans(k=max(2, math.isqrt(2 * users.count())), maxIter=8, seed=seed, predictionCol="circle")
+    return Tastes(materialize(circles.fit(points).transform(points).drop("features")), links)
 
 
 def _charts(votes: DataFrame, circles: DataFrame) -> DataFrame:
@@ -92,16 +108,24 @@ def collaborative_recommendations(feedback: DataFrame, k: int = 10, seed: int =
     """For each user who likes anything, the ``k`` best links that someone likes and they have not voted on."""
     points = F.when(F.col("liked"), LIKE_POINTS).otherwise(SKIP_POINTS)
     votes = materialize(standing_reactions(feedback).withColumn("points", points))
-    circles = materialize(taste_circles(votes, seed))
-    users = votes.groupBy("user_id").agg(F.count("*").alias("seen"), F.bool_or("liked").alias("likes")).where("likes")
-    readers = users.join(circles, "user_id").withColumn("audience", F.explode(F.array("circle", F.lit(EVERYONE))))
-    unseen = (
-        lookup(repeated(readers, F.col("seen") + k, "position"), _charts(votes, circles), ["audience", "position"])
-        .groupBy("user_id", "job_link")
-        .agg(F.max("score").alias("score"))
-        .join(votes, ["user_id", "job_link"], "left_anti")
-    )
-    best = top_per_group(unseen, ["user_id"], [F.desc("score"), "job_link"], k, "slot")
+    if votes.isEmpty():
+        return votes.selectExpr("user_id", "0 AS slot", "job_link", "0D AS score")
+    tastes = learn_tastes(votes, seed)
+    charts = materialize(_charts(votes, tastes.users.drop("taste")))
+    fans = votes.groupBy("user_id").agg(F.count("*").alias("seen"), F.bool_or("liked").alias("likes")).where("likes")
+
+    def unseen(readers: DataFrame, wanted: int) -> DataFrame:
+        read = lookup(repeated(readers, F.col("seen") + wanted, "position"), charts, ["audience", "position"])
+        return read.select("user_id", "job_link", "score").join(votes, ["user_id", "job_link"], "left_anti")
+
+    members = fans.join(tastes.users.selectExpr("user_id", "circle AS audience"), "user_id")
+    near = materialize(unseen(members, CANDIDATES_PER_SLOT * k))
+    # Only those who have used up their circle's chart turn to that of all users.
+    short = fans.join(near.groupBy("user_id").count().where(F.col("count") >= k), "user_id", "left_anti")
+    candidates = near.union(unseen(short.withColumn("audience", F.lit(EVERYONE)), k)).groupBy("user_id", "job_link")
+    described = lookup(lookup(candidates.max("score"), tastes.links, ["job_link"]), tastes.users, ["user_id"])
+    scored = described.withColumn("score", F.round(F.col("max(score)") * (1 + _dot("taste", "appeal")) / 2, 9))
+    best = top_per_group(scored, ["user_id"], [F.desc("score"), "job_link"], k, "slot")
     return best.select("user_id", "slot", "job_link", "score")
 
 

@@ -2,12 +2,14 @@
 
 import collections
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from jobtide.models import FEEDBACK_CUTOFF
-from jobtide.recommend.collaborative import run_collaborative_recommendations, taste_circles
+from jobtide.recommend import skill_match
+from jobtide.recommend.collaborative import collaborative_recommendations, learn_tastes, run_collaborative_recommendations
 from jobtide.recommend.shuffled import run_shuffled_recommendations, shuffled_recommendations
 from jobtide.recommend.skill_match import run_skill_match_recommendations, skill_match_recommendations
 from jobtide.sources.datasets import read_table
@@ -62,6 +64,7 @@ def test_skill_matches_have_exact_scores_close_to_the_best(spark, request, data)
     assert_full_lists(lists, scores, 5)
     for user, rows in lists.items():
         assert [score for *_, score in rows] == pytest.approx(sorted(scores[user][row[1]] for row in rows)[::-1])
+        assert all(row[2] >= 0.9 * best for row, best in zip(rows, sorted(scores[user].values(), reverse=True)))
     best = sum(sum(sorted(of_user.values())[-5:]) for of_user in scores.values())
     assert sum(score for rows in lists.values() for *_, score in rows) >= 0.93 * best
 
@@ -74,8 +77,19 @@ def test_the_skill_search_widens_when_short_lists_hide_the_best_match(spark):
     assert rows_of(result) == [(7, "twin", pytest.approx(1), 1)]
 
 
-def test_a_user_who_has_seen_all_short_lists_still_gets_matches(spark, monkeypatch):
-    monkeypatch.setattr("jobtide.recommend.skill_match.BROADCAST_ROWS", 0)
+def test_every_user_gets_their_best_matches_however_few_share_their_taste(spark, monkeypatch):
+    monkeypatch.setattr(skill_match, "CELL_POSTINGS", 5)
+    monkeypatch.setattr(skill_match, "CELL_USERS", 15)
+    wanted, twins = [f"skill {number}" for number in range(12)], [f"twin {number}" for number in range(5)]
+    lists = {f"{skill}, {copy}": [skill] for skill in [*wanted, "x"] for copy in range(8)}
+    skills = frame(spark, "job_skills", skill_lists(lists | dict.fromkeys(["liked", *twins], wanted)))
+    likes = [event(user, user, "liked" if user < 20 else f"x, {user % 6}", "like") for user in range(100)]
+    matches = rows_of(skill_match_recommendations(frame(spark, "feedback_events", likes), skills))
+    assert [score for _, _, score, _ in matches] == pytest.approx([1] * 500)
+    assert [link for user, link, *_ in matches if user < 20] == twins * 20
+
+
+def test_a_user_who_has_seen_all_short_lists_still_gets_matches(spark):
     lists = {f"seen-{number}": ["x"] for number in range(10)}
     feedback = frame(spark, "feedback_events", [event(n, 7, link, "like") for n, link in enumerate(lists)])
     skills = frame(spark, "job_skills", skill_lists(lists | {"new": "wxyz", "unrelated": "y"}))
@@ -108,6 +122,18 @@ def test_collaborative_lists_are_full_and_beat_the_most_liked_postings(spark, re
     assert hits >= 2 * sum((user, link) in later for user, links in candidates.items() for link in links[:10])
 
 
+def test_collaborative_lists_are_personal_where_no_posting_is_more_popular(spark):
+    rng, users, trades = random.Random(0), range(3000), 60
+    likes = {user: [f"{user % trades}-{link}" for link in rng.sample(range(80), 14)] for user in users}
+    known = [(user, link) for user in users for link in likes[user][:10]]
+    feedback = frame(spark, "feedback_events", [event(n, *vote, "like") for n, vote in enumerate(known)])
+    lists = grouped(rows_of(collaborative_recommendations(feedback).select("user_id", "job_link")))
+    popular = [link for link, _ in collections.Counter(link for _, link in known).most_common(20)]
+    hits = sum(link in likes[user][10:] for user in users for (link,) in lists[user])
+    assert hits >= 5 * sum(link in likes[user][10:] for user in users for link in popular)
+    assert len(set(map(tuple, lists.values()))) > len(users) / 2
+
+
 def test_later_events_do_not_change_collaborative_lists(spark, tmp_path, odd_data):
     later = [event(1000 + user, user, "link-1", "like", minute=60 * 24 * 25) for user in range(30)]
     longer = write_tables(tmp_path, feedback_events=later + odd_tables()["feedback_events"][::-1])
@@ -118,6 +144,7 @@ def test_later_events_do_not_change_collaborative_lists(spark, tmp_path, odd_dat
 def test_circles_follow_tastes_when_busy_users_and_links_are_split(spark):
     votes = [(user, f"{user % 2}-{link}", 3) for user in range(20) for link in range(12) if (user + link) % 7]
     votes += [(99, f"{trade}-{link}", 1) for trade in range(2) for link in range(12)]
-    circles = rows_of(taste_circles(table_of(spark, votes, "user_id bigint, job_link string, points int"), 42, 15))
+    tastes = learn_tastes(table_of(spark, votes, "user_id bigint, job_link string, points int"), 42, 15)
+    circles = rows_of(tastes.users.select("user_id", "circle"))
     assert [user for user, _ in circles] == [*range(20), 99]
     assert not {circle for _, circle in circles[:20:2]} & {circle for _, circle in circles[1:20:2]}
