@@ -2,47 +2,68 @@
 
 Each name is filed under its *patterns*: itself with a wildcard in place of a letter, with a wildcard between two
 letters, or with two neighbouring letters in sorted order. Two names have a pattern in common exactly when one
-wrong, missing or extra letter, or two swapped ones, is all that parts them.
+wrong, missing or extra letter, or two swapped ones, is all that parts them. A pattern fits no more names than there
+are letters, so a crowd of similar names costs no more than their number.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.operators.joins import lookup, spread
 
-# One letter changes a shorter name into another real one, and a longer text is not a name that someone typed.
-# Both are left to exact matching.
-NAME_LENGTHS = (6, 120)
+
+def _identified(names: DataFrame) -> DataFrame:
+    """Digits are part of a name's ``id``, and with it of all its patterns, as they are never typing errors."""
+    digits = F.xxhash64(F.regexp_replace("name", r"\D", "")).alias("digits")
+    return names.withColumn("id", F.struct(F.xxhash64("name").alias("hash"), F.crc32("name").alias("check"), digits))
 
 
 def _patterns(names: DataFrame) -> DataFrame:
-    """``names`` once for each ``pattern``. Digits are part of all patterns, as they are never typing errors."""
-    one, two = "substr(name, at, 1)", "substr(name, at + 1, 1)"
-    endings = F.expr(
-        "stack(3, NULL, substr(name, at), NULL, substr(name, at + 1),"
-        f" least({one}, {two}) || greatest({one}, {two}), substr(name, at + 2)) AS (swapped, ending)"
+    """Each name's ``id`` with its patterns.
+
+    What stands before and after a wildcard is hashed letter by letter, counting from the nearer end of the name, so
+    a name of any length takes time in proportion to it.
+    """
+    letters = names.select(
+        "id", F.length("name").alias("length"), F.posexplode(F.array_append(F.split("name", ""), "")).alias("at", "one")
     )
+    onward = Window.partitionBy("id").orderBy("at")
+    from_start, from_end = F.xxhash64("at", "one"), F.xxhash64(F.col("length") - F.col("at"), "one")
+    from_end = F.when(F.col("one") != "", from_end).otherwise(0)
+    whole = onward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    around = {
+        "before": F.bit_xor(from_start).over(onward).bitwiseXOR(from_start),
+        "after": F.bit_xor(from_end).over(whole).bitwiseXOR(F.bit_xor(from_end).over(onward)),
+        "own": from_end,
+        "next": F.lead(from_end, default=0).over(onward),
+        "two": F.lead("one", default="").over(onward),
+    }
+    endings = "stack(3, NULL, after ^ own, NULL, after, least(one, two) || greatest(one, two), after ^ next)"
     return (
-        spread(names.where(F.length("name").between(*NAME_LENGTHS)), "name")
-        .withColumn("digits", F.regexp_replace("name", r"\D", ""))
-        .withColumn("at", F.explode(F.sequence(F.lit(1), F.length("name") + 1)))
-        .select("*", endings)
-        .select(*names.columns, F.expr("xxhash64(digits, left(name, at - 1), swapped, ending) AS pattern"))
+        spread(letters, "id")
+        .withColumns(around)
+        .selectExpr("id", "before", f"{endings} AS (swapped, ending)")
+        .selectExpr("id", "xxhash64(id.digits, before, swapped, ending) AS pattern")
     )
 
 
+def similar_spellings(typed: DataFrame, known: DataFrame) -> DataFrame:
+    """Each ``name`` of ``typed`` with every ``known`` one, ``meant``, that it equals or is a typing error from."""
+    typed, known = (_identified(names.select("name").distinct()) for names in (typed, known))
+    pairs = _patterns(typed).join(_patterns(known).toDF("meant_id", "pattern"), "pattern").drop("pattern").distinct()
+    return lookup(lookup(pairs, typed, ["id"]), known.toDF("meant", "meant_id"), ["meant_id"]).select("name", "meant")
+
+
 def likeliest_spellings(typed: DataFrame, known: DataFrame) -> DataFrame:
     """For each ``name`` of ``typed``, the ``known`` one within a typing error of it that has most ``weight``.
 
-    Returns ``name``, ``meant`` and ``meant_weight``; a name that nothing resembles has no row. Among equals
-    the longest wins, since dropped letters are the commonest error. Only the best name of each pattern enters
-    the join, so a crowd of similar names costs no more than their number.
+    Returns ``name``, ``meant`` and ``meant_weight``; a name that nothing resembles has no row.
     """
-    candidate = F.struct("weight", F.length("name").alias("length"), "name")
-    leaders = _patterns(known.select("name", "weight")).groupBy("pattern").agg(F.max(candidate).alias("best"))
-    return (
-        lookup(_patterns(typed.select("name")), leaders, ["pattern"])
-        .groupBy("name")
-        .agg(F.max("best").alias("best"))
-        .selectExpr("name", "best.name AS meant", "best.weight AS meant_weight")
-    )
+    weights = known.selectExpr("name AS meant", "weight AS meant_weight")
+    return heaviest(lookup(similar_spellings(typed, known), weights, ["meant"]))
+
+
+def heaviest(candidates: DataFrame) -> DataFrame:
+    """Each name's candidate of most ``meant_weight``. Among equals the longest wins: dropped letters are common."""
+    best = F.max(F.struct("meant_weight", F.length("meant"), "meant")).alias("best")
+    return candidates.groupBy("name").agg(best).select("name", "best.meant", "best.meant_weight")

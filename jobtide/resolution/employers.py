@@ -1,10 +1,15 @@
-"""One name for each employer, however its postings spell it."""
+"""One name for each employer, however its postings spell it.
+
+Many employers have names a letter apart. A name is taken for a typing error only if it is much the rarer of the
+two, keeps the other's initial and lone letters, and was used for a place or a job title that the other also has.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import folded, non_blank
-from jobtide.operators.spelling import likeliest_spellings
+from jobtide.operators.joins import lookup
+from jobtide.operators.spelling import heaviest, similar_spellings
 from jobtide.plans.companies import company_counts_by_level, top_companies_per_level
 from jobtide.resolution.groups import renamed, spelling_groups
 from jobtide.sources.datasets import read_table
@@ -30,8 +35,11 @@ LEGAL_FORMS = (
     "sa",
 )
 
-# A name that occurs more than once is a typing error only of one that is at least this many times as common.
+# A name is a typing error only of one that is this many times as common. One letter often turns a short name into
+# another real one, so those need more.
 TYPO_RATIO = 4
+SHORT_NAME_TYPO_RATIO = 20
+SHORT_NAME_LETTERS = 5
 
 
 def company_key(company: Column | str) -> Column:
@@ -40,6 +48,26 @@ def company_key(company: Column | str) -> Column:
     return F.regexp_replace(name, rf"(?: &)?(?: (?:{'|'.join(LEGAL_FORMS)})\b)++$", "")
 
 
+def _plausible_typos(names: DataFrame) -> DataFrame:
+    def marks(name: str) -> Column:
+        return F.regexp_extract_all(name, F.lit(r"^.|(?<= )\S(?= |$)"), 0)
+
+    ratio = F.when(F.length("meant") <= SHORT_NAME_LETTERS, SHORT_NAME_TYPO_RATIO).otherwise(TYPO_RATIO)
+    pairs = similar_spellings(names, names.where(F.col("weight") >= TYPO_RATIO)).join(names, "name")
+    weighed = lookup(pairs, names.toDF("meant", "meant_weight"), ["meant"])
+    return weighed.where((F.col("weight") * ratio <= F.col("meant_weight")) & (marks("name") == marks("meant")))
+
+
+def _corroborated(typos: DataFrame, postings: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The ``typos`` whose two names share a location or a title, or both have postings that state neither."""
+    stated = [F.when(non_blank(name), F.xxhash64(folded(name))) for name in ("job_location", "job_title")]
+    traces = F.when(F.coalesce(*stated).isNull(), F.array(F.lit(0))).otherwise(F.array_compact(F.array(*stated)))
+    involved = typos.select(F.explode(F.array("name", "meant")).alias("name")).distinct().join(spellings, "name")
+    left = lookup(postings.withColumnRenamed("company", "spelling"), involved, ["spelling"])
+    left = materialize(left.select("name", F.explode(traces).alias("trace")).distinct())
+    return lookup(lookup(left, typos, ["name"]), left.toDF("meant", "trace"), ["meant", "trace"], "left_semi")
+
+
 def resolve_companies(postings: DataFrame) -> DataFrame:
     """Each spelling of a ``company`` with its employer's commonest one, the ``resolved_company``.
 
@@ -53,12 +81,7 @@ def resolve_companies(postings: DataFrame) -> DataFrame:
         .withColumn("name", F.coalesce(F.nullif(company_key("spelling"), F.lit("")), F.trim("spelling")))
     )
     names = materialize(spellings.groupBy("name").agg(F.sum("weight").alias("weight")))
-    typos = (
-        likeliest_spellings(names, names)
-        .join(names, "name")
-        .where(F.col("name") != F.col("meant"))
-        .where((F.col("weight") == 1) | (F.col("weight") * TYPO_RATIO <= F.col("meant_weight")))
-    )
+    typos = heaviest(_corroborated(materialize(_plausible_typos(names)), postings, spellings))
     return spelling_groups(spellings, typos, "typo").toDF(
         "company", "resolved_company", "match_kind", "job_count", "resolved_job_count"
     )

@@ -1,8 +1,9 @@
 """One place for each way of writing a location, in postings and in what visitors type.
 
-A place is a town and what follows its name, such as a region, so namesakes in other regions stay apart. A text
-that names only the town stands for the busiest place of that name. Only visitors are assumed to mistype: among
-the many small towns of the postings, two that differ in a letter are usually two towns.
+A place is a town and the region that follows its name. The two are matched separately, and a region is never
+corrected, so namesakes in other regions stay apart. Only visitors are assumed to shorten or mistype: among the many
+small towns of the postings, two that differ in a letter are usually two towns. Where two towns fit, or no place
+stands out among namesakes, the answer is unknown.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,47 +12,103 @@ from pyspark.sql import functions as F
 from jobtide.functions.text import folded, non_blank, non_empty
 from jobtide.operators.joins import lookup
 from jobtide.operators.ranking import commonest
-from jobtide.operators.spelling import likeliest_spellings
+from jobtide.operators.spelling import similar_spellings
 from jobtide.plans.cards import location_cards
 from jobtide.plans.geography import location_stats
 from jobtide.plans.results import DURATION_TOTALS
 from jobtide.resolution.groups import renamed
+from jobtide.resolution.regions import REGION_CODES
 from jobtide.sources.datasets import read_table
 from jobtide.workspace import materialize
 
 # Wordings for a town with its surroundings, once folded.
 _METRO_AREA = r"^(?:greater )?(.+?) (?:metropolitan area|metro area|area)$"
 
+# A town's name alone stands for the place that has this share of all its namesakes' postings.
+LEADING_SHARE = 2 / 3
+
+# Without a region to vouch for it, a shortened or mistyped name needs this many letters.
+TELLING_LETTERS = 5
+
 
 def _parsed(texts: DataFrame) -> DataFrame:
-    """Adds the folded ``name`` of each ``location_text`` and the ``town`` it starts with, without remarks."""
+    """Adds the folded ``name`` of each ``location_text`` and its ``town`` and ``region``, without remarks."""
 
     def cleaned(text: Column) -> Column:
         return F.regexp_replace(folded(text), _METRO_AREA, "$1")
 
     plain = F.regexp_replace("location_text", r"(?<=\S)\s*+\([^()]*+\)", "")
-    return texts.withColumns({"name": cleaned(plain), "town": cleaned(F.substring_index(plain, ",", 1))})
+    codes = F.map_from_arrays(F.lit(list(REGION_CODES)), F.lit(list(REGION_CODES.values())))
+    region = folded(F.split_part(plain, F.lit(","), F.lit(2)))
+    town = cleaned(F.substring_index(plain, ",", 1))
+    return texts.withColumns({"name": cleaned(plain), "town": town, "region": F.coalesce(codes[region], region)})
 
 
 def _gazetteer(texts: DataFrame) -> DataFrame:
-    """Each full ``name`` and each town of the postings, with its ``place`` and that place's ``weight``."""
-    places = (
+    """Each ``place`` of the postings with its ``weight``, and its folded ``full`` name, town and region."""
+    parts = F.max(F.struct(F.col("region") != "", "job_count", "town", "region"))
+    return (
         texts.where((F.col("job_count") > 0) & non_empty("name"))
-        .groupBy("name")
+        .groupBy(F.col("name").alias("full"))
         .agg(
             F.trim(commonest("location_text", "job_count")).alias("place"),
-            F.min("town").alias("town"),
+            parts["town"].alias("place_town"),
+            parts["region"].alias("place_region"),
             F.sum("job_count").alias("weight"),
         )
     )
-    # Under a bare town name, a place that also states its region goes before one that does not.
-    entry = F.struct(F.col("name") == F.col("town"), -F.col("weight"), "place", "weight", F.col("name").alias("full"))
+
+
+def _region_agrees() -> Column:
+    return (F.col("region") == "") | (F.col("region") == F.col("place_region"))
+
+
+def _shortened(typed: DataFrame, places: DataFrame) -> DataFrame:
+    """The places whose name begins with a text. Two letters are a whole region code, and the start of nothing."""
+    beginnings = F.transform(F.sequence(F.lit(1), F.length("full")), lambda size: F.xxhash64(F.left("full", size)))
+    starts = places.select(F.xxhash64("full").alias("id"), F.explode(beginnings).alias("start"))
+    telling = typed.where((F.length("name") >= TELLING_LETTERS) & (F.length("region") != 2))
+    begun = lookup(starts, telling.withColumn("start", F.xxhash64("name")), ["start"])
+    return lookup(begun, places.withColumn("id", F.xxhash64("full")), ["id"])
+
+
+def _mistyped(typed: DataFrame, places: DataFrame) -> DataFrame:
+    """The places whose town is a slip away. People get the initial right, and other towns differ by a wrong letter."""
+
+    def letters(name: str) -> Column:
+        return F.sort_array(F.split(name, ""))
+
+    slips = similar_spellings(typed.selectExpr("town AS name"), places.selectExpr("place_town AS name"))
+    near = lookup(lookup(typed, slips.toDF("town", "place_town"), ["town"]), places, ["place_town"])
+    wrong_letter = (F.length("town") == F.length("place_town")) & (letters("town") != letters("place_town"))
+    telling = (F.col("region") != "") | (F.length("town") >= TELLING_LETTERS) & ~wrong_letter
+    return near.where(_region_agrees() & telling & F.expr("left(town, 1) = left(place_town, 1)"))
+
+
+def _matches(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """Each ``location_text`` with the ``place`` and ``match_kind`` of the surest kind of match that is clear."""
+
+    def candidates(rows: DataFrame, doubt: Column | int, kind: Column | str) -> DataFrame:
+        columns = ["location_text", "place", "place_town", "weight"]
+        return rows.select(*columns, F.lit(doubt).alias("doubt"), F.lit(kind).alias("match_kind"))
+
+    exact = lookup(texts, places.withColumnRenamed("full", "name"), ["name"])
+    namesakes = lookup(texts, places.where("place_region != ''").withColumn("town", F.col("place_town")), ["town"])
+    # A place that states its region goes before one that is only a town's name.
+    as_written = F.expr("if(place_region != '', 0, 2)"), F.expr("if(location_text = place, 'same', 'form')")
+    sure = materialize(candidates(exact, *as_written).union(candidates(namesakes.where(_region_agrees()), 1, "town")))
+    typed = materialize(texts.where("job_count = 0").join(sure, "location_text", "left_anti"))
+    guesses = candidates(_shortened(typed, places), 3, "short").union(candidates(_mistyped(typed, places), 3, "typo"))
+    guesses = guesses.groupBy(guesses.columns[:-1]).agg(F.min("match_kind"))
+    clear = (F.min("place_town") == F.max("place_town")) & (F.max("weight") >= LEADING_SHARE * F.sum("weight"))
     return (
-        places.select(F.explode(F.array("name", "town")).alias("name"), entry.alias("entry"))
-        .where(non_empty("name"))
-        .groupBy("name")
-        .agg(F.min("entry").alias("entry"))
-        .select("name", "entry.place", "entry.weight", "entry.full")
+        sure.union(guesses)
+        .groupBy("location_text", "doubt")
+        .agg(F.max(F.struct("weight", "place", "match_kind")).alias("best"), clear.alias("clear"))
+        .where("clear")
+        .groupBy("location_text")
+        .agg(F.min_by("best", "doubt").alias("best"))
+        .select("location_text", "best.place", "best.match_kind")
     )
 
 
@@ -59,26 +116,16 @@ def resolve_locations(postings: DataFrame, requests: DataFrame | None = None) ->
     """Each ``location_text`` of the postings and the location lookups, with its ``place`` and its use in both.
 
     ``match_kind`` says what parts the text from the place: nothing ('same'), its 'form', that it gives only the
-    'town', or a 'typo'. It is 'unknown' where the place is null.
+    'town', that it is cut 'short', or a 'typo'. It is 'unknown' where the place is null.
     """
     uses = postings.select(F.col("job_location").alias("location_text"), F.lit(True).alias("posted"))
     if requests is not None:
         uses = uses.union(requests.where(F.col("report_kind") == "location").select("lookup_key", F.lit(False)))
     counts = [F.count_if("posted").alias("job_count"), F.count_if(~F.col("posted")).alias("lookup_count")]
     texts = materialize(_parsed(uses.where(non_blank("location_text")).groupBy("location_text").agg(*counts)))
-    gazetteer = materialize(_gazetteer(texts))
-    corrections = likeliest_spellings(lookup(texts, gazetteer, ["name"], "left_anti"), gazetteer)
-    corrected = lookup(texts, corrections, ["name"], "left").withColumn("name", F.coalesce("meant", "name"))
-    kind = (
-        F.when(F.col("place").isNull(), "unknown")
-        .when(F.col("meant").isNotNull(), "typo")
-        .when(F.col("name") != F.col("full"), "town")
-        .when(F.col("location_text") != F.col("place"), "form")
-        .otherwise("same")
-    )
-    return lookup(corrected, gazetteer, ["name"], "left").select(
-        "location_text", "place", kind.alias("match_kind"), "job_count", "lookup_count"
-    )
+    matched = texts.join(_matches(texts, materialize(_gazetteer(texts))), "location_text", "left")
+    kind = F.coalesce("match_kind", F.lit("unknown")).alias("match_kind")
+    return matched.select("location_text", "place", kind, "job_count", "lookup_count")
 
 
 def resolved_location_stats(postings: DataFrame, places: DataFrame) -> DataFrame:

@@ -9,13 +9,13 @@ is how 'skills' is learned to be an empty word, and 'offshore' not, without a li
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.functions.text import words
+from jobtide.functions.text import non_empty, words
 from jobtide.operators.joins import lookup
 from jobtide.operators.ranking import top_per_group
-from jobtide.operators.spelling import NAME_LENGTHS, likeliest_spellings
+from jobtide.operators.spelling import likeliest_spellings
 from jobtide.resolution.groups import renamed, spelling_groups
 from jobtide.sources.datasets import read_table
-from jobtide.views import posting_skill_parts, skill_parts
+from jobtide.views import link_skills, posting_skill_parts
 from jobtide.workspace import materialize
 
 # A skill can be a typing error only of one that is in this many times as many postings.
@@ -30,11 +30,8 @@ MIN_POSTINGS = 3
 def _proposals(names: DataFrame) -> DataFrame:
     """Each ``name`` that may have ``meant`` a commoner one, and the ``change`` that it shares with others."""
     parts = F.split("name", " ")
-    shortened = (
-        names.where(F.length("name") <= NAME_LENGTHS[1])
-        .withColumn("change", F.explode(parts))
-        .withColumn("meant", F.array_join(F.array_remove(parts, F.col("change")), " "))
-    )
+    without_change = F.array_join(F.array_remove(parts, F.col("change")), " ")
+    shortened = names.withColumn("change", F.explode(parts)).withColumn("meant", without_change)
     padded = lookup(shortened, names.toDF("meant", "meant_weight"), ["meant"]).where("meant_weight >= weight")
     common = names.where(F.col("weight") >= TYPO_RATIO * MIN_POSTINGS)
     mistyped = (
@@ -46,42 +43,48 @@ def _proposals(names: DataFrame) -> DataFrame:
     return padded.unionByName(mistyped)
 
 
-def _contexts(sets: DataFrame, spellings: DataFrame) -> DataFrame:
-    """How often each ``name`` has each ``companion``: the skills on either side of it in a shuffled list.
+def _hashed_lists(skills: DataFrame) -> DataFrame:
+    """The ``skills`` of each different list of a link. Lists are not joined, so no row outgrows its own text."""
+    items = F.array_remove(F.transform(F.split("job_skills", ","), lambda item: F.lower(F.trim(item))), "")
+    hashes = F.sort_array(F.array_distinct(F.transform(items, lambda item: F.xxhash64(item))))
+    lists = skills.where(non_empty("job_link")).select("job_link", hashes.alias("skills")).distinct()
+    return lists.where(F.size("skills") > 1).select("skills")
+
+
+def _contexts(lists: DataFrame, spellings: DataFrame) -> DataFrame:
+    """In how many lists each ``name`` stands ``beside`` each ``companion``.
 
-    Two companions a mention describe a context as well as all pairs would, at a cost linear in the lists.
+    A mention's companions divide a ``share`` of 1 between them, so that a long list says no more than a short one.
     """
-    lots = F.transform("skills", lambda skill: F.struct(F.xxhash64("job_link", skill), skill.alias("skill")))
-    mentions = (
-        sets.where(F.size("skills") > 1)
-        .select(F.sort_array(lots)["skill"].alias("ring"))
-        .select("ring", F.posexplode("ring").alias("at", "spelling"))
-        .withColumn("side", F.explode(F.lit([-1, 1])))
+    names = spellings.select(F.xxhash64("spelling").alias("skill"), "name")
+    return (
+        lookup(lists.withColumn("skill", F.explode("skills")), names, ["skill"])
+        .select("name", "skill", (1 / (F.size("skills") - 1)).alias("share"), F.explode("skills").alias("companion"))
+        .where("companion != skill")
+        .groupBy("name", "companion")
+        .agg(F.count("*").alias("beside"), F.sum("share").alias("share"))
     )
-    companion = F.xxhash64(F.get("ring", F.pmod(F.col("at") + F.col("side"), F.size("ring"))))
-    named = lookup(mentions.select("spelling", companion.alias("companion")), spellings, ["spelling"])
-    return named.groupBy("name", "companion").count()
 
 
-def _confirmed(proposals: DataFrame, contexts: DataFrame) -> DataFrame:
+def _confirmed(proposals: DataFrame, contexts: DataFrame, lists: DataFrame) -> DataFrame:
     """The proposals whose change leaves a skill among the same companions.
 
     A companion points to a skill by the share of its appearances that it makes beside that skill. A variant
     fits as far as its companions point to the usual wording as strongly as that wording's own companions do.
     """
-    totals = contexts.groupBy("companion").agg(F.sum("count").alias("total"))
-    usual = lookup(contexts, totals, ["companion"]).withColumnsRenamed({"name": "meant", "count": "beside"})
+    totals = lists.select(F.explode("skills").alias("companion")).groupBy("companion").agg(F.count("*").alias("total"))
+    usual = lookup(contexts, totals, ["companion"]).withColumnRenamed("name", "meant")
     # A wording's own mention is left out of what it is measured against, as a variant's is.
-    own_pull = F.sum(F.col("beside") * F.try_divide(F.col("beside") - 1, F.col("total") - 1)) / F.sum("beside")
+    own_pull = F.sum(F.col("share") * F.try_divide(F.col("beside") - 1, F.col("total") - 1)) / F.sum("share")
     expected = usual.groupBy("meant").agg(own_pull.alias("expected"))
-    observed = lookup(contexts, lookup(proposals, expected, ["meant"]), ["name"])
+    observed = lookup(contexts.drop("beside"), lookup(proposals, expected, ["meant"]), ["name"])
     pull = F.try_divide("beside", F.col("total") - 1)
     fitting = (
-        lookup(observed, usual, ["meant", "companion"], "left")
+        lookup(observed, usual.drop("share"), ["meant", "companion"], "left")
         .groupBy("change")
         .agg(
-            F.try_divide(F.sum(F.col("count") * pull), F.sum(F.col("count") * F.col("expected"))).alias("fit"),
-            (F.sum("count") / 2).alias("postings"),
+            F.try_divide(F.sum(F.col("share") * pull), F.sum(F.col("share") * F.col("expected"))).alias("fit"),
+            F.round(F.sum("share")).alias("postings"),
         )
         .where((F.col("fit") >= MIN_FIT) & (F.col("postings") >= MIN_POSTINGS))
     )
@@ -95,16 +98,17 @@ def skill_synonyms(skills: DataFrame) -> DataFrame:
     ``match_kind`` says what parts the two: nothing ('same'), their 'form', or a wording that 'context' vouched
     for. ``posting_count`` is the number of links with the skill, and ``group_mentions`` its sum over the group.
     """
-    sets = materialize(skill_parts(skills))
+    lists = materialize(_hashed_lists(skills))
     name = F.array_join(F.sort_array(words("spelling")), " ")
     spellings = materialize(
-        sets.select(F.explode("skills").alias("spelling"))
-        .groupBy("spelling")
+        link_skills(skills)
+        .groupBy(F.col("skill").alias("spelling"))
         .agg(F.count("*").alias("weight"))
         .withColumn("name", F.coalesce(F.nullif(name, F.lit("")), "spelling"))
     )
     proposals = materialize(_proposals(spellings.groupBy("name").agg(F.sum("weight").alias("weight"))))
-    variants = _confirmed(proposals, materialize(_contexts(sets, spellings)))
+    involved = proposals.select(F.explode(F.array("name", "meant")).alias("name")).distinct().join(spellings, "name")
+    variants = _confirmed(proposals, materialize(_contexts(lists, involved)), lists)
     return spelling_groups(spellings, variants, "context").toDF(
         "skill", "resolved_skill", "match_kind", "posting_count", "group_mentions"
     )

@@ -153,10 +153,11 @@ def test_spellings_match_exactly_those_within_one_typing_error(spark):
         return changed | {start + rest[:2][::-1] + rest[2:] for start, rest in cuts}
 
     rng = random.Random(0)
-    names = sorted({"".join(rng.choices("abc", k=rng.randint(6, 8))) for _ in range(300)})
+    names = sorted({"".join(rng.choices("abc", k=rng.randint(1, 8))) for _ in range(400)})
     known = dict(zip(rng.sample(names, 100), itertools.count())) | {"studio 54": 500, "abcab": 501}
-    typed = [*names, "studio 55"]
-    nearby = {name: [other for other in slips(name) if other in known and len(other) >= 6] for name in typed}
+    known["abc" * 100] = 502
+    typed = [*names, "studio 55", "abc" * 50 + "acb" + "abc" * 49]
+    nearby = {name: [other for other in slips(name) if other in known] for name in typed}
     expected = sorted((name, max(others, key=known.get)) for name, others in nearby.items() if others)
     result = likeliest_spellings(
         table_of(spark, zip(typed), "name string"), table_of(spark, known.items(), "name string, weight int")

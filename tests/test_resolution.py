@@ -4,8 +4,9 @@ import random
 
 import pytest
 
+from jobtide import views
 from jobtide.resolution import employers, places, synonyms
-from tests.support import at, rows_of, skill_lists, write_tables
+from tests.support import at, frame, rows_of, skill_lists, write_tables
 
 
 @pytest.fixture
@@ -42,6 +43,28 @@ def test_forms_and_rare_typos_are_merged_and_lookalikes_are_not(spark, employer_
     assert len(rows) == 13
 
 
+def made_up_names(rng: random.Random, count: int) -> list[str]:
+    return ["".join(rng.sample("bcdfghklmnprstvaeiou", 9)).title() for _ in range(count)]
+
+
+def slip(rng: random.Random, name: str) -> str:
+    """The name with an inner letter dropped, doubled or swapped with the next."""
+    at = rng.randrange(1, len(name) - 2)
+    return name[:at] + rng.choice([name[at + 1 :], name[at] + name[at:], name[at + 1] + name[at] + name[at + 2 :]])
+
+
+def test_planted_typos_of_employers_are_merged_and_planted_lookalikes_are_not(spark):
+    rng = random.Random(0)
+    names = made_up_names(rng, 60)
+    typos = {slip(rng, name): name for name in names} | {"Gogle": "Google"}
+    uses = [(name, name) for name in [*names, "Google", "Maker Foods", "Clinic C"]] * 6
+    uses += [*typos.items(), *[(name[:-1] + "x", "elsewhere") for name in names]]
+    uses += [("Baker Foods", "Maker Foods"), ("Clinic A", "Clinic C"), ("Clinic B", "Clinic C")]
+    postings = frame(spark, "job_postings", [{"company": name, "job_location": f"{seat} Town"} for name, seat in uses])
+    merged = employers.resolve_companies(postings).where("match_kind != 'same'")
+    assert dict(rows_of(merged.select("company", "resolved_company"))) == typos
+
+
 def test_the_company_ranking_counts_all_spellings(spark, employer_data):
     top = employers.run_resolved_top_companies(spark, employer_data).where("company_rank <= 2")
     assert rows_of(top) == [("Senior", "Ace", 9, 2), ("Senior", "Harbor & Finch Ltd", 29, 1)]
@@ -77,6 +100,25 @@ def test_locations_and_lookups_lead_to_one_place_each(spark, place_data):
     assert (len(rows), sum(row[3] for row in rows), sum(row[4] for row in rows)) == (16, 13, 7)
 
 
+def test_planted_variants_of_places_are_found_and_planted_lookalikes_are_unknown(spark):
+    rng = random.Random(0)
+    towns = made_up_names(rng, 40)
+    posted = [f"{town}, AB" for town in towns]
+    posted += ["Springfield, MA", "Columbus, OH", "Dayton, OH", "Salem, OR", "Salem, MA", "Oakland, CA", "Oaklawn, IL"]
+    unknown = ["Springfield, MO", "Springfield, Maine", "Columbus, OK", "Layton", "Layton, OH", "Salem", "Oakla"]
+    unknown += [text for town in towns for text in (f"{town}, AC", f"Greater X{town[1:]} Area", f"{town[:-1]}x")]
+    expected = {
+        **dict.fromkeys(unknown),
+        **dict.fromkeys(["Springf", "Springfield, M", "Springfield, Massachusetts"], "Springfield, MA"),
+        **{text: f"{town}, AB" for town in towns for text in (slip(rng, town), town[:6], f"{town[:-1]}x, ab")},
+    }
+    resolved = places.resolve_locations(
+        frame(spark, "job_postings", [{"job_location": text} for text in posted]),
+        frame(spark, "lookup_requests", [{"report_kind": "location", "lookup_key": text} for text in expected]),
+    )
+    assert dict(rows_of(resolved.where("lookup_count > 0").select("location_text", "place"))) == expected
+
+
 def test_the_heat_map_and_its_cards_count_all_spellings(spark, place_data):
     stats = places.run_resolved_location_stats(spark, place_data).where("job_count > 1")
     counts = rows_of(stats.select("location_key", "job_count", "remote_job_count"))
@@ -112,6 +154,12 @@ def test_context_decides_which_similar_wordings_are_synonyms(spark, synonym_data
     assert {row[2] for row in rows} == {"same", "form", "context"}
 
 
+def test_synonyms_and_their_ranking_do_not_depend_on_which_links_are_busy(spark, synonym_data, monkeypatch):
+    usual = rows_of(synonyms.run_resolved_top_skills(spark, synonym_data))
+    monkeypatch.setattr(views, "BUSY_LISTS", 1)
+    assert rows_of(synonyms.run_resolved_top_skills(spark, synonym_data)) == usual
+
+
 def test_a_posting_counts_once_for_all_synonyms_of_a_skill(spark, synonym_data):
     top = synonyms.run_resolved_top_skills(spark, synonym_data)
     assert rows_of(top.where("skill_rank = 1")) == [("Senior", "teamwork", 401, 1)]
