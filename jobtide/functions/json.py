@@ -5,18 +5,35 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A number that a double may not hold: one with over 15 digits, or with an exponent in the hundreds.
+_LONG_NUMBER = r"-?(?=[\d.]{16}|[\d.]++[eE][-+]?\d{3})[\d.]++(?:[eE][-+]?\d++)?"
+_UP_TO_LONG_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|(?!{_LONG_NUMBER})[^"])*+)({_LONG_NUMBER})'
+
 
 def _framed(text: Column | str, seal: Column) -> Column:
     framed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     return F.from_json(framed, "array<map<string,string>>", _STRICT)
 
 
-def _last_of_each_name(fields: Column) -> Column:
-    newest_first = F.reverse(F.map_entries(fields))
-    names = F.reverse(F.map_keys(fields))
-    kept = F.filter(newest_first, lambda entry, index: F.array_position(names, entry["key"]) == index + 1)
-    names_are_distinct = F.size(F.array_distinct(F.map_keys(fields))) == F.size(fields)
-    return F.when(names_are_distinct, fields).otherwise(F.map_from_entries(kept))
+def _last_of_each_name(entries: Column) -> Column:
+    def as_map(entries: Column) -> Column:
+        names = F.reverse(entries["key"])
+        last = F.filter(F.reverse(entries), lambda entry, index: F.array_position(names, entry["key"]) == index + 1)
+        names_are_distinct = F.size(F.array_distinct(entries["key"])) == F.size(entries)
+        return F.map_from_entries(F.when(names_are_distinct, entries).otherwise(last))
+
+    return F.transform(F.array(entries), as_map)[0]
+
+
+def _exact_entries(fields: Column, text: Column | str) -> Column:
+    """``from_json`` reads numbers as doubles. The few texts with a long one are read again with it in quotes."""
+    quoted = F.from_json(F.regexp_replace(text, _UP_TO_LONG_NUMBER, '$1"$2"'), "map<string,string>", _STRICT)
+    entries = F.zip_with(
+        F.map_entries(fields),
+        F.map_entries(quoted),
+        lambda plain, exact: F.when(plain["value"].rlike(r"^[\[{]"), plain).otherwise(exact),
+    )
+    return F.when(F.regexp_like(text, F.lit(rf'"\s*+:\s*+{_LONG_NUMBER}')), entries).otherwise(F.map_entries(fields))
 
 
 def object_fields(text: Column | str) -> Column:
@@ -29,7 +46,7 @@ def object_fields(text: Column | str) -> Column:
     seal = F.xxhash64(text).cast("string")
 
     def sealed_object(values: Column) -> Column:
-        return F.when(F.get(values, 1)["seal"] == seal, _last_of_each_name(F.get(values, 0)))
+        return F.when(F.get(values, 1)["seal"] == seal, _last_of_each_name(_exact_entries(F.get(values, 0), text)))
 
     return F.transform(F.array(_framed(text, seal)), sealed_object)[0]
 

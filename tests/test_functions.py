@@ -70,6 +70,13 @@ def test_only_one_whole_json_object_has_fields(spark):
     assert applied(spark, object_fields, expected) == expected
 
 
+def test_numbers_too_long_for_a_double_stay_as_sent(spark):
+    long = "12345678901234567890.123"
+    text = f'{{"a": 1, "text": "\\": {long}", "a": {long}, "b": -1e400, "c": [0.5], "d": null, "e": 2.5}}'
+    fields = {"a": long, "text": f'": {long}', "b": "-1e400", "c": "[0.5]", "d": None, "e": "2.5"}
+    assert applied(spark, object_fields, [text]) == {text: fields}
+
+
 def test_a_link_must_be_sent_as_a_string(spark):
     links = ["7", 7, "true", True, "[1]", [1], "", None]
     feed = frame(spark, "live_feed", [message(offset, {"job_link": link}) for offset, link in enumerate(links)])
