@@ -44,16 +44,32 @@ def user_skill_profiles(feedback: DataFrame, skills: DataFrame, k: int = 10) ->
 
 
 def co_liked_postings(feedback: DataFrame, k: int = 5, min_shared_users: int = 2) -> DataFrame:
-    """For each posting, the ``k`` others whose fans overlap most with its own (Jaccard similarity)."""
+    """For each posting, the ``k`` others whose fans overlap most with its own (Jaccard similarity).
+
+    Postings with the same fans are paired once, as one ``audience``. They tie on every measure, so only the first
+    ``k + 1`` of them can ever be chosen, and two robots with many common likes cause no pairs at all.
+    """
     likes = materialize(standing_reactions(feedback).where("liked").select("user_id", "job_link"))
-    pairs = co_occurrences(likes, "user_id", "job_link", min_shared_users).selectExpr(
-        "item_a AS job_link",
-        "item_b AS other_link",
+    # The number of fans and two independent hashes of the set of them.
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "user_id")).alias(f"hash_{seed}") for seed in range(2)]
+    audiences = likes.groupBy("job_link").agg(F.struct(*hashes, F.count("*").alias("fans")).alias("audience"))
+    links = materialize(audiences.where(F.col("audience.fans") >= min_shared_users))
+    firsts = materialize(top_per_group(links, ["audience"], ["job_link"], k + 1, "place"))
+    distinct = firsts.where("place = 1")
+    members = materialize(lookup(likes, distinct, ["job_link"]).select("user_id", "audience"))
+    pairs = co_occurrences(members, "user_id", "audience", min_shared_users).selectExpr(
+        "item_a AS audience",
+        "item_b AS other",
         "pair_count AS shared_users",
         "pair_count / (count_a + count_b - pair_count) AS similarity",
     )
+    itself = distinct.selectExpr("audience", "audience AS other", "audience.fans", "1D")
+    neighbours = both_directions(pairs, "audience", "other").union(itself)
+    named = lookup(neighbours, firsts.selectExpr("audience AS other", "job_link AS other_link"), ["other"])
     order = [F.desc("similarity"), F.desc("shared_users"), "other_link"]
-    return top_per_group(both_directions(pairs, "job_link", "other_link"), ["job_link"], order, k, "match_rank")
+    matches = lookup(links, top_per_group(named, ["audience"], order, k + 1), ["audience"])
+    others = matches.where("job_link != other_link").select("job_link", "other_link", "shared_users", "similarity")
+    return top_per_group(others, ["job_link"], order, k, "match_rank")
 
 
 def run_company_feedback_rates(spark: SparkSession, data_dir: str) -> DataFrame:
