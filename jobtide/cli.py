@@ -8,15 +8,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.catalog import jobs
-from jobtide.plans import cards
+from jobtide.plans import all_layers, cards
 from jobtide.plans.batch_layer import build_batch_layer
 from jobtide.plans.companies import top_companies_per_level
 from jobtide.plans.publishing import feedback_messages, posting_messages
-from jobtide.plans.results import result_table
+from jobtide.plans.results import RESULT_KEYS, result_table
 from jobtide.plans.skills import top_skills_of_level
-from jobtide.schemas import LOOKUP_REQUESTS, POSTINGS, SKILLS
+from jobtide.plans.staging import store_typed_postings
+from jobtide.schemas import LOOKUP_REQUESTS
 from jobtide.session import build_session, local_settings
-from jobtide.sources.datasets import read_table
+from jobtide.sources.datasets import read_table, staged_table
 from jobtide.sources.deliveries import stream_lines
 from jobtide.sources.feeds import open_feed, open_feedback, send
 from jobtide.sources.tables import Table
@@ -32,19 +33,22 @@ _REPORTS = {
     "year": ("years", cards.year_cards),
 }
 
+_PLAIN_TABLES = ("postings", "postings_rejects", "skills", "skills_rejects", "exploded_skills")
+
 _MESSAGES = {"postings": ("job_postings", posting_messages), "feedback": ("feedback_events", feedback_messages)}
 
 # Each streaming job with the kinds of its sources, and the staged table it needs, if any.
 _STREAMS = {
     "cells": (speed_layer.LiveCells, ["feed"], None),
     "rejects": (speed_layer.FeedRejects, ["feed"], None),
+    "feedback-rejects": (speed_layer.FeedbackRejects, ["feed"], None),
     "ledger": (speed_layer.LiveLedger, ["feed"], None),
-    "new-postings": (speed_layer.NewPostings, ["feed"], "postings"),
+    "new-postings": (speed_layer.NewPostings, ["feed"], "job_postings"),
     "log": (monitoring.ReplayLog, ["feed"], None),
     "hourly-volume": (monitoring.HourlyVolume, ["feed"], None),
     "locations": (market.LiveLocationStats, ["feed"], None),
-    "top-skills": (market.LiveTopSkills, ["feed"], "skills"),
-    "deliveries": (market.DeliveryIntake, ["csv"], "postings"),
+    "top-skills": (market.LiveTopSkills, ["feed"], "job_skills"),
+    "deliveries": (market.DeliveryIntake, ["csv"], "job_postings"),
     "reactions": (feedback.LatestReactions, ["feedback"], None),
     "sessions": (feedback.BrowsingSessions, ["feedback"], None),
     "trending": (feedback.TrendingPostings, ["feedback"], None),
@@ -67,6 +71,37 @@ def _batch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return build_batch_layer(spark, args.input_dir, args.tables_dir)
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build result tables for 'lookup' from the batch layer's and the speed layer's postings together."""
+    postings = read_table(spark, args.tables_dir, "job_postings")
+    live = speed_layer.LivePostings(spark, args.live_dir).result()
+    for name in all_layers.SERVED_REPORTS:
+        all_layers.serve(postings, live, name, args.output_dir)
+
+
+def _all_layers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Stage a delivery, catch up with the feed and answer the location lookups of a data folder."""
+    postings, requests = (read_table(spark, args.data_dir, name) for name in ("job_postings", "lookup_requests"))
+    return all_layers.build_all_layers(postings, args.csv_dir, open_feed(spark, args.source), requests, args.output_dir)
+
+
+def _typed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the typed postings table for analysts, and print the folder of plain files that holds it."""
+    print(store_typed_postings(read_table(spark, args.data_dir, "job_postings"), args.table).plain_folder())
+
+
+def _files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folder of plain files that holds a table's current rows, or the folders that it no longer needs."""
+    if args.table in RESULT_KEYS:
+        table = result_table(spark, args.tables_dir, args.table)
+    elif args.table == "live":
+        table = speed_layer.LivePostings(spark, args.tables_dir).postings
+    else:
+        file_format = "orc" if args.table in ("postings", "skills") else "parquet"
+        table = Table(spark, f"{args.tables_dir}/{args.table}", file_format=file_format)
+    print(*(table.superseded_folders() if args.superseded else [table.plain_folder()]), sep="\n")
+
+
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the report of one location, city or year from the result tables."""
     name, answer = _REPORTS[args.report]
@@ -94,12 +129,15 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def _speed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the speed layer: upsert live postings by link until stopped."""
     query = speed_layer.start_speed_layer(spark, args.source, args.interval, args.output_dir, args.start_at)
+    if args.catch_up:
+        query.processAllAvailable()
+        query.stop()
     query.awaitTermination()
 
 
 def _tail(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the records of the posting feed, from the earliest, until stopped."""
-    monitoring.tail(open_feed(spark, args.source), args.rows).awaitTermination()
+    """Print every record of the posting feed, from the earliest, until stopped."""
+    monitoring.tail(open_feed(spark, args.source)).awaitTermination()
 
 
 def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
@@ -108,7 +146,7 @@ def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
         return job(spark, args.output_dir)
     if args.tables_dir is None:
         raise SystemExit(f"'{args.job}' needs the batch layer's {staged} table: pass --tables-dir.")
-    table = Table(spark, f"{args.tables_dir}/{staged}", POSTINGS if staged == "postings" else SKILLS, "orc")
+    table = staged_table(spark, args.tables_dir, staged)
     return job(spark, args.output_dir, table if job is market.DeliveryIntake else table.read())
 
 
@@ -140,13 +178,33 @@ def _parser() -> argparse.ArgumentParser:
 
     argument = command("run", _run)
     argument("job", choices=jobs(), metavar="job")
-    argument("data_dir")
+    argument("data_dir", help="a folder of input tables, or the output of 'batch'")
     argument("--output", help="a new folder for the whole result, as Parquet")
 
     argument = command("batch", _batch)
     argument("input_dir", help="holds the CSV folders 'postings' and 'skills'")
     argument("tables_dir")
 
+    argument = command("merge", _merge)
+    argument("tables_dir", help="the output of 'batch'")
+    argument("live_dir", help="the output of 'speed'")
+    argument("output_dir")
+
+    argument = command("all-layers", _all_layers)
+    argument("data_dir", help="holds the stored postings and the lookup requests")
+    argument("csv_dir")
+    argument("source", help=_SOURCE_HELP)
+    argument("output_dir")
+
+    argument = command("typed", _typed)
+    argument("data_dir")
+    argument("table")
+
+    argument = command("files", _files)
+    argument("tables_dir", help="the output of 'batch', 'merge' or 'all-layers'; for 'live', that of 'speed'")
+    argument("table", choices=[*RESULT_KEYS, *_PLAIN_TABLES, "live"])
+    argument("--superseded", action="store_true")
+
     argument = command("lookup", _lookup)
     argument("tables_dir")
     argument("report", choices=_REPORTS)
@@ -171,6 +229,7 @@ def _parser() -> argparse.ArgumentParser:
     argument("interval", type=float, help="seconds from one batch to the next")
     argument("output_dir")
     argument("--start-at", choices=["latest", "earliest"], default="latest", help="where a first run enters a topic")
+    argument("--catch-up", action="store_true", help="stop once everything that has arrived is stored")
 
     argument = command("tail", _tail)
     argument("source", help=_SOURCE_HELP)

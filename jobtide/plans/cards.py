@@ -29,7 +29,7 @@ def _display_mean() -> Column:
     return _display(mean.cast("decimal(21,2)"))
 
 
-def _answer(requests: DataFrame, kind: str, table: DataFrame, key: str, card: Mapping[str, Column]) -> DataFrame:
+def answer(requests: DataFrame, kind: str, table: DataFrame, key: str, card: Mapping[str, Column]) -> DataFrame:
     """Each request of a kind with its status and card. A card is formatted once, however often it is asked for."""
     cards = table.where(non_empty(key)).select(
         F.col(key).alias("lookup_key"),
@@ -50,7 +50,7 @@ def location_cards(requests: DataFrame, locations: DataFrame) -> DataFrame:
         "unique_companies": _display(F.col("unique_companies")),
         "top_job_type": _display(F.col("top_job_type")),
     }
-    return _answer(requests, "location", locations, "location_key", card)
+    return answer(requests, "location", locations, "location_key", card)
 
 
 def city_cards(requests: DataFrame, cities: DataFrame) -> DataFrame:
@@ -60,12 +60,12 @@ def city_cards(requests: DataFrame, cities: DataFrame) -> DataFrame:
         "total_count": _display(F.col("total_count")),
         "avg_duration_days": _display_mean(),
     }
-    return _answer(requests, "city", cities, "search_city", card)
+    return answer(requests, "city", cities, "search_city", card)
 
 
 def year_cards(requests: DataFrame, years: DataFrame) -> DataFrame:
     """Twelve rows of monthly mean durations for each year lookup, or one with month 0 if it fails."""
-    answered = _answer(requests, "year", years, "year", {"means": F.array(*MONTH_COLUMNS)})
+    answered = answer(requests, "year", years, "year", {"means": F.array(*MONTH_COLUMNS)})
     months = answered.select("request_id", "status", F.posexplode_outer("means").alias("index", "mean"))
     return months.select(
         "request_id",

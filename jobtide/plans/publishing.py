@@ -42,5 +42,5 @@ def run_publish_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_publish_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish users' likes and skips as feedback messages to an outbound folder."""
+    """Publish every feedback event, whatever its reaction, as a message to an outbound folder."""
     return _published(feedback_messages(read_table(spark, data_dir, "feedback_events")))

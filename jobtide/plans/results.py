@@ -11,7 +11,7 @@ RESULT_KEYS = {
     "cities": ["search_city"],
     "years": ["year"],
     "level_companies": ["job_level", "company"],
-    "level_skills": ["table_id"],
+    "level_skills": ["job_level", "skill"],
 }
 
 # Stored beside each mean duration, so that a report can print it exactly instead of from a float.

@@ -8,10 +8,10 @@ from jobtide.functions.postings import boolean_flag, is_remote, text_date
 from jobtide.functions.text import trimmed_or_null
 from jobtide.schemas import POSTINGS, SKILLS
 from jobtide.sources.datasets import read_table
-from jobtide.sources.deliveries import accepted_records, read_lines, rejected_lines, restore_files
+from jobtide.sources.deliveries import accepted, parsed_lines, read_lines, rejected, restore_files
 from jobtide.sources.tables import Table
 from jobtide.views import current_postings, listed_items
-from jobtide.workspace import new_folder, side_by_side
+from jobtide.workspace import materialize, new_folder, release, side_by_side
 
 _DESCRIPTIVE_COLUMNS = (
     "job_title",
@@ -25,19 +25,18 @@ _DESCRIPTIVE_COLUMNS = (
 )
 
 
-def load_csv(spark: SparkSession, csv_dir: str, schema: StructType, table_path: str) -> Table:
-    """Replace an ORC table with the records of a CSV folder.
+def load_csv(
+    spark: SparkSession, csv_dir: str, schema: StructType, table_path: str, stored: DataFrame | None = None
+) -> Table:
+    """Replace an ORC table with the records of a CSV folder, and with the rows ``stored`` earlier if given.
 
-    Unreadable lines go to the table ``<table_path>_rejects`` with their file name and the reason.
+    Each line is parsed once. Unreadable ones go to the table ``<table_path>_rejects`` with their file and reason.
     """
-    lines = read_lines(spark, csv_dir)
-    table = Table(spark, table_path, schema, "orc")
-    rejects = Table(spark, f"{table_path}_rejects")
-    side_by_side(
-        spark,
-        lambda: table.overwrite(accepted_records(lines, schema)),
-        lambda: rejects.overwrite(rejected_lines(lines)),
-    )
+    parsed = materialize(parsed_lines(read_lines(spark, csv_dir), schema))
+    records = accepted(parsed) if stored is None else stored.unionByName(accepted(parsed))
+    table, rejects = Table(spark, table_path, schema, "orc"), Table(spark, f"{table_path}_rejects")
+    side_by_side(spark, lambda: table.overwrite(records), lambda: rejects.overwrite(rejected(parsed)))
+    release(parsed)
     return table
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide import schemas
-from jobtide.sources.files import Folder, row_group_sizes
+from jobtide.sources.files import Folder
+from jobtide.sources.tables import Table
 
 TABLE_SCHEMAS = {
     "job_postings": schemas.POSTINGS,
@@ -18,15 +19,21 @@ TABLE_SCHEMAS = {
 # A backlog is worked off in batches of this many stored bytes for each core of the cluster.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
-# A row of these tables takes about ten times as long to parse as to shuffle.
-_SLOW_TO_PARSE = ("job_skills", "live_feed")
-_ROWS_WORTH_A_TASK = 4_000
+# What the batch layer calls the input tables that it stages.
+_STAGED_NAMES = {"job_postings": "postings", "job_skills": "skills"}
+
+
+def staged_table(spark: SparkSession, tables_dir: str, name: str) -> Table:
+    """The ORC table that the batch layer keeps of ``job_postings`` or ``job_skills``."""
+    return Table(spark, f"{tables_dir}/{_STAGED_NAMES[name]}", TABLE_SCHEMAS[name], "orc")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table. One that is slow to parse and too coarsely stored to occupy the cores is dealt out first."""
-    table = _stored(spark, data_dir, name)
-    return _dealt_out(table, table, name)
+    """An input table. The batch layer's output folder serves as a data folder for the tables that it stages."""
+    if name in _STAGED_NAMES and not Folder(spark, data_dir).exists(f"{name}.parquet"):
+        if (staged := staged_table(spark, data_dir, name)).exists():
+            return staged.read()
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_folder(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -40,19 +47,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     entry = f"{name}.parquet"
     # A file stream takes folders and patterns only, so a single file is named by a pattern.
     pattern = f"{{{entry}}}" if Folder(spark, data_dir).is_file(entry) else entry
-    return _dealt_out(stream_folder(spark, f"{data_dir}/{pattern}", name), _stored(spark, data_dir, name), name)
-
-
-def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def _dealt_out(rows: DataFrame, stored: DataFrame, name: str) -> DataFrame:
-    """A row group is read by one task. A large table has plenty of them and is left as it is."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if name not in _SLOW_TO_PARSE or len(files := stored.inputFiles()) > 1:
-        return rows
-    groups = [size for file in files for size in row_group_sizes(spark, file)]
-    tasks = min(cores, sum(groups) // _ROWS_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 2 * len(groups) else rows
+    return stream_folder(spark, f"{data_dir}/{pattern}", name)

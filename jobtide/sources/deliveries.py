@@ -100,15 +100,26 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", fields).withColumn("defect", defect)
 
 
-def accepted_records(lines: DataFrame, schema: StructType) -> DataFrame:
-    """One row per readable data line. Empty fields are '', missing ones null, and surplus ones are dropped."""
-    readable = with_fields(lines.where(~F.col("is_header"))).where(F.col("defect").isNull())
-    return readable.select(
-        [field_value("fields", position).alias(name) for position, name in enumerate(schema.fieldNames())]
+def parsed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Each data line as a record of ``schema``, or with its ``rejection``: its file, its text and the reason.
+
+    Empty fields are '', missing ones null, and surplus ones are dropped. Empty and badly quoted lines are rejected.
+    """
+    rejection = F.struct("file_name", "line_text", F.col("defect").alias("reason"))
+    return with_fields(lines.where(~F.col("is_header"))).select(
+        *[field_value("fields", position).alias(name) for position, name in enumerate(schema.fieldNames())],
+        F.when(F.col("defect").isNotNull(), rejection).alias("rejection"),
     )
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The data lines that are empty or badly quoted, with their file and the reason."""
-    unreadable = with_fields(lines.where(~F.col("is_header"))).where(F.col("defect").isNotNull())
-    return unreadable.select("file_name", "line_text", F.col("defect").alias("reason"))
+def accepted(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("rejection").isNull()).drop("rejection")
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("rejection").isNotNull()).select("rejection.*")
+
+
+def accepted_records(lines: DataFrame, schema: StructType) -> DataFrame:
+    """One row per readable data line, for jobs that have no use for the others."""
+    return accepted(parsed_lines(lines, schema))

@@ -9,6 +9,8 @@ from jobtide.functions.json import is_string_field, object_fields
 from jobtide.schemas import FEEDBACK
 from jobtide.sources.datasets import stream_folder
 
+BATCH_RECORDS_PER_CORE = 250_000
+
 _KAFKA_SCHEME = "kafka://"
 
 
@@ -33,21 +35,39 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
     )
 
 
+def kafka_options(source: str, start_at: str, cores: int) -> dict[str, str]:
+    """How a topic is read. A backlog comes in batches that suit the cluster, and not as one."""
+    brokers, topic = kafka_address(source)
+    return {
+        "kafka.bootstrap.servers": brokers,
+        "subscribe": topic,
+        "startingOffsets": start_at,
+        "maxOffsetsPerTrigger": str(BATCH_RECORDS_PER_CORE * cores),
+    }
+
+
 def open_feed(spark: SparkSession, source: str, start_at: str = "earliest") -> DataFrame:
     """The posting feed as a stream. ``start_at`` applies to a topic, and only until progress is recorded."""
-    address = kafka_address(source)
-    if address is None:
+    if kafka_address(source) is None:
         return stream_folder(spark, source, "live_feed")
-    brokers, topic = address
-    options = {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": start_at}
-    return from_kafka_columns(spark.readStream.format("kafka").options(**options).load())
+    options = kafka_options(source, start_at, spark.sparkContext.defaultParallelism)
+    return from_kafka_columns(spark.readStream.load(format="kafka", **options))
+
+
+def parsed_feedback(feed: DataFrame) -> DataFrame:
+    """Adds the feedback ``event`` that each JSON message holds, and the ``reason`` if it cannot be placed."""
+    reason = (
+        F.when(F.coalesce("msg_value", F.lit("")) == "", "no_value")
+        .when(F.col("event.event_id").isNull(), "no_event_id")
+        .when(F.col("event.event_time").isNull(), "no_event_time")
+    )
+    return feed.withColumn("event", F.explode(F.array(F.from_json("msg_value", FEEDBACK)))).withColumn("reason", reason)
 
 
 def feedback_from_messages(feed: DataFrame) -> DataFrame:
-    """Feedback events sent as JSON messages. One without an id or a time cannot be placed and is left out."""
-    events = feed.select(F.inline(F.array(F.from_json("msg_value", FEEDBACK))), "msg_time")
-    arrived = events.withColumn("received_time", F.coalesce("received_time", "msg_time")).drop("msg_time")
-    return arrived.dropna(subset=["event_id", "event_time"])
+    """The events of the readable feedback messages. ``speed_layer.FeedbackRejects`` quarantines the others."""
+    events = parsed_feedback(feed).where(F.col("reason").isNull()).select("event.*", "msg_time")
+    return events.withColumn("received_time", F.coalesce("received_time", "msg_time")).drop("msg_time")
 
 
 def open_feedback(spark: SparkSession, source: str, start_at: str = "earliest") -> DataFrame:

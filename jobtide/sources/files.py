@@ -1,7 +1,5 @@
 """File operations on any storage that Spark can reach (HDFS, object stores, local disk)."""
 
-import contextlib
-
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +21,9 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(path)]
 
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._as_path(self.child(name)))
+
     def is_file(self, name: str) -> bool:
         return self._files.isFile(self._as_path(self.child(name)))
 
@@ -36,12 +37,3 @@ class Folder:
 
     def remove(self, name: str) -> None:
         self._files.delete(self._as_path(self.child(name)), True)
-
-
-def row_group_sizes(spark: SparkSession, file_uri: str) -> list[int]:
-    """The number of rows in each row group of a Parquet file, from its footer."""
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file_uri))
-    file = parquet.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
-    with contextlib.closing(parquet.ParquetFileReader.open(file)) as reader:
-        return [group.getRowCount() for group in reader.getRowGroups()]

@@ -3,6 +3,9 @@
 Every write goes to a folder of its own under ``data/`` and becomes visible when an empty file of the same
 name appears under ``_commits/``. A job that stops midway therefore leaves the table as it was. An upsert
 stores only the rows it is given; reading combines them with the older ones. A table has one writer at a time.
+
+A large write is divided by the hash of its key into buckets of about equal size, however many that takes. Reading
+a few keys opens only their buckets.
 """
 
 import functools
@@ -20,6 +23,9 @@ from jobtide.sources.files import Folder
 # Readers combine at most about this many writes; beyond it the recent ones are rewritten as one.
 MAX_LIVE_COMMITS = 8
 
+# What has to be opened, in each write, to read one key.
+BUCKET_BYTES = 32 * 1024 * 1024
+
 _UNLABELLED = "none"
 
 
@@ -28,24 +34,32 @@ class Commit(NamedTuple):
 
     version: int
     since: int
+    buckets: int
     label: str
     token: str
 
     @property
     def name(self) -> str:
-        return f"{self.version:010d}_{self.since}_{self.label}_{self.token}"
+        extent = f"{self.since}-{self.buckets}" if self.buckets > 1 else self.since
+        return f"{self.version:010d}_{extent}_{self.label}_{self.token}"
+
+    @property
+    def folder(self) -> str:
+        return f"data/{self.name}"
 
     @classmethod
     def parse(cls, name: str) -> "Commit":
-        version, since, rest = name.split("_", 2)
-        return cls(int(version), int(since), *rest.rsplit("_", 1))
+        version, extent, rest = name.split("_", 2)
+        since, _, buckets = extent.partition("-")
+        return cls(int(version), int(since), int(buckets or 1), *rest.rsplit("_", 1))
 
 
 class Table:
     """A table that is replaced as a whole or appended to.
 
     A write may carry a ``label``, such as the name of a stream's batch. Repeating the latest labelled write
-    does nothing, which is what makes a batch safe to redo after a failure.
+    does nothing, which is what makes a batch safe to redo after a failure. A write without a label is withdrawn
+    if it changes nothing, so reruns leave no copies. Large writes are bucketed by the columns ``cluster_by``.
     """
 
     def __init__(
@@ -55,12 +69,14 @@ class Table:
         schema: StructType | str | None = None,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self.file_format = file_format
         self.partition_by = list(partition_by)
+        self.cluster_by = list(cluster_by)
         self._written: list[Commit] = []
 
     def exists(self) -> bool:
@@ -86,10 +102,17 @@ class Table:
     def append(self, rows: DataFrame, label: str | None = None) -> "Table":
         return self._write(rows, label, replace=False)
 
+    def plain_folder(self) -> str:
+        """A folder of plain files with exactly the current rows, for other tools. Several writes are first made one."""
+        live = _live(self._commits())
+        if not live:
+            raise FileNotFoundError(f"No table has been written to {self.folder.path}")
+        return self.folder.child((live[0] if len(live) == 1 else self._rewrite(live)).folder)
+
     def superseded_folders(self) -> list[str]:
         """The data of earlier writes that no new reader needs, for whoever looks after the storage."""
         commits = self._commits()
-        return [self.folder.child(f"data/{commit.name}") for commit in sorted(set(commits) - set(_live(commits)))]
+        return [self.folder.child(commit.folder) for commit in sorted(set(commits) - set(_live(commits)))]
 
     def _combine(self, parts: list[DataFrame]) -> DataFrame:
         """The rows that several writes, oldest first, leave together."""
@@ -98,54 +121,102 @@ class Table:
     def _commits(self) -> list[Commit]:
         return sorted(Commit.parse(name) for name in self.folder.names("_commits"))
 
+    def _displaced(self, written: DataFrame, replace: bool) -> DataFrame | None:
+        """The stored rows that ``written`` takes the place of; None if it is added to them."""
+        return self.read() if replace else None
+
     def _combined(self, commits: list[Commit], keys: DataFrame | None = None) -> DataFrame:
-        parts = [
-            self.spark.read.load(self.folder.child(f"data/{commit.name}"), self.file_format, self.schema)
-            for commit in commits
-        ]
+        buckets = self._buckets_of(keys, commits)
+        parts = [self._load(commit, buckets) for commit in commits]
         columns = parts[0].columns
         if keys is not None:
             parts = [lookup(part, keys, keys.columns, "left_semi") for part in parts]
         return (parts[0] if len(parts) == 1 else self._combine(parts)).select(columns)
 
+    def _bucket(self, count: int) -> Column:
+        """Counts are powers of two, so a key's bucket among many tells its bucket among fewer."""
+        return F.pmod(F.xxhash64(*self.cluster_by), count)
+
+    def _buckets_of(self, keys: DataFrame | None, commits: list[Commit]) -> list[int] | None:
+        """The buckets that hold ``keys`` in the write that has most; None if everything must be read."""
+        count = max(commit.buckets for commit in commits)
+        if count == 1 or keys is None or not self.cluster_by or not set(self.cluster_by) <= set(keys.columns):
+            return None
+        return [bucket for (bucket,) in keys.select(self._bucket(count)).distinct().collect()]
+
+    def _load(self, commit: Commit, buckets: list[int] | None = None) -> DataFrame:
+        folders = [commit.folder]
+        if buckets is not None and commit.buckets > 1:
+            wanted = {f"{commit.folder}/bucket={bucket % commit.buckets}" for bucket in buckets}
+            # If none of them has rows, any one bucket serves to give the empty result its columns.
+            folders = list(filter(self.folder.exists, wanted)) or [self._any_bucket(commit)]
+        rows = self.spark.read.load(list(map(self.folder.child, folders)), self.file_format, self.schema)
+        return rows.drop("bucket") if commit.buckets > 1 else rows
+
+    def _any_bucket(self, commit: Commit) -> str:
+        folders = (f"{commit.folder}/bucket={bucket}" for bucket in range(commit.buckets))
+        return next(filter(self.folder.exists, folders))
+
     def _write(self, rows: DataFrame, label: str | None, replace: bool) -> "Table":
         earlier = self._commits()
         if any(commit.label == label for commit in earlier):
             return self
         version = earlier[-1].version + 1 if earlier else 0
-        commit = self._commit(rows, version, 0 if replace else version, label or _UNLABELLED)
-        self._compact(_live([*earlier, commit]))
+        commit = self._store(rows, version, 0 if replace else version, label or _UNLABELLED)
+        displaced = self._displaced(self._load(commit), replace) if earlier and label is None else None
+        if displaced is not None and _checksum(displaced) == _checksum(self._load(commit)):
+            self.folder.remove(commit.folder)
+            return self
+        self._publish(commit)
+        self.schema = self.schema or rows.schema
+        self._compact(_live([*earlier, commit]), eagerly=displaced is not None)
         self._remove_own_hidden(earlier)
         return self
 
-    def _commit(self, rows: DataFrame, version: int, since: int, label: str) -> Commit:
-        commit = Commit(version, since, label, uuid.uuid4().hex[:12])
-        writer = rows.write.format(self.file_format).partitionBy(self.partition_by)
-        writer.save(self.folder.child(f"data/{commit.name}"))
+    def _store(self, rows: DataFrame, version: int, since: int, label: str) -> Commit:
+        """Write the files of a commit. Their size is known only then, so a large write is dealt out afterwards."""
+        plain = Commit(version, since, 1, label, uuid.uuid4().hex[:12])
+        rows.write.format(self.file_format).partitionBy(self.partition_by).save(self.folder.child(plain.folder))
+        if not self.cluster_by or (size := self.folder.size(plain.folder)) < BUCKET_BYTES:
+            return plain
+        bucketed = plain._replace(buckets=2 ** (size // BUCKET_BYTES).bit_length())
+        dealt = self._load(plain).withColumn("bucket", self._bucket(bucketed.buckets)).hint("rebalance", "bucket")
+        writer = dealt.sortWithinPartitions("bucket", *self.cluster_by).write.format(self.file_format)
+        writer.partitionBy("bucket").save(self.folder.child(bucketed.folder))
+        self.folder.remove(plain.folder)
+        return bucketed
+
+    def _publish(self, commit: Commit) -> Commit:
         self.folder.touch(f"_commits/{commit.name}")
-        self.schema = self.schema or rows.schema
         self._written.append(commit)
         return commit
 
-    def _compact(self, live: list[Commit]) -> None:
+    def _rewrite(self, latest: list[Commit]) -> Commit:
+        last = latest[-1]
+        return self._publish(self._store(self._combined(latest), last.version + 1, latest[0].since, last.label))
+
+    def _compact(self, live: list[Commit], eagerly: bool) -> None:
         """Rewrite the recent writes as one, taking in an older write only once they rival it in size.
 
         A row is thus rewritten a logarithmic number of times, and a small batch never rewrites a large table.
+        Unless it is done ``eagerly``, it waits until there are too many writes.
         """
-        if len(live) <= MAX_LIVE_COMMITS:
+        crowded = len(live) > MAX_LIVE_COMMITS
+        if not (crowded or eagerly):
             return
-        sizes = [self.folder.size(f"data/{commit.name}") for commit in live]
-        start = len(live) - 2
+        sizes = [self.folder.size(commit.folder) for commit in live]
+        start = len(live) - (2 if crowded else 1)
         while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
             start -= 1
-        self._commit(self._combined(live[start:]), live[-1].version + 1, live[start].since, live[-1].label)
+        if start < len(live) - 1:
+            self._rewrite(live[start:])
 
     def _remove_own_hidden(self, commits: list[Commit]) -> None:
         """Remove this object's own writes once they have long been hidden, so that readers can finish."""
         settled = commits[:-MAX_LIVE_COMMITS]
         for commit in set(self._written).intersection(settled).difference(_live(settled)):
             self.folder.remove(f"_commits/{commit.name}")
-            self.folder.remove(f"data/{commit.name}")
+            self.folder.remove(commit.folder)
             self._written.remove(commit)
 
 
@@ -153,19 +224,25 @@ class KeyedTable(Table):
     """A table in which an upsert replaces all rows of the keys it brings, and leaves the other keys."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], **options):
-        super().__init__(spark, path, **options)
+        super().__init__(spark, path, **{"cluster_by": key, **options})
         self.key = list(key)
 
     def get(self, *key: object) -> DataFrame:
-        """The rows of one key. The condition reaches the scans, which skip what cannot hold it."""
-        conditions = [F.col(name) == value for name, value in zip(self.key, key, strict=True)]
-        return functools.reduce(DataFrame.where, conditions, self.read())
+        """The rows of one key. Only its bucket is opened, and within that the scan skips to the key."""
+        live = _live(self._commits())
+        types = dict((self._load(live[-1], buckets=[]) if live else self.read()).dtypes)
+        values = {name: F.lit(value).cast(types[name]) for name, value in zip(self.key, key, strict=True)}
+        rows = self.read(self.spark.range(1).select([value.alias(name) for name, value in values.items()]))
+        return functools.reduce(DataFrame.where, [F.col(name) == value for name, value in values.items()], rows)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> "KeyedTable":
         """Store ``rows`` by key. Rows with a null in their key cannot be addressed and are left out."""
         self.append(rows.dropna(subset=self.key), label)
         return self
 
+    def _displaced(self, written: DataFrame, replace: bool) -> DataFrame:
+        return self.read(None if replace else written.select(self.key).distinct())
+
     def _combine(self, parts: list[DataFrame]) -> DataFrame:
         numbered = [part.withColumn("_write", F.lit(number)) for number, part in enumerate(parts)]
         # The oldest write is usually most of the table. It is not shuffled while the later keys are few.
@@ -189,7 +266,7 @@ class MergingTable(Table):
         merge: Mapping[str, Callable[[str], Column]],
         **options,
     ):
-        super().__init__(spark, path, **options)
+        super().__init__(spark, path, **{"cluster_by": key, **options})
         self.key = list(key)
         self.merge = dict(merge)
 
@@ -209,16 +286,22 @@ class MergingTable(Table):
 class CounterTable(MergingTable):
     """A table of counters per key. Upserts add to them, and a row whose counters are all back at 0 is gone."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Mapping[str, str], counters: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, key: Mapping[str, str], counters: Sequence[str], **options):
         """``key`` maps the key columns to their SQL types."""
         types = {**key, **dict.fromkeys(counters, "bigint")}
         schema = ", ".join(f"{name} {sql_type}" for name, sql_type in types.items())
-        super().__init__(spark, path, list(key), dict.fromkeys(counters, F.sum), schema=schema)
+        super().__init__(spark, path, list(key), dict.fromkeys(counters, F.sum), schema=schema, **options)
 
     def merged(self, rows: DataFrame) -> DataFrame:
         return super().merged(rows).where(" OR ".join(f"{name} != 0" for name in self.merge))
 
 
+def _checksum(rows: DataFrame) -> tuple:
+    """The columns, and a sum over the rows that does not depend on their order."""
+    hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return rows.dtypes, rows.agg(F.count("*"), F.sum(hashed.cast("decimal(38,0)"))).first()
+
+
 def _live(commits: list[Commit]) -> list[Commit]:
     """The commits that no later one hides, oldest first."""
     live: list[Commit] = []

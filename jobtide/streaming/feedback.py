@@ -63,7 +63,7 @@ class BrowsingSessions(TableJob):
         super().__init__(spark, output_dir)
         self.gap = gap
         key = {"user_id": "bigint", "session_start": "timestamp", "session_end": "timestamp"}
-        self.sessions = CounterTable(spark, f"{output_dir}/sessions", key, self.COUNTS)
+        self.sessions = CounterTable(spark, f"{output_dir}/sessions", key, self.COUNTS, cluster_by=["user_id"])
 
     def prepare(self, feedback: DataFrame) -> DataFrame:
         events = feedback.where(F.col("user_id").isNotNull()).select("event_id", "user_id", "reaction", "event_time")
@@ -143,9 +143,8 @@ class EarlyReactions(TableJob):
     def __init__(self, spark: SparkSession, output_dir: str, period: datetime.timedelta = datetime.timedelta(hours=24)):
         super().__init__(spark, output_dir)
         self.period = period
-        self.reactions = Table(
-            spark, f"{output_dir}/reactions", "job_link string, event_time timestamp, reaction string"
-        )
+        schema = "job_link string, event_time timestamp, reaction string"
+        self.reactions = Table(spark, f"{output_dir}/reactions", schema, cluster_by=["job_link"])
         self.counts = KeyedTable(
             spark,
             f"{output_dir}/counts",

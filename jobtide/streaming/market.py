@@ -14,7 +14,7 @@ from jobtide.plans.geography import country_stats
 from jobtide.plans.results import DURATION_TOTALS
 from jobtide.schemas import POSTINGS
 from jobtide.sources.datasets import read_table, stream_table
-from jobtide.sources.deliveries import accepted_records, rejected_lines, restore_files, stream_lines
+from jobtide.sources.deliveries import accepted, parsed_lines, rejected, restore_files, stream_lines
 from jobtide.sources.feeds import stamped_fields, unstamped, valid_records
 from jobtide.sources.tables import CounterTable, Table
 from jobtide.streaming.job import TableJob, signed_changes
@@ -69,16 +69,18 @@ class LiveLocationStats(TableJob):
 
 
 class LiveTopSkills(TableJob):
-    """Keeps the ``k`` most requested skills for each level of the live postings, from stored skill lists."""
+    """Keeps the ``k`` most requested skills for each level of the live postings, from stored skill lists.
+
+    The lists are filed by link when the job is created, so that a batch opens only those of its own links.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, skills: DataFrame, k: int = 5):
         super().__init__(spark, output_dir)
-        self.skills = skills
+        self.skills = Table(spark, f"{output_dir}/skills", cluster_by=["job_link"]).overwrite(skills)
         self.k = k
         self.levels = latest_fields_table(spark, f"{output_dir}/levels", ["job_level"])
-        self.counts = CounterTable(
-            spark, f"{output_dir}/counts", {"job_level": "string", "skill": "string"}, ["posting_count"]
-        )
+        key = {"job_level": "string", "skill": "string"}
+        self.counts = CounterTable(spark, f"{output_dir}/counts", key, ["posting_count"], cluster_by=["job_level"])
         self.ranking = Table(
             spark, f"{output_dir}/ranking", "job_level string, skill string, posting_count bigint, skill_rank int"
         )
@@ -93,11 +95,12 @@ class LiveTopSkills(TableJob):
             .agg(F.sum("sign").alias("posting_count"))
             .where(F.col("posting_count") != 0)
         )
-        lists = materialize(lookup(self.skills, moves.select("job_link"), ["job_link"], "left_semi"))
+        lists = materialize(self.skills.read(moves.select("job_link").distinct()))
         moved_skills = lookup(skill_parts(lists), moves, ["job_link"]).withColumn("skill", F.explode("skills"))
         self.counts.upsert(moved_skills, label)
-        order = [F.desc("posting_count"), "skill"]
-        self.ranking.overwrite(top_per_group(self.counts.read(), ["job_level"], order, self.k, "skill_rank"), label)
+        changed, order = moves.select("job_level").distinct(), [F.desc("posting_count"), "skill"]
+        ranked_anew = top_per_group(self.counts.read(changed), ["job_level"], order, self.k, "skill_rank")
+        self.ranking.overwrite(self.ranking.read().join(changed, "job_level", "left_anti").union(ranked_anew), label)
         self.levels.upsert(batch, label)
 
     def result(self) -> DataFrame:
@@ -120,14 +123,14 @@ class DeliveryIntake(TableJob):
             self._count(postings.read(), delivered=False)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        return lines.where(~F.col("is_header"))
+        return parsed_lines(lines, POSTINGS)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        records = accepted_records(batch, POSTINGS)
+        records = accepted(batch)
         side_by_side(
             self.spark,
             lambda: self.postings.append(records, label),
-            lambda: self.rejects.append(rejected_lines(batch), label),
+            lambda: self.rejects.append(rejected(batch), label),
             lambda: self._count(records, delivered=True, label=label),
         )
 

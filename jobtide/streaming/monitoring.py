@@ -1,5 +1,7 @@
 """Watching the posting feed itself: a readable log of its records, and its volume hour by hour."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,16 +11,24 @@ from jobtide.sources.datasets import stream_table
 from jobtide.sources.feeds import parsed_records
 from jobtide.sources.tables import CounterTable, Table
 from jobtide.streaming.job import StreamJob, TableJob
-from jobtide.workspace import materialize, new_folder
+from jobtide.workspace import materialize, new_folder, scratch_scope
 
 
 def _log_line() -> Column:
     return F.format_string("Offset = %d, Key = %s, Value = %s", "msg_offset", "msg_key", "msg_value").alias("log_line")
 
 
-def tail(feed: DataFrame, lines_per_batch: int = 50) -> StreamingQuery:
-    """Start showing the first lines of each batch on the console. ``ReplayLog`` keeps all of them."""
-    return feed.select(_log_line()).writeStream.start(format="console", numRows=lines_per_batch, truncate=False)
+def tail(feed: DataFrame, show: Callable[[str], object] = print) -> StreamingQuery:
+    """Start showing a line for every record. A batch is stored and read back piece by piece, so any size will do."""
+    spark = feed.sparkSession
+
+    def show_batch(batch: DataFrame, _: int) -> None:
+        with scratch_scope(spark):
+            for (line,) in materialize(batch, spark).toLocalIterator():
+                show(line)
+
+    writer = feed.select(_log_line()).writeStream.foreachBatch(show_batch)
+    return writer.start(checkpointLocation=new_folder(spark, "tail"))
 
 
 class ReplayLog(StreamJob):

@@ -17,6 +17,7 @@ from jobtide.schemas import FEED, POSTING_FIELDS, RECORD_KEY
 from jobtide.sources.datasets import read_table, stream_table
 from jobtide.sources.feeds import (
     open_feed,
+    parsed_feedback,
     parsed_records,
     stamped,
     stamped_fields,
@@ -65,6 +66,13 @@ class FeedRejects(TableJob):
         return self.rejects.read()
 
 
+class FeedbackRejects(FeedRejects):
+    """Quarantines the messages of a feedback topic that the feedback jobs cannot read as events."""
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
+        return parsed_feedback(feed).where(F.col("reason").isNotNull()).drop("event")
+
+
 class _QuarantiningJob(TableJob):
     """Stores a batch's valid records and quarantines the others, parsing each message once."""
 
@@ -155,13 +163,17 @@ class LiveLedger(TableJob):
 
 
 class NewPostings(TableJob):
-    """Keeps the first record of each live link that the stored postings do not have."""
+    """Keeps the first record of each live link that the stored postings do not have.
+
+    The stored links are filed by their hash when the job is created, so that a batch looks up only its own.
+    """
 
     FIELDS = ("job_title", "company", "job_location", "job_level")
 
     def __init__(self, spark: SparkSession, output_dir: str, postings: DataFrame):
         super().__init__(spark, output_dir)
-        self.stored_links = postings.select("job_link")
+        self.stored_links = Table(spark, f"{output_dir}/stored_links", cluster_by=["job_link"])
+        self.stored_links.overwrite(postings.select("job_link"))
         position = "msg_offset: bigint, msg_partition: int, msg_time: timestamp"
         fields = ", ".join(f"{name}: string" for name in self.FIELDS)
         self.announcements = MergingTable(
@@ -178,8 +190,7 @@ class NewPostings(TableJob):
         return valid_records(feed).select("job_link", record.alias("first"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        # Asking the large table about the batch's few links spares it the shuffle of a direct anti join.
-        known = lookup(self.stored_links, batch.select("job_link").distinct(), ["job_link"], "left_semi")
+        known = self.stored_links.read(batch.select("job_link").distinct())
         self.announcements.upsert(lookup(batch, known.distinct(), ["job_link"], "left_anti"), label)
 
     def result(self) -> DataFrame:

@@ -12,7 +12,7 @@ from jobtide.schemas import POSTINGS, SKILLS
 from jobtide.sources.datasets import read_table
 from jobtide.sources.deliveries import accepted_records, archived_lines, read_lines, restore_files
 from jobtide.sources.tables import KeyedTable, Table
-from tests.support import assert_same_table, frame, rows_of, settings, sql_table
+from tests.support import assert_same_table, frame, rows_of, settings, sql_table, table_of
 
 
 def test_a_load_skips_headers_and_sets_bad_lines_aside(spark, tmp_path):
@@ -62,6 +62,14 @@ def test_a_batch_run_that_stopped_midway_is_simply_started_again(spark, tmp_path
     assert result_table(spark, tables, "years").read().where("year IS NULL").isEmpty()
 
 
+def test_skill_counts_with_one_id_are_stored_apart(spark, tmp_path):
+    counts = [("a_b_c", "a", "b_c", 1), ("a_b_c", "a_b", "c", 2)]
+    for row in counts:
+        rows = table_of(spark, [row], "table_id string, job_level string, skill string, skill_count bigint")
+        table = store_result(rows, "level_skills", str(tmp_path))
+    assert rows_of(table.read()) == counts
+
+
 def test_the_typed_table_is_laid_out_by_month_and_keeps_undated_rows(spark, tmp_path):
     postings = frame(spark, "job_postings", [{"job_link": "a", "first_seen": "2024-03-05"}, {"job_link": "b"}])
     for _ in range(2):

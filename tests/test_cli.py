@@ -47,6 +47,25 @@ def test_from_a_delivery_to_reports_and_live_figures(jobtide, tmp_path):
     assert countries == [["North", "2", "1", "2", "10.0"]]
 
 
+def test_reports_run_on_staged_tables_and_lookups_show_live_postings(jobtide, spark, tmp_path, capsys):
+    for name, text in {"postings": f"{HEADER}\n{POSTING}\n", "skills": "job_link,job_skills\n", "feed": None}.items():
+        (tmp_path / name).mkdir()
+        if text:
+            (tmp_path / name / "1.csv").write_text(text)
+    feed = arrow_table("live_feed", [message(1, {"job_link": "new", "job_location": "Aby, AB", "company": "Zeta"})])
+    pq.write_table(feed, tmp_path / "feed" / "1.parquet")
+    tables, live, served = (tmp_path / name for name in ("tables", "live", "served"))
+
+    jobtide("batch", tmp_path, tables)
+    jobtide("speed", tmp_path / "feed", 0.1, live, "--catch-up")
+    assert jobtide("run", "city_stats", tables) == [["Aby", "1", "1", "10.0"]]
+    jobtide("merge", tables, live, served)
+    assert jobtide("lookup", served, "location", "Aby, AB") == [["ok", "2", "10.00", "1", "2", "Remote"]]
+    for command in (["typed", tables, tmp_path / "typed"], ["files", served, "locations"], ["files", live, "live"]):
+        main(list(map(str, command)))
+        assert spark.read.parquet(capsys.readouterr().out.strip()).count() == 1
+
+
 def test_a_job_is_printed_or_written(jobtide, tmp_path, odd_data):
     printed = jobtide("run", "job_level_distribution", odd_data)
     assert jobtide("run", "job_level_distribution", odd_data, "--output", tmp_path / "levels") == []

@@ -7,7 +7,7 @@ import pytest
 from jobtide.plans.publishing import posting_messages, run_publish_feedback, run_publish_postings
 from jobtide.schemas import FEED, FLAG_COLUMNS
 from jobtide.sources.datasets import read_table
-from jobtide.sources.feeds import feedback_from_messages, from_kafka_columns, kafka_address
+from jobtide.sources.feeds import feedback_from_messages, from_kafka_columns, kafka_address, kafka_options
 from tests.odd_tables import odd_tables
 from tests.support import at, frame, message, rows_of
 
@@ -49,3 +49,12 @@ def test_topic_addresses():
     assert kafka_address("/data/feed") is None
     with pytest.raises(ValueError):
         kafka_address("kafka://a.example:9092")
+
+
+def test_a_topic_is_read_in_batches_that_suit_the_cluster():
+    assert kafka_options("kafka://a.example:9092/jobs", "latest", cores=4) == {
+        "kafka.bootstrap.servers": "a.example:9092",
+        "subscribe": "jobs",
+        "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": "1000000",
+    }

@@ -4,20 +4,20 @@ import functools
 from pathlib import Path
 from types import SimpleNamespace
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from jobtide import views
 from jobtide.catalog import jobs
 from jobtide.definitions import statements
+from jobtide.operators.graph import connected_components
 from jobtide.operators.joins import lookup
-from jobtide.plans import audits, companies, duplicates, feed_history, geography, skills
+from jobtide.plans import audits, companies, duplicates, engagement, feed_history, geography, skills
 from jobtide.sources.datasets import read_table
 from jobtide.sources.feeds import valid_records
 from jobtide.workspace import materialize, scratch_scope, shared_root
 from tests.odd_tables import HOT_LINK
-from tests.support import arrow_table, assert_same_table, executed_plan, settings, sql_table
+from tests.support import assert_same_table, event, executed_plan, frame, rows_of, settings, sql_table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -53,6 +53,24 @@ def test_cutting_up_the_skills_of_a_busy_link_changes_no_count(spark, odd_data,
     assert_same_table(jobs()[name](spark, odd_data), sql_table(odd_data, statements()[name]))
 
 
+def test_two_robots_with_many_common_likes_are_not_paired_link_by_link(spark):
+    links = [f"{number:05}" for number in range(20_000)]
+    feedback = frame(spark, "feedback_events", [event(0, robot, link, "like") for robot in (1, 2) for link in links])
+    expected = [
+        (link, other, 2, 1.0, rank)
+        for link in links
+        for rank, other in enumerate([other for other in links[:6] if other != link][:5], 1)
+    ]
+    assert rows_of(engagement.co_liked_postings(feedback)) == expected
+
+
+def test_a_loop_keeps_only_its_result(spark):
+    path = spark.range(200).selectExpr("id AS src", "id + 1 AS dst")
+    with scratch_scope(spark):
+        result = Path(connected_components(path).inputFiles()[0].removeprefix("file://")).parent
+        assert list(result.parent.iterdir()) == [result]
+
+
 def test_a_lookup_splits_a_hot_key(spark):
     facts = spark.range(60_000, numPartitions=8).selectExpr("if(id % 4 = 0, id, 0) AS key", "md5(string(id)) AS load")
     skew = {
@@ -96,13 +114,6 @@ def test_a_message_is_parsed_once(table):
     assert executed_plan(valid_records(table("live_feed"))).count("from_json(ArrayType") == 1
 
 
-@pytest.mark.parametrize(("row_group_size", "dealt_out"), [(20_000, True), (5_000, False)])
-def test_only_a_table_with_too_few_row_groups_is_dealt_out(spark, tmp_path, row_group_size, dealt_out):
-    lists = arrow_table("job_skills", [{"job_link": "a"}] * 20_000)
-    pq.write_table(lists, tmp_path / "job_skills.parquet", row_group_size=row_group_size)
-    assert ("Exchange" in executed_plan(read_table(spark, str(tmp_path), "job_skills"))) == dealt_out
-
-
 def test_intermediate_results_go_to_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     def stored() -> Path:
         return Path(materialize(spark.range(1)).inputFiles()[0].removeprefix("file://"))

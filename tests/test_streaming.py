@@ -138,10 +138,21 @@ def test_the_batch_interval_must_be_positive(spark, tmp_path):
         speed_layer.start_speed_layer(spark, arrive(tmp_path, FEED, []), 0, str(tmp_path / "output"))
 
 
-def test_the_tail_reads_the_feed_from_its_start(spark, tmp_path):
-    query = monitoring.tail(open_feed(spark, arrive(tmp_path, FEED, [message(1, "a"), message(2, None)])))
+def test_the_tail_shows_every_record_from_the_start(spark, tmp_path):
+    shown = []
+    feed = arrive(tmp_path, FEED, [message(offset, None) for offset in range(200)])
+    query = monitoring.tail(open_feed(spark, feed), shown.append)
     try:
         query.processAllAvailable()
-        assert sum(progress.numInputRows for progress in query.recentProgress) == 2
     finally:
         query.stop()
+    assert shown == [f"Offset = {offset}, Key = null, Value = null" for offset in range(200)]
+
+
+def test_unreadable_feedback_messages_are_quarantined(spark, tmp_path):
+    # The broken messages are made up for the test.
+    values = [{"event_id": 1, "event_time": "2024-12-01T00:00:00Z"}, {"event_id": 2}, "cut {", None]
+    topic = open_feed(spark, arrive(tmp_path, FEED, [message(*numbered) for numbered in enumerate(values)]))
+    rejects = speed_layer.FeedbackRejects(spark, str(tmp_path / "output")).catch_up(topic)
+    reasons = rows_of(rejects.select("msg_offset", "reason"))
+    assert reasons == [(1, "no_event_time"), (2, "no_event_id"), (3, "no_value")]

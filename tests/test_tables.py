@@ -22,7 +22,7 @@ def test_an_upsert_replaces_its_keys_and_leaves_the_others(spark, tmp_path, rows
     assert rows_of(table.read()) == [("a", None), ("b", 1), ("c", 3)]
     assert rows_of(table.get("a")) == [("a", None)]
     assert rows_of(table.overwrite(rows(("d", 1))).read()) == [("d", 1)]
-    assert table.superseded_folders() == sorted(map(str, (tmp_path / "data").iterdir()))[:2]
+    assert table.superseded_folders() == sorted(map(str, (tmp_path / "data").iterdir()))[:-1]
 
 
 def test_a_write_that_stops_before_its_commit_changes_nothing(spark, tmp_path, rows, monkeypatch):
@@ -38,6 +38,15 @@ def test_a_write_that_stops_before_its_commit_changes_nothing(spark, tmp_path, r
     assert rows_of(table.overwrite(rows(("new", 1))).read()) == [("new", 1)]
 
 
+def test_reruns_leave_one_copy_and_a_change_to_one_cell_is_no_rerun(spark, tmp_path, rows):
+    for write in [KeyedTable.overwrite] * 6 + [KeyedTable.upsert] * 5:
+        table = write(KeyedTable(spark, tmp_path, ["key"]), rows(("a", 1), ("b", None)))
+    assert len(list((tmp_path / "data").iterdir())) == 1
+    table.upsert(rows(("a", 1), ("b", 0)))
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 1
+    assert rows_of(spark.read.parquet(table.plain_folder())) == [("a", 1), ("b", 0)]
+
+
 def test_a_labelled_write_counts_once(spark, tmp_path, rows):
     for label in ("run_1.0", "run_1.1", "run_1.1"):
         table = CounterTable(spark, tmp_path, {"key": "string"}, ["value"]).upsert(rows(("a", 1), ("b", 2)), label)
