@@ -35,8 +35,8 @@ class Criteria(NamedTuple):
     """When an item counts as leaked.
 
     Matches are made of windows of ``window`` tokens, or of all tokens of a shorter item, with ``min_words`` that
-    are no placeholders. An occurrence is a leak if ``verbatim_tokens`` of its tokens are unchanged, or the share
-    ``coverage`` of the item's. It is also one if its template covers that share with at most ``max_conflicts``.
+    are no placeholders. An occurrence is a leak if it quotes ``verbatim_tokens`` in a row, or all of a shorter item.
+    It is also one if its template covers the share ``coverage`` of the item with at most ``max_conflicts``.
     """
 
     window: int = 8
@@ -57,14 +57,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crite
     found = _windows(docs, _document_picker(wanted)).drop("length", "kinds")
     item_side = wanted.toDF("item_key", "item_id", "template", "item_position", "length", "item_tokens", "kinds")
     occurrences = _occurrences(lookup(found.distinct(), item_side, ["template"]))
-    needed = criteria.coverage * F.col("length")
-    quoted = F.col("unchanged") >= F.least(needed, F.lit(criteria.verbatim_tokens))
-    reworked = (F.col("covered") >= needed) & (F.col("conflicts") <= criteria.max_conflicts)
-    leaks = materialize(
-        occurrences.where(quoted | reworked).selectExpr(
-            "document_key", "doc_id", "item_id", "covered / length AS coverage", "covered - unchanged AS changed_slots"
-        )
-    )
+    quoted = _has_run(F.col("unchanged"), F.least("length", F.lit(criteria.verbatim_tokens)))
+    reworked = (F.col("coverage") >= criteria.coverage) & (F.col("conflicts") <= criteria.max_conflicts)
+    columns = ["document_key", "doc_id", "item_id", "coverage", "changed_slots"]
+    leaks = materialize(occurrences.where(quoted | reworked).select(columns))
     release(wanted)
     return leaks
 
@@ -147,8 +143,13 @@ def _document_picker(wanted: DataFrame) -> _Picker:
     return pick
 
 
+def _has_run(positions: Column, length: Column) -> Column:
+    """Whether so many of the sorted, distinct ``positions`` follow each other without a gap."""
+    return F.size(F.filter(positions, lambda first, at: F.get(positions, at + length - 1) == first + length - 1)) > 0
+
+
 def _occurrences(matches: DataFrame) -> DataFrame:
-    """Groups matched windows into occurrences, and counts their ``covered`` and ``unchanged`` tokens and conflicts.
+    """Groups matched windows into occurrences, each with the item's ``unchanged`` positions and its ``conflicts``.
 
     Windows belong together while their offset between document and item drifts by less than half the item, which
     allows for words put in or left out. A conflict is a second replacement for one value, or two names made one.
@@ -173,7 +174,8 @@ def _occurrences(matches: DataFrame) -> DataFrame:
     split_values = distinct(F.struct(old, new), kind != WORD) - distinct(old, kind != WORD)
     merged_names = distinct(F.struct(old, new), kind == NAME) - distinct(new, kind == NAME)
     return aligned.groupBy(*pair, "occurrence", "doc_id", "item_id", "length").agg(
-        distinct(at, F.lit(True)).alias("covered"),
-        distinct(at, old == new).alias("unchanged"),
+        (F.size(F.collect_set(at)) / F.col("length")).alias("coverage"),
+        F.sort_array(F.collect_set(F.when(old == new, at))).alias("unchanged"),
+        distinct(at, old != new).alias("changed_slots"),
         (split_values + merged_names).alias("conflicts"),
     )
