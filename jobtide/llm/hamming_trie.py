@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.llm.corpus import shuffle_partitions
-from jobtide.operators.joins import lookup, spread
+from jobtide.operators.joins import lookup, shuffle_partitions, spread
 from jobtide.workspace import materialize, release
 
 # A task walks nodes of a size between these, as large as still gives every partition work.

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.llm.corpus import or_empty, whole_row, word_count
-from jobtide.llm.quantiles import hash_block, weighted_cuts, with_total_before
+from jobtide.llm.quantiles import hash_block, weighted_cuts
 from jobtide.operators.joins import lookup
-from jobtide.operators.ordered import Running, with_running
+from jobtide.operators.ordered import Running, with_running, with_total_before
 from jobtide.workspace import materialize, release
 
 # Adds a column ``weight`` to a table with a row for each ``source``.
@@ -103,7 +103,8 @@ def _quotas(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     targets = water_fill(sources, recipe.volume, recipe.max_epochs).withColumn("epochs", epochs)
     rest = F.col("target") - F.col("epochs") * F.col("source_size")
-    cuts = weighted_cuts(lookup(sizes, targets, ["origin"]), "origin", "draw", hash_block("draw"), "size", rest)
+    unfinished = lookup(sizes, targets.where(rest > 0), ["origin"])
+    cuts = weighted_cuts(unfinished, "origin", "draw", hash_block("draw"), "size", rest)
     quotas = materialize(targets.drop("source", "weight").join(cuts, "origin", "left"))
     release(sources, cuts)
     return quotas

@@ -1,12 +1,9 @@
-"""Exact weighted quantiles and running totals that sort no large group in one task."""
-
-from collections.abc import Sequence
+"""Exact weighted quantiles that sort no large group in one task."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.operators.joins import lookup
-from jobtide.operators.ordered import Running, with_running
 from jobtide.workspace import materialize, release
 
 BLOCK_BITS = 12
@@ -40,9 +37,3 @@ def _passing_goal(points: DataFrame, key: str, step: str) -> DataFrame:
     steps = points.groupBy(key, "goal", step).agg(F.sum("weight").alias("weight"), F.count("*").alias("at_cut"))
     earlier = F.sum("weight").over(Window.partitionBy(key).orderBy(step)) - F.col("weight")
     return steps.withColumn("goal", F.col("goal") - earlier).where("goal >= 0 AND goal < weight")
-
-
-def with_total_before(rows: DataFrame, order: Sequence[str], weight: Column | str, name: str) -> DataFrame:
-    """Adds the sum of ``weight`` over all rows that come earlier in ``order``."""
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    return with_running(ranges, [], order, F.col("_range"), **{name: Running("sum", weight)}).drop("_range")

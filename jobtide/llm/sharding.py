@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.llm.corpus import document_key, or_empty, whole_row
-from jobtide.llm.quantiles import BLOCK_BITS, hash_block, weighted_cuts, with_total_before
+from jobtide.llm.quantiles import BLOCK_BITS, hash_block, weighted_cuts
 from jobtide.operators.joins import lookup, repeated
-from jobtide.operators.ordered import Running, with_running
+from jobtide.operators.ordered import Running, with_running, with_total_before
 from jobtide.workspace import materialize, release
 
 # What a record takes besides its text.
@@ -63,12 +63,15 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
-    """Writes the rows, in slot order, to a Parquet file in ``<path>/_shard=<number>`` for each shard."""
+    """Writes the rows, in slot order, to a Parquet file in ``<path>/shard=<number>`` for each shard.
+
+    If the rows have a column of that name themselves, the folders are called ``shard_``.
+    """
     distinct_rows = docs.select(_row_key(docs), whole_row()).dropDuplicates(["row_key"])
     placed = lookup(assignment.select("row_key", "shard", "slot"), distinct_rows, ["row_key"])
-    folder = "_shard"
+    folder = "shard"
     while folder in map(str.lower, docs.columns):
-        folder = f"_{folder}"
+        folder += "_"
     ordered = placed.repartition("shard").sortWithinPartitions("shard", "slot")
     ordered.select("row.*", F.col("shard").alias(folder)).write.partitionBy(folder).parquet(path)
 

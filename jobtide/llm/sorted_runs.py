@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm.corpus import shuffle_partitions
+from jobtide.operators.joins import shuffle_partitions
 
 SAMPLES_PER_PART = 32
 
