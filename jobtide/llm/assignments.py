@@ -29,7 +29,7 @@ _TERM = re.compile(
     """,
     re.VERBOSE | re.DOTALL,
 )
-_JOINER = re.compile(r"""[ \t]*+(?:\+|\.{1,2}|\|\||\?\?|or\b)\s*+|[ \t]*+(?:\\\n\s*+)?(?=["'])""")
+_JOINER = re.compile(r"""[ \t]*+(?:(?:\n[ \t]*+)?\+|\.{1,2}|\|\||\?\?|or\b)\s*+|[ \t]*+(?:\\\n\s*+)?(?=["'])""")
 _REFERENCE = re.compile(r"\$\{([\w.]++)\}|\$([A-Za-z_]\w*+)")
 _FORMAT_FIELD = re.compile(r"\{([\w.]++)\}")
 _VARIABLE = re.compile(r"[A-Za-z_][\w.]*")
