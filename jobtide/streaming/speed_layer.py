@@ -25,7 +25,7 @@ from jobtide.sources.feeds import (
     unstamped,
     valid_records,
 )
-from jobtide.sources.tables import MergingTable
+from jobtide.sources.tables import MergingTable, Table
 from jobtide.streaming.job import TableJob
 from jobtide.workspace import new_folder, side_by_side
 
