@@ -90,7 +90,9 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, suffixes_per_run: int) ->
             shared, suffixes, values = zip(*sorted_runs.merge_runs(runs))
             yield batch_of(_spans(suffixes, shared, values, anchoring)[0], returned)
 
-    return sorted_runs.exchange(texts.mapInArrow(sort, _RUN_OR_SPAN), splitters).mapInArrow(merge, _SPAN)
+    # A task that is run again must cut the same runs, in whatever order its rows arrive.
+    runs = texts.sortWithinPartitions("document_key").mapInArrow(sort, _RUN_OR_SPAN)
+    return sorted_runs.exchange(runs, splitters).mapInArrow(merge, _SPAN)
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], anchoring: Anchoring) -> Iterator[Entry]:
