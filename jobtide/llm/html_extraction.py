@@ -2,13 +2,13 @@
 
 Judged alone, a page with a short article and a long thread beside it gives up the thread. So every page scores
 its containers and votes for the tag-and-class path of the best. Spark counts the votes per host, and the pages
-are read again by the winning paths. The same count exposes furniture: containers within the main one whose text
-never changes from article to article.
+are read again by the winning paths. The same count exposes furniture: containers whose text stays the same while
+the pages change, however much of it there is.
 
 Only votes are shuffled, already added up, and a host's verdict is one small row however many pages it has.
 """
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Collection
 
 import xxhash
@@ -29,7 +29,7 @@ _INHERITED = 0.6
 _ARTICLE_BONUS, _HEADLINE_BONUS, _CONTENT_BONUS = 2.0, 1.8, 1.5
 _MENU_LINK_SHARE = 0.7
 
-_BALLOTS = "ballots array<struct<path: long, vote: string, own_text: long, article: long>>"
+_BALLOTS = "ballots array<struct<path: long, vote: string, own_text: long, page_text: long>>"
 
 
 def extract_main_text(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
@@ -51,13 +51,13 @@ def host_layouts(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
         F.count("vote").alias("votes"),
         F.max("vote").alias("name"),
         F.count("own_text").alias("pages"),
-        ((F.min("own_text") == F.max("own_text")) & (F.min("article") != F.max("article"))).alias("constant"),
+        ((F.min("own_text") == F.max("own_text")) & (F.min("page_text") != F.max("page_text"))).alias("constant"),
     )
     counted = lookup(paths, paths.groupBy("host").agg((F.sum("votes") * min_share).alias("quorum")), ["host"])
     wins = F.col("votes") >= F.greatest("quorum", F.lit(1))
     is_furniture = F.col("constant") & (F.col("pages") >= F.greatest("quorum", F.lit(MIN_FURNITURE_PAGES)))
     ranked = F.sort_array(F.collect_list(F.when(wins, F.struct(-F.col("votes"), "name", "path"))))
-    furniture = F.collect_list(F.when(is_furniture & ~wins, F.col("path")))
+    furniture = F.collect_list(F.when(is_furniture, F.col("path")))
     decided = counted.where(wins | is_furniture).groupBy("host")
     return decided.agg(ranked["path"].alias("winners"), ranked["name"].alias("names"), furniture.alias("furniture"))
 
@@ -68,40 +68,43 @@ def _host() -> Column:
 
 
 def _ballots(page: str) -> tuple[list[tuple]]:
-    """A vote for the best path, and a hash of the text at each path within it."""
+    """A vote for the best path, and a hash of the text at every path. A page without structure abstains."""
     containers, blocks = read_page(page)
-    best = _best_path(containers, blocks)
-    if best == containers[0].path:
-        return ([],)
     texts = defaultdict(list)
-    for block in _blocks_at(best, containers, blocks):
+    for block in blocks:
         texts[containers[block.container].path].append(block.text)
     hashes = {path: xxhash.xxh64_intdigest("\n".join(lines)) >> 1 for path, lines in texts.items()}
-    article = sum(hashes.values()) % 2**63
-    inner = [(path, None, own_text, article) for path, own_text in hashes.items() if path != best]
-    return ([(best, _spelled(best, containers), None, None), *inner],)
+    page_text, best = sum(hashes.values()) % 2**63, _best_path(containers, blocks)
+    if best == containers[0].path:
+        return ([],)
+    sightings = [(path, None, own_text, page_text) for path, own_text in hashes.items()]
+    return ([(best, _spelled(best, containers), None, None), *sightings],)
 
 
 def _main_text(page: str, winners: list[int] | None, furniture: list[int] | None) -> tuple[str]:
+    """The text at the first winning path that the page has, unless all that stands there is furniture."""
     containers, blocks = read_page(page)
-    present = {container.path for container in containers}
-    path = next((winner for winner in winners or () if winner in present), None) or _best_path(containers, blocks)
-    return ("\n".join(block.text for block in _blocks_at(path, containers, blocks, set(furniture or ()))),)
+    present, standing = {container.path for container in containers}, set(furniture or ())
+    fresh = [block for block in blocks if containers[block.container].path not in standing]
+    for path in filter(present.__contains__, winners or ()):
+        if (chosen := _blocks_at(path, containers, fresh, standing)) or not _blocks_at(path, containers, blocks):
+            break
+    else:
+        chosen = _blocks_at(_best_path(containers, fresh), containers, fresh, standing)
+    return ("\n".join(block.text for block in chosen),)
 
 
 def _best_path(containers: list[Container], blocks: list[Block]) -> int:
-    """The path whose containers hold the most prose, weighted by how they present themselves."""
-    prose = [0.0] * len(containers)
+    """The path of the container that holds the most prose, weighted by how it presents itself."""
+    scores = [0.0] * len(containers)
     for block in blocks:
-        prose[block.container] += len(block.text) - block.link_chars
-    scores: Counter[int] = Counter()
+        scores[block.container] += len(block.text) - block.link_chars
     for number in range(len(containers) - 1, 0, -1):
         container = containers[number]
-        prose[container.parent] += _INHERITED * prose[number]
+        scores[container.parent] += _INHERITED * scores[number]
         bonus = _ARTICLE_BONUS if container.tag == "article" else _CONTENT_BONUS if container.claims_content else 1
-        scores[container.path] += prose[number] * bonus * (_HEADLINE_BONUS if container.has_headline else 1)
-    best = max(scores, key=scores.__getitem__, default=containers[0].path)
-    return best if scores[best] > prose[0] else containers[0].path
+        scores[number] *= bonus * (_HEADLINE_BONUS if container.has_headline else 1)
+    return containers[scores.index(max(scores))].path
 
 
 def _blocks_at(
