@@ -10,8 +10,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtide.llm import sorted_runs
 from jobtide.llm.corpus import arrow_schema, batch_of, or_empty
+from jobtide.llm.sorted_runs import (
+    SAMPLES_PER_PART,
+    choose_splitters,
+    cut_runs,
+    exchange,
+    merge_runs,
+    part_count,
+    sorted_chunks,
+)
 from jobtide.operators.joins import lookup
 from jobtide.workspace import materialize, release
 
@@ -45,7 +53,7 @@ def capture_histories(captures: DataFrame, captures_per_run: int = CAPTURES_PER_
     keyed = materialize(captures.withColumn("url_key", url_key("url")))
     merged = materialize(_merge_sorted(keyed, captures_per_run))
     release(keyed)
-    # One row per part, of which there are at most sorted_runs.MAX_PARTS.
+    # One row per part, of which there are a million at most.
     earlier = F.sum("count").over(Window.orderBy("part")) - F.col("count")
     starts = merged.groupBy("part").count().select("part", earlier.alias("start"))
     index = lookup(merged, starts, ["part"]).select("capture.*", (F.col("start") + F.col("rank")).alias("position"))
@@ -63,20 +71,20 @@ def _merge_sorted(captures: DataFrame, captures_per_run: int) -> DataFrame:
     key = F.concat_ws(" ", "url_key", "date", sortable("page_id"), "file", sortable("offset")).cast("binary")
     lines = captures.select(key.alias("key"), F.to_json(F.struct("*")).cast("binary").alias("line"))
     count = max(captures.count(), 1)
-    wanted = sorted_runs.part_count(captures.sparkSession, count, captures_per_run) * sorted_runs.SAMPLES_PER_PART
-    splitters = sorted_runs.choose_splitters(captures.sample(min(1.0, wanted / count), seed=0).select(key.alias("key")))
+    wanted = part_count(captures.sparkSession, count, captures_per_run) * SAMPLES_PER_PART
+    splitters = choose_splitters(captures.sample(min(1.0, wanted / count), seed=0).select(key.alias("key")))
     run_columns, line_columns = "part int, run binary", "part int, rank long, line binary"
     sent, returned = arrow_schema(run_columns), arrow_schema(line_columns)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = (entry for batch in batches for entry in zip(batch["key"].to_pylist(), batch["line"].to_pylist()))
-        for chunk in sorted_runs.sorted_chunks(entries, captures_per_run):
-            yield batch_of(list(sorted_runs.cut_runs(chunk, splitters.value)), sent)
+        for chunk in sorted_chunks(entries, captures_per_run):
+            yield batch_of(list(cut_runs(chunk, splitters.value)), sent)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if runs := [run for batch in batches for run in batch.to_pylist()]:
-            ordered = sorted_runs.merge_runs([run["run"] for run in runs])
+            ordered = merge_runs([run["run"] for run in runs])
             yield batch_of([(runs[0]["part"], rank, line) for rank, (_, _, line) in enumerate(ordered)], returned)
 
-    merged = sorted_runs.exchange(lines.mapInArrow(sort, run_columns), splitters).mapInArrow(merge, line_columns)
+    merged = exchange(lines.mapInArrow(sort, run_columns), splitters).mapInArrow(merge, line_columns)
     return merged.select("part", "rank", F.from_json(F.col("line").cast("string"), captures.schema).alias("capture"))

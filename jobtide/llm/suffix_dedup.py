@@ -17,9 +17,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.llm import sorted_runs
 from jobtide.llm.corpus import arrow_schema, batch_of, document_key, map_texts, or_empty, slices
-from jobtide.llm.sorted_runs import Entry
+from jobtide.llm.sorted_runs import (
+    SAMPLES_PER_PART,
+    Entry,
+    adjacent_prefixes,
+    choose_splitters,
+    cut_runs,
+    exchange,
+    merge_runs,
+    part_count,
+    sorted_chunks,
+)
 from jobtide.llm.suffixes import FREQUENT_TABLE_BITS, Anchoring, find_repeats, frequent_slots
 from jobtide.operators.ordered import with_run_number
 from jobtide.workspace import materialize, release
@@ -74,11 +83,11 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, suffixes_per_run: int) ->
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = len(splitters.value) + 1
-        for entries in sorted_runs.sorted_chunks(_suffixes(batches, anchoring), suffixes_per_run):
+        for entries in sorted_chunks(_suffixes(batches, anchoring), suffixes_per_run):
             suffixes, values = zip(*entries)
-            spans, contained = _spans(suffixes, sorted_runs.adjacent_prefixes(suffixes), values, anchoring)
+            spans, contained = _spans(suffixes, adjacent_prefixes(suffixes), values, anchoring)
             unsettled = [entry for entry, settled in zip(entries, contained) if not settled]
-            runs = [(*run, None, None, None) for run in sorted_runs.cut_runs(unsettled, splitters.value)]
+            runs = [(*run, None, None, None) for run in cut_runs(unsettled, splitters.value)]
             yield batch_of(runs + [(number % parts, None, *span) for number, span in enumerate(spans)], sent)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,12 +96,12 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, suffixes_per_run: int) ->
             runs += batch["run"].drop_null().to_pylist()
             yield batch.select(returned.names).drop_null()
         if runs:
-            shared, suffixes, values = zip(*sorted_runs.merge_runs(runs))
+            shared, suffixes, values = zip(*merge_runs(runs))
             yield batch_of(_spans(suffixes, shared, values, anchoring)[0], returned)
 
     # A task that is run again must cut the same runs, in whatever order its rows arrive.
     runs = texts.sortWithinPartitions("document_key").mapInArrow(sort, _RUN_OR_SPAN)
-    return sorted_runs.exchange(runs, splitters).mapInArrow(merge, _SPAN)
+    return exchange(runs, splitters).mapInArrow(merge, _SPAN)
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], anchoring: Anchoring) -> Iterator[Entry]:
@@ -120,7 +129,7 @@ def _plan(texts: DataFrame, plain: Anchoring, suffixes_per_part: int) -> tuple[A
     """An anchoring and splitters that balance the parts. They come from a sample, and no result depends on them."""
     spark = texts.sparkSession
     suffixes = (texts.agg(F.sum(F.length("bytes"))).first()[0] or 1) / plain.bytes_per_anchor
-    wanted = sorted_runs.part_count(spark, suffixes, suffixes_per_part) * sorted_runs.SAMPLES_PER_PART
+    wanted = part_count(spark, suffixes, suffixes_per_part) * SAMPLES_PER_PART
     sample = materialize(_sampled_pieces(texts, plain.length, wanted / suffixes))
     anchoring = Anchoring(plain.length, _frequent_grams(sample, plain))
 
@@ -128,7 +137,7 @@ def _plan(texts: DataFrame, plain: Anchoring, suffixes_per_part: int) -> tuple[A
         return ([piece[anchor : anchor + plain.gram] for _, anchor, _ in anchoring.stretches(piece)][1:],)
 
     grams = map_texts(sample, ["piece"], anchor_grams, "keys array<binary>")
-    splitters = sorted_runs.choose_splitters(grams.select(F.explode("keys").alias("key")))
+    splitters = choose_splitters(grams.select(F.explode("keys").alias("key")))
     release(sample)
     return anchoring, splitters
 
@@ -148,7 +157,7 @@ def _frequent_grams(sample: DataFrame, plain: Anchoring) -> np.ndarray | None:
         return (plain.gram_hashes(piece).view(np.int64),)
 
     grams = map_texts(sample, ["piece"], hashes, "grams array<long>").select(F.explode("grams").alias("gram"))
-    frequent = grams.groupBy("gram").count().where(F.col("count") >= sorted_runs.SAMPLES_PER_PART)
+    frequent = grams.groupBy("gram").count().where(F.col("count") >= SAMPLES_PER_PART)
     leading = frequent.orderBy(F.desc("count"), "gram").limit(_FREQUENT_GRAMS).toArrow()["gram"].to_numpy()
     table = np.zeros(2**FREQUENT_TABLE_BITS, bool)
     table[frequent_slots(leading.view(np.uint64))] = True
