@@ -24,6 +24,8 @@ SAMPLES_PER_PART = 32
 MAX_PARTS = 2**20
 _SPLITTER_BYTES = 512
 
+_COMPRESSION_LEVEL = 6
+
 # A key and the value that travels with it.
 Entry = tuple[bytes, bytes]
 
@@ -51,7 +53,7 @@ def encode_run(entries: Sequence[Entry]) -> bytes:
     shared = adjacent_prefixes([key for key, _ in entries])
     pieces = [piece for (key, value), known in zip(entries, shared) for piece in (key[known:], value)]
     header = np.array([len(entries), *shared, *map(len, pieces)], "<u4")
-    return zstandard.compress(header.tobytes() + b"".join(pieces), 1)
+    return zstandard.compress(header.tobytes() + b"".join(pieces), _COMPRESSION_LEVEL)
 
 
 def decode_run(run: bytes) -> Iterator[CodedEntry]:

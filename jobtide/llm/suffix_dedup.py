@@ -40,7 +40,7 @@ _FREQUENT_GRAMS = 2**19
 _SPAN = "document_key binary, start long, end long"
 _RUN_OR_SPAN = f"part int, run binary, {_SPAN}"
 
-# A suffix's value is its reversed context followed by its document's key and its position.
+# A suffix's value is its document's key and its position, followed by the bytes before its anchor.
 _ORIGIN = "<16sI"
 _ORIGIN_BYTES = struct.calcsize(_ORIGIN)
 
@@ -109,20 +109,30 @@ def _suffixes(batches: Iterator[pa.RecordBatch], anchoring: Anchoring) -> Iterat
     for batch in slices(batches, "bytes"):
         for key, text in zip(batch["document_key"].to_pylist(), batch["bytes"].to_pylist()):
             for start, anchor, end in anchoring.stretches(text):
-                yield text[anchor:end], text[start:anchor][::-1] + struct.pack(_ORIGIN, key, anchor)
+                yield text[anchor:end], struct.pack(_ORIGIN, key, anchor) + text[start:anchor]
 
 
 def _spans(
     suffixes: Sequence[bytes], shared: Sequence[int], values: Sequence[bytes], anchoring: Anchoring
 ) -> tuple[list[tuple], np.ndarray]:
     """The repeated spans among sorted suffixes, and which suffixes can reveal nothing more."""
-    repeats = find_repeats(suffixes, shared, [value[:-_ORIGIN_BYTES] for value in values], anchoring)
+    repeats = find_repeats(suffixes, shared, [value[_ORIGIN_BYTES:][::-1] for value in values], anchoring)
     spans = []
     for value, before, after in zip(values, repeats.before.tolist(), repeats.after.tolist()):
         if after:
-            key, anchor = struct.unpack(_ORIGIN, value[-_ORIGIN_BYTES:])
+            key, anchor = struct.unpack_from(_ORIGIN, value)
             spans.append((key, anchor - before, anchor + after))
-    return spans, repeats.contained
+    return _joined(spans), repeats.contained
+
+
+def _joined(spans: list[tuple]) -> list[tuple]:
+    joined: list[tuple] = []
+    for key, start, end in sorted(spans):
+        if joined and joined[-1][0] == key and joined[-1][2] >= start:
+            _, start, reached = joined.pop()
+            end = max(end, reached)
+        joined.append((key, start, end))
+    return joined
 
 
 def _plan(texts: DataFrame, plain: Anchoring, suffixes_per_part: int) -> tuple[Anchoring, Broadcast]:
