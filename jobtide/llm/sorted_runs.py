@@ -20,7 +20,7 @@ from jobtide.operators.joins import shuffle_partitions
 
 SAMPLES_PER_PART = 32
 
-# Together these bound the splitters, which are all that reaches the Spark driver. They affect only the balance.
+# Together these bound the splitters, which every task gets. They affect only the balance.
 MAX_PARTS = 2**20
 _SPLITTER_BYTES = 512
 
