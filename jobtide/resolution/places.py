@@ -67,7 +67,8 @@ def _shortened(typed: DataFrame, places: DataFrame) -> DataFrame:
     """The places whose name begins with a text. Two letters are a whole region code, and the start of nothing."""
     beginnings = F.transform(F.sequence(F.lit(1), F.length("full")), lambda size: F.xxhash64(F.left("full", size)))
     starts = places.select(F.xxhash64("full").alias("id"), F.explode(beginnings).alias("start"))
-    telling = typed.where((F.length("name") >= TELLING_LETTERS) & (F.length("region") != 2))
+    ends_in_name = folded("location_text") == F.col("name")
+    telling = typed.where(ends_in_name & (F.length("name") >= TELLING_LETTERS) & (F.length("region") != 2))
     begun = lookup(starts, telling.withColumn("start", F.xxhash64("name")), ["start"])
     return lookup(begun, places.withColumn("id", F.xxhash64("full")), ["id"])
 

@@ -108,7 +108,7 @@ def test_planted_variants_of_places_are_found_and_planted_lookalikes_are_unknown
     unknown = ["Springfield, MO", "Springfield, Maine", "Columbus, OK", "Layton", "Layton, OH", "Salem", "Oakla"]
     unknown += [text for town in towns for text in (f"{town}, AC", f"Greater X{town[1:]} Area", f"{town[:-1]}x")]
     expected = {
-        **dict.fromkeys(unknown),
+        **dict.fromkeys([*unknown, "Greater Spring Area"]),
         **dict.fromkeys(["Springf", "Springfield, M", "Springfield, Massachusetts"], "Springfield, MA"),
         **{text: f"{town}, AB" for town in towns for text in (slip(rng, town), town[:6], f"{town[:-1]}x, ab")},
     }
