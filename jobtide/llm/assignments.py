@@ -4,6 +4,7 @@ It reads ``name = value`` with the operators ``=``, ``:``, ``:=``, ``=>`` and ``
 options such as ``--name=value`` and XML elements. A value is a chain of strings, bare words and references.
 """
 
+import itertools
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -50,16 +51,16 @@ class Assignment(NamedTuple):
 
 
 def assignments(text: str) -> Iterator[Assignment]:
-    """The assignments of a text in order. Those inside a string, as in a connection string, are found as well."""
-    bare_until = 0
+    """The assignments of a text in order. One inside a value, as in a connection string, has a single term."""
+    bare_until = value_until = 0
     for target in _TARGET.finditer(text):
         if target["element"]:
             yield Assignment(target["element"], list(_interpolated(text, *target.span("content"), _REFERENCE)))
         elif target.end() >= bare_until:
             terms = [Term(*target.span("name"), False, target["name"])] if target["operator"] == "+=" else []
-            for term in _chain(text, target.end()):
+            for term in itertools.islice(_chain(text, target.end()), 1 if target.end() < value_until else None):
                 terms += _terms(text, term)
-                bare_until = max(bare_until, term.end("bare"))
+                bare_until, value_until = max(bare_until, term.end("bare")), max(value_until, term.end())
             yield Assignment(target["name"], terms)
 
 

@@ -52,6 +52,9 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME_PART = re.compile(r"(?<![0-9])(?:[A-Z]|(?<![A-Za-z]))(?:[a-z]++|[A-Z]++)(?![0-9]++[A-Za-z])")
 _DIGITS = re.compile(r"\d+")
 
+# Eight digits are already no character, and Python refuses to convert thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(slots=True)
 class Container:
@@ -114,7 +117,7 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if not (self._open[-1].boilerplate or self._open[-1].in_form):
-            self._pieces.append(html.unescape(text))
+            self._pieces.append(html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             if self._depths["a"]:
                 self._link_chars += len(text.strip())
 

@@ -50,7 +50,8 @@ def test_a_very_long_text_takes_linear_time(piece):
 
 def discoveries(spark, texts: list[str], bootstrap: Bootstrap = Bootstrap()) -> set[tuple[str, str]]:
     rows = find_personal_data(documents(spark, texts), bootstrap).collect()
-    return {(span.kind, texts[row.doc_id][span.start : span.end]) for row in rows for span in row.spans if span.inferred}
+    spans = [(texts[row.doc_id], span) for row in rows for span in row.spans if span.inferred]
+    return {(span.kind, text[span.start : span.end]) for text, span in spans}
 
 
 @pytest.fixture

@@ -95,7 +95,9 @@ def test_harmless_assignments_are_left_alone(source):
     assert inferred(source) == []
 
 
-@pytest.mark.parametrize("piece", ["a=", "a", 'x = "', "a = a + a\n", 'token += "ab1"\n', "<a>", "token ", "k=(", "a:b "])
+@pytest.mark.parametrize(
+    "piece", ["a=", "a", 'x = "', "a = a + a\n", 'token += "ab1"\n', "<a>", "token ", "k=(", "a:b ", '"a="', ":a'"]
+)
 def test_a_very_long_text_takes_linear_time(piece):
     began = time.process_time()
     secrets_in(piece * 100_000)

@@ -36,7 +36,8 @@ def archived(spark, tmp_path, rows, **options) -> str:
 def test_odd_pages_survive_a_round_trip_with_each_payload_stored_once(spark, tmp_path):
     folder = archived(spark, tmp_path, ODD_PAGES, file_bytes=700)
     restored = warc.restore_pages(spark, folder).drop("date").collect()
-    assert_same_rows(restored, [(key, "about:blank" if url is None else url, page or "") for key, url, page in ODD_PAGES])
+    expected = [(page_id, "about:blank" if url is None else url, page or "") for page_id, url, page in ODD_PAGES]
+    assert_same_rows(restored, expected)
     records = warc.read_archive(spark, folder).collect()
     revisits = [(row.page_id, row.refers_to, row.payload_bytes) for row in records if row.record_type == "revisit"]
     assert_same_rows(revisits, [(7, 3, 9), (None, 3, 9), (4, 4, 16), (6, 5, 0)])
@@ -44,7 +45,8 @@ def test_odd_pages_survive_a_round_trip_with_each_payload_stored_once(spark, tmp
     for row in records:
         record = gzip.decompress((tmp_path / "archive" / row.file).read_bytes()[row.offset : row.offset + row.length])
         assert record.startswith(f"WARC/1.1\r\nWARC-Type: {row.record_type}\r\n".encode())
-        assert row.record_type == "response" or record.endswith(b"Content-Length: %d\r\n\r\n\r\n\r\n" % row.payload_bytes)
+        if row.record_type == "revisit":
+            assert record.endswith(b"Content-Length: %d\r\n\r\n\r\n\r\n" % row.payload_bytes)
 
 
 def test_small_payloads_are_all_responses_and_a_url_cannot_forge_a_field(spark, tmp_path):
