@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from jobtide.models import FEEDBACK_CUTOFF
 from jobtide.recommend import skill_match
-from jobtide.recommend.collaborative import collaborative_recommendations, learn_tastes, run_collaborative_recommendations
+from jobtide.recommend.collaborative import (
+    collaborative_recommendations,
+    learn_tastes,
+    run_collaborative_recommendations,
+)
 from jobtide.recommend.shuffled import run_shuffled_recommendations, shuffled_recommendations
 from jobtide.recommend.skill_match import run_skill_match_recommendations, skill_match_recommendations
 from jobtide.sources.datasets import read_table
