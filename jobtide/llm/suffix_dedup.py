@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -139,9 +140,9 @@ def _plan(texts: DataFrame, plain: Anchoring, suffixes_per_part: int) -> tuple[A
     """An anchoring and splitters that balance the parts. They come from a sample, and no result depends on them."""
     spark = texts.sparkSession
     suffixes = (texts.agg(F.sum(F.length("bytes"))).first()[0] or 1) / plain.bytes_per_anchor
-    wanted = part_count(spark, suffixes, suffixes_per_part) * SAMPLES_PER_PART
-    sample = materialize(_sampled_pieces(texts, plain.length, wanted / suffixes))
-    anchoring = Anchoring(plain.length, _frequent_grams(sample, plain))
+    parts = part_count(spark, suffixes, suffixes_per_part)
+    sample = materialize(_sampled_pieces(texts, plain.length, parts * SAMPLES_PER_PART / suffixes))
+    anchoring = Anchoring(plain.length, _frequent_grams(sample, plain, parts))
 
     def anchor_grams(piece: bytes) -> tuple:
         return ([piece[anchor : anchor + plain.gram] for _, anchor, _ in anchoring.stretches(piece)][1:],)
@@ -160,15 +161,29 @@ def _sampled_pieces(texts: DataFrame, length: int, fraction: float) -> DataFrame
     return texts.where(F.length("bytes") >= length).select(F.explode(pieces).alias("piece"))
 
 
-def _frequent_grams(sample: DataFrame, plain: Anchoring) -> np.ndarray | None:
-    """A table of fixed size that marks the grams which, as anchors, would fill half a part."""
+def _frequent_grams(sample: DataFrame, plain: Anchoring, parts: int) -> np.ndarray | None:
+    """A table of fixed size that marks the grams which, as anchors, would fill half a part.
 
-    def hashes(piece: bytes) -> tuple:
-        return (plain.gram_hashes(piece).view(np.int64),)
-
-    grams = map_texts(sample, ["piece"], hashes, "grams array<long>").select(F.explode("grams").alias("gram"))
-    frequent = grams.groupBy("gram").count().where(F.col("count") >= SAMPLES_PER_PART)
-    leading = frequent.orderBy(F.desc("count"), "gram").limit(_FREQUENT_GRAMS).toArrow()["gram"].to_numpy()
+    Tasks count their own grams and pass the counts on in blocks, about one for each part.
+    """
+    block_bits = parts.bit_length()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "piece"):
+            hashes = np.concatenate([plain.gram_hashes(piece) for piece in batch["piece"].to_pylist()])
+            grams, counts = np.unique(hashes.view(np.int64), return_counts=True)
+            blocks, starts = np.unique(grams >> (64 - block_bits), return_index=True)
+            lists = [pa.ListArray.from_arrays([*starts, len(grams)], values) for values in (grams, counts)]
+            yield pa.record_batch([blocks, *lists], ["block", "grams", "counts"])
+
+    def add_up(block: pa.Table) -> pa.Table:
+        counted = pa.table([pc.list_flatten(block["grams"]), pc.list_flatten(block["counts"])], ["gram", "count"])
+        totals = counted.group_by("gram", use_threads=False).aggregate([("count", "sum")])
+        return totals.filter(pc.greater_equal(totals["count_sum"], SAMPLES_PER_PART))
+
+    counts = sample.mapInArrow(count, "block long, grams array<long>, counts array<long>")
+    frequent = counts.groupBy("block").applyInArrow(add_up, "gram long, count_sum long")
+    leading = frequent.orderBy(F.desc("count_sum"), "gram").limit(_FREQUENT_GRAMS).toArrow()["gram"].to_numpy()
     table = np.zeros(2**FREQUENT_TABLE_BITS, bool)
     table[frequent_slots(leading.view(np.uint64))] = True
     return table if len(leading) else None
