@@ -46,25 +46,29 @@ def user_skill_profiles(feedback: DataFrame, skills: DataFrame, k: int = 10) ->
 def co_liked_postings(feedback: DataFrame, k: int = 5, min_shared_users: int = 2) -> DataFrame:
     """For each posting, the ``k`` others whose fans overlap most with its own (Jaccard similarity).
 
-    Postings with the same fans are paired once, as one ``audience``. They tie on every measure, so only the first
-    ``k + 1`` of them can ever be chosen, and two robots with many common likes cause no pairs at all.
+    Postings are paired once per ``audience``: those with equally many fans, and the same ones but for users who like
+    nothing else. They tie on every measure, so only the first ``k + 1`` of them can ever be chosen, and two robots
+    with many common likes cause hardly any pairs.
     """
     likes = materialize(standing_reactions(feedback).where("liked").select("user_id", "job_link"))
-    # The number of fans and two independent hashes of the set of them.
+    shared = lookup(likes, likes.groupBy("user_id").count().where("count > 1"), ["user_id"], "left_semi")
+    # Two independent hashes stand for the set of users.
     hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "user_id")).alias(f"hash_{seed}") for seed in range(2)]
-    audiences = likes.groupBy("job_link").agg(F.struct(*hashes, F.count("*").alias("fans")).alias("audience"))
-    links = materialize(audiences.where(F.col("audience.fans") >= min_shared_users))
+    sharers = shared.groupBy("job_link").agg(*hashes, F.count("*").alias("sharers"))
+    links = materialize(
+        sharers.where(F.col("sharers") >= min_shared_users)
+        .join(likes.groupBy("job_link").agg(F.count("*").alias("fans")), "job_link")
+        .select("job_link", F.struct("hash_0", "hash_1", "sharers", "fans").alias("audience"))
+    )
     firsts = materialize(top_per_group(links, ["audience"], ["job_link"], k + 1, "place"))
     distinct = firsts.where("place = 1")
-    members = materialize(lookup(likes, distinct, ["job_link"]).select("user_id", "audience"))
-    pairs = co_occurrences(members, "user_id", "audience", min_shared_users).selectExpr(
-        "item_a AS audience",
-        "item_b AS other",
-        "pair_count AS shared_users",
-        "pair_count / (count_a + count_b - pair_count) AS similarity",
+    members = materialize(lookup(shared, distinct, ["job_link"]).select("user_id", "audience"))
+    pairs = co_occurrences(members, "user_id", "audience", min_shared_users).select("item_a", "item_b", "pair_count")
+    neighbours = (
+        both_directions(pairs.toDF("audience", "other", "shared_users"), "audience", "other")
+        .union(distinct.select("audience", "audience", "audience.sharers"))
+        .withColumn("similarity", F.expr("shared_users / (audience.fans + other.fans - shared_users)"))
     )
-    itself = distinct.selectExpr("audience", "audience AS other", "audience.fans", "1D")
-    neighbours = both_directions(pairs, "audience", "other").union(itself)
     named = lookup(neighbours, firsts.selectExpr("audience AS other", "job_link AS other_link"), ["other"])
     order = [F.desc("similarity"), F.desc("shared_users"), "other_link"]
     matches = lookup(links, top_per_group(named, ["audience"], order, k + 1), ["audience"])

@@ -55,9 +55,10 @@ def test_cutting_up_the_skills_of_a_busy_link_changes_no_count(spark, odd_data,
 
 def test_two_robots_with_many_common_likes_are_not_paired_link_by_link(spark):
     links = [f"{number:05}" for number in range(20_000)]
-    feedback = frame(spark, "feedback_events", [event(0, robot, link, "like") for robot in (1, 2) for link in links])
+    likes = [event(0, user, link, "like") for own_fan, link in enumerate(links) for user in (-1, -2, own_fan)]
+    feedback = frame(spark, "feedback_events", likes)
     expected = [
-        (link, other, 2, 1.0, rank)
+        (link, other, 2, 0.5, rank)
         for link in links
         for rank, other in enumerate([other for other in links[:6] if other != link][:5], 1)
     ]
