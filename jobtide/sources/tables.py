@@ -110,9 +110,11 @@ class Table:
         return self.folder.child((live[0] if len(live) == 1 else self._rewrite(live)).folder)
 
     def superseded_folders(self) -> list[str]:
-        """The data of earlier writes that no new reader needs, for whoever looks after the storage."""
-        commits = self._commits()
-        return [self.folder.child(commit.folder) for commit in sorted(set(commits) - set(_live(commits)))]
+        """The data of earlier or broken-off writes that no new reader needs, for whoever looks after the storage."""
+        live = _live(self._commits())
+        stored = set(map(Commit.parse, self.folder.names("data")))
+        past = [commit for commit in sorted(stored.difference(live)) if live and commit.version <= live[-1].version]
+        return [self.folder.child(commit.folder) for commit in past]
 
     def _combine(self, parts: list[DataFrame]) -> DataFrame:
         """The rows that several writes, oldest first, leave together."""
@@ -161,6 +163,9 @@ class Table:
         earlier = self._commits()
         if any(commit.label == label for commit in earlier):
             return self
+        if self.partition_by:
+            # An empty write then leaves no file to learn the columns from.
+            self.schema = self.schema or rows.schema
         version = earlier[-1].version + 1 if earlier else 0
         commit = self._store(rows, version, 0 if replace else version, label or _UNLABELLED)
         displaced = self._displaced(self._load(commit), replace) if earlier and label is None else None

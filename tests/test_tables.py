@@ -36,6 +36,7 @@ def test_a_write_that_stops_before_its_commit_changes_nothing(spark, tmp_path, r
         table.overwrite(rows(("new", 1)))
     assert rows_of(table.read()) == [("old", 1)]
     assert rows_of(table.overwrite(rows(("new", 1))).read()) == [("new", 1)]
+    assert len(table.superseded_folders()) == 2
 
 
 def test_reruns_leave_one_copy_and_a_change_to_one_cell_is_no_rerun(spark, tmp_path, rows):
@@ -54,6 +55,11 @@ def test_a_labelled_write_counts_once(spark, tmp_path, rows):
     assert rows_of(table.upsert(rows(("a", -2))).read()) == [("b", 4)]
 
 
+def test_an_empty_partitioned_table_can_be_written_again(spark, tmp_path, rows):
+    for _ in range(2):
+        assert Table(spark, tmp_path, partition_by=["key"]).overwrite(rows()).read().collect() == []
+
+
 def test_a_table_that_was_never_written(spark, tmp_path):
     assert Table(spark, tmp_path, SCHEMA).read().collect() == []
     with pytest.raises(FileNotFoundError):
