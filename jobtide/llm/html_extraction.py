@@ -84,7 +84,8 @@ def _ballots(page: str) -> tuple[list[tuple]]:
 def _main_text(page: str, winners: list[int] | None, furniture: list[int] | None) -> tuple[str]:
     """The text at the first winning path that the page has, unless all that stands there is furniture."""
     containers, blocks = read_page(page)
-    present, standing = {container.path for container in containers}, set(furniture or ())
+    present = {container.path for container in containers}
+    standing = set(furniture or ()) - {container.path for container in containers if container.tag == "article"}
     fresh = [block for block in blocks if containers[block.container].path not in standing]
     for path in filter(present.__contains__, winners or ()):
         if (chosen := _blocks_at(path, containers, fresh, standing)) or not _blocks_at(path, containers, blocks):
@@ -95,7 +96,12 @@ def _main_text(page: str, winners: list[int] | None, furniture: list[int] | None
 
 
 def _best_path(containers: list[Container], blocks: list[Block]) -> int:
-    """The path of the container that holds the most prose, weighted by how it presents itself."""
+    scores = _scores(containers, blocks)
+    return containers[scores.index(max(scores))].path
+
+
+def _scores(containers: list[Container], blocks: list[Block]) -> list[float]:
+    """How much prose each container holds, weighted by how it presents itself."""
     scores = [0.0] * len(containers)
     for block in blocks:
         scores[block.container] += len(block.text) - block.link_chars
@@ -104,13 +110,19 @@ def _best_path(containers: list[Container], blocks: list[Block]) -> int:
         scores[container.parent] += _INHERITED * scores[number]
         bonus = _ARTICLE_BONUS if container.tag == "article" else _CONTENT_BONUS if container.claims_content else 1
         scores[number] *= bonus * (_HEADLINE_BONUS if container.has_headline else 1)
-    return containers[scores.index(max(scores))].path
+    return scores
 
 
 def _blocks_at(
     path: int, containers: list[Container], blocks: list[Block], furniture: Collection[int] = ()
 ) -> list[Block]:
-    """The blocks in and below the containers at ``path``, but for furniture and menus."""
+    """The blocks in and below the containers at ``path``, but for furniture and menus.
+
+    Several with one class are parts of the text, and so are sections. Of other nameless ones only the best counts.
+    """
+    scores = _scores(containers, blocks)
+    best = max(range(len(containers)), key=lambda number: (containers[number].path == path, scores[number]))
+    in_parts = containers[best].tag == "section" or containers[best].label != containers[best].tag
     links, menu_lead = [container.links for container in containers], [0.0] * len(containers)
     for block in blocks:
         menu_lead[block.container] += block.link_chars - _MENU_LINK_SHARE * len(block.text)
@@ -120,8 +132,8 @@ def _blocks_at(
     wanted = [False] * len(containers)
     for number, container in enumerate(containers):
         is_menu = links[number] > 1 and menu_lead[number] > 0
-        inherits = wanted[container.parent] and not is_menu and container.path not in furniture
-        wanted[number] = container.path == path or inherits
+        belongs = in_parts if container.path == path else wanted[container.parent] and container.path not in furniture
+        wanted[number] = number == best or belongs and not is_menu
     return [block for block in blocks if wanted[block.container]]
 
 

@@ -50,7 +50,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in RAW_TEXT_TAGS}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME_PART = re.compile(r"(?<![0-9])(?:[A-Z]|(?<![A-Za-z]))(?:[a-z]++|[A-Z]++)(?![0-9]++[A-Za-z])")
-_DIGITS = re.compile(r"\d+")
+
+# A number that counts pages, as in post-17, unlike one that tells elements apart, as in col-8.
+_SERIAL_NUMBER = re.compile(r"((?:article|entry|item|node|page|post|story)[-_]?|[-_](?=\d{3})|(?=\d{5}))\d+")
 
 # Eight digits are already no character, and Python refuses to convert thousands.
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -164,10 +166,10 @@ class _Reader:
 
 
 def _described(attributes: str) -> tuple[list[str], frozenset[str], bool]:
-    """An element's classes, or else its id, without their numbers; the words that describe it; if it is hidden."""
+    """An element's classes, or else its id, without serial numbers; the words that describe it; if it is hidden."""
     given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes = [name for name in given.get("class", "").split() if not name.startswith(STATE_PREFIXES)]
-    names = sorted({_DIGITS.sub("#", name) for name in classes or given.get("id", "").split()})
+    names = sorted({_SERIAL_NUMBER.sub(r"\1#", name) for name in classes or given.get("id", "").split()})
     parts = _NAME_PART.findall(" ".join([*classes, given.get("id", ""), given.get("role", "")]))
     hidden = "hidden" in given or given.get("aria-hidden") == "true" or _HIDING_STYLE.search(given.get("style", ""))
     return names, frozenset(map(str.lower, parts)), bool(hidden)
