@@ -47,12 +47,13 @@ def host_layouts(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """For each ``host`` the hashed paths of its ``furniture``, and of its ``winners`` by votes and then ``names``."""
     hosted = pages.select(_host(), or_empty("html").alias("html")).where(F.col("host") != "")
     ballots = map_texts(hosted, ["html"], _ballots, _BALLOTS).select("host", F.inline("ballots"))
-    paths = ballots.groupBy("host", "path").agg(
+    tallies = ballots.groupBy("host", "path").agg(
         F.count("vote").alias("votes"),
         F.max("vote").alias("name"),
         F.count("own_text").alias("pages"),
         ((F.min("own_text") == F.max("own_text")) & (F.min("page_text") != F.max("page_text"))).alias("constant"),
     )
+    paths = materialize(tallies)
     counted = lookup(paths, paths.groupBy("host").agg((F.sum("votes") * min_share).alias("quorum")), ["host"])
     wins = F.col("votes") >= F.greatest("quorum", F.lit(1))
     is_furniture = F.col("constant") & (F.col("pages") >= F.greatest("quorum", F.lit(MIN_FURNITURE_PAGES)))
