@@ -129,5 +129,5 @@ def exchange(runs: DataFrame, splitters: Broadcast) -> DataFrame:
 
 
 def sorted_chunks(entries: Iterator[Entry], size: int) -> Iterator[list[Entry]]:
-    while chunk := sorted(itertools.islice(entries, size)):
-        yield chunk
+    """Sorted lists of up to ``size`` entries. None is held on to while the next is read."""
+    return iter(lambda: sorted(itertools.islice(entries, size)), [])

@@ -9,6 +9,7 @@ one of each run travels. The windows across its edges, which all differ, avoid i
 """
 
 import struct
+import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -31,6 +32,7 @@ from jobtide.llm.sorted_runs import (
     sorted_chunks,
 )
 from jobtide.llm.suffixes import FREQUENT_TABLE_BITS, Anchoring, find_repeats, frequent_slots
+from jobtide.operators.joins import lookup
 from jobtide.operators.ordered import with_run_number
 from jobtide.workspace import materialize, release
 
@@ -65,7 +67,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, suffixes_per_run: int
         .groupBy("document_key")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
-    marked = texts.join(spans, "document_key", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    marked = lookup(texts, spans, ["document_key"], "left").withColumn("spans", F.coalesce("spans", F.array()))
     kept = _without(F.col("bytes"), F.col("spans"))
     return marked.select("doc_id", F.length("bytes").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
 
@@ -82,14 +84,17 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, suffixes_per_run: int) ->
     anchoring, splitters = _plan(texts, Anchoring(min_bytes), suffixes_per_run)
     sent, returned = arrow_schema(_RUN_OR_SPAN), arrow_schema(_SPAN)
 
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(entries: list[Entry]) -> pa.RecordBatch:
+        """Runs for the parts, and the spans that these suffixes show among themselves, dealt out evenly."""
+        suffixes, values = zip(*entries)
+        spans, contained = _spans(suffixes, adjacent_prefixes(suffixes), values, anchoring)
+        unsettled = [entry for entry, settled in zip(entries, contained) if not settled]
+        runs = [(*run, None, None, None) for run in cut_runs(unsettled, splitters.value)]
         parts = len(splitters.value) + 1
-        for entries in sorted_chunks(_suffixes(batches, anchoring), suffixes_per_run):
-            suffixes, values = zip(*entries)
-            spans, contained = _spans(suffixes, adjacent_prefixes(suffixes), values, anchoring)
-            unsettled = [entry for entry, settled in zip(entries, contained) if not settled]
-            runs = [(*run, None, None, None) for run in cut_runs(unsettled, splitters.value)]
-            yield batch_of(runs + [(number % parts, None, *span) for number, span in enumerate(spans)], sent)
+        return batch_of(runs + [(zlib.crc32(span[0]) % parts, None, *span) for span in spans], sent)
+
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(cut, sorted_chunks(_suffixes(batches, anchoring), suffixes_per_run))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = []
