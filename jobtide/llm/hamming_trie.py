@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from jobtide.operators.joins import lookup, shuffle_partitions, spread
 from jobtide.workspace import materialize, release
 
-# A task walks nodes of a size between these, as large as still gives every partition work.
-_NODE_SIZES = (2**12, 2**19)
+# A task walks nodes of a size between these, as large as still gives every partition work. Every further level
+# multiplies the pairs that a fingerprint is sent to.
+_NODE_SIZES = (2**16, 2**19)
 
 _BITS_PER_JOIN = 4
 _PAIRS_AT_ONCE = 2**15
