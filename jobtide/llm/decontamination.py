@@ -4,7 +4,8 @@ Items and documents are turned into templates, and their windows are joined by h
 form an occurrence of an item, which is then checked slot by slot: a re-parameterised question replaces each value
 by the same new one throughout, whereas a question that merely has the same wording does not.
 
-A Bloom filter of fixed size keeps nearly all of the corpus's windows out of the join.
+A Bloom filter of fixed size keeps nearly all of the corpus's windows out of the join. Stock phrases, which many
+items share, are joined last and only for the items that a document has matched otherwise.
 """
 
 from collections.abc import Callable, Iterator
@@ -37,6 +38,7 @@ class Criteria(NamedTuple):
     Matches are made of windows of ``window`` tokens, or of all tokens of a shorter item, with ``min_words`` that
     are no placeholders. An occurrence is a leak if it quotes ``verbatim_tokens`` in a row, or all of a shorter item.
     It is also one if its template covers the share ``coverage`` of the item with at most ``max_conflicts``.
+    A window that ``stock_items`` items share is a stock phrase. That saves work and changes no document's verdict.
     """
 
     window: int = 8
@@ -44,6 +46,7 @@ class Criteria(NamedTuple):
     verbatim_tokens: int = 13
     coverage: float = 0.6
     max_conflicts: int = 0
+    stock_items: int = 16
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
@@ -51,17 +54,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crite
 
     Each has the ``document_key`` and ``doc_id``, the ``item_id``, its ``coverage`` of the item, and the number of
     ``changed_slots``. Repeated rows are reported once. An item with too few words, such as a null, matches nothing.
+    A leak of nothing but stock phrases names only one of the items that have the same length and the same phrases.
     """
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
     wanted = materialize(_windows(items, _item_picker(criteria)))
-    found = _windows(docs, _document_picker(wanted)).drop("length", "kinds")
+    found = _windows(docs, _document_picker(wanted)).drop("length", "kinds").distinct()
     item_side = wanted.toDF("item_key", "item_id", "template", "item_position", "length", "item_tokens", "kinds")
-    occurrences = _occurrences(lookup(found.distinct(), item_side, ["template"]))
-    quoted = _has_run(F.col("unchanged"), F.least("length", F.lit(criteria.verbatim_tokens)))
+    deferred = materialize(_deferred_windows(item_side, criteria))
+    if deferred.isEmpty():
+        matches = lookup(found, item_side, ["template"])
+    else:
+        found = materialize(found)
+        matches = _matches_in_two_steps(found, item_side, deferred)
+    quoted = _is_quote(F.col("unchanged"), criteria)
     reworked = (F.col("coverage") >= criteria.coverage) & (F.col("conflicts") <= criteria.max_conflicts)
     columns = ["document_key", "doc_id", "item_id", "coverage", "changed_slots"]
-    leaks = materialize(occurrences.where(quoted | reworked).select(columns))
-    release(wanted)
+    leaks = materialize(_occurrences(matches).where(quoted | reworked).select(columns))
+    release(wanted, deferred, found)
     return leaks
 
 
@@ -143,8 +152,34 @@ def _document_picker(wanted: DataFrame) -> _Picker:
     return pick
 
 
-def _has_run(positions: Column, length: Column) -> Column:
-    """Whether so many of the sorted, distinct ``positions`` follow each other without a gap."""
+def _deferred_windows(windows: DataFrame, criteria: Criteria) -> DataFrame:
+    """The items' stock phrases, but for those that it takes to find every contaminated document.
+
+    Mostly they are too few to make a leak, which must then hold a rarer window as well. Where they suffice, one
+    item keeps them on behalf of all that have the same phrases in the same places, and so the same verdict.
+    """
+    sharing = windows.groupBy("template").agg(F.count_distinct("item_key").alias("items"))
+    stock = lookup(windows, sharing.where(F.col("items") >= criteria.stock_items), ["template"], "left_semi")
+    phrases = F.sort_array(F.collect_set(F.struct("item_position", "template", "item_tokens", "kinds")))
+    places = F.collect_set(F.sequence("item_position", F.col("item_position") + F.size("item_tokens") - 1))
+    items = stock.groupBy("item_key", "length").agg(
+        phrases.alias("phrases"), F.sort_array(F.array_distinct(F.flatten(places))).alias("covered")
+    )
+    suffice = _is_quote(F.col("covered"), criteria) | (F.size("covered") / F.col("length") >= criteria.coverage)
+    keepers = items.where(suffice).groupBy("length", "phrases").agg(F.min("item_key").alias("item_key"))
+    return stock.join(keepers, "item_key", "left_anti")
+
+
+def _matches_in_two_steps(found: DataFrame, windows: DataFrame, deferred: DataFrame) -> DataFrame:
+    """The matches of the other ``windows``, and those of the ``deferred`` ones between the same documents and items."""
+    first = lookup(found, windows.join(deferred, ["item_key", "template"], "left_anti"), ["template"])
+    asked = lookup(first.select("document_key", "item_key").distinct(), deferred, ["item_key"])
+    return first.unionByName(lookup(asked, found, ["document_key", "template"]))
+
+
+def _is_quote(positions: Column, criteria: Criteria) -> Column:
+    """Whether enough of an item's sorted, distinct ``positions`` follow each other without a gap."""
+    length = F.least("length", F.lit(criteria.verbatim_tokens))
     return F.size(F.filter(positions, lambda first, at: F.get(positions, at + length - 1) == first + length - 1)) > 0
 
 

@@ -2,9 +2,9 @@
 
 import re
 
-from jobtide.llm import jobs
+from jobtide.llm import decontamination, jobs
 from jobtide.llm.corpus import read_corpus
-from jobtide.llm.decontamination import decontaminate, find_leaks, flag_contaminated
+from jobtide.llm.decontamination import Criteria, decontaminate, find_leaks, flag_contaminated
 from jobtide.llm.templates import NAME, NUMBER, UNIT, WORD, Tokens
 from tests.llm.corpora import document_rows, documents, no_documents, odd_documents, odd_rows, prose
 from tests.support import assert_same_rows, table_of
@@ -14,6 +14,7 @@ QUESTION = (
     " How much further than {1} has {0} travelled if {0} also cycles the {2} {4} back home?"
 )
 ITEM = QUESTION.format("Mira", "Tobin", 12, 3, "miles")
+STOCK_PHRASE = "which of the following is the best way to tell"
 
 
 def benchmark(spark, *texts):
@@ -69,6 +70,34 @@ def test_a_leak_names_its_item_and_counts_the_changed_slots(spark):
     assert_same_rows(leaks.collect(), [(0, 1, 1.0, 2)])
 
 
+def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark, monkeypatch):
+    pairs, occurrences = set(), decontamination._occurrences
+
+    def recorded(matches):
+        pairs.update(map(tuple, matches.select("doc_id", "item_id").collect()))
+        return occurrences(matches)
+
+    monkeypatch.setattr(decontamination, "_occurrences", recorded)
+    items = [f"{STOCK_PHRASE} {prose(700 + number, 20)}" for number in range(40)]
+    docs = documents(spark, [items[3], *[f"{STOCK_PHRASE} {prose(number)}" for number in range(40)]])
+    assert_same_rows(find_leaks(docs, benchmark(spark, *items)).drop("document_key").collect(), [(0, 3, 1.0, 0)])
+    assert pairs == {(0, 3)}
+
+
+def test_deferring_stock_phrases_changes_no_verdict(spark):
+    instruction = prose(600, 15)
+    items = [f"{lead} {prose(700 + number, 20)}" for lead in (STOCK_PHRASE, instruction) for number in range(5)]
+    items += [QUESTION.format("Mira", "Tobin", number, 3, "miles") for number in range(5)]
+    leaks = [" ".join(items[2].split()[:13]), instruction, items[8], QUESTION.format("Odile", "Pavo", 40, 9, "km")]
+    docs = documents(spark, [*leaks, STOCK_PHRASE, " ".join(items[2].split()[:12]), prose(600, 12)])
+    deferring, plain = (
+        flag_contaminated(docs, benchmark(spark, *items), Criteria(stock_items=count)).drop("n_items").collect()
+        for count in (3, 100)
+    )
+    assert_same_rows(deferring, plain)
+    assert {row.doc_id for row in deferring if row.contaminated} == set(range(len(leaks)))
+
+
 def test_odd_rows_go_only_if_their_own_text_leaks(spark):
     last_words = " ".join(prose(23, 150_000).split()[-15:])
     items = benchmark(spark, None, "", "yes", prose(27, 20), prose(28, 20), prose(30, 20), prose(30, 20), last_words)
