@@ -103,9 +103,10 @@ def _best_path(containers: list[Container], blocks: list[Block]) -> int:
 
 def _scores(containers: list[Container], blocks: list[Block]) -> list[float]:
     """How much prose each container holds, weighted by how it presents itself."""
-    scores = [0.0] * len(containers)
+    scores, replies = [0.0] * len(containers), _replies(containers, blocks)
     for block in blocks:
-        scores[block.container] += len(block.text) - block.link_chars
+        if not replies[block.container]:
+            scores[block.container] += len(block.text) - block.link_chars
     for number in range(len(containers) - 1, 0, -1):
         container = containers[number]
         scores[container.parent] += _INHERITED * scores[number]
@@ -117,7 +118,7 @@ def _scores(containers: list[Container], blocks: list[Block]) -> list[float]:
 def _blocks_at(
     path: int, containers: list[Container], blocks: list[Block], furniture: Collection[int] = ()
 ) -> list[Block]:
-    """The blocks in and below the containers at ``path``, but for furniture and menus.
+    """The blocks in and below the containers at ``path``, but for furniture, menus and replies, under their headline.
 
     Several with one class are parts of the text, and so are sections. Of other nameless ones only the best counts.
     """
@@ -130,12 +131,45 @@ def _blocks_at(
     for number in range(len(containers) - 1, 0, -1):
         links[containers[number].parent] += links[number]
         menu_lead[containers[number].parent] += menu_lead[number]
-    wanted = [False] * len(containers)
+    wanted, replies = [False] * len(containers), _replies(containers, blocks)
     for number, container in enumerate(containers):
         is_menu = links[number] > 1 and menu_lead[number] > 0
         belongs = in_parts if container.path == path else wanted[container.parent] and container.path not in furniture
-        wanted[number] = number == best or belongs and not is_menu
-    return [block for block in blocks if wanted[block.container]]
+        wanted[number] = number == best or belongs and not (is_menu or replies[number])
+    chosen = [block for block in blocks if wanted[block.container]]
+    if not chosen or any(block.tag == "h1" for block in chosen):
+        return chosen
+    return _headline(best, containers, blocks[: blocks.index(chosen[0])]) + chosen
+
+
+def _headline(body: int, containers: list[Container], earlier: list[Block]) -> list[Block]:
+    """The title that stands before the container ``body``, in the article around it or else in its parent."""
+    scope = body
+    while scope and containers[scope].tag != "article":
+        scope = containers[scope].parent
+    if scope:
+        return [block for block in earlier if block.container >= scope and block.tag in ("h1", "h2")]
+    parent = containers[body].parent
+    return [block for block in earlier[-1:] if parent and block.container == parent and block.tag == "h1"]
+
+
+def _replies(containers: list[Container], blocks: list[Block]) -> list[bool]:
+    """Which containers lie in an article that is nested in another, after that one's first paragraph.
+
+    That is how HTML marks up comments and teasers without naming them.
+    """
+    articles = [0] * len(containers)
+    for number, container in enumerate(containers):
+        articles[number] = number if container.tag == "article" else articles[container.parent]
+    begun, replies = set(), [False] * len(containers)
+    for block in blocks:
+        if article := articles[block.container]:
+            replies[article] |= articles[containers[article].parent] in begun and not containers[article].has_headline
+            if block.tag == "p":
+                begun.add(article)
+    for number, container in enumerate(containers):
+        replies[number] |= replies[container.parent]
+    return replies
 
 
 def _spelled(path: int, containers: list[Container]) -> str:

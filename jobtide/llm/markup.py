@@ -1,11 +1,13 @@
 """A forgiving reader that reduces HTML to its blocks of text and the containers they lie in.
 
-What a page itself declares to be boilerplate, by tag, role, class or id, yields no blocks.
+What a page itself declares to be boilerplate, by tag, role, class or id, yields no blocks. A name is not believed of
+an element that turns out to hold the main content, as ``content-sidebar-wrap`` does.
 """
 
 import html
 import re
 from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,7 +20,10 @@ BLOCK_TAGS = CONTAINER_TAGS | frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT_TAGS = frozenset("script style title textarea noscript iframe noframes".split())
-BOILERPLATE_TAGS = frozenset("nav aside footer menu dialog button select label template svg object canvas".split())
+BOILERPLATE_TAGS = frozenset(
+    "nav aside footer menu dialog button select label template svg object canvas video audio".split()
+)
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Words in a class, id or role that mark boilerplate, and those that mark the main content.
 BOILERPLATE_WORDS = frozenset(
@@ -27,7 +32,8 @@ BOILERPLATE_WORDS = frozenset(
     consent notice alert popup modal dialog newsletter subscribe signup login share sharing social related
     recommended comment comments replies reply discussion""".split()
 )
-CONTENT_WORDS = frozenset("article content main post entry story body text".split())
+STORY_WORDS = frozenset("article post entry story".split())
+CONTENT_WORDS = STORY_WORDS | frozenset("content main body text".split())
 
 # A class that starts with one of these tells of a page's state or subject, and not of the element's purpose.
 STATE_PREFIXES = tuple(f"{word}-" for word in "has is with without no js category tag author".split())
@@ -75,21 +81,35 @@ class Block(NamedTuple):
     container: int
     text: str
     link_chars: int
+    tag: str
 
 
 class _Open(NamedTuple):
-    """An open element, with the depth of the innermost ``block`` and what holds for the text inside it."""
+    """An open element, with the depth of the innermost ``block`` and what holds for the text inside it.
 
-    tag: str
-    block: int
-    container: int
-    boilerplate: bool
-    in_form: bool
+    That text is ``excluded`` by a tag or by being hidden, and ``suspect`` by a mere name.
+    """
+
+    tag: str = ""
+    number: int = 0
+    block: int = 0
+    container: int = 0
+    excluded: bool = False
+    suspect: bool = False
+    in_form: bool = False
+    in_story: bool = False
 
 
 def read_page(page: str) -> tuple[list[Container], list[Block]]:
     """The containers, each after its parent and the page itself first, and the blocks in page order."""
-    reader, position = _Reader(), 0
+    reader = _read(page)
+    if reader.wrappers and not reader.content_seen:
+        reader = _read(page, reader.wrappers)
+    return reader.containers, reader.blocks
+
+
+def _read(page: str, cleared: Collection[int] = ()) -> "_Reader":
+    reader, position = _Reader(cleared), 0
     while markup := _MARKUP.search(page, position):
         if markup.start() > position:
             reader.add_text(page[position : markup.start()])
@@ -105,20 +125,31 @@ def read_page(page: str) -> tuple[list[Container], list[Block]]:
             reader.start(tag, attributes)
     reader.add_text(page[position:])
     reader.end_block()
-    return reader.containers, reader.blocks
+    return reader
 
 
 class _Reader:
-    def __init__(self) -> None:
+    """Elements are known by their running numbers, and those that are ``cleared`` are not suspected for their names.
+
+    ``wrappers`` are the elements around the first sign of main content that a name hid, and ``content_seen``
+    tells whether there was such a sign in the open.
+    """
+
+    def __init__(self, cleared: Collection[int]) -> None:
         self.containers = [Container(0, "", "", 0)]
         self.blocks: list[Block] = []
-        self._open = [_Open("", 0, 0, False, False)]
+        self.wrappers: set[int] = set()
+        self.content_seen = False
+        self._cleared = cleared
+        self._elements = 0
+        self._open = [_Open()]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars = 0
 
     def add_text(self, text: str) -> None:
-        if not (self._open[-1].boilerplate or self._open[-1].in_form):
+        around = self._open[-1]
+        if not (around.excluded or around.suspect or around.in_form):
             self._pieces.append(html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             if self._depths["a"]:
                 self._link_chars += len(text.strip())
@@ -126,7 +157,8 @@ class _Reader:
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(self._open[-1].container, text, min(self._link_chars, len(text))))
+                around, link_chars = self._open[-1], min(self._link_chars, len(text))
+                self.blocks.append(Block(around.container, text, link_chars, self._open[around.block].tag))
             self._pieces, self._link_chars = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -137,12 +169,17 @@ class _Reader:
         for ended in ("p", *_IMPLIED_ENDS.get(tag, ())) if is_block else ():
             if self._open[self._open[-1].block].tag == ended:
                 self.end(ended)
-        _, block, container, boilerplate, in_form = self._open[-1]
-        names, words, hidden = _described(attributes) if attributes else ((), frozenset(), False)
+        self._elements += 1
+        _, _, block, container, excluded, suspect, in_form, in_story = self._open[-1]
+        names, words, hidden = _described(tag, attributes) if attributes else ((), frozenset(), False)
         claims_content = tag in ("article", "main") or not words.isdisjoint(CONTENT_WORDS)
-        if tag == "header" or "header" in words:
-            boilerplate |= not (self._depths["article"] or self._depths["main"] or words & {"entry", "post", "article"})
-        boilerplate |= hidden or tag in BOILERPLATE_TAGS or tag != "main" and not words.isdisjoint(BOILERPLATE_WORDS)
+        # In a listing, names such as 'comment' only choose colours.
+        ill_named = not (words.isdisjoint(BOILERPLATE_WORDS) or tag == "main" or self._depths["pre"] and not is_block)
+        in_story |= tag in ("article", "main") or not (ill_named or words.isdisjoint(STORY_WORDS))
+        ill_named |= "header" in words and not in_story
+        suspect |= ill_named and self._elements not in self._cleared
+        excluded |= hidden or tag in BOILERPLATE_TAGS or tag == "header" and not in_story
+        boilerplate = excluded or suspect
         # Some frameworks wrap the whole page in a form.
         in_form = tag == "form" or in_form and not (claims_content and tag in CONTAINER_TAGS)
         self.containers[container].has_headline |= tag == "h1" and not boilerplate
@@ -153,7 +190,12 @@ class _Reader:
             self.containers.append(Container(container, tag, label, path, claims_content))
             container = len(self.containers) - 1
         self._depths[tag].append(len(self._open))
-        self._open.append(_Open(tag, len(self._open) if is_block else block, container, boilerplate, in_form))
+        block = len(self._open) if is_block else block
+        self._open.append(_Open(tag, self._elements, block, container, excluded, suspect, in_form, in_story))
+        if not boilerplate:
+            self.content_seen |= tag in ("main", "article", "h1") or in_story and tag == "p"
+        elif (tag == "main" or tag == "h1" and in_story) and not (excluded or self.wrappers):
+            self.wrappers = {element.number for element in self._open}
 
     def end(self, tag: str) -> None:
         """Closes an element and all that was left open in it. An inline element's end does not close a block."""
@@ -165,11 +207,13 @@ class _Reader:
                 self._depths[self._open.pop().tag].pop()
 
 
-def _described(attributes: str) -> tuple[list[str], frozenset[str], bool]:
+def _described(tag: str, attributes: str) -> tuple[list[str], frozenset[str], bool]:
     """An element's classes, or else its id, without serial numbers; the words that describe it; if it is hidden."""
     given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes = [name for name in given.get("class", "").split() if not name.startswith(STATE_PREFIXES)]
     names = sorted({_SERIAL_NUMBER.sub(r"\1#", name) for name in classes or given.get("id", "").split()})
-    parts = _NAME_PART.findall(" ".join([*classes, given.get("id", ""), given.get("role", "")]))
+    # A heading's id repeats its text, as in 'related-work'.
+    telling = ("role", "itemprop") if tag in HEADING_TAGS else ("id", "role", "itemprop")
+    parts = _NAME_PART.findall(" ".join([*classes, *(given.get(name, "") for name in telling)]))
     hidden = "hidden" in given or given.get("aria-hidden") == "true" or _HIDING_STYLE.search(given.get("style", ""))
     return names, frozenset(map(str.lower, parts)), bool(hidden)
