@@ -20,6 +20,17 @@ def ordered_pairs(rows: DataFrame, array: str, *keep: str) -> DataFrame:
     return firsts.select(*keep, "a", F.explode(F.slice(array, F.col("_at") + 2, F.size(array))).alias("b"))
 
 
+def striped_pairs(rows: DataFrame, array: str, *keep: str, tile_size: int = TILE_SIZE) -> DataFrame:
+    """``ordered_pairs``, with those of a long array shared among the tasks in stripes of a tile's worth of pairs."""
+    size = F.size(array)
+    width = F.greatest((tile_size**2 / size).cast("int"), F.lit(1))
+    stripes = rows.where(size > tile_size).withColumn("_from", F.explode(F.sequence(F.lit(0), size - 1, width)))
+    firsts = F.posexplode(F.slice(array, F.col("_from") + 1, width)).alias("_at", "a")
+    later = F.explode(F.slice(array, F.col("_from") + F.col("_at") + 2, size)).alias("b")
+    shared = spread(stripes, *keep, "_from").select("*", firsts).select(*keep, "a", later)
+    return ordered_pairs(rows.where(size <= tile_size), array, *keep).union(shared)
+
+
 def pairs_between(rows: DataFrame, left: str, right: str, *keep: str) -> DataFrame:
     """Every element of one bounded array with every element of another, the smaller as ``a``."""
     firsts = rows.select(*keep, right, F.explode(left).alias("_one"))

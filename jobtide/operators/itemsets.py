@@ -8,17 +8,20 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.operators.cooccurrence import ordered_pairs
+from jobtide.operators.cooccurrence import TILE_SIZE, striped_pairs
 from jobtide.operators.joins import lookup, spread
 from jobtide.workspace import materialize, release, supersede
 
 
-def frequent_itemsets(members: DataFrame, basket: str, item: str, min_count: int) -> DataFrame:
+def frequent_itemsets(
+    members: DataFrame, basket: str, item: str, min_count: int, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """Every sorted ``itemset`` that at least ``min_count`` baskets hold in full, with that ``count``.
 
     ``members`` has one row per basket and item. Baskets with the same frequent items are handled once, with a
     weight. A basket proposes a larger set only from two *siblings*: frequent sets that it holds and that differ
-    in their last item. Its work is thus bounded by the frequent sets and not by its subsets.
+    in their last item. Its work is thus bounded by the frequent sets and not by its subsets, and several
+    tasks share it where there are more than ``tile_size`` siblings.
     """
     members = members.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
     singles = members.groupBy("item").count().where(F.col("count") >= min_count)
@@ -38,7 +41,7 @@ def frequent_itemsets(members: DataFrame, basket: str, item: str, min_count: int
     levels = [items]
     while True:
         # A proposal is the id of a frequent set, its ``stem``, and the id of one more item.
-        pairs = ordered_pairs(siblings, "siblings", "basket", "weight")
+        pairs = striped_pairs(siblings, "siblings", "basket", "weight", tile_size=tile_size)
         proposals = pairs.select("basket", "weight", F.col("a.id").alias("stem"), "b.last")
         levels.append(materialize(_frequent(proposals, min_count, levels[-1], items)))
         if levels[-1].groupBy("stem").count().where(F.col("count") > 1).isEmpty():

@@ -86,13 +86,14 @@ def test_co_occurrences_are_exact_with_large_baskets(spark, min_count):
     assert rows_of(co_occurrences(members, "n", "item", min_count, tile_size=6)) == expected
 
 
-def test_frequent_itemsets_of_every_size(spark):
+@pytest.mark.parametrize("tile_size", [3, 1000])
+def test_frequent_itemsets_of_every_size(spark, tile_size):
     rng = random.Random(0)
     baskets = [list("edcba")] * 4 + [rng.sample("abcdefgh", rng.randrange(6)) for _ in range(40)]
     subsets = (part for basket in baskets for n in range(1, 6) for part in itertools.combinations(sorted(basket), n))
     expected = sorted((list(subset), count) for subset, count in collections.Counter(subsets).items() if count >= 4)
     members = table_of(spark, [(n, item) for n, basket in enumerate(baskets) for item in basket], "n int, item string")
-    assert rows_of(frequent_itemsets(members, "n", "item", 4)) == expected
+    assert rows_of(frequent_itemsets(members, "n", "item", 4, tile_size)) == expected
 
 
 def test_components_of_a_long_path_a_star_and_repeated_edges(spark):
