@@ -14,7 +14,7 @@ from jobtide.operators.graph import connected_components
 from jobtide.operators.joins import lookup, spread
 from jobtide.operators.set_similarity import connecting_pairs, similar_pairs
 from jobtide.sources.datasets import read_table
-from jobtide.views import skill_sets, skilled_postings
+from jobtide.views import comparable_lists, skill_sets, skilled_postings
 from jobtide.workspace import materialize
 
 MIN_SKILLS = 5
@@ -36,7 +36,7 @@ def duplicate_posting_groups(
     postings: DataFrame, skills: DataFrame, threshold: Fraction = MIN_SIMILARITY, min_skills: int = MIN_SKILLS
 ) -> DataFrame:
     """Each link that resembles another of its company, with the group it is thereby connected to."""
-    employed = skilled_postings(postings, skills, "company").where(non_empty("company"))
+    employed = skilled_postings(postings, comparable_lists(skills, threshold), "company").where(non_empty("company"))
     links, sets = _links_and_sets(employed, F.col("company"), min_skills)
     edges = connecting_pairs(sets, threshold).selectExpr("id AS src", "other AS dst")
     components = connected_components(edges).select(F.col("node").alias("id"), "component")
@@ -61,7 +61,7 @@ def similar_postings(
     Pairs of links are formed last, and only where they are part of the answer. The links of a much repeated
     set are cut into tiles, so that writing out its pairs is shared among the tasks.
     """
-    links, sets = _links_and_sets(skill_sets(skills), F.lit(0), min_skills)
+    links, sets = _links_and_sets(skill_sets(comparable_lists(skills, threshold)), F.lit(0), min_skills)
     matches = materialize(similar_pairs(sets, threshold))
     in_answer = matches.select(F.explode(F.array("id", "other")).alias("id")).union(
         sets.where(F.col("links") > 1).select("id")

@@ -4,8 +4,9 @@ Each is a plain aggregate, so the rows of a much repeated key are reduced before
 """
 
 from collections.abc import Sequence
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import non_blank, non_empty
@@ -106,6 +107,25 @@ def posting_skill_parts(postings: DataFrame, skills: DataFrame, *fields: str) ->
     return usual.unionByName(lookup(cut, current_postings(postings.where(busy), *fields), ["job_link"]))
 
 
+def comparable_lists(skills: DataFrame, ratio: Fraction) -> DataFrame:
+    """The skill lists, but for those of a busy link whose number of skills is within ``ratio`` of no other link's.
+
+    Such a link resembles none, which is settled here by counting, without gathering its skills in one row.
+    """
+    busy = _busy_links(skills)
+    counted = link_skills(skills.where(busy)).groupBy("job_link").agg(F.count("*").alias("size"))
+    sizes = counted.select("size").union(skill_sets(skills.where(~busy)).select(F.size("skills")))
+
+    def near(smaller: Column, larger: Column) -> Column:
+        return F.coalesce(smaller * ratio.denominator >= larger * ratio.numerator, F.lit(False))
+
+    # Sets with n skills in all have fewer than the square root of 2n different sizes.
+    size, by_size = F.col("size"), Window.orderBy("size")
+    has_peer = (F.col("count") > 1) | near(F.lag(size).over(by_size), size) | near(size, F.lead(size).over(by_size))
+    peerless = sizes.groupBy("size").count().withColumn("has_peer", has_peer).where("NOT has_peer")
+    return lookup(skills, counted.join(peerless, "size").select("job_link"), ["job_link"], "left_anti")
+
+
 def votes(feedback: DataFrame) -> DataFrame:
     """The likes and skips that a known user gave to a link."""
     is_vote = F.col("reaction").isin("like", "skip")

@@ -17,7 +17,7 @@ from jobtide.sources.datasets import read_table
 from jobtide.sources.feeds import valid_records
 from jobtide.workspace import materialize, scratch_scope, shared_root
 from tests.odd_tables import HOT_LINK
-from tests.support import assert_same_table, event, executed_plan, frame, rows_of, settings, sql_table
+from tests.support import assert_same_table, event, executed_plan, frame, rows_of, settings, skill_lists, sql_table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -53,6 +53,18 @@ def test_cutting_up_the_skills_of_a_busy_link_changes_no_count(spark, odd_data,
     assert_same_table(jobs()[name](spark, odd_data), sql_table(odd_data, statements()[name]))
 
 
+def test_a_busy_link_is_set_aside_only_if_no_other_has_about_as_many_skills(spark, monkeypatch):
+    monkeypatch.setattr(views, "BUSY_LISTS", 10)
+    busy = {"placeholder": 500, "twin": 100, "other twin": 100, "larger": 50, "smaller": 16}
+    rows = [{"job_link": link, "job_skills": str(skill)} for link, size in busy.items() for skill in range(size)]
+    rows += skill_lists({"forty": map(str, range(40)), "twenty": map(str, range(20))})
+    lists = frame(spark, "job_skills", rows)
+    compared = views.comparable_lists(lists, duplicates.MIN_SIMILARITY)
+    assert rows_of(compared) == rows_of(lists.where("job_link != 'placeholder'"))
+    expected = [("forty", "larger", 0.8), ("other twin", "twin", 1.0), ("smaller", "twenty", 0.8)]
+    assert rows_of(duplicates.similar_postings(lists)) == expected
+
+
 def test_two_robots_with_many_common_likes_are_not_paired_link_by_link(spark):
     links = [f"{number:05}" for number in range(20_000)]
     likes = [event(0, user, link, "like") for own_fan, link in enumerate(links) for user in (-1, -2, own_fan)]
