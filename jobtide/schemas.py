@@ -29,6 +29,8 @@ POSTINGS = StructType([StructField(name, StringType()) for name in POSTING_COLUM
 
 SKILLS = StructType().add("job_link", StringType()).add("job_skills", StringType())
 
+SKILL_TAGS = StructType().add("job_link", StringType()).add("skill_tags", StringType())
+
 ARCHIVED_LINES = (
     StructType().add("file_name", StringType()).add("line_no", LongType()).add("line_text", StringType())
 )

@@ -9,6 +9,7 @@ from jobtide.sources.tables import Table
 TABLE_SCHEMAS = {
     "job_postings": schemas.POSTINGS,
     "job_skills": schemas.SKILLS,
+    "employer_skill_tags": schemas.SKILL_TAGS,
     "posting_csv_lines": schemas.ARCHIVED_LINES,
     "skill_csv_lines": schemas.ARCHIVED_LINES,
     "live_feed": schemas.FEED,
