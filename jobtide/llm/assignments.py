@@ -1,23 +1,51 @@
 """A lexer for the assignments that programming and configuration languages have in common.
 
 It reads ``name = value`` with the operators ``=``, ``:``, ``:=``, ``=>`` and ``+=``, quoted and typed names,
-options such as ``--name=value`` and XML elements. A value is a chain of strings, bare words and references.
+options such as ``--name=value``, and the other ways of naming a value that are listed in ``_SYNTAXES``. A value
+is a chain of strings, bare words and references.
 """
 
+import heapq
 import itertools
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-_TARGET = re.compile(
-    r"""
-    <(?P<element>[A-Za-z_][\w.:-]*+)>\s*+(?P<content>[^<>\s]++)\s*+</(?P=element)>
-    | (?<![\w.-])-{0,2}(?P<name>[A-Za-z_][\w.-]*+)["']?\]?[ \t]*+
-      (?::[ \t]*+&?[A-Za-z_][\w.<>\[\]?]*+[ \t]++(?==))?
-      (?P<operator>:=|=>|\+=|=(?!=)|:(?![:/]))[ \t]*+
-    """,
-    re.VERBOSE | re.ASCII,
-)
+# Ways to give a value a ``name``, the special ones first. The value is the ``content``, or else follows the match.
+# A pattern is tried only on a text that holds one of its cues.
+_SYNTAXES = {
+    # <Password>...</Password>
+    ("</",): r"<(?P<name>[A-Za-z_][\w.:-]*+)>\s*+(?P<content>[^<>\s]++)\s*+</(?P=name)>",
+    # scheme://user:...@host
+    ("://",): r"(?P<name>://)[^\s:/@]*+:(?P<content>[^\s/@]++)@",
+    # <add key="NAME" value="..."/>, and such pairs in YAML and JSON
+    ("value",): r"""\b(?:name|key)["']?[ \t]*+[:=][ \t]*+["']?(?P<name>[A-Za-z_][\w.:-]*+)["']?(?:,\s*+|\s++)
+        ["']?value["']?[ \t]*+[:=][ \t]*+""",
+    # Directives of the C preprocessor, container files and shells
+    ("#define", "ENV", "setenv"): r"^[ \t]*+(?:\#define|ENV|setenv)[ \t]++(?P<name>[A-Za-z_]\w*+)[ \t]++(?!=)",
+    # setProperty("NAME", ...)
+    ('("', "('"): r"""\b(?:[Ss]et|[Pp]ut|[Aa]dd|define|config|option)\w*+\(["'](?P<name>[\w.-]++)["'],\s*+""",
+    # A block of lines in YAML, which may hold further assignments
+    (": |", ": >"): r"""^(?P<indent>\ *+)(?P<name>[\w.-]++):\ [|>][+-]?\r?\n
+        (?=(?P=indent)\ ++(?P<content>[^\r\n]++(?:\r?\n(?P=indent)\ [^\r\n]*+)*+))""",
+    # An anchor in YAML
+    (": &",): r"(?<=:\ )&(?P<name>\w++)\ ++",
+    # var NAME string = ...
+    ("string =",): r"\b(?:var|const)\ ++(?P<name>\w++)\ ++string\ =\ *+",
+    # user, password = ..., ...
+    (" = ", " := "): r"^[ \t]*+(?P<name>[A-Za-z_][\w.]*+(?:,\ *+[A-Za-z_][\w.]*+)++)\ :?=\ ++",
+    # A line of an environment file, where a plain word is a value and no variable
+    ("=",): r"^(?:export\ ++)?(?P<name>[A-Z][A-Z0-9_]*+)=(?P<content>[A-Z]*+[a-z][A-Za-z]*+)\r?$",
+    ("=", ":"): r"""(?<![\w.-])-{0,2}(?P<name>[A-Za-z_][\w.-]*+)(?:["']|\[\d*+(?=\]))?\]?[ \t]*+
+        (?::[ \t]*+&?[A-Za-z_][\w.<>\[\]?]*+[ \t]++(?==))?
+        (?::=|=>|(?P<appends>\+=)|=(?!=)(?:[ \t]*+\r?\n[ \t]++(?=["']))?|:(?![:/]))[ \t]*+""",
+}
+_TARGETS = {cues: re.compile(pattern, re.VERBOSE | re.ASCII | re.MULTILINE) for cues, pattern in _SYNTAXES.items()}
+
+# Further names for the same value, as in ``a = b = ...``, and an anchor. Each is also a target of its own.
+_ALIASES = re.compile(r"(?:[A-Za-z_][\w.]*+ = ){0,8}+(?:&\w++ ++)?")
+_COMMA = re.compile(r"[ \t]*+,\s*+")
+_CONVERSION = re.compile(r"([\w.]+)\.(?:strip|trim|encode|decode|toString|toCharArray|getBytes)")
 _TERM = re.compile(
     r"""
     (?:\(\s*+)?
@@ -33,7 +61,7 @@ _TERM = re.compile(
 _JOINER = re.compile(r"""[ \t]*+(?:(?:\n[ \t]*+)?\+|\.{1,2}|\|\||\?\?|or\b)\s*+|[ \t]*+(?:\\\n\s*+)?(?=["'])""")
 _REFERENCE = re.compile(r"\$\{([\w.]++)\}|\$([A-Za-z_]\w*+)")
 _FORMAT_FIELD = re.compile(r"\{([\w.]++)\}")
-_VARIABLE = re.compile(r"[A-Za-z_][\w.]*")
+_VARIABLE = re.compile(r"\*?[A-Za-z_][\w.]*")
 
 
 class Term(NamedTuple):
@@ -53,15 +81,34 @@ class Assignment(NamedTuple):
 def assignments(text: str) -> Iterator[Assignment]:
     """The assignments of a text in order. One inside a value, as in a connection string, has a single term."""
     bare_until = value_until = 0
-    for target in _TARGET.finditer(text):
-        if target["element"]:
-            yield Assignment(target["element"], list(_interpolated(text, *target.span("content"), _REFERENCE)))
+    for target in _targets(text):
+        parts = target.groupdict()
+        if parts.get("content"):
+            name = "url:password" if target["name"] == "://" else target["name"]
+            yield Assignment(name, list(_interpolated(text, *target.span("content"), _REFERENCE)))
         elif target.end() >= bare_until:
-            terms = [Term(*target.span("name"), False, target["name"])] if target["operator"] == "+=" else []
-            for term in itertools.islice(_chain(text, target.end()), 1 if target.end() < value_until else None):
-                terms += _terms(text, term)
-                bare_until, value_until = max(bare_until, term.end("bare")), max(value_until, term.end())
-            yield Assignment(target["name"], terms)
+            position = _ALIASES.match(text, target.end()).end()
+            most_terms = 1 if position < value_until else None
+            for name in map(str.strip, target["name"].split(",")):
+                terms = [Term(*target.span("name"), False, name)] if parts.get("appends") else []
+                for term in itertools.islice(_chain(text, position), most_terms):
+                    terms += _terms(text, term)
+                    position = term.end()
+                    bare_until, value_until = max(bare_until, term.end("bare")), max(value_until, position)
+                yield Assignment(name, terms)
+                if not (comma := _COMMA.match(text, position)):
+                    break
+                position = comma.end()
+
+
+def _targets(text: str) -> Iterator[re.Match]:
+    """The matches of all syntaxes from left to right. Of those that overlap, the first counts."""
+    found = [pattern.finditer(text) for cues, pattern in _TARGETS.items() if any(cue in text for cue in cues)]
+    reached = 0
+    for target in heapq.merge(*found, key=lambda match: match.start()):
+        if target.start() >= reached:
+            reached = target.end()
+            yield target
 
 
 def _chain(text: str, position: int) -> Iterator[re.Match]:
@@ -74,10 +121,12 @@ def _chain(text: str, position: int) -> Iterator[re.Match]:
 
 def _terms(text: str, term: re.Match) -> Iterator[Term]:
     if term["call"]:
+        if converted := _CONVERSION.fullmatch(term["bare"]):
+            yield Term(*term.span("bare"), False, converted[1])
         return
     if term["bare"] and _VARIABLE.fullmatch(term["bare"]):
         # Code names a variable this way and configuration gives a value. A digit speaks for a value.
-        yield Term(*term.span("bare"), any(map(str.isdigit, term["bare"])), term["bare"])
+        yield Term(*term.span("bare"), any(map(str.isdigit, term["bare"])), term["bare"].lstrip("*"))
         return
     formatted = set(term["prefix"] or term["short_prefix"] or "") & set("f$")
     body = "bare" if term["bare"] else "lines" if term["quote"] else "line"

@@ -87,9 +87,9 @@ def secrets_in(text: str, min_score: float = MIN_SCORE) -> list[tuple[str, int,
         for match in pattern.finditer(text)
         if len(match["value"]) >= least
     ]
-    if any(mark in text for mark in "=:<"):
-        spans += _assigned_secrets(text, min_score)
-    return sorted(spans, key=lambda span: span[1])
+    # A literal that is given several names at once is reported with its best score.
+    assigned = {span[1:3]: span for span in sorted(_assigned_secrets(text, min_score), key=lambda span: span[3])}
+    return sorted([*spans, *assigned.values()], key=lambda span: span[1])
 
 
 def sensitivity(name: str) -> float:
@@ -118,7 +118,7 @@ def _assigned_secrets(text: str, min_score: float) -> Iterator[tuple[str, int, i
 def _evaluate(text: str, assignment: Assignment, current: dict[str, _Value]) -> _Value:
     value = _Value()
     for start, end, literal, reference in assignment.terms:
-        if source := current.get(reference):
+        if source := reference and (current.get(reference) or current.get(reference.rpartition(".")[2])):
             value.sources.append(source)
             value.length += min(source.length, _BITS_OF_A_KEY)
             value.characters |= source.characters

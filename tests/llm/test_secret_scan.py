@@ -53,6 +53,21 @@ def test_fixed_formats_equal_their_plain_patterns(text):
         'settings["SECRET"] = os.getenv("SECRET", "{}")',
         'token = given or "{}"',
         'PRIVATE_KEY = """{}"""',
+        "FROM base\nENV DB_PASS {}",
+        '#define API_KEY "{}"',
+        'env:\n- name: DB_PASSWORD\n  value: "{}"',
+        '<add key="PaymentGatewayClientApiKey" value="{}"/>',
+        '{{"name":"DB_PASSWORD","value":"{}"}}',
+        "tls:\n  private_key: |\n    {}\n  port: 443",
+        "settings: |\n  user=mira\n  password={}",
+        'user, password = "admin1", "{}"',
+        'password = token = "{}"',
+        'char password[] = "{}";',
+        'var password string = "{}"',
+        'settings.setProperty("db.password", "{}");',
+        "define('DB_PASSWORD', '{}');",
+        'String password =\n    "{}";',
+        'url = "postgres://mira:{}@db.example:5432/jobs"',
     ],
 )
 def test_a_literal_under_a_sensitive_name_is_found_in_any_syntax(source):
@@ -74,6 +89,31 @@ def test_constants_are_followed_to_the_name_they_end_up_in(source):
     assert inferred(source) == [("propagated", "made9"), ("propagated", "Up7value")]
 
 
+@pytest.mark.parametrize(
+    "source",
+    [
+        'a = b = "{}"\npassword = a',
+        'a = b = "{}"\npassword = b',
+        'class Config:\n    K = "{}"\npassword = Config.K',
+        'a = "{}"\npassword = a.strip()',
+        'shared: &first "{}"\npassword: *first',
+    ],
+)
+def test_constants_are_followed_through_aliases_and_conversions(source):
+    assert inferred(source.format("made!up9Value")) == [("propagated", "made!up9Value")]
+
+
+def test_a_plain_word_is_a_value_only_in_an_environment_file():
+    assert inferred("DB_PASS=madeupplainwords\nTOKEN=OTHER_NAME\npwd = variable") == [("literal", "madeupplainwords")]
+
+
+@pytest.mark.parametrize("piece", ["a = ", "a, ", "a, b = 1, ", "://a:", "key=value ", "set('a', ", "a: |\n ", ": &a "])
+def test_no_syntax_takes_more_than_linear_time(piece):
+    began = time.process_time()
+    secrets_in(piece * 30_000 + " = ")
+    assert time.process_time() - began < 10
+
+
 @pytest.mark.parametrize(
     "source",
     [
