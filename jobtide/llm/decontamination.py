@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobtide.llm.corpus import document_key, or_empty, slices, whole_row
-from jobtide.llm.templates import NAME, WORD, Tokens
+from jobtide.llm.templates import NAME, NUMBER, UNIT, Tokens
 from jobtide.operators.joins import lookup
 from jobtide.workspace import materialize, release
 
@@ -188,6 +188,7 @@ def _occurrences(matches: DataFrame) -> DataFrame:
 
     Windows belong together while their offset between document and item drifts by less than half the item, which
     allows for words put in or left out. A conflict is a second replacement for one value, or two names made one.
+    Pronouns cause none, since "her" rightly becomes both "his" and "him".
     """
     pair = ["document_key", "item_key"]
     offset = F.col("position") - F.col("item_position")
@@ -206,7 +207,8 @@ def _occurrences(matches: DataFrame) -> DataFrame:
     def distinct(value: Column, among: Column) -> Column:
         return F.size(F.collect_set(F.when(among, value)))
 
-    split_values = distinct(F.struct(old, new), kind != WORD) - distinct(old, kind != WORD)
+    is_value = kind.isin(NUMBER, UNIT, NAME)
+    split_values = distinct(F.struct(old, new), is_value) - distinct(old, is_value)
     merged_names = distinct(F.struct(old, new), kind == NAME) - distinct(new, kind == NAME)
     return aligned.groupBy(*pair, "occurrence", "doc_id", "item_id", "length").agg(
         (F.size(F.collect_set(at)) / F.col("length")).alias("coverage"),

@@ -1,7 +1,8 @@
-"""Texts as templates: hashed tokens in which numbers, units and names give way to typed placeholders.
+"""Texts as templates: hashed tokens in which numbers, units, names and their pronouns give way to typed placeholders.
 
-A token is a run of letters, a number with its inner punctuation, or one character of a script written without
-spaces. Case and everything between tokens are ignored, and so are characters beyond the Basic Multilingual Plane.
+A token is a run of letters, a number with its inner punctuation or in all its words, or one character of a script
+written without spaces. Case and everything between tokens are ignored, and so are characters beyond the Basic
+Multilingual Plane.
 """
 
 import re
@@ -11,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-WORD, NUMBER, UNIT, NAME = range(4)
+WORD, NUMBER, UNIT, NAME, PRONOUN = range(5)
 
 # Numbers that are spelled out.
 NUMBER_WORDS = """
@@ -30,6 +31,9 @@ percent degree radian watt kw volt amp ohm joule newton calorie acre hectare byt
 # Words that lead to a unit as a number does: "miles per hour", "how many hours".
 UNIT_CUES = "per many"
 
+# Words that change along with a name.
+PRONOUNS = "he him his himself she her hers herself"
+
 # Words that are capitalised for opening a sentence, and are no names.
 SENTENCE_OPENERS = """
 a an the this that these those there it its i he she we you they his her our your their my each every all some
@@ -81,6 +85,7 @@ def _lexicon(words: str) -> np.ndarray:
 
 _NUMBER_WORDS, _UNIT_CUES, _SENTENCE_OPENERS = map(_lexicon, (NUMBER_WORDS, UNIT_CUES, SENTENCE_OPENERS))
 _UNITS = _lexicon(" ".join(f"{unit} {unit}s" for unit in UNITS.split()))
+_PRONOUNS = _lexicon(PRONOUNS)
 
 
 def _listed(hashes: np.ndarray, candidates: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
@@ -107,18 +112,31 @@ class Tokens(NamedTuple):
         starts, hashes, kinds = map(np.concatenate, zip(*pieces))
         bounds = np.searchsorted(starts, np.cumsum([0, *map(len, texts)]))
         kinds[_listed(hashes, kinds == NAME, _SENTENCE_OPENERS)] = WORD
-        kinds[_listed(hashes, kinds != NUMBER, _NUMBER_WORDS)] = NUMBER
+        kinds[np.isin(hashes, _PRONOUNS)] = PRONOUN
+        number_words = _listed(hashes, kinds != NUMBER, _NUMBER_WORDS)
+        kinds[number_words] = NUMBER
         led = np.append(False, kinds == NUMBER)
         led[1:] |= np.isin(hashes, _UNIT_CUES)
         led[bounds] = False
         kinds[_listed(hashes, led[:-1], _UNITS)] = UNIT
-        return cls(hashes, kinds, bounds)
+        continuing = np.setdiff1d(number_words[1:][np.diff(number_words) == 1], bounds)
+        return cls(hashes, kinds, bounds)._joined(continuing)
+
+    def _joined(self, continuing: np.ndarray) -> "Tokens":
+        """The tokens, with those at the positions ``continuing`` made part of the one before."""
+        if not len(continuing):
+            return self
+        positions = np.arange(len(self.hashes))
+        firsts = np.delete(positions, continuing)
+        places = positions - np.repeat(firsts, np.diff(firsts, append=len(positions)))
+        weighted = np.where(places > 0, self.hashes * _POWERS.take(places & 63), self.hashes)
+        return Tokens(np.add.reduceat(weighted, firsts), self.kinds[firsts], np.searchsorted(firsts, self.bounds))
 
     def windows(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The hash of the template at each start, and which tokens it spells out. Some cross into the next text.
+        """The hash of the template at each start, and which tokens count as words. Some cross into the next text.
 
         Names are known by their capitals, which a copy in one case has lost. So every window comes twice: with
-        placeholders for numbers and units, and with those for names too.
+        placeholders for numbers, units and pronouns, and with those for names too.
         """
         count = max(len(self.hashes) - width + 1, 0)
         for spelled in ((self.kinds == WORD) | (self.kinds == NAME), self.kinds == WORD):
@@ -127,4 +145,4 @@ class Tokens(NamedTuple):
             for offset in range(width):
                 templates += symbols[offset : offset + count]
                 templates *= np.uint64(_BASE)
-            yield templates, spelled
+            yield templates, spelled | (self.kinds == PRONOUN)

@@ -51,6 +51,25 @@ def test_copies_and_reparameterised_questions_are_caught(spark):
     assert flagged(spark, leaks, ITEM, prose(900, 60), "What colour is ripe quince?") == leaks.keys()
 
 
+def test_pronouns_may_follow_a_new_name(spark):
+    story = "{0} feeds {2} hens before {1} sells {2} eggs, and {1} gives {2} aunt 4 of them. What is left for {3} then?"
+    texts = {
+        "new name and pronouns": story.format("Tobin", "he", "his", "him"),
+        "other words instead": story.format("Tobin", "nobody", "some", "lunch"),
+    }
+    assert flagged(spark, texts, story.format("Mira", "she", "her", "her")) == {"new name and pronouns"}
+
+
+def test_a_number_in_several_words_fills_one_slot(spark):
+    story = "A baker packs {0} rolls into {1} boxes and sells {2} rolls from {1} boxes for {3} coins. What remains?"
+    texts = {
+        "spelled out": story.format("two hundred forty", "twenty-one", "sixty five", "one thousand"),
+        "one number becomes two": story.replace("from {1}", "from twenty-two").format(9, "twenty-one", 5, 7),
+    }
+    assert flagged(spark, texts, story.format(120, 12, 30, 45)) == {"spelled out"}
+    assert Tokens.of(["twenty one", "", "two hundred", "six"]).bounds.tolist() == [0, 1, 1, 2, 3]
+
+
 def test_inconsistent_slots_and_chance_overlaps_are_left_alone(spark):
     reworked = QUESTION.format("Odile", "Pavo", 40, 9, "km")
     clean = {
