@@ -139,16 +139,28 @@ def _blocks_at(
     chosen = [block for block in blocks if wanted[block.container]]
     if not chosen or any(block.tag == "h1" for block in chosen):
         return chosen
-    return _headline(best, containers, blocks[: blocks.index(chosen[0])]) + chosen
+    return _opening(best, containers, blocks[: blocks.index(chosen[0])]) + chosen
 
 
-def _headline(body: int, containers: list[Container], earlier: list[Block]) -> list[Block]:
-    """The title that stands before the container ``body``, in the article around it or else in its parent."""
-    scope = body
-    while scope and containers[scope].tag != "article":
+def _opening(body: int, containers: list[Container], earlier: list[Block]) -> list[Block]:
+    """The title that stands before the container ``body``, and the lead paragraphs that stand with it.
+
+    It is sought in the containers around ``body`` that claim to be content, up to the article, and else in its parent.
+    """
+    last_h1 = next((block for block in reversed(earlier) if block.tag == "h1"), None)
+    scope = article = body
+    while article and containers[article].tag != "article":
+        article = containers[article].parent
+    while scope and not (containers[scope].claims_content and last_h1 and last_h1.container >= scope):
         scope = containers[scope].parent
-    if scope:
-        return [block for block in earlier if block.container >= scope and block.tag in ("h1", "h2")]
+    if article or scope:
+        opening, titled = [], set()
+        for block in earlier if article else earlier[earlier.index(last_h1) :]:
+            is_lead = block.tag == "p" and block.link_chars <= _MENU_LINK_SHARE * len(block.text)
+            if block.container >= article and block.tag in ("h1", "h2") or is_lead and block.container in titled:
+                opening.append(block)
+                titled.add(block.container)
+        return opening
     parent = containers[body].parent
     return [block for block in earlier[-1:] if parent and block.container == parent and block.tag == "h1"]
 

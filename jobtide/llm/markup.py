@@ -49,8 +49,12 @@ _IMPLIED_ENDS = {
 }
 
 _MARKUP = re.compile(
-    r"""<(?:(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|!--.*?(?:-->|\Z)|[!?][^>]*+>?)""",
-    re.DOTALL,
+    r"""<(?:
+        (/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
+        | !--(?:-?>|.*?(?:--!?>|\Z))
+        | [!?][^>]*+>?
+    )""",
+    re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in RAW_TEXT_TAGS}
@@ -119,8 +123,9 @@ def _read(page: str, cleared: Collection[int] = ()) -> "_Reader":
         if closing:
             reader.end(tag)
         elif tag in RAW_TEXT_TAGS:
-            end = _RAW_TEXT_ENDS[tag].search(page, position)
-            position = end.start() if end else len(page)
+            if not _closes_itself(attributes):
+                end = _RAW_TEXT_ENDS[tag].search(page, position)
+                position = end.start() if end else len(page)
         elif tag not in ("", "html", "head", "body"):
             reader.start(tag, attributes)
     reader.add_text(page[position:])
@@ -128,6 +133,11 @@ def _read(page: str, cleared: Collection[int] = ()) -> "_Reader":
     return reader
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash, as in XHTML and SVG, that is not the end of an unquoted value."""
+    return attributes == "/" or attributes.endswith((" /", '"/', "'/"))
+
+
 class _Reader:
     """Elements are known by their running numbers, and those that are ``cleared`` are not suspected for their names.
 
