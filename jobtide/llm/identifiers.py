@@ -16,6 +16,8 @@ _CANDIDATE = re.compile(
     (?<![\w.%+-])
     (?:
         (?P<address>[\w.%+-]++(?:@|\ ?[(\[]at[)\]]\ ?)[\w-]++(?:(?:\.|\ ?[(\[]dot[)\]]\ ?)[\w-]++)*+)
+        | (?P<network>[0-9A-Fa-f]{1,4}+(?=:)(?=(?::[0-9A-Fa-f]{1,4}+){5}|[0-9A-Fa-f:]{0,30}::)  # unlike a time
+            (?:::?[0-9A-Fa-f]{1,4}+){1,7}+(?!\w))
         | (?:[+(]|[A-Za-z][A-Za-z_-]*+)?[0-9](?:(?:[ ./-]|\ ?\(|\)[ -]?)?[0-9])*+\w*+(?:-\w++)*+
     )
     """,
@@ -87,14 +89,20 @@ def scan(text: str) -> tuple[list[tuple], list[tuple]]:
 
 
 def _is_identifier(candidate: re.Match) -> bool:
-    telling = str.isalnum if candidate["address"] else str.isdigit
+    hexadecimal = any(map(str.isdigit, candidate["network"] or ""))
+    telling = str.isalnum if candidate["address"] or hexadecimal else str.isdigit
     return sum(map(telling, candidate.group())) >= _SHORTEST_IDENTIFIER and not _DATE.fullmatch(candidate.group())
 
 
+def normalized(identifier: str) -> str:
+    """The letters and digits by which two spellings of an identifier are the same."""
+    return "".join(filter(str.isalnum, identifier.lower()))
+
+
 def _mention(text: str, start: int, end: int, shape: str, kind: str | None) -> tuple:
     before = _CONTEXT_WORD.findall(text[max(start - _CONTEXT_CHARACTERS, 0) : start].lower())[-2:]
     after = _CONTEXT_WORD.findall(text[end : end + _CONTEXT_CHARACTERS].lower())[:1]
     slot = f"<{shape}>"
     contexts = ([*before[-1:], slot], [*before, slot], [*before[-1:], slot, *after])
     patterns = sorted({" ".join(context) for context in contexts} - {slot})
-    return start, end, "".join(filter(str.isalnum, text[start:end].lower())), kind, patterns
+    return start, end, normalized(text[start:end]), kind, patterns

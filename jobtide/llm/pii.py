@@ -1,13 +1,14 @@
 """Finding personal data by bootstrapping (Riloff and Jones, 1999; Agichtein and Gravano, 2000).
 
-Identifiers whose format proves them are the seeds. The words around them are patterns, and patterns and
-identifiers form a graph over the whole corpus. In each pass a pattern is as good as the identifiers it has found,
-and an identifier as good as the best patterns that find it. That reaches identifiers in formats nobody listed,
-and through them contexts in which no seed ever stood.
+The seeds are identifiers whose format proves them, and any examples that the caller gives. The words around them
+are patterns, and patterns and identifiers form a graph over the whole corpus. In each pass a pattern is as good as
+the identifiers it has found, and an identifier as good as the best patterns that find it. That reaches identifiers
+in formats nobody listed, and through them contexts in which no seed ever stood.
 
 The graph holds hashes only, so no personal data is written to the shared folder.
 """
 
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -28,16 +29,22 @@ class Bootstrap(NamedTuple):
     """A pattern needs ``min_support`` different trusted identifiers, and like an identifier ``min_confidence``.
 
     Trust is multiplied by ``decay`` whenever a pattern passes it on, so that it fades instead of drifting.
+    ``seeds`` lists known identifiers by kind, which may be a new one. Their case and punctuation do not matter.
     """
 
     passes: int = 3
     min_support: int = 3
     min_confidence: float = 0.6
     decay: float = 0.95
+    seeds: Mapping[str, Sequence[str]] | None = None
+
+    @property
+    def kinds(self) -> list[str]:
+        return list(dict.fromkeys([*KINDS, *(self.seeds or ())]))
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
-    """For each row its ``doc_id``, ``document_key`` and ``spans``, ordered by ``KINDS`` and then by start.
+    """For each row its ``doc_id``, ``document_key`` and ``spans``, ordered by ``bootstrap.kinds`` and then by start.
 
     Null and empty texts have no spans. An identifier counts once however many rows repeat it, and once it is
     trusted all its mentions are reported. If two kinds fit it equally well, it gets the earlier.
@@ -49,7 +56,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     discovered = lookup(mentions.where(F.isnull("seed")), _trusted(mentions, bootstrap), ["instance"])
     span = F.struct("kind", "start", "end", F.col("trust").alias("score"), F.lit(True).alias("inferred"))
     inferred = discovered.groupBy("document_key").agg(F.collect_set(span).alias("inferred"))
-    spans = _in_order(F.concat("spans", F.coalesce("inferred", F.array())))
+    spans = _in_order(F.concat("spans", F.coalesce("inferred", F.array())), bootstrap.kinds)
     return lookup(scanned, inferred, ["document_key"], "left").select("doc_id", "document_key", spans.alias("spans"))
 
 
@@ -58,20 +65,30 @@ def _hashed(mention: Column) -> Column:
     return mention.withField("patterns", patterns).withField("instance", F.xxhash64(mention.value)).dropFields("value")
 
 
-def _in_order(spans: Column) -> Column:
-    ranked = F.transform(spans, lambda span: F.struct(_kind_rank(span["kind"]).alias("rank"), span.alias("span")))
+def _in_order(spans: Column, kinds: list[str]) -> Column:
+    ranked = F.transform(spans, lambda span: F.struct(_rank(span["kind"], kinds).alias("rank"), span.alias("span")))
     return F.sort_array(ranked)["span"]
 
 
-def _kind_rank(kind: Column) -> Column:
-    return F.array_position(F.lit(list(KINDS)), kind)
+def _rank(kind: Column, kinds: list[str]) -> Column:
+    return F.array_position(F.lit(kinds), kind)
+
+
+def _seeds(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """Each ``instance`` that its format proves or the caller knows, with its ``kind`` and full ``trust``."""
+    known = mentions.where(F.isnotnull("seed")).select("instance", "seed")
+    if bootstrap.seeds:
+        given = [(identifiers.normalized(value), kind) for kind, values in bootstrap.seeds.items() for value in values]
+        examples = mentions.sparkSession.createDataFrame(given, "value string, seed string")
+        known = known.union(examples.select(F.xxhash64("value"), "seed"))
+    kind = F.min_by("seed", _rank(F.col("seed"), bootstrap.kinds))
+    return known.groupBy("instance").agg(kind.alias("kind"), F.lit(1.0).alias("trust"))
 
 
 def _trusted(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """Each ``instance`` that is trusted after the passes, with its ``kind`` and ``trust``."""
     edges = materialize(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
-    kind = F.min_by("seed", _kind_rank(F.col("seed"))).alias("kind")
-    seeds = materialize(mentions.where(F.isnotnull("seed")).groupBy("instance").agg(kind, F.lit(1.0).alias("trust")))
+    seeds = materialize(_seeds(mentions, bootstrap))
     trusted, scratch = seeds, [edges]
     for _ in range(bootstrap.passes):
         patterns = _score_patterns(lookup(edges, trusted, ["instance"], "left"), bootstrap)
@@ -91,7 +108,7 @@ def _score_patterns(edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
         supported = F.count_if(kind) >= bootstrap.min_support
         return F.when(supported, F.sum(F.when(kind, F.col("trust"))) / (F.count("*") + 1))
 
-    return _best_kind(edges, "pattern", [confidence(F.col("kind") == kind) for kind in KINDS], bootstrap)
+    return _best_kind(edges, "pattern", [confidence(F.col("kind") == kind) for kind in bootstrap.kinds], bootstrap)
 
 
 def _score_instances(edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
@@ -100,12 +117,12 @@ def _score_instances(edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     def trust(kind: Column) -> Column:
         return bootstrap.decay * (1 - F.product(F.when(kind, 1 - F.col("trust"))))
 
-    return _best_kind(edges, "instance", [trust(F.col("kind") == kind) for kind in KINDS], bootstrap)
+    return _best_kind(edges, "instance", [trust(F.col("kind") == kind) for kind in bootstrap.kinds], bootstrap)
 
 
 def _best_kind(edges: DataFrame, node: str, scores: list[Column], bootstrap: Bootstrap) -> DataFrame:
     """Scores are rounded, so that the order in which tasks add them up decides nothing."""
     scored = edges.groupBy(node).agg(F.array(*[F.round(score, 9) for score in scores]).alias("scores"))
     best = F.array_max("scores")
-    kind = F.element_at(F.lit(list(KINDS)), F.array_position("scores", best).cast("int"))
+    kind = F.element_at(F.lit(bootstrap.kinds), F.array_position("scores", best).cast("int"))
     return scored.where(best >= bootstrap.min_confidence).select(node, kind.alias("kind"), best.alias("trust"))

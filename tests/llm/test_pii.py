@@ -76,6 +76,23 @@ def test_patterns_find_unseen_formats_and_those_teach_further_patterns(spark, ch
     assert discoveries(spark, chain) == direct | {("phone", "0555/0199")}
 
 
+def test_contexts_of_dotted_addresses_find_those_written_with_colons(spark):
+    unseen = ["2001:db8:85a3::8a2e:370:7334", "fe80::1ff:fe23:4567", "00:00:5E:00:53:AF"]
+    values = [*(f"192.0.2.{number}" for number in range(12)), *unseen, "12:30:45", "face::added"]
+    assert discoveries(spark, [f"Login from {value} refused" for value in values]) == {("ip", at) for at in unseen}
+
+
+def test_given_seeds_teach_a_kind_that_has_no_format(spark):
+    badges = [f"QX-70031{number}" for number in range(8)]
+    texts = [*(f"Staff badge {badge} expired" for badge in badges), "Invoice QX-900001 is due"]
+    texts[0] += ", says mira@mail.example"
+    seeds = {"badge": [badge.lower() for badge in badges[:6]]}
+    rows = find_personal_data(documents(spark, texts), Bootstrap(seeds=seeds)).collect()
+    found = {row.doc_id: [(span.kind, texts[row.doc_id][span.start : span.end]) for span in row.spans] for row in rows}
+    assert found.pop(0) == [("email", "mira@mail.example"), ("badge", badges[0])]
+    assert found == {**{number: [("badge", badges[number])] for number in range(1, 8)}, 8: []}
+
+
 def test_odd_rows_are_reported_once_each(spark):
     text = f"😀{prose(1, 50_000)} 192.0.2.1 mira@mail.example"
     docs = with_clashing_columns(table_of(spark, [*odd_rows(), *[(None, text, None, None, None)] * 2], DOCUMENTS))
