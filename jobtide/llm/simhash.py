@@ -11,7 +11,8 @@ from jobtide.llm.corpus import document_key, map_texts, or_empty, whole_row
 from jobtide.llm.hamming_trie import spanning_links
 from jobtide.operators.graph import connected_components
 from jobtide.operators.joins import lookup
-from jobtide.workspace import materialize
+from jobtide.operators.ranking import top_per_group
+from jobtide.workspace import materialize, release
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -52,10 +53,12 @@ def near_duplicate_classes(
     prints = materialize(
         map_texts(texts, ["text"], lambda text: (fingerprint(text, shingle_words),), "fingerprint long")
     )
-    links = spanning_links(materialize(prints.select("fingerprint").distinct()), max_distance)
+    distinct = materialize(prints.select("fingerprint").distinct())
+    links = spanning_links(distinct, max_distance)
     components = connected_components(links).select(F.col("node").alias("fingerprint"), "component")
     linked = lookup(prints, components, ["fingerprint"], "left")
     classes = materialize(linked.withColumn("component", F.coalesce("component", "fingerprint")))
+    release(prints, distinct, links)
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "document_key"))
     leaders = classes.groupBy("component").agg(
         first["doc_id"].alias("component_id"), first["document_key"].alias("component_key")
@@ -66,8 +69,16 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each component: that with the smallest id, and any one of them if it is repeated."""
+    """Exactly one row of each component: that with the smallest id.
+
+    Among rows with the same id and text a hash of all columns decides, so the same one stays on every run.
+    """
     classes = near_duplicate_classes(docs, shingle_words, max_distance)
-    leaders = classes.where(F.col("document_key") == F.col("component_key")).select("document_key").distinct()
-    rows = docs.select(document_key(), whole_row()).dropDuplicates(["document_key"])
-    return rows.join(leaders, "document_key", "left_semi").select("row.*")
+    keys = classes.groupBy("document_key", (F.col("document_key") == F.col("component_key")).alias("leads")).count()
+    contested = materialize(keys.where("NOT leads OR count > 1"))
+    rows = docs.select(document_key(), whole_row())
+    kept = lookup(rows, contested, ["document_key"], "left_anti")
+    if not contested.where("leads").isEmpty():
+        repeats = lookup(rows, contested.where("leads"), ["document_key"], "left_semi")
+        kept = kept.union(top_per_group(repeats, ["document_key"], [F.xxhash64(F.to_json("row"))], 1))
+    return kept.select("row.*")

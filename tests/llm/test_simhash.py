@@ -91,5 +91,14 @@ def test_exactly_one_row_of_each_class_stays(spark):
     assert_same_rows(document_rows(drop_near_duplicates(odd_documents(spark))), expected)
 
 
+def test_rows_that_differ_only_in_other_columns_leave_the_same_one_in_any_order(spark):
+    rows = [(1, prose(1), f"site{number}") for number in range(6)]
+    forward, backward = (
+        drop_near_duplicates(table_of(spark, ordered, "doc_id long, text string, source string").coalesce(1)).collect()
+        for ordered in (rows, rows[::-1])
+    )
+    assert len(forward) == 1 and forward == backward
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_near_duplicates(no_documents(spark)).collect() == []
