@@ -7,19 +7,13 @@ from jobtide.operators.cooccurrence import co_occurrences
 from jobtide.operators.graph import connected_components, page_rank
 from jobtide.operators.itemsets import frequent_itemsets
 from jobtide.sources.datasets import read_table
-from jobtide.views import skill_parts
+from jobtide.views import numbered_skill_parts
 from jobtide.workspace import materialize
 
 
 def _members(skills: DataFrame) -> tuple[DataFrame, int]:
-    """A row for each ``posting`` and ``skill``, and the number of postings.
-
-    A posting is a number, which is much lighter to shuffle with every skill than a link. The few links that
-    come in several parts are known by their hash, made negative to keep clear of the running numbers.
-    """
-    is_whole = F.col("opens") & (F.size("skills") > 0)
-    number = F.when(is_whole, F.monotonically_increasing_id()).otherwise(F.xxhash64("job_link").bitwiseOR(-(2**63)))
-    parts = materialize(skill_parts(skills).select(number.alias("posting"), "skills", "opens"))
+    """A row for each ``posting`` and ``skill``, and the number of postings."""
+    parts = materialize(numbered_skill_parts(skills).drop("job_link"))
     return parts.select("posting", F.explode("skills").alias("skill")), parts.where("opens").count()
 
 

@@ -99,6 +99,17 @@ def skill_parts(skills: DataFrame) -> DataFrame:
     return whole.drop("_link_hash").unionByName(cut)
 
 
+def numbered_skill_parts(skills: DataFrame) -> DataFrame:
+    """``skill_parts`` with a number for each ``posting``, which holds only once the rows are materialized.
+
+    A number is much lighter to shuffle with every skill than a link. The few links that come in several parts
+    are known by their hash, made negative to keep clear of the running numbers.
+    """
+    is_whole = F.col("opens") & (F.size("skills") > 0)
+    number = F.when(is_whole, F.monotonically_increasing_id()).otherwise(F.xxhash64("job_link").bitwiseOR(-(2**63)))
+    return skill_parts(skills).withColumn("posting", number)
+
+
 def posting_skill_parts(postings: DataFrame, skills: DataFrame, *fields: str) -> DataFrame:
     """The ``skill_parts`` of the ``current_postings``, with their fields."""
     busy = _busy_links(skills)

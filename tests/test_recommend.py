@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from jobtide import views
 from jobtide.models import FEEDBACK_CUTOFF
 from jobtide.recommend import skill_match
 from jobtide.recommend.collaborative import (
@@ -53,9 +54,7 @@ def test_shuffled_lists_are_fair_and_fixed_by_the_seed(spark):
     assert len(set(rows_of(shuffled_recommendations(postings, feedback, seed=1))) & set(rows)) < 200
 
 
-@pytest.mark.parametrize("data", ["sample_data", "odd_data"])
-def test_skill_matches_have_exact_scores_close_to_the_best(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+def assert_close_to_brute_force(spark, data_dir: str) -> None:
     skills = dict(sql_rows(data_dir, "SELECT job_link, list(skill) FROM link_skills GROUP BY 1"))
     scores = {}
     for user, votes in grouped(sql_rows(data_dir, "SELECT user_id, job_link, reaction FROM standing_votes")).items():
@@ -73,6 +72,26 @@ def test_skill_matches_have_exact_scores_close_to_the_best(spark, request, data)
     assert sum(score for rows in lists.values() for *_, score in rows) >= 0.93 * best
 
 
+@pytest.mark.parametrize("data", ["sample_data", "odd_data"])
+def test_skill_matches_have_exact_scores_close_to_the_best(spark, request, data):
+    assert_close_to_brute_force(spark, request.getfixturevalue(data))
+
+
+def test_links_with_long_lists_are_matched_without_gathering_their_skills(spark, odd_data, monkeypatch):
+    longest, matches = [], skill_match._matches
+
+    def recorded(listings, lists, *rest):
+        longest.append(lists.agg(F.max(F.size("skills"))).first()[0])
+        return matches(listings, lists, *rest)
+
+    monkeypatch.setattr(views, "BUSY_LISTS", 20)
+    monkeypatch.setattr(skill_match, "LONG_LIST", 4)
+    monkeypatch.setattr(skill_match, "_matches", recorded)
+    assert sql_rows(odd_data, "SELECT job_link FROM link_skills GROUP BY 1 HAVING count(*) > 4")
+    assert_close_to_brute_force(spark, odd_data)
+    assert max(longest) <= 4
+
+
 def test_the_skill_search_widens_when_short_lists_hide_the_best_match(spark):
     wanted = [f"skill {number}" for number in range(30)]
     lists = {f"{skill}, {copy}": [skill] for skill in wanted for copy in range(4)} | {"liked": wanted, "twin": wanted}
