@@ -4,6 +4,9 @@ Items and documents are turned into templates, and their windows are joined by h
 form an occurrence of an item, which is then checked slot by slot: a re-parameterised question replaces each value
 by the same new one throughout, whereas a question that merely has the same wording does not.
 
+An occurrence starts from an anchor: a window with enough words, or else with the item's very numbers. Templates of
+mostly placeholders would fit any table of figures, so they count only where they are in line with an anchor.
+
 A Bloom filter of fixed size keeps nearly all of the corpus's windows out of the join. Stock phrases, which many
 items share, are joined last and only for the items that a document has matched otherwise.
 """
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobtide.llm.corpus import document_key, or_empty, slices, whole_row
-from jobtide.llm.templates import NAME, NUMBER, UNIT, Tokens
+from jobtide.llm.templates import NAME, NUMBER, PRONOUN, UNIT, Tokens
 from jobtide.operators.joins import lookup
 from jobtide.workspace import materialize, release
 
@@ -35,9 +38,9 @@ _Picker = Callable[[Tokens], Iterator[tuple[int, np.ndarray, np.ndarray]]]
 class Criteria(NamedTuple):
     """When an item counts as leaked.
 
-    Matches are made of windows of ``window`` tokens, or of all tokens of a shorter item, with ``min_words`` that
-    are no placeholders. An occurrence is a leak if it quotes ``verbatim_tokens`` in a row, or all of a shorter item.
-    It is also one if its template covers the share ``coverage`` of the item with at most ``max_conflicts``.
+    Matches are made of windows of ``window`` tokens, or of all tokens of a shorter item. An occurrence is a leak if
+    it quotes ``verbatim_tokens`` in a row, or all of a shorter item. It is also one if its template covers the share
+    ``coverage`` of the item with at most ``max_conflicts``, and keeps ``min_words`` of the item's own tokens.
     A window that ``stock_items`` items share is a stock phrase. That saves work and changes no document's verdict.
     """
 
@@ -53,21 +56,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crite
     """The leaked occurrences of the items in ``benchmark``, which has an ``item_id`` and a ``text``.
 
     Each has the ``document_key`` and ``doc_id``, the ``item_id``, its ``coverage`` of the item, and the number of
-    ``changed_slots``. Repeated rows are reported once. An item with too few words, such as a null, matches nothing.
+    ``changed_slots``. Repeated rows are reported once. A null, or an item under ``min_words`` tokens, matches nothing.
     A leak of nothing but stock phrases names only one of the items that have the same length and the same phrases.
     """
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
-    wanted = materialize(_windows(items, _item_picker(criteria)))
+    anchors, fillers = (
+        _windows(items, _item_picker(criteria, anchor)).withColumn("anchor", F.lit(anchor)) for anchor in (True, False)
+    )
+    wanted = materialize(anchors.union(fillers))
     found = _windows(docs, _document_picker(wanted)).drop("length", "kinds").distinct()
-    item_side = wanted.toDF("item_key", "item_id", "template", "item_position", "length", "item_tokens", "kinds")
-    deferred = materialize(_deferred_windows(item_side, criteria))
-    if deferred.isEmpty():
-        matches = lookup(found, item_side, ["template"])
-    else:
+    names = ["item_key", "item_id", "template", "item_position", "length", "item_tokens", "kinds", "anchor"]
+    item_side = wanted.toDF(*names)
+    anchors, fillers = item_side.where("anchor"), item_side.where("NOT anchor")
+    deferred = materialize(_deferred_windows(anchors, fillers, criteria))
+    defers, fills = not deferred.isEmpty(), not fillers.isEmpty()
+    if defers or fills:
         found = materialize(found)
-        matches = _matches_in_two_steps(found, item_side, deferred)
+    anchored = _matches_in_two_steps(found, anchors, deferred) if defers else lookup(found, anchors, ["template"])
+    matches = anchored.unionByName(_matches_in_line(found, fillers, anchored)) if fills else anchored
     quoted = _is_quote(F.col("unchanged"), criteria)
     reworked = (F.col("coverage") >= criteria.coverage) & (F.col("conflicts") <= criteria.max_conflicts)
+    reworked &= F.col("words") >= criteria.min_words
     columns = ["document_key", "doc_id", "item_id", "coverage", "changed_slots"]
     leaks = materialize(_occurrences(matches).where(quoted | reworked).select(columns))
     release(wanted, deferred, found)
@@ -116,15 +125,32 @@ def _windows(docs: DataFrame, pick: _Picker) -> DataFrame:
     return texts.mapInArrow(extract, schema)
 
 
-def _item_picker(criteria: Criteria) -> _Picker:
+def _item_picker(criteria: Criteria, anchors: bool) -> _Picker:
+    """Picks the ``anchors``, or else the fillers: the templates with too few words to be anchors.
+
+    A template needs ``min_words``. If an item has that many, but too far apart for one window, its wordiest serve.
+    Each window with fewer is also an anchor in its literal form.
+    """
+
     def pick(tokens: Tokens) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         lengths = np.diff(tokens.bounds)
-        widths = np.repeat(np.minimum(lengths, criteria.window), lengths)
-        for width in np.unique(widths).tolist():
-            for templates, spelled in tokens.windows(width):
-                words = np.convolve(spelled, np.ones(width, int), "valid")
-                starts = np.flatnonzero((words >= criteria.min_words) & (widths[: len(words)] == width))
-                yield width, starts, templates[starts]
+        rows = np.repeat(np.arange(len(lengths)), lengths)
+        widths = np.minimum(lengths, criteria.window)[rows]
+        whole = np.arange(len(rows)) + widths <= tokens.bounds[rows + 1]
+        for width in np.unique(widths[widths >= criteria.min_words]).tolist():
+            starts = np.flatnonzero(whole & (widths == width))
+            *forms, (literals, _) = tokens.windows(width)
+            wordy = np.zeros(len(starts), bool)
+            for templates, spelled in forms:
+                before = np.append(0, np.cumsum(spelled))
+                words = np.minimum(before[starts + width] - before[starts], criteria.min_words)
+                needed = np.where(np.diff(before[tokens.bounds]) < criteria.min_words, criteria.min_words, 0)
+                np.maximum.at(needed, rows[starts], words)
+                picked = starts[(words >= needed[rows[starts]]) == anchors]
+                yield width, picked, templates[picked]
+                wordy |= words == criteria.min_words
+            if anchors:
+                yield width, starts[~wordy], literals[starts[~wordy]]
 
     return pick
 
@@ -152,17 +178,19 @@ def _document_picker(wanted: DataFrame) -> _Picker:
     return pick
 
 
-def _deferred_windows(windows: DataFrame, criteria: Criteria) -> DataFrame:
+def _deferred_windows(windows: DataFrame, fillers: DataFrame, criteria: Criteria) -> DataFrame:
     """The items' stock phrases, but for those that it takes to find every contaminated document.
 
     Mostly they are too few to make a leak, which must then hold a rarer window as well. Where they suffice, one
     item keeps them on behalf of all that have the same phrases in the same places, and so the same verdict.
+    An item's ``fillers`` count among its phrases here, since a stock phrase may be their only anchor.
     """
     sharing = windows.groupBy("template").agg(F.count_distinct("item_key").alias("items"))
     stock = lookup(windows, sharing.where(F.col("items") >= criteria.stock_items), ["template"], "left_semi")
     phrases = F.sort_array(F.collect_set(F.struct("item_position", "template", "item_tokens", "kinds")))
     places = F.collect_set(F.sequence("item_position", F.col("item_position") + F.size("item_tokens") - 1))
-    items = stock.groupBy("item_key", "length").agg(
+    reachable = stock.unionByName(fillers.join(stock.select("item_key"), "item_key", "left_semi"))
+    items = reachable.groupBy("item_key", "length").agg(
         phrases.alias("phrases"), F.sort_array(F.array_distinct(F.flatten(places))).alias("covered")
     )
     suffice = _is_quote(F.col("covered"), criteria) | (F.size("covered") / F.col("length") >= criteria.coverage)
@@ -177,6 +205,14 @@ def _matches_in_two_steps(found: DataFrame, windows: DataFrame, deferred: DataFr
     return first.unionByName(lookup(asked, found, ["document_key", "template"]))
 
 
+def _matches_in_line(found: DataFrame, fillers: DataFrame, anchored: DataFrame) -> DataFrame:
+    """The matches of ``fillers`` at the same offset between document and item as one of the ``anchored`` matches."""
+    offset = (F.col("position") - F.col("item_position")).alias("offset")
+    lines = lookup(anchored.select("document_key", "item_key", offset).distinct(), fillers, ["item_key"])
+    asked = lines.withColumn("position", F.col("item_position") + F.col("offset")).drop("offset")
+    return lookup(asked, found, ["document_key", "template", "position"])
+
+
 def _is_quote(positions: Column, criteria: Criteria) -> Column:
     """Whether enough of an item's sorted, distinct ``positions`` follow each other without a gap."""
     length = F.least("length", F.lit(criteria.verbatim_tokens))
@@ -213,6 +249,7 @@ def _occurrences(matches: DataFrame) -> DataFrame:
     return aligned.groupBy(*pair, "occurrence", "doc_id", "item_id", "length").agg(
         (F.size(F.collect_set(at)) / F.col("length")).alias("coverage"),
         F.sort_array(F.collect_set(F.when(old == new, at))).alias("unchanged"),
+        distinct(at, (old == new) | (kind == PRONOUN)).alias("words"),
         distinct(at, old != new).alias("changed_slots"),
         (split_values + merged_names).alias("conflicts"),
     )

@@ -135,11 +135,11 @@ class Tokens(NamedTuple):
     def windows(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The hash of the template at each start, and which tokens count as words. Some cross into the next text.
 
-        Names are known by their capitals, which a copy in one case has lost. So every window comes twice: with
-        placeholders for numbers, units and pronouns, and with those for names too.
+        Names are known by their capitals, which a copy in one case has lost. So every window comes with
+        placeholders for numbers, units and pronouns, then with those for names too, and last with none at all.
         """
         count = max(len(self.hashes) - width + 1, 0)
-        for spelled in ((self.kinds == WORD) | (self.kinds == NAME), self.kinds == WORD):
+        for spelled in ((self.kinds == WORD) | (self.kinds == NAME), self.kinds == WORD, np.ones_like(self.kinds, bool)):
             symbols = np.where(spelled, self.hashes, self.kinds.astype(np.uint64))
             templates = np.zeros(count, np.uint64)
             for offset in range(width):

@@ -15,6 +15,7 @@ QUESTION = (
 )
 ITEM = QUESTION.format("Mira", "Tobin", 12, 3, "miles")
 STOCK_PHRASE = "which of the following is the best way to tell"
+NUMBERS = (12, 7, 33, 41, 5, 19, 28, 64, 3, 50, 22, 9)
 
 
 def benchmark(spark, *texts):
@@ -83,6 +84,32 @@ def test_inconsistent_slots_and_chance_overlaps_are_left_alone(spark):
     assert flagged(spark, clean, ITEM, "Mira Tobin 9 8 7 6 5 4 3 2 1") == set()
 
 
+def figures(added: int = 0, count: int = len(NUMBERS)) -> str:
+    return ", ".join(str(number + added) for number in NUMBERS[:count])
+
+
+def test_items_of_mostly_numbers_are_caught_and_other_figures_are_not(spark):
+    median, quotient = "What is the median of {}?", "What is {} divided by 8?"
+    items = [median.format(figures()), "What is 1234 times 5678?", quotient.format(figures(200, 6))]
+    leaks = [*items, median.format(figures(100)), quotient.format(figures(300, 6))]
+    clean = [
+        figures(100),
+        f"{median.format(figures(100, 4))} {prose(1)} {figures(100)}",
+        "What is 2 times 3?",
+        f"What is {figures(300, 6)}?",
+    ]
+    docs = documents(spark, [f"{prose(2)} {text} {prose(3)}" for text in leaks + clean])
+    found = find_leaks(docs, benchmark(spark, *items)).drop("document_key").collect()
+    assert_same_rows(found, [(0, 0, 1.0, 0), (1, 1, 1.0, 0), (2, 2, 1.0, 0), (3, 0, 1.0, 12), (4, 2, 1.0, 6)])
+
+
+def test_numbers_after_a_stock_phrase_are_checked_slot_by_slot(spark):
+    question = "What is the mode of {}, {}, {}?"
+    items = [question.format(figures(added), 999, 999) for added in range(Criteria().stock_items)]
+    texts = {"reparameterised": question.format(figures(100), 1, 1), "split": question.format(figures(100), 1, 2)}
+    assert flagged(spark, texts, *items) == {"reparameterised"}
+
+
 def test_a_leak_names_its_item_and_counts_the_changed_slots(spark):
     docs = documents(spark, [QUESTION.format("Mira", "Tobin", 20, 3, "miles")])
     leaks = find_leaks(docs, benchmark(spark, prose(1), ITEM)).drop("document_key")
