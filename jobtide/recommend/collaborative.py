@@ -2,7 +2,8 @@
 
 Matrix factorisation places users and links in a space of tastes, and k-means divides the users into circles, the
 more the more users there are. A circle's chart of links supplies its members' candidates. Each member scores them
-by the interest they draw in the circle and by how near they lie to the member's own taste.
+by the interest they draw in the circle and by how near they lie to the member's own taste. Taste can only lower a
+link's score in the chart, so a member reads on until no further link could be among their best.
 """
 
 import datetime
@@ -30,7 +31,7 @@ SKIP_POINTS = 1
 TASTE_DIMENSIONS = 20
 EVERYONE = -1
 
-# A user chooses each recommendation from this many unseen links of the chart.
+# The first pass scores this many unseen links for each recommendation. That sets the work done, not the result.
 CANDIDATES_PER_SLOT = 5
 
 # Silent members that are added to every audience, so that a tiny circle does not overrate its links.
@@ -104,6 +105,16 @@ def _charts(votes: DataFrame, circles: DataFrame) -> DataFrame:
     return lookup(ranked, sizes, ["audience"]).select("audience", "position", "job_link", score.alias("score"))
 
 
+def _further_reading(readers: DataFrame, leaders: DataFrame, charts: DataFrame, k: int) -> DataFrame:
+    """The ``readers`` with the rest of their chart, down to the last link that could match their ``k``-th leader."""
+    levels = charts.groupBy("audience", F.round("score", 9).alias("score")).agg((F.max("position") + 1).alias("stop"))
+    steps = levels.groupBy("audience").agg(F.collect_list(F.struct("score", "stop")).alias("steps"))
+    bars = leaders.where(F.col("slot") == k).select("user_id", F.col("score").alias("bar"))
+    stop = F.array_max(F.filter("steps", lambda step: step["score"] >= F.col("bar"))["stop"])
+    further = lookup(readers.join(bars, "user_id"), steps, ["audience"])
+    return further.select("user_id", "audience", F.col("stop").alias("start"), stop.alias("stop")).where("stop > start")
+
+
 def collaborative_recommendations(feedback: DataFrame, k: int = 10, seed: int = 42) -> DataFrame:
     """For each user who likes anything, the ``k`` best links that someone likes and they have not voted on."""
     points = F.when(F.col("liked"), LIKE_POINTS).otherwise(SKIP_POINTS)
@@ -114,19 +125,32 @@ def collaborative_recommendations(feedback: DataFrame, k: int = 10, seed: int =
     charts = materialize(_charts(votes, tastes.users.drop("taste")))
     fans = votes.groupBy("user_id").agg(F.count("*").alias("seen"), F.bool_or("liked").alias("likes")).where("likes")
 
-    def unseen(readers: DataFrame, wanted: int) -> DataFrame:
-        read = lookup(repeated(readers, F.col("seen") + wanted, "position"), charts, ["audience", "position"])
+    def from_top(readers: DataFrame, wanted: int) -> DataFrame:
+        return readers.select("user_id", "audience", F.lit(0).alias("start"), (F.col("seen") + wanted).alias("stop"))
+
+    def unseen(readers: DataFrame) -> DataFrame:
+        places = repeated(readers, F.col("stop") - F.col("start"), "step")
+        read = lookup(places.withColumn("position", F.col("start") + F.col("step")), charts, ["audience", "position"])
         return read.select("user_id", "job_link", "score").join(votes, ["user_id", "job_link"], "left_anti")
 
-    members = fans.join(tastes.users.selectExpr("user_id", "circle AS audience"), "user_id")
-    near = materialize(unseen(members, CANDIDATES_PER_SLOT * k))
+    def scored(candidates: DataFrame) -> DataFrame:
+        described = lookup(lookup(candidates, tastes.links, ["job_link"]), tastes.users, ["user_id"])
+        score = F.col("score") * (1 + F.least(_dot("taste", "appeal"), F.lit(1.0))) / 2
+        return described.select("user_id", "job_link", F.round(score, 9).alias("score"))
+
+    def best(links: DataFrame) -> DataFrame:
+        once = links.groupBy("user_id", "job_link").agg(F.max("score").alias("score"))
+        return top_per_group(once, ["user_id"], [F.desc("score"), "job_link"], k, "slot")
+
+    circles = tastes.users.selectExpr("user_id", "circle AS audience")
+    members = materialize(from_top(fans.join(circles, "user_id"), CANDIDATES_PER_SLOT * k))
+    near = materialize(unseen(members))
     # Only those who have used up their circle's chart turn to that of all users.
     short = fans.join(near.groupBy("user_id").count().where(F.col("count") >= k), "user_id", "left_anti")
-    candidates = near.union(unseen(short.withColumn("audience", F.lit(EVERYONE)), k)).groupBy("user_id", "job_link")
-    described = lookup(lookup(candidates.max("score"), tastes.links, ["job_link"]), tastes.users, ["user_id"])
-    scored = described.withColumn("score", F.round(F.col("max(score)") * (1 + _dot("taste", "appeal")) / 2, 9))
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "job_link"], k, "slot")
-    return best.select("user_id", "slot", "job_link", "score")
+    outsiders = materialize(from_top(short.withColumn("audience", F.lit(EVERYONE)), k))
+    leaders = materialize(best(scored(near.union(unseen(outsiders)))))
+    further = _further_reading(members.union(outsiders), leaders, charts, k)
+    return best(leaders.drop("slot").union(scored(unseen(further)))).select("user_id", "slot", "job_link", "score")
 
 
 def run_collaborative_recommendations(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobtide import views
 from jobtide.models import FEEDBACK_CUTOFF
-from jobtide.recommend import skill_match
+from jobtide.recommend import collaborative, skill_match
 from jobtide.recommend.collaborative import (
     collaborative_recommendations,
     learn_tastes,
@@ -157,6 +157,30 @@ def test_collaborative_lists_are_personal_where_no_posting_is_more_popular(spark
     assert len(set(map(tuple, lists.values()))) > len(users) / 2
 
 
+def test_the_best_links_are_found_however_far_down_the_chart(spark, monkeypatch):
+    angles = {f"link-{number}": number / 100 for number in range(300)}
+    likes = {0: list(angles), 1: list(angles)[150:], 2: ["link-0"], 3: ["link-1"]}
+    circles = [(user, [1.0, 0.0], int(user == 3)) for user in likes]
+    appeals = [(link, [math.cos(angle), math.sin(angle)]) for link, angle in angles.items()]
+    tastes = collaborative.Tastes(
+        table_of(spark, circles, "user_id bigint, taste array<double>, circle int"),
+        table_of(spark, appeals, "job_link string, appeal array<double>"),
+    )
+    monkeypatch.setattr(collaborative, "learn_tastes", lambda *_: tastes)
+    votes = [(user, link) for user, links in likes.items() for link in links]
+    feedback = frame(spark, "feedback_events", [event(n, *vote, "like") for n, vote in enumerate(votes)])
+    lists = grouped(rows_of(collaborative_recommendations(feedback)))
+    assert lists.keys() == {1, 2, 3}
+    # User 3 is alone in a circle, and so reads the chart of all four users.
+    for user, audience in [(1, range(3)), (2, range(3)), (3, range(4))]:
+        fans = collections.Counter(link for fan, link in votes if fan in audience)
+        merit = {link: fans[link] * (1 + math.cos(angle)) / 2 for link, angle in angles.items()}
+        best = sorted(merit.keys() - likes[user], key=merit.get, reverse=True)[:10]
+        scores = [merit[link] / (len(audience) + collaborative.PRIOR_MEMBERS) for link in best]
+        assert [link for _, link, _ in lists[user]] == best
+        assert [score for *_, score in lists[user]] == pytest.approx(scores)
+
+
 def test_later_events_do_not_change_collaborative_lists(spark, tmp_path, odd_data):
     later = [event(1000 + user, user, "link-1", "like", minute=60 * 24 * 25) for user in range(30)]
     longer = write_tables(tmp_path, feedback_events=later + odd_tables()["feedback_events"][::-1])
