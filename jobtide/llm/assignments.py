@@ -6,8 +6,8 @@ is a chain of strings, bare words and references.
 """
 
 import heapq
-import itertools
 import re
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -79,26 +79,63 @@ class Assignment(NamedTuple):
 
 
 def assignments(text: str) -> Iterator[Assignment]:
-    """The assignments of a text in order. One inside a value, as in a connection string, has a single term."""
-    bare_until = value_until = 0
-    for target in _targets(text):
+    """The assignments of a text, each followed by those inside its value, as in a connection string or a script."""
+    targets = deque(_targets(text))
+    # The terms that were read and may hold further targets, with the next and innermost one last.
+    ahead: list[re.Match] = []
+    start = limit = value_until = 0
+    while targets:
+        target = targets.popleft()
+        while ahead and ahead[-1].end() <= target.end():
+            ahead.pop()
         parts = target.groupdict()
         if parts.get("content"):
-            name = "url:password" if target["name"] == "://" else target["name"]
-            yield Assignment(name, list(_interpolated(text, *target.span("content"), _REFERENCE)))
-        elif target.end() >= bare_until:
+            yield _with_content(text, target)
+        elif ahead and ahead[-1].start("bare") < target.end() < ahead[-1].end("bare"):
+            inner = [target]
+            while targets and targets[0].end() < ahead[-1].end("bare"):
+                inner.append(targets.popleft())
+            yield from _within_word(text, inner, ahead[-1])
+        else:
             position = _ALIASES.match(text, target.end()).end()
-            most_terms = 1 if position < value_until else None
+            if position != start:
+                start, limit = position, ahead[-1].end() if ahead else len(text)
+            outside = range(limit - 1, value_until)
+            read = []
             for name in map(str.strip, target["name"].split(",")):
                 terms = [Term(*target.span("name"), False, name)] if parts.get("appends") else []
-                for term in itertools.islice(_chain(text, position), most_terms):
+                for term in _chain(text, position, outside):
                     terms += _terms(text, term)
                     position = term.end()
-                    bare_until, value_until = max(bare_until, term.end("bare")), max(value_until, position)
+                    read.append(term)
                 yield Assignment(name, terms)
                 if not (comma := _COMMA.match(text, position)):
                     break
                 position = comma.end()
+            ahead += reversed(read)
+            value_until = max(value_until, position)
+
+
+def _with_content(text: str, target: re.Match) -> Assignment:
+    name = "url:password" if target["name"] == "://" else target["name"]
+    return Assignment(name, list(_interpolated(text, *target.span("content"), _REFERENCE)))
+
+
+def _within_word(text: str, targets: list[re.Match], word: re.Match) -> Iterator[Assignment]:
+    """The assignments inside a bare ``word``, from right to left.
+
+    All their values run to the end of the word. Each refers to the next for what they share, so the time is linear.
+    """
+    end, shared, last = word.end("bare"), [], True
+    for target in reversed(targets):
+        if target.groupdict().get("content"):
+            yield _with_content(text, target)
+        elif last:
+            term, last = _TERM.match(text, target.end(), word.end()), False
+            yield Assignment(target["name"], list(_terms(text, term)) if term else [])
+        else:
+            yield Assignment(target["name"], [*_interpolated(text, target.end(), end, _REFERENCE), *shared])
+            end, shared = target.end(), [Term(target.end(), word.end("bare"), False, target["name"])]
 
 
 def _targets(text: str) -> Iterator[re.Match]:
@@ -111,12 +148,14 @@ def _targets(text: str) -> Iterator[re.Match]:
             yield target
 
 
-def _chain(text: str, position: int) -> Iterator[re.Match]:
+def _chain(text: str, position: int, outside: range) -> Iterator[re.Match]:
+    """The joined terms of a value. One inside a string does not run on into the terms ``outside`` that string."""
     while term := _TERM.match(text, position):
         yield term
         if not (joiner := _JOINER.match(text, term.end())) or term["bare"] and not joiner.group().strip():
             return
-        position = joiner.end()
+        if (position := joiner.end()) in outside:
+            return
 
 
 def _terms(text: str, term: re.Match) -> Iterator[Term]:

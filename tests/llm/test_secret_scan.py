@@ -103,6 +103,29 @@ def test_constants_are_followed_through_aliases_and_conversions(source):
     assert inferred(source.format("made!up9Value")) == [("propagated", "made!up9Value")]
 
 
+@pytest.mark.parametrize(
+    ("source", "literals"),
+    [
+        ("script = \"\"\"token = 'ab9' + 'Up7value'\"\"\"", ["ab9", "Up7value"]),
+        ("a = '''b = \"token = 'ab9' + 'Up7value'\" + 'other'\n'''", ["ab9", "Up7value"]),
+        ("script = \"token = 'made9Up7value'\" + rest", ["made9Up7value"]),
+        ("a = token = 'ab9' + 'Up7value'", ["ab9", "Up7value"]),
+        ("DB_URL=jdbc:mysql://db/app?pwd=made9Up7value", ["made9Up7value"]),
+        ('DB_URL="jdbc:mysql://db/app?pwd=made9Up7value"', ["made9Up7value"]),
+        ("OPTIONS=a=b=c=pwd=made9:Up7:value", ["made9:", "Up7:value"]),
+    ],
+)
+def test_assignments_inside_a_value_are_read_whole(source, literals):
+    assert [literal for _, literal in inferred(source)] == literals
+
+
+@pytest.mark.parametrize("piece", ["pwd=", "a=$b:", "a=b + ", "\"a='b' + 'c'\" + ", '"a=" ', "'a=\"' + ", '"a=+"+'])
+def test_nested_assignments_take_linear_time(piece):
+    began = time.process_time()
+    secrets_in("x = " + piece * 30_000)
+    assert time.process_time() - began < 10
+
+
 def test_a_plain_word_is_a_value_only_in_an_environment_file():
     assert inferred("DB_PASS=madeupplainwords\nTOKEN=OTHER_NAME\npwd = variable") == [("literal", "madeupplainwords")]
 
