@@ -91,24 +91,49 @@ def _trusted(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     seeds = materialize(_seeds(mentions, bootstrap))
     trusted, scratch = seeds, [edges]
     for _ in range(bootstrap.passes):
-        patterns = _score_patterns(lookup(edges, trusted, ["instance"], "left"), bootstrap)
+        tallies = materialize(_tallies(lookup(edges, trusted, ["instance"], "left"), bootstrap))
+        patterns = _score_patterns(tallies, bootstrap)
         instances = _score_instances(lookup(edges, patterns, ["pattern"]), bootstrap)
         scratch.append(trusted)
         trusted = materialize(seeds.union(instances.join(seeds, "instance", "left_anti")))
+        release(tallies)
         if trusted.count() == scratch[-1].count():
             break
     release(*scratch)
     return trusted
 
 
-def _score_patterns(edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """The mean trust, as one kind, of all that a pattern finds. One further miss is assumed, against luck."""
+def _tallies(edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """Each ``pattern`` and ``kind`` with enough ``support``, beside all identifiers ``found`` and those ``known``."""
 
-    def confidence(kind: Column) -> Column:
-        supported = F.count_if(kind) >= bootstrap.min_support
-        return F.when(supported, F.sum(F.when(kind, F.col("trust"))) / (F.count("*") + 1))
+    def tally(kind: str) -> Column:
+        trust = F.when(F.col("kind") == kind, F.col("trust"))
+        return F.struct(F.lit(kind).alias("kind"), F.count(trust).alias("support"), F.sum(trust).alias("trust"))
 
-    return _best_kind(edges, "pattern", [confidence(F.col("kind") == kind) for kind in bootstrap.kinds], bootstrap)
+    kinds = F.array(*map(tally, bootstrap.kinds)).alias("kinds")
+    counted = edges.groupBy("pattern").agg(F.count("*").alias("found"), F.count("kind").alias("known"), kinds)
+    tallies = counted.select("pattern", "found", "known", F.inline("kinds"))
+    return tallies.where(F.col("support") >= max(bootstrap.min_support, 1))
+
+
+def _score_patterns(tallies: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """The trust that a pattern finds as one kind, over what a pattern of nothing but that kind would be expected to.
+
+    An unknown identifier is no miss: only a share of each kind is known, which is estimated from the contexts of its
+    known identifiers (Elkan and Noto, 2008). What counts against a pattern is to fall short of that share, or to find
+    other kinds. Contexts that mostly fail to tell a kind from others give no estimate, and all of it is then taken to
+    be known. One further miss is assumed, against luck.
+    """
+    support = F.col("support")
+
+    def share(among: str) -> Column:
+        return F.round(F.sum(support * (support / F.col(among))) / F.sum(support), 12)
+
+    rate = F.when(share("known") >= bootstrap.min_confidence, share("found")).otherwise(1.0)
+    rated = lookup(tallies, tallies.groupBy("kind").agg(rate.alias("rate")), ["kind"])
+    confidence = F.col("trust") / (F.greatest("known", F.col("rate") * F.col("found")) + 1)
+    scores = [F.max(F.when(F.col("kind") == kind, confidence)) for kind in bootstrap.kinds]
+    return _best_kind(rated, "pattern", scores, bootstrap)
 
 
 def _score_instances(edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:

@@ -93,6 +93,19 @@ def test_given_seeds_teach_a_kind_that_has_no_format(spark):
     assert found == {**{number: [("badge", badges[number])] for number in range(1, 8)}, 8: []}
 
 
+def test_a_few_seeds_find_thousands_of_unseen_identifiers(spark):
+    badges = [f"QX-7{number:05}" for number in range(3000)]
+    local = [f"555-{number:04}" for number in range(1000)]
+    international = [f"+1 202 555 {number:04}" for number in range(1000)]
+    texts = [
+        *[f"Staff badge {badge} expired" for badge in badges],
+        *[f"Please ring {phone} today" for phone in international + local],
+        *[f"Invoice {value} is due" for value in [*international[:5], *range(9_000_000, 9_000_500)]],
+    ]
+    expected = {("badge", badge) for badge in badges} | {("phone", phone) for phone in local}
+    assert discoveries(spark, texts, Bootstrap(seeds={"badge": badges[:6]})) == expected
+
+
 def test_odd_rows_are_reported_once_each(spark):
     text = f"😀{prose(1, 50_000)} 192.0.2.1 mira@mail.example"
     docs = with_clashing_columns(table_of(spark, [*odd_rows(), *[(None, text, None, None, None)] * 2], DOCUMENTS))
