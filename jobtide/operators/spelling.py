@@ -50,7 +50,9 @@ def _patterns(names: DataFrame) -> DataFrame:
 def similar_spellings(typed: DataFrame, known: DataFrame) -> DataFrame:
     """Each ``name`` of ``typed`` with every ``known`` one, ``meant``, that it equals or is a typing error from."""
     typed, known = (_identified(names.select("name").distinct()) for names in (typed, known))
-    pairs = _patterns(typed).join(_patterns(known).toDF("meant_id", "pattern"), "pattern").drop("pattern").distinct()
+    # Spark takes the patterns to be as few as the names, and would broadcast three rows for every letter.
+    filed = _patterns(known).toDF("meant_id", "pattern").hint("merge")
+    pairs = _patterns(typed).join(filed, "pattern").drop("pattern").distinct()
     return lookup(lookup(pairs, typed, ["id"]), known.toDF("meant", "meant_id"), ["meant_id"]).select("name", "meant")
 
 

@@ -36,3 +36,7 @@ def holding(exchanges: list[set[str]], *columns: str) -> list[set[str]]:
 def test_chart_places_are_never_broadcast(moved):
     broadcasts = moved("collaborative_recommendations", "BroadcastExchange")
     assert not holding(broadcasts, "position") + holding(broadcasts, "page")
+
+
+def test_spelling_patterns_are_never_broadcast(moved):
+    assert not holding(moved("company_name_resolution", "BroadcastExchange"), "pattern")
