@@ -64,7 +64,8 @@ def _corroborated(typos: DataFrame, postings: DataFrame, spellings: DataFrame) -
     traces = F.when(F.coalesce(*stated).isNull(), F.array(F.lit(0))).otherwise(F.array_compact(F.array(*stated)))
     involved = typos.select(F.explode(F.array("name", "meant")).alias("name")).distinct().join(spellings, "name")
     left = lookup(postings.withColumnRenamed("company", "spelling"), involved, ["spelling"])
-    left = materialize(left.select("name", F.explode(traces).alias("trace")).distinct())
+    # Traces grow with the postings, and millions of them fit a file that is small enough to be broadcast.
+    left = materialize(left.select("name", F.explode(traces).alias("trace")).distinct()).hint("merge")
     return lookup(lookup(left, typos, ["name"]), left.toDF("meant", "trace"), ["meant", "trace"], "left_semi")
 
 

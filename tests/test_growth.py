@@ -40,3 +40,7 @@ def test_chart_places_are_never_broadcast(moved):
 
 def test_spelling_patterns_are_never_broadcast(moved):
     assert not holding(moved("company_name_resolution", "BroadcastExchange"), "pattern")
+
+
+def test_the_traces_of_employers_are_never_broadcast(moved):
+    assert not holding(moved("resolved_top_companies", "BroadcastExchange"), "trace")
