@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from jobtide.catalog import jobs
+from jobtide.recommend import skill_match
 from tests.support import settings
+from tests.test_recommend import assert_close_to_brute_force
 
 
 @pytest.fixture
@@ -44,3 +46,14 @@ def test_spelling_patterns_are_never_broadcast(moved):
 
 def test_the_traces_of_employers_are_never_broadcast(moved):
     assert not holding(moved("resolved_top_companies", "BroadcastExchange"), "trace")
+
+
+def test_a_posting_is_not_shuffled_once_for_every_skill_that_it_is_searched_under(moved):
+    assert not holding(moved("skill_match_recommendations"), "posting", "task")
+
+
+def test_skill_matches_stay_close_to_the_best_while_the_score_to_beat_rises(spark, sample_data, monkeypatch):
+    monkeypatch.setattr(skill_match, "_SCORED_PER_RAISE", 2_000)
+    monkeypatch.setattr(skill_match, "CELL_POSTINGS", 3_000)
+    monkeypatch.setattr(skill_match, "CELL_USERS", 100)
+    assert_close_to_brute_force(spark, sample_data)
