@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from jobtide.functions.postings import seen_before
 from jobtide.functions.text import non_empty
 from jobtide.models import POSTING_CUTOFF
-from jobtide.operators.joins import lookup
+from jobtide.operators.joins import lookup, portioned
 from jobtide.operators.ranking import commonest
 from jobtide.sources.datasets import read_table
-from jobtide.views import current_postings, link_skills
+from jobtide.views import current_postings, skill_parts
 from jobtide.workspace import materialize
 
 # Every term is assumed to have been seen this many more times, spread over the levels like all terms together.
@@ -23,12 +23,12 @@ from jobtide.workspace import materialize
 PRIOR_MENTIONS = 10
 
 
-def _mentions(current: DataFrame, skills: DataFrame) -> DataFrame:
-    """A row for each term of each posting, with the posting's ``level`` if the model may learn from it."""
+def _terms(current: DataFrame, skills: DataFrame) -> DataFrame:
+    """The ``terms`` of each ``posting`` in one or more rows, with its ``level`` if the model may learn from it."""
     # Upper case keeps these words apart from the skills.
     words = F.split(F.upper(F.concat_ws(" ", "job_title", "job_type")), r"[^\p{L}\p{N}]+")
-    asked = lookup(link_skills(skills), current, ["job_link"]).select("job_link", "level", "skill")
-    return current.select("job_link", "level", F.explode(words).alias("term")).union(asked)
+    asked = lookup(skill_parts(skills), current, ["job_link"]).select("posting", "level", "skills")
+    return current.select("posting", "level", words.alias("terms")).union(asked)
 
 
 def predict_levels(postings: DataFrame, skills: DataFrame, cutoff: datetime.date = POSTING_CUTOFF) -> DataFrame:
@@ -38,9 +38,10 @@ def predict_levels(postings: DataFrame, skills: DataFrame, cutoff: datetime.date
     """
     known_level = F.when(seen_before(cutoff) & non_empty("job_level"), F.col("job_level"))
     current = current_postings(postings, "job_title", "first_seen", "job_level", "job_type")
-    current = materialize(current.select("job_link", "job_title", "job_type", known_level.alias("level")))
-    mentions = materialize(_mentions(current, skills))
-    counts = materialize(mentions.dropna(subset="level").groupBy("term", "level").count())
+    current = current.select("job_link", "job_title", "job_type", known_level.alias("level"))
+    current = materialize(current.withColumn("posting", F.monotonically_increasing_id()))
+    terms, term = materialize(_terms(current, skills)), F.explode("terms").alias("term")
+    counts = materialize(terms.dropna(subset="level").select(term, "level").groupBy("term", "level").count())
     sizes = current.dropna(subset="level").groupBy("level").agg(F.count("*").alias("postings"))
     shares = counts.groupBy("level").sum("count").toDF("level", "mentions")
     share = F.col("mentions") / counts.select(F.sum("count")).scalar()
@@ -48,15 +49,19 @@ def predict_levels(postings: DataFrame, skills: DataFrame, cutoff: datetime.date
     # How much likelier a term makes a level than one that it was never seen with.
     evidence = F.log1p(F.col("count") / (PRIOR_MENTIONS * F.col("share"))).cast("decimal(18,9)")
     model = lookup(counts, levels, ["level"]).select("term", "level", "postings", evidence.alias("evidence"))
+    unrated = terms.where(F.col("level").isNull())
+    sums = current.where(F.col("level").isNull()).count() * levels.count()
+    mentions = portioned(unrated, sums, "posting").select("posting", term)
+    # Where the model is broadcast, the mentions stay in their portions and Spark leaves out the second shuffle.
     likeliest = (
-        lookup(mentions.where(F.col("level").isNull()).drop("level"), model, ["term"])
-        .groupBy("job_link", "level", "postings")
+        portioned(lookup(mentions, materialize(model), ["term"]), sums, "posting")
+        .groupBy("posting", "level", "postings")
         .agg((F.log("postings") + F.sum("evidence")).alias("score"))
-        .groupBy("job_link")
+        .groupBy("posting")
         .agg(commonest("level", "score").alias("likeliest"))
     )
     predicted = F.coalesce("likeliest", levels.select(commonest("level", "postings")).scalar())
-    unknown = current.where(F.col("level").isNull()).join(likeliest, "job_link", "left")
+    unknown = current.where(F.col("level").isNull()).join(likeliest.hint("merge"), "posting", "left")
     return unknown.select("job_link", predicted.alias("predicted_level"))
 
 

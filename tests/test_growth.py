@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from jobtide import views
 from jobtide.catalog import jobs
 from jobtide.recommend import skill_match
-from tests.support import settings
+from tests.support import frame, rows_of, settings
 from tests.test_recommend import assert_close_to_brute_force
 
 
@@ -57,3 +58,17 @@ def test_skill_matches_stay_close_to_the_best_while_the_score_to_beat_rises(spar
     monkeypatch.setattr(skill_match, "CELL_POSTINGS", 3_000)
     monkeypatch.setattr(skill_match, "CELL_USERS", 100)
     assert_close_to_brute_force(spark, sample_data)
+
+
+def test_levels_are_predicted_without_shuffling_a_link_with_each_term(moved):
+    shuffles = moved("job_level_prediction")
+    assert not holding(shuffles, "job_link", "skill") + holding(shuffles, "job_link", "term")
+
+
+@pytest.mark.parametrize("busy_lists", [2, 100])
+def test_the_lists_of_a_link_merge_into_its_distinct_skills(spark, monkeypatch, busy_lists):
+    monkeypatch.setattr(views, "BUSY_LISTS", busy_lists)
+    lists = [("a", "X, y,,x"), ("a", " Y ,\t"), ("a", None), ("b", " , "), ("c", None), ("", "x"), (None, "x")]
+    skills = frame(spark, "job_skills", [{"job_link": link, "job_skills": written} for link, written in lists])
+    assert rows_of(views.link_skills(skills)) == [("a", "\t"), ("a", "x"), ("a", "y")]
+    assert [(link, sorted(held)) for link, held in rows_of(views.skill_sets(skills))] == [("a", ["\t", "x", "y"])]
