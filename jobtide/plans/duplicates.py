@@ -22,14 +22,19 @@ MIN_SIMILARITY = Fraction(4, 5)
 
 
 def _links_and_sets(skilled: DataFrame, scope: Column, min_skills: int) -> tuple[DataFrame, DataFrame]:
-    """The links with enough skills, and their distinct sets, each with an ``id`` and its number of ``links``."""
+    """The links with enough skills, and their distinct sets, each with an ``id`` and its number of ``links``.
+
+    A link finds its set by a ``digest`` of 128 bits, so that neither is shuffled with its skills again.
+    """
     links = materialize(
         skilled.where(F.size("skills") >= min_skills).select(
             "job_link", scope.alias("scope"), F.sort_array("skills").alias("tokens")
         )
     )
     sets = links.groupBy("scope", "tokens").agg(F.count("*").alias("links"))
-    return links, materialize(sets.withColumn("id", F.monotonically_increasing_id()))
+    sets = materialize(sets.withColumn("id", F.monotonically_increasing_id()))
+    digest = F.unhex(F.substring(F.sha2(F.to_json(F.struct("scope", "tokens")), 256), 1, 32)).alias("digest")
+    return links.select("job_link", digest), sets.select("*", digest)
 
 
 def duplicate_posting_groups(
@@ -41,11 +46,12 @@ def duplicate_posting_groups(
     edges = connecting_pairs(sets, threshold).selectExpr("id AS src", "other AS dst")
     components = connected_components(edges).select(F.col("node").alias("id"), "component")
     repeated = (
-        sets.join(components, "id", "left")
+        materialize(sets.select("id", "links", "digest"))
+        .join(components, "id", "left")
         .where(F.col("component").isNotNull() | (F.col("links") > 1))
-        .select("scope", "tokens", F.coalesce("component", "id").alias("group"))
+        .select("digest", F.coalesce("component", "id").alias("group"))
     )
-    members = materialize(lookup(links, repeated, ["scope", "tokens"]).select("job_link", "group"))
+    members = materialize(lookup(links, repeated.hint("merge"), ["digest"]).select("job_link", "group"))
     groups = members.groupBy("group").agg(F.min("job_link").alias("group_link"), F.count("*").alias("group_size"))
     return lookup(members, groups, ["group"]).drop("group")
 
@@ -67,7 +73,7 @@ def similar_postings(
         sets.where(F.col("links") > 1).select("id")
     )
     tiles = materialize(
-        lookup(links, sets.join(in_answer.distinct(), "id"), ["scope", "tokens"])
+        lookup(links, sets.join(in_answer.distinct(), "id").hint("merge"), ["digest"])
         .groupBy("id", F.pmod(F.xxhash64("job_link"), F.ceil(F.col("links") / tile_size)).alias("tile"))
         .agg(F.sort_array(F.collect_list("job_link")).alias("links"))
     )

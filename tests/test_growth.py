@@ -72,3 +72,7 @@ def test_the_lists_of_a_link_merge_into_its_distinct_skills(spark, monkeypatch,
     skills = frame(spark, "job_skills", [{"job_link": link, "job_skills": written} for link, written in lists])
     assert rows_of(views.link_skills(skills)) == [("a", "\t"), ("a", "x"), ("a", "y")]
     assert [(link, sorted(held)) for link, held in rows_of(views.skill_sets(skills))] == [("a", ["\t", "x", "y"])]
+
+
+def test_duplicates_find_their_group_without_their_skills(moved):
+    assert not holding(moved("duplicate_posting_groups"), "job_link", "tokens")
