@@ -2,7 +2,8 @@
 
 With tokens ordered rarest first, two similar sets must share several tokens near their beginnings (prefix
 filtering). Each possible choice of those tokens is hashed into a signature, and only sets with a signature in
-common are compared. A single shared token would be far too common; five rare ones almost never meet by chance.
+common are compared. A single shared token would be far too common; five rare ones seldom meet by chance.
+Such meetings still grow with the square of the sets, so a 64-bit sketch rules them out before they are shuffled.
 """
 
 import itertools
@@ -79,9 +80,11 @@ def _tiers(threshold: Fraction) -> list[_Tier]:
 def _rarest_first(sets: DataFrame) -> DataFrame:
     tokens = sets.select("id", F.xxhash64("scope").alias("scope"), F.explode("tokens").alias("token"))
     tokens = tokens.withColumn("token", F.xxhash64("token"))
-    counted = lookup(tokens, tokens.groupBy("token").count(), ["token"])
+    counted = lookup(tokens, materialize(tokens.groupBy("token").count()), ["token"])
     ordered = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    return spread(counted, "id").groupBy("id", "scope").agg(ordered.alias("tokens"))
+    # Every token flips one bit, so two sketches differ in no more bits than their sets do in tokens.
+    sketch = F.expr("bit_xor(shiftleft(1L, int(pmod(token, 64)))) AS sketch")
+    return spread(counted, "id").groupBy("id", "scope").agg(ordered.alias("tokens"), sketch)
 
 
 def _slack(share: Fraction) -> Column:
@@ -116,14 +119,18 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
         rows = rows.withColumn("signature", F.xxhash64("signature", token))
     as_smaller = F.col("own_tier") & (F.col("skipped") <= _slack(2 * threshold / (1 + threshold)))
     complete = rows.where(F.col("skipped") + F.col("width") <= size)
-    return complete.select("signature", "id", "size", as_smaller.alias("as_smaller"))
+    return complete.select("signature", "id", "size", "sketch", as_smaller.alias("as_smaller"))
 
 
 def _meetings(smaller: DataFrame, larger: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sets of ``larger`` with those of ``smaller`` that share a signature and are close enough in size."""
-    others = smaller.select("signature", F.col("id").alias("other"), F.col("size").alias("other_size"))
+    """The sets of ``larger`` with those of ``smaller`` that share a signature and are close in size and sketch."""
+    others = smaller.selectExpr("signature", "id AS other", "size AS other_size", "sketch AS other_sketch")
+    spare = (1 - threshold) / (1 + threshold)
+    differing = F.expr("bigint(bit_count(sketch ^ other_sketch))")
     return (
-        lookup(larger.select("signature", "id", "size"), others, ["signature"])
+        larger.select("signature", "id", "size", "sketch")
+        .join(others.hint("merge"), "signature")
+        .where(differing * spare.denominator <= F.expr("bigint(size) + other_size") * spare.numerator)
         .where("other_size < size OR (other_size = size AND other < id)")
         .where(f"bigint(other_size) * {threshold.denominator} >= bigint(size) * {threshold.numerator}")
         .select("id", "other")
@@ -131,7 +138,9 @@ def _meetings(smaller: DataFrame, larger: DataFrame, threshold: Fraction) -> Dat
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    ones = sets.select("id", "scope", "tokens")
+    pairs = materialize(pairs)
+    involved = pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct().hint("merge")
+    ones = materialize(sets.select("id", "scope", "tokens").join(involved, "id", "left_semi")).hint("merge")
     both = lookup(lookup(pairs, ones, ["id"]), ones.toDF("other", "other_scope", "other_tokens"), ["other"])
     shared = F.size(F.array_intersect("tokens", "other_tokens")).cast("bigint")
     either = F.size("tokens") + F.size("other_tokens") - shared

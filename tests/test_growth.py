@@ -1,14 +1,17 @@
 """What the jobs broadcast, shuffle and hold in one task, which decides how they bear more data."""
 
+import random
 import re
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from jobtide import views
 from jobtide.catalog import jobs
+from jobtide.operators import set_similarity
 from jobtide.recommend import skill_match
-from tests.support import frame, rows_of, settings
+from tests.support import frame, rows_of, settings, table_of
 from tests.test_recommend import assert_close_to_brute_force
 
 
@@ -74,5 +77,14 @@ def test_the_lists_of_a_link_merge_into_its_distinct_skills(spark, monkeypatch,
     assert [(link, sorted(held)) for link, held in rows_of(views.skill_sets(skills))] == [("a", ["\t", "x", "y"])]
 
 
+def test_sets_that_share_a_signature_by_chance_are_not_compared(spark):
+    rng, threshold = random.Random(0), Fraction(4, 5)
+    drawn = [(number, 0, rng.sample(range(20), 10)) for number in range(400)]
+    signatures = set_similarity._signatures(table_of(spark, drawn, "id long, scope int, tokens array<int>"), threshold)
+    met = set(rows_of(set_similarity._meetings(signatures.where("as_smaller"), signatures, threshold)))
+    similar = {(a, b) for a, _, one in drawn for b, _, other in drawn[:a] if len({*one, *other}) <= 11}
+    assert similar and similar <= met and len(met) < 15 * len(similar)
+
+
 def test_duplicates_find_their_group_without_their_skills(moved):
     assert not holding(moved("duplicate_posting_groups"), "job_link", "tokens")
