@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import non_empty, words
-from jobtide.operators.joins import lookup
+from jobtide.operators.joins import lookup, portioned
+from jobtide.operators.ordered import with_total_before
 from jobtide.operators.ranking import top_per_group
 from jobtide.operators.spelling import likeliest_spellings
 from jobtide.resolution.groups import renamed, spelling_groups
 from jobtide.sources.datasets import read_table
-from jobtide.views import link_skills, posting_skill_parts
-from jobtide.workspace import materialize
+from jobtide.views import distinct_skills, link_skills, posting_skill_parts
+from jobtide.workspace import materialize, supersede
 
 # A skill can be a typing error only of one that is in this many times as many postings.
 TYPO_RATIO = 10
@@ -26,6 +27,12 @@ TYPO_RATIO = 10
 MIN_FIT = 0.7
 MIN_POSTINGS = 3
 
+# The lists of a commoner skill than this are counted by several tasks.
+LISTS_PER_TASK = 100_000
+
+# Contexts are far more than names, so there a name and the one that it may have meant go by these numbers.
+_PAIR = ["wording", "usual"]
+
 
 def _proposals(names: DataFrame) -> DataFrame:
     """Each ``name`` that may have ``meant`` a commoner one, and the ``change`` that it shares with others."""
@@ -43,25 +50,33 @@ def _proposals(names: DataFrame) -> DataFrame:
     return padded.unionByName(mistyped)
 
 
-def _hashed_lists(skills: DataFrame) -> DataFrame:
-    """The ``skills`` of each different list of a link. Lists are not joined, so no row outgrows its own text."""
-    items = F.array_remove(F.transform(F.split("job_skills", ","), lambda item: F.lower(F.trim(item))), "")
-    hashes = F.sort_array(F.array_distinct(F.transform(items, lambda item: F.xxhash64(item))))
+def _numbered_lists(skills: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The ``skills`` of each different ``list`` of a link. Lists are not joined, so no row outgrows its own text."""
+    hashes = F.sort_array(F.transform(distinct_skills("job_skills"), lambda item: F.xxhash64(item)))
     lists = skills.where(non_empty("job_link")).select("job_link", hashes.alias("skills")).distinct()
-    return lists.where(F.size("skills") > 1).select("skills")
+    lists = materialize(lists.select(F.monotonically_increasing_id().alias("list"), "skills"))
+    mentions = lists.where(F.size("skills") > 1).select("list", F.explode("skills").alias("hash"))
+    numbers = spellings.select(F.xxhash64("spelling").alias("hash"), "skill")
+    numbered = lookup(mentions, numbers, ["hash"], "left").groupBy("list")
+    return supersede(lists, numbered.agg(F.sort_array(F.collect_list("skill")).alias("skills")))
 
 
 def _contexts(lists: DataFrame, spellings: DataFrame) -> DataFrame:
-    """In how many lists each ``name`` stands ``beside`` each ``companion``.
+    """In how many lists each ``wording`` stands ``beside`` each ``companion``.
 
     A mention's companions divide a ``share`` of 1 between them, so that a long list says no more than a short one.
+    Lists travel whole to the task that counts a wording, so that each pair is added up before it is shuffled.
     """
-    names = spellings.select(F.xxhash64("spelling").alias("skill"), "name")
+    parts = F.ceil(F.col("weight") / LISTS_PER_TASK).alias("parts")
+    wordings = materialize(spellings.select("skill", "wording", parts))
+    mentions = lookup(lists.withColumn("skill", F.explode("skills")), wordings, ["skill"])
+    parted = mentions.select("wording", "skill", "skills", F.pmod(F.xxhash64("list"), "parts").alias("part"))
+    pairs = lists.agg(F.sum(F.pow(F.size("skills"), 2))).first()[0] or 0
     return (
-        lookup(lists.withColumn("skill", F.explode("skills")), names, ["skill"])
-        .select("name", "skill", (1 / (F.size("skills") - 1)).alias("share"), F.explode("skills").alias("companion"))
+        portioned(parted, int(pairs), "wording", "part")
+        .select("wording", "skill", (1 / (F.size("skills") - 1)).alias("share"), F.explode("skills").alias("companion"))
         .where("companion != skill")
-        .groupBy("name", "companion")
+        .groupBy("wording", "companion")
         .agg(F.count("*").alias("beside"), F.sum("share").alias("share"))
     )
 
@@ -73,17 +88,21 @@ def _confirmed(proposals: DataFrame, contexts: DataFrame, lists: DataFrame) -> D
     fits as far as its companions point to the usual wording as strongly as that wording's own companions do.
     """
     totals = lists.select(F.explode("skills").alias("companion")).groupBy("companion").agg(F.count("*").alias("total"))
-    usual = lookup(contexts, totals, ["companion"]).withColumnRenamed("name", "meant")
+    totals, meanings = materialize(totals), materialize(proposals.select("usual").distinct())
+    usual = lookup(contexts.withColumnRenamed("wording", "usual"), meanings, ["usual"], "left_semi")
     # A wording's own mention is left out of what it is measured against, as a variant's is.
     own_pull = F.sum(F.col("share") * F.try_divide(F.col("beside") - 1, F.col("total") - 1)) / F.sum("share")
-    expected = usual.groupBy("meant").agg(own_pull.alias("expected"))
-    observed = lookup(contexts.drop("beside"), lookup(proposals, expected, ["meant"]), ["name"])
-    pull = F.try_divide("beside", F.col("total") - 1)
+    expected = lookup(usual, totals, ["companion"]).groupBy("usual").agg(own_pull.alias("expected"))
+    observed = lookup(contexts.drop("beside"), materialize(proposals.select(*_PAIR).distinct()), ["wording"])
+    common = lookup(observed.join(usual.drop("share").hint("merge"), ["usual", "companion"]), totals, ["companion"])
+    pull = F.sum(F.col("share") * F.try_divide("beside", F.col("total") - 1))
+    shares = contexts.groupBy("wording").agg(F.sum("share").alias("share"))
     fitting = (
-        lookup(observed, usual.drop("share"), ["meant", "companion"], "left")
+        lookup(lookup(proposals, expected, ["usual"]), shares, ["wording"])
+        .join(common.groupBy(*_PAIR).agg(pull.alias("pull")), _PAIR, "left")
         .groupBy("change")
         .agg(
-            F.try_divide(F.sum(F.col("share") * pull), F.sum(F.col("share") * F.col("expected"))).alias("fit"),
+            F.try_divide(F.sum("pull"), F.sum(F.col("share") * F.col("expected"))).alias("fit"),
             F.round(F.sum("share")).alias("postings"),
         )
         .where((F.col("fit") >= MIN_FIT) & (F.col("postings") >= MIN_POSTINGS))
@@ -98,17 +117,22 @@ def skill_synonyms(skills: DataFrame) -> DataFrame:
     ``match_kind`` says what parts the two: nothing ('same'), their 'form', or a wording that 'context' vouched
     for. ``posting_count`` is the number of links with the skill, and ``group_mentions`` its sum over the group.
     """
-    lists = materialize(_hashed_lists(skills))
     name = F.array_join(F.sort_array(words("spelling")), " ")
-    spellings = materialize(
+    spellings = (
         link_skills(skills)
         .groupBy(F.col("skill").alias("spelling"))
         .agg(F.count("*").alias("weight"))
         .withColumn("name", F.coalesce(F.nullif(name, F.lit("")), "spelling"))
     )
-    proposals = materialize(_proposals(spellings.groupBy("name").agg(F.sum("weight").alias("weight"))))
-    involved = proposals.select(F.explode(F.array("name", "meant")).alias("name")).distinct().join(spellings, "name")
-    variants = _confirmed(proposals, materialize(_contexts(lists, involved)), lists)
+    numbered = with_total_before(spellings, ["spelling"], F.lit(1), "skill")
+    spellings = materialize(numbered.withColumn("skill", F.col("skill").cast("int")))
+    lists = _numbered_lists(skills, spellings)
+    names = materialize(spellings.groupBy("name").agg(F.sum("weight").alias("weight"), F.min("skill").alias("wording")))
+    numbers = names.drop("weight")
+    proposals = lookup(_proposals(names.drop("wording")), numbers, ["name"])
+    proposals = materialize(lookup(proposals, numbers.toDF("meant", "usual"), ["meant"]))
+    involved = proposals.select(F.explode(F.array(*_PAIR)).alias("wording")).distinct().join(numbers, "wording")
+    variants = _confirmed(proposals, materialize(_contexts(lists, involved.join(spellings, "name"))), lists)
     return spelling_groups(spellings, variants, "context").toDF(
         "skill", "resolved_skill", "match_kind", "posting_count", "group_mentions"
     )

@@ -86,5 +86,10 @@ def test_sets_that_share_a_signature_by_chance_are_not_compared(spark):
     assert similar and similar <= met and len(met) < 15 * len(similar)
 
 
+def test_contexts_are_shuffled_as_numbers(moved):
+    contexts = holding(moved("skill_synonym_groups"), "companion")
+    assert contexts and not set().union(*contexts) & {"name", "meant", "change"}
+
+
 def test_duplicates_find_their_group_without_their_skills(moved):
     assert not holding(moved("duplicate_posting_groups"), "job_link", "tokens")
