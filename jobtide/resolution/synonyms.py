@@ -140,11 +140,16 @@ def skill_synonyms(skills: DataFrame) -> DataFrame:
 
 def resolved_top_skills(postings: DataFrame, skills: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` skills that most postings of each level ask for, a posting counting once for all synonyms."""
-    asked = posting_skill_parts(postings, skills, "job_level").dropna().withColumn("skill", F.explode("skills"))
+    synonyms = materialize(skill_synonyms(skills))
+    mentions = synonyms.agg(F.sum("posting_count")).first()[0] or 0
+    # With each posting's skills in one task, its synonyms are merged without shuffling the link with each of them.
+    parts = portioned(posting_skill_parts(postings, skills, "job_level").dropna(), mentions, "job_link")
+    asked = parts.select("job_link", "job_level", F.explode("skills").alias("skill"))
     counts = (
-        renamed(asked.drop("skills"), "skill", skill_synonyms(skills).select("skill", "resolved_skill"))
+        renamed(asked, "skill", synonyms.select("skill", "resolved_skill"))
+        .distinct()
         .groupBy("job_level", "skill")
-        .agg(F.count_distinct("job_link").alias("posting_count"))
+        .agg(F.count("*").alias("posting_count"))
     )
     return top_per_group(counts, ["job_level"], [F.desc("posting_count"), "skill"], k, "skill_rank")
 

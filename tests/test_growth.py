@@ -86,6 +86,12 @@ def test_sets_that_share_a_signature_by_chance_are_not_compared(spark):
     assert similar and similar <= met and len(met) < 15 * len(similar)
 
 
+def test_synonyms_are_counted_without_shuffling_a_link_with_each_skill(moved):
+    shuffles = moved("resolved_top_skills")
+    assert len(holding(shuffles, "job_link", "skill")) <= 2
+    assert not holding(shuffles, "name", "companion")
+
+
 def test_contexts_are_shuffled_as_numbers(moved):
     contexts = holding(moved("skill_synonym_groups"), "companion")
     assert contexts and not set().union(*contexts) & {"name", "meant", "change"}
