@@ -5,18 +5,21 @@ are linked to its skills by competitive linking (Melamed, 2000), the surest evid
 abbreviations, then how often the two stand in the same postings. Each step takes what it links out of the running,
 so a skill that is in every list does not attract every unknown term. The links add up to a glossary, which also
 translates the tags of postings that have no list.
+
+Postings go by number, which is much lighter to shuffle with every tag than a link. Such tables look small in their
+files however many rows they have, so Spark is told to merge them and not to broadcast them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.functions.text import folded
+from jobtide.functions.text import folded, non_empty
 from jobtide.operators.cooccurrence import co_occurrences
 from jobtide.operators.joins import lookup
 from jobtide.operators.ranking import top_per_group
 from jobtide.sources.datasets import read_table
-from jobtide.views import link_skills
-from jobtide.workspace import materialize, release
+from jobtide.views import numbered_skill_parts, skill_mentions, skill_parts
+from jobtide.workspace import materialize, release, supersede
 
 # An in-house term must stand beside its skill in this many postings, and in more than half of its own.
 MIN_POSTINGS = 2
@@ -30,7 +33,7 @@ def tag_glossary(tags: DataFrame, skills: DataFrame) -> DataFrame:
 
     ``match_kind`` is 'same', 'initials', 'contraction' or 'context'. Tags that nothing explains have no row.
     """
-    return _glossary(_links(_link_tags(tags), link_skills(skills)))
+    return _glossary(_links(_tag_parts(tags), skills))
 
 
 def resolved_skill_tags(tags: DataFrame, skills: DataFrame) -> DataFrame:
@@ -38,19 +41,22 @@ def resolved_skill_tags(tags: DataFrame, skills: DataFrame) -> DataFrame:
 
     The ``evidence`` is the posting's own 'list', or else the 'glossary', or else that other lists use this 'wording'.
     """
-    tagged, listed = _link_tags(tags), link_skills(skills)
-    links = _links(tagged, listed)
-    usual = _glossary(links).where(F.col("share") >= MIN_SHARE).selectExpr("tag", "skill AS glossary")
-    wordings = listed.selectExpr("skill AS tag", "skill AS wording").distinct()
-    own = tagged.join(links.selectExpr("job_link", "tag", "skill AS list"), ["job_link", "tag"], "left")
+    tagged = _tag_parts(tags)
+    links = _links(tagged, skills)
+    usual = materialize(_glossary(links).where(F.col("share") >= MIN_SHARE).selectExpr("tag", "skill AS glossary"))
+    mentions = skill_mentions(skills.where(non_empty("job_link")))
+    wordings = materialize(mentions.select("skill").distinct()).selectExpr("skill AS tag", "skill AS wording")
+    listed = links.selectExpr("posting", "tag", "skill AS list").hint("merge")
+    own = tagged.select("job_link", "posting", F.explode("tags").alias("tag")).join(listed, ["posting", "tag"], "left")
     sources = ("list", "glossary", "wording")
     evidence = F.coalesce(*[F.when(F.isnotnull(source), source) for source in sources])
     known = lookup(lookup(own, usual, ["tag"], "left"), wordings, ["tag"], "left")
     return known.select("job_link", "tag", F.coalesce(*sources).alias("skill"), evidence.alias("evidence"))
 
 
-def _link_tags(tags: DataFrame) -> DataFrame:
-    return link_skills(tags.selectExpr("job_link", "skill_tags AS job_skills")).withColumnRenamed("skill", "tag")
+def _tag_parts(tags: DataFrame) -> DataFrame:
+    parts = numbered_skill_parts(tags.selectExpr("job_link", "skill_tags AS job_skills"))
+    return materialize(parts.withColumnRenamed("skills", "tags"))
 
 
 def _glossary(links: DataFrame) -> DataFrame:
@@ -61,22 +67,26 @@ def _glossary(links: DataFrame) -> DataFrame:
     return lookup(meanings, uses, ["tag"]).withColumn("share", F.col("posting_count") / F.col("uses")).drop("uses")
 
 
-def _links(tagged: DataFrame, listed: DataFrame) -> DataFrame:
-    """The ``skill`` of a link's own list that a ``tag`` stands for, at most one, and their ``match_kind``."""
-    tags = materialize(lookup(tagged, listed.select("job_link").distinct(), ["job_link"]))
-    skills = materialize(lookup(listed, tags.select("job_link").distinct(), ["job_link"]))
-    links = materialize(_equal(tags, skills))
+def _links(tagged: DataFrame, lists: DataFrame) -> DataFrame:
+    """The ``skill`` of a ``posting``'s own list that a ``tag`` stands for, at most one, and their ``match_kind``."""
+    numbers = tagged.where("opens").select("job_link", "posting").hint("merge")
+    listed = materialize(lookup(skill_parts(lists), numbers, ["job_link"]).drop("job_link"))
+    with_list = tagged.join(listed.where("opens").hint("merge"), "posting", "left_semi")
+    tags = materialize(with_list.select("posting", F.explode("tags").alias("tag")))
+    skills = supersede(listed, listed.select("posting", F.explode("skills").alias("skill")))
+    links = latest = materialize(_equal(tags, skills))
     for step in (_abbreviated, _associated):
-        open_tags = tags.join(links, ["job_link", "tag"], "left_anti")
-        open_skills = skills.join(links, ["job_link", "skill"], "left_anti")
-        earlier, links = links, materialize(links.unionByName(step(open_tags, open_skills)))
-        release(earlier)
+        tags = supersede(tags, tags.join(latest.hint("merge"), ["posting", "tag"], "left_anti"))
+        skills = supersede(skills, skills.join(latest.hint("merge"), ["posting", "skill"], "left_anti"))
+        latest = materialize(step(tags, skills))
+        links = links.unionByName(latest)
     release(tags, skills)
     return links
 
 
 def _equal(tags: DataFrame, skills: DataFrame) -> DataFrame:
-    return tags.withColumns({"skill": F.col("tag"), "match_kind": F.lit("same")}).join(skills, ["job_link", "skill"])
+    same = tags.join(skills.withColumnRenamed("skill", "tag").hint("merge"), ["posting", "tag"])
+    return same.withColumns({"skill": F.col("tag"), "match_kind": F.lit("same")})
 
 
 def _initials(name: str) -> Column:
@@ -91,7 +101,7 @@ def _skeleton(name: str) -> Column:
 def _abbreviated(tags: DataFrame, skills: DataFrame) -> DataFrame:
     """Tags that abbreviate exactly one skill of their posting. A contraction ends in a full stop."""
     forms = F.stack(F.lit(2), F.lit("initials"), _initials("skill"), F.lit("contraction"), _skeleton("skill"))
-    key = ["job_link", "match_kind", "form"]
+    key = ["posting", "match_kind", "form"]
     offered = skills.select("*", forms.alias("match_kind", "form")).groupBy(key)
     only = offered.agg(F.min("skill").alias("skill"), F.count("*").alias("fitting")).where("fitting = 1 AND form != ''")
     contracted = F.col("tag").endswith(".")
@@ -99,26 +109,26 @@ def _abbreviated(tags: DataFrame, skills: DataFrame) -> DataFrame:
         "match_kind": F.when(contracted, "contraction").otherwise("initials"),
         "form": F.when(contracted, _skeleton("tag")).otherwise(folded("tag")),
     }
-    return tags.withColumns(typed).join(only, key).drop("form", "fitting")
+    return tags.withColumns(typed).join(only.hint("merge"), key).drop("form", "fitting")
 
 
 def _associated(tags: DataFrame, skills: DataFrame) -> DataFrame:
     """Tags and skills that keep standing together, each the other's closest within the posting."""
 
     def items(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("job_link", F.struct(F.lit(name).alias("side"), F.col(name).alias("name")).alias("item"))
+        return rows.select("posting", F.struct(F.lit(name).alias("side"), F.col(name).alias("name")).alias("item"))
 
     members = materialize(items(skills, "skill").union(items(tags, "tag")))
-    candidates = (
-        co_occurrences(members, "job_link", "item", MIN_POSTINGS)
+    candidates = materialize(
+        co_occurrences(members, "posting", "item", MIN_POSTINGS)
         .where("item_a.side = 'skill' AND item_b.side = 'tag' AND 2 * pair_count > count_b")
         .selectExpr("item_a.name AS skill", "item_b.name AS tag", "pair_count", "count_a AS skill_count")
     )
-    present = lookup(tags, candidates, ["tag"]).join(skills, ["job_link", "skill"], "left_semi")
+    present = lookup(tags, candidates, ["tag"]).join(skills.hint("merge"), ["posting", "skill"], "left_semi")
     closeness = [F.desc("pair_count"), "skill_count", "skill", "tag"]
-    wished = top_per_group(present, ["job_link", "tag"], closeness, 1)
-    granted = top_per_group(wished, ["job_link", "skill"], closeness, 1)
-    return granted.select("job_link", "tag", "skill", F.lit("context").alias("match_kind"))
+    wished = top_per_group(present, ["posting", "tag"], closeness, 1)
+    granted = top_per_group(wished, ["posting", "skill"], closeness, 1)
+    return granted.select("posting", "tag", "skill", F.lit("context").alias("match_kind"))
 
 
 def run_tag_glossary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,6 +92,10 @@ def test_synonyms_are_counted_without_shuffling_a_link_with_each_skill(moved):
     assert not holding(shuffles, "name", "companion")
 
 
+def test_tags_are_resolved_without_shuffling_a_link_with_each_skill(moved):
+    assert not holding(moved("resolved_skill_tags"), "job_link", "skill")
+
+
 def test_contexts_are_shuffled_as_numbers(moved):
     contexts = holding(moved("skill_synonym_groups"), "companion")
     assert contexts and not set().union(*contexts) & {"name", "meant", "change"}
