@@ -1,10 +1,12 @@
 """Segments of the job market: groups of postings that ask for similar skills."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobtide.operators.clustering import cluster_sets
 from jobtide.sources.datasets import read_table
-from jobtide.views import link_skills
+from jobtide.views import numbered_skill_parts
+from jobtide.workspace import materialize
 
 
 def posting_segments(skills: DataFrame, segments: int = 20, seed: int = 42) -> DataFrame:
@@ -12,8 +14,10 @@ def posting_segments(skills: DataFrame, segments: int = 20, seed: int = 42) -> D
 
     A long list weighs no more than a short one, and links with equal skills share a segment.
     """
-    clusters = cluster_sets(link_skills(skills), "job_link", "skill", segments, seed=seed)
-    return clusters.toDF("job_link", "skill_count", "segment")
+    parts = materialize(numbered_skill_parts(skills))
+    members = parts.select("posting", F.explode("skills").alias("skill"))
+    clusters = cluster_sets(members, "posting", "skill", segments, seed=seed).toDF("posting", "skill_count", "segment")
+    return parts.where("opens").join(clusters.hint("merge"), "posting").select("job_link", "skill_count", "segment")
 
 
 def run_posting_segments(spark: SparkSession, data_dir: str) -> DataFrame:

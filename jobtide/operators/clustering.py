@@ -4,18 +4,25 @@ Spark ML starts k-means from single rows, which for short sets share too little
 depends on the order of the rows. This one starts from a random division of all sets and adds up whole numbers, so
 that the same sets give the same clusters however they are ordered, partitioned or recomputed.
 
-Every token is a coordinate of its own. The centres are a table with a row per token, and no set is ever gathered.
+Every token is a coordinate of its own. The centres are a table with a row per token. Sets are shuffled as arrays of
+token numbers, a large set in several pieces, and are taken apart only inside the task that adds them up.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.operators.joins import lookup
+from jobtide.operators.joins import lookup, portioned
 from jobtide.workspace import materialize, release, supersede
 
 # Coordinates are counted in steps of one in this many.
 _RESOLUTION = 2**22
 
+# A row holds about this many tokens of a set at most.
+PIECE_TOKENS = 1_000
+
+# Centres with up to this many coordinates, 64 MB of data, are sent to the sets. Beyond that both are shuffled.
+BROADCAST_COORDINATES = 8_000_000
+
 
 def cluster_sets(
     members: DataFrame, owner: str, token: str, k: int, min_gain: float = 0.02, seed: int = 42
@@ -28,20 +35,37 @@ def cluster_sets(
     lot = F.pmod(F.xxhash64(F.lit(seed), F.bit_xor(F.xxhash64("token"))), k).cast("int")
     sets = members.groupBy(owner).agg(F.count("*").cast("int").alias("size"), lot.alias("cluster"))
     sets = materialize(sets.withColumn("point", F.monotonically_increasing_id()))
-    weight = F.round(_RESOLUTION / F.sqrt("size")).cast("bigint")
-    entries = supersede(members, lookup(members, sets, [owner]).select("point", "token", weight.alias("weight")))
-    totals = entries.groupBy("token").agg(F.sum("weight").alias("total"))
-    whole = totals.agg(F.sum(F.pow("total", 2).cast("decimal(38,0)"))).first()[0] or 0
+    pieces, points = _pieces(members, sets, owner), sets.count()
+    release(members)
+    totals = _entries(pieces).groupBy("token").agg(F.sum("weight").alias("total"))
+    tokens, whole = totals.agg(F.count("*"), F.zeroifnull(F.sum(F.pow("total", 2).cast("decimal(38,0)")))).first()
     assigned, before, spread = sets.select("point", "cluster"), -1.0, 0.0
     while spread > (1 + min_gain) * before and (sizes := dict(assigned.groupBy("cluster").count().collect())):
-        centres = materialize(_centres(lookup(entries, assigned, ["point"]), sizes))
+        centres = materialize(_centres(_entries(pieces.join(assigned.hint("merge"), "point")), sizes))
         squares = centres.agg(*[F.expr(f"sum(at_{cluster} * at_{cluster})") for cluster in sizes]).first()
         between = sum(size * square for size, square in zip(sizes.values(), squares)) - int(whole) / sum(sizes.values())
         before, spread = spread, max(between, 0.0)
-        assigned = supersede(assigned, _nearest(lookup(entries, centres, ["token"]), dict(zip(sizes, squares))))
+        # A point has a sum for each cluster, and four of those take the room of a usual group.
+        entries = _entries(portioned(pieces, points * len(sizes) // 4, "point"))
+        sent = F.broadcast(centres) if tokens * len(sizes) <= BROADCAST_COORDINATES else centres
+        assigned = supersede(assigned, _nearest(lookup(entries, sent, ["token"]), dict(zip(sizes, squares))))
         release(centres)
-    release(entries)
-    return sets.drop("cluster").join(assigned, "point").drop("point")
+    release(pieces)
+    return sets.drop("cluster").join(assigned.hint("merge"), "point").drop("point")
+
+
+def _pieces(members: DataFrame, sets: DataFrame, owner: str) -> DataFrame:
+    """The numbers of each ``point``'s ``tokens``, in one or more rows, and the ``weight`` that they all have."""
+    vocabulary = materialize(members.select("token").distinct().withColumn("_number", F.monotonically_increasing_id()))
+    numbered = lookup(members, vocabulary, ["token"]).join(sets.hint("merge"), owner)
+    piece = F.pmod(F.xxhash64("_number"), F.ceil(F.col("size") / PIECE_TOKENS))
+    gathered = numbered.groupBy("point", "size", piece).agg(F.collect_list("_number").alias("tokens"))
+    weight = F.round(_RESOLUTION / F.sqrt("size")).cast("bigint")
+    return supersede(vocabulary, gathered.select("point", weight.alias("weight"), "tokens"))
+
+
+def _entries(pieces: DataFrame) -> DataFrame:
+    return pieces.withColumn("token", F.explode("tokens")).drop("tokens")
 
 
 def _centres(entries: DataFrame, sizes: dict[int, int]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from jobtide import views
 from jobtide.catalog import jobs
-from jobtide.operators import set_similarity
+from jobtide.operators import clustering, set_similarity
 from jobtide.recommend import skill_match
 from tests.support import frame, rows_of, settings, table_of
 from tests.test_recommend import assert_close_to_brute_force
@@ -96,6 +96,19 @@ def test_tags_are_resolved_without_shuffling_a_link_with_each_skill(moved):
     assert not holding(moved("resolved_skill_tags"), "job_link", "skill")
 
 
+def test_clustering_shuffles_whole_sets_in_its_passes(moved):
+    assert not holding(moved("posting_segments"), "point", "token")
+
+
+def test_cutting_sets_into_pieces_changes_no_cluster(spark, monkeypatch):
+    rows = [(owner, f"{owner % 2}-{token}") for owner in range(12) for token in range(owner % 5, 8)]
+    members = table_of(spark, rows, "owner int, word string")
+    whole = rows_of(clustering.cluster_sets(members, "owner", "word", 2))
+    monkeypatch.setattr(clustering, "PIECE_TOKENS", 2)
+    monkeypatch.setattr(clustering, "BROADCAST_COORDINATES", 0)
+    assert rows_of(clustering.cluster_sets(members, "owner", "word", 2)) == whole
+
+
 def test_contexts_are_shuffled_as_numbers(moved):
     contexts = holding(moved("skill_synonym_groups"), "companion")
     assert contexts and not set().union(*contexts) & {"name", "meant", "change"}
