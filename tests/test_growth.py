@@ -109,6 +109,10 @@ def test_cutting_sets_into_pieces_changes_no_cluster(spark, monkeypatch):
     assert rows_of(clustering.cluster_sets(members, "owner", "word", 2)) == whole
 
 
+def test_the_glossary_is_learned_without_shuffling_a_link_with_each_tag(moved):
+    assert not holding(moved("tag_glossary"), "job_link", "tag")
+
+
 def test_contexts_are_shuffled_as_numbers(moved):
     contexts = holding(moved("skill_synonym_groups"), "companion")
     assert contexts and not set().union(*contexts) & {"name", "meant", "change"}
