@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.models import FEEDBACK_CUTOFF
-from jobtide.operators.joins import lookup
+from jobtide.operators.joins import lookup, portioned
 from jobtide.sources.datasets import read_table
 from jobtide.views import current_postings, link_skills, standing_reactions, votes
 from jobtide.workspace import materialize
@@ -40,7 +40,9 @@ def _evidence(entries: DataFrame, like_rate: float) -> DataFrame:
 
     An example's own vote is taken out of its tallies. Otherwise the model would learn to read the answer.
     """
-    tallies = entries.dropna().groupBy("tally").agg(F.count("*").alias("votes"), F.sum("label").alias("likes"))
+    count = entries.count()
+    known = portioned(entries.dropna(), count, "example")
+    tallies = known.groupBy("tally").agg(F.count("*").alias("votes"), F.sum("label").alias("likes"))
     others = F.coalesce("votes", F.lit(0)) - F.col("label").isNotNull().cast("int")
     likes = F.coalesce("likes", F.lit(0)) - F.coalesce("label", F.lit(0))
     measures = [(likes - like_rate * others) / (others + PRIOR_VOTES), F.log1p(others)]
@@ -49,7 +51,7 @@ def _evidence(entries: DataFrame, like_rate: float) -> DataFrame:
         for number in range(_SKILL_ANGLE + 1)
         for measure in measures
     ]
-    tallied = lookup(entries, tallies, ["tally"], "left")
+    tallied = portioned(lookup(entries, tallies.hint("merge"), ["tally"], "left"), count, "example")
     return tallied.groupBy("example", "label").agg(F.array(*evidence).alias("evidence"))
 
 
@@ -60,10 +62,11 @@ def like_probabilities(
     earlier = standing_reactions(feedback.where(F.col("event_time") < cutoff))
     later = votes(feedback).where(F.col("event_time") >= cutoff).select("event_id", "user_id", "job_link").distinct()
     pairs = earlier.withColumn("label", F.col("liked").cast("int")).unionByName(later, allowMissingColumns=True)
-    links = materialize(votes(feedback).select("job_link").distinct())
+    links = materialize(votes(feedback).select(F.xxhash64("job_link").alias("link_hash")).distinct())
 
     def voted_on(table: DataFrame) -> DataFrame:
-        return lookup(table, links, ["job_link"], "left_semi")
+        """Hashes are far smaller to broadcast than links. Later joins ignore any other link that they let pass."""
+        return table.join(links, F.xxhash64("job_link") == F.col("link_hash"), "left_semi")
 
     traits = current_postings(voted_on(postings), "search_position", "job_level")
     examples = materialize(
@@ -74,7 +77,7 @@ def like_probabilities(
     like_rate = (liked + 1) / (known + 2)
     if liked in (0, known):
         return scored.select(*later.columns, F.lit(like_rate).alias("like_probability"))
-    entries = _entries(examples, materialize(link_skills(voted_on(skills))))
+    entries = materialize(_entries(examples, link_skills(materialize(voted_on(skills))).hint("merge")))
     features = materialize(_evidence(entries, like_rate)).withColumn("features", array_to_vector(F.col("evidence")))
     model = LogisticRegression(regParam=10 / known, maxIter=15).fit(features.dropna(subset="label"))
     probability = F.round(vector_to_array(F.col("probability"))[1], 6)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrameWriter
 
 from jobtide import views
 from jobtide.catalog import jobs
-from jobtide.operators import clustering, set_similarity
+from jobtide.models import likes
+from jobtide.operators import clustering, joins, set_similarity
 from jobtide.recommend import skill_match
 from tests.support import frame, rows_of, settings, table_of
 from tests.test_recommend import assert_close_to_brute_force
@@ -120,3 +121,12 @@ def test_contexts_are_shuffled_as_numbers(moved):
 
 def test_duplicates_find_their_group_without_their_skills(moved):
     assert not holding(moved("duplicate_posting_groups"), "job_link", "tokens")
+
+
+def test_more_votes_make_more_tasks_to_weigh_them(spark, monkeypatch):
+    entries = spark.range(400).selectExpr("id div 4 AS example", "int(id div 4 % 2) AS label", "id % 4 AS angle")
+    entries = entries.selectExpr("*", "xxhash64(angle, example % 7) AS tally")
+    expected = rows_of(likes._evidence(entries, 0.5))
+    monkeypatch.setattr(joins, "GROUPS_PER_TASK", 40)
+    evidence = likes._evidence(entries, 0.5)
+    assert evidence.rdd.getNumPartitions() == 10 and rows_of(evidence) == expected
