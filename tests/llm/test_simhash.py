@@ -6,12 +6,12 @@ import numpy as np
 import pytest
 import xxhash
 
-from jobtide.llm import jobs
+from jobtide.llm import jobs, simhash
 from jobtide.llm.corpus import read_corpus
 from jobtide.llm.hamming_trie import Trie, spanning_links
 from jobtide.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_classes
 from tests.llm.corpora import document_rows, no_documents, odd_documents, odd_rows, prose
-from tests.support import assert_same_rows, table_of
+from tests.support import assert_same_rows, executed_plan, rows_of, settings, table_of
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -102,3 +102,13 @@ def test_rows_that_differ_only_in_other_columns_leave_the_same_one_in_any_order(
 
 def test_no_documents_give_no_rows(spark):
     assert drop_near_duplicates(no_documents(spark)).collect() == []
+
+
+def test_texts_are_shuffled_only_if_the_duplicates_are_too_many_to_broadcast(spark, monkeypatch):
+    texts = ["red fox runs far", "blue owl sits still", "green frog jumps high"]
+    docs = table_of(spark, [(number, texts[number % 3]) for number in [0, *range(9)]], "doc_id bigint, text string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        kept = drop_near_duplicates(docs)
+        assert "SortMergeJoin" not in executed_plan(kept)
+        monkeypatch.setattr(simhash, "BROADCAST_KEYS", 0)
+        assert rows_of(kept) == rows_of(drop_near_duplicates(docs)) == list(enumerate(texts))
