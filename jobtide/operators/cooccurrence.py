@@ -4,7 +4,9 @@ Pairing up a basket costs the square of its size, so it is done only for baskets
 among items frequent enough to matter. Larger baskets are mostly probed for pairs found elsewhere.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.operators.joins import lookup, spread
@@ -39,26 +41,32 @@ def pairs_between(rows: DataFrame, left: str, right: str, *keep: str) -> DataFra
 
 
 def co_occurrences(
-    members: DataFrame, basket: str, item: str, min_count: int, tile_size: int = TILE_SIZE
+    members: DataFrame,
+    basket: str,
+    item: str,
+    min_count: int,
+    tile_size: int = TILE_SIZE,
+    across: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """The pairs of items that share at least ``min_count`` baskets.
 
     ``members`` has one row per basket and item and is read several times, so it should be materialized.
     Returns ``item_a`` < ``item_b``, their ``pair_count``, and the baskets of each, ``count_a`` and ``count_b``.
+    A condition ``across`` divides the items into two sides, and asks only for pairs with an item of each.
     """
     members = members.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
-    items = materialize(
-        members.groupBy("item")
-        .count()
-        .where(F.col("count") >= min_count)
-        .withColumn("id", F.monotonically_increasing_id())
-    )
+    items = members.groupBy("item").count().where(F.col("count") >= min_count)
+    items, wanted = items.withColumn("id", F.monotonically_increasing_id()), F.lit(True)
+    if across:
+        items = items.withColumn("id", F.when(across(F.col("item")), -1 - F.col("id")).otherwise(F.col("id")))
+        wanted = (F.col("a") < 0) & (F.col("b") >= 0)
+    items = materialize(items)
     numbered = lookup(members, items, ["item"]).select("basket", "id")
     large = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > tile_size)
     if large.isEmpty():
-        counts = _counted(ordered_pairs(_gathered(numbered, "basket"), "ids"))
+        counts = _counted(ordered_pairs(_gathered(numbered, "basket"), "ids").where(wanted))
     else:
-        counts = _counts_with_large_baskets(numbered, materialize(large), min_count, tile_size)
+        counts = _counts_with_large_baskets(numbered, materialize(large), wanted, min_count, tile_size)
 
     def described(side: str) -> DataFrame:
         return items.select(F.col("id").alias(side), F.struct("item", "count").alias(f"about_{side}"))
@@ -83,8 +91,10 @@ def _counted(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.count("*").alias("pair_count"))
 
 
-def _counts_with_large_baskets(members: DataFrame, large: DataFrame, min_count: int, tile_size: int) -> DataFrame:
-    """Pair counts, exact for every pair that reaches ``min_count``.
+def _counts_with_large_baskets(
+    members: DataFrame, large: DataFrame, wanted: Column, min_count: int, tile_size: int
+) -> DataFrame:
+    """Pair counts, exact for every ``wanted`` pair that reaches ``min_count``.
 
     Each item is held back from its ``min_count - 1`` largest baskets. A pair with ``min_count`` common
     baskets is still found in the smallest of them, and the baskets held back are then probed to complete its
@@ -94,7 +104,7 @@ def _counts_with_large_baskets(members: DataFrame, large: DataFrame, min_count:
     held = materialize(top_per_group(in_large, ["id"], [F.desc("size"), "basket"], min_count - 1))
     rest = in_large.join(held, ["basket", "id"], "left_anti")
     small = _gathered(lookup(members, large, ["basket"], "left_anti"), "basket")
-    found = materialize(_counted(ordered_pairs(small, "ids").union(_tiled_pairs(rest, tile_size))))
+    found = materialize(_counted(ordered_pairs(small, "ids").union(_tiled_pairs(rest, tile_size)).where(wanted)))
 
     def probe(held_side: str, other_side: str, others: DataFrame) -> DataFrame:
         asked = lookup(found, held.select(F.col("id").alias(held_side), "basket"), [held_side])

@@ -6,6 +6,9 @@ abbreviations, then how often the two stand in the same postings. Each step take
 so a skill that is in every list does not attract every unknown term. The links add up to a glossary, which also
 translates the tags of postings that have no list.
 
+The first two steps look no further than the posting, so they are taken within its row, and only what they leave
+open is shuffled again. Postings too large for that take the same steps by joins.
+
 Postings go by number, which is much lighter to shuffle with every tag than a link. Such tables look small in their
 files however many rows they have, so Spark is told to merge them and not to broadcast them.
 """
@@ -15,10 +18,10 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.text import folded, non_empty
 from jobtide.operators.cooccurrence import co_occurrences
-from jobtide.operators.joins import lookup
+from jobtide.operators.joins import lookup, spread
 from jobtide.operators.ranking import top_per_group
 from jobtide.sources.datasets import read_table
-from jobtide.views import numbered_skill_parts, skill_mentions, skill_parts
+from jobtide.views import skill_mentions, tagged_skill_parts
 from jobtide.workspace import materialize, release, supersede
 
 # An in-house term must stand beside its skill in this many postings, and in more than half of its own.
@@ -27,13 +30,16 @@ MIN_POSTINGS = 2
 # Without a list to go by, a tag is translated only if one meaning has this share of its links.
 MIN_SHARE = 0.8
 
+# Within a row every tag is compared with every skill, so a posting with more of the two is linked by joins.
+ROW_ITEMS = 1000
+
 
 def tag_glossary(tags: DataFrame, skills: DataFrame) -> DataFrame:
     """Each ``tag`` with every ``skill`` that it stands for, in how many postings, and that ``share`` of its uses.
 
     ``match_kind`` is 'same', 'initials', 'contraction' or 'context'. Tags that nothing explains have no row.
     """
-    return _glossary(_links(_tag_parts(tags), skills))
+    return _glossary(_links(materialize(_postings(tags, skills).drop("job_link"))))
 
 
 def resolved_skill_tags(tags: DataFrame, skills: DataFrame) -> DataFrame:
@@ -41,22 +47,31 @@ def resolved_skill_tags(tags: DataFrame, skills: DataFrame) -> DataFrame:
 
     The ``evidence`` is the posting's own 'list', or else the 'glossary', or else that other lists use this 'wording'.
     """
-    tagged = _tag_parts(tags)
-    links = _links(tagged, skills)
+    postings = materialize(_postings(tags, skills))
+    links = _links(postings)
     usual = materialize(_glossary(links).where(F.col("share") >= MIN_SHARE).selectExpr("tag", "skill AS glossary"))
     mentions = skill_mentions(skills.where(non_empty("job_link")))
     wordings = materialize(mentions.select("skill").distinct()).selectExpr("skill AS tag", "skill AS wording")
     listed = links.selectExpr("posting", "tag", "skill AS list").hint("merge")
-    own = tagged.select("job_link", "posting", F.explode("tags").alias("tag")).join(listed, ["posting", "tag"], "left")
+    tagged = postings.select("job_link", "posting", F.explode(F.concat("links.tag", "tags")).alias("tag"))
+    own = tagged.join(listed, ["posting", "tag"], "left")
     sources = ("list", "glossary", "wording")
     evidence = F.coalesce(*[F.when(F.isnotnull(source), source) for source in sources])
     known = lookup(lookup(own, usual, ["tag"], "left"), wordings, ["tag"], "left")
     return known.select("job_link", "tag", F.coalesce(*sources).alias("skill"), evidence.alias("evidence"))
 
 
-def _tag_parts(tags: DataFrame) -> DataFrame:
-    parts = numbered_skill_parts(tags.selectExpr("job_link", "skill_tags AS job_skills"))
-    return materialize(parts.withColumnRenamed("skills", "tags"))
+def _postings(tags: DataFrame, skills: DataFrame) -> DataFrame:
+    """Each ``posting``, numbered once it is materialized, with its ``links`` and the ``tags`` and ``skills`` left open.
+
+    Only those that fit ``in_row`` have links yet. The others may come in several rows.
+    """
+    in_row = F.col("whole") & (F.size("tags") + F.size("skills") <= ROW_ITEMS)
+    parts = tagged_skill_parts(tags, skills).withColumns({"in_row": in_row, "has_list": F.size("skills") > 0})
+    linked = _abbreviated_in_row(_equal_in_row(parts.withColumn("links", F.array())))
+    number = F.when(F.col("whole"), F.monotonically_increasing_id())
+    linked = linked.withColumn("posting", number.otherwise(F.xxhash64("job_link").bitwiseOR(-(2**63))))
+    return linked.select("job_link", "posting", "in_row", "has_list", "links", "tags", "skills")
 
 
 def _glossary(links: DataFrame) -> DataFrame:
@@ -67,21 +82,36 @@ def _glossary(links: DataFrame) -> DataFrame:
     return lookup(meanings, uses, ["tag"]).withColumn("share", F.col("posting_count") / F.col("uses")).drop("uses")
 
 
-def _links(tagged: DataFrame, lists: DataFrame) -> DataFrame:
+def _links(postings: DataFrame) -> DataFrame:
     """The ``skill`` of a ``posting``'s own list that a ``tag`` stands for, at most one, and their ``match_kind``."""
-    numbers = tagged.where("opens").select("job_link", "posting").hint("merge")
-    listed = materialize(lookup(skill_parts(lists), numbers, ["job_link"]).drop("job_link"))
-    with_list = tagged.join(listed.where("opens").hint("merge"), "posting", "left_semi")
-    tags = materialize(with_list.select("posting", F.explode("tags").alias("tag")))
-    skills = supersede(listed, listed.select("posting", F.explode("skills").alias("skill")))
-    links = latest = materialize(_equal(tags, skills))
-    for step in (_abbreviated, _associated):
+    small, large = postings.where("in_row AND has_list"), postings.where("NOT in_row")
+    sides = large.groupBy("posting").agg((F.bool_or("has_list") & F.bool_or(F.size("tags") > 0)).alias("has_both"))
+    large = lookup(large, sides.where("has_both"), ["posting"], "left_semi")
+    tags, skills = materialize(_open(large, "tag")), materialize(_open(large, "skill"))
+    links = small.select("posting", F.inline("links"))
+    for step in (_equal, _abbreviated):
+        latest = materialize(step(tags, skills))
         tags = supersede(tags, tags.join(latest.hint("merge"), ["posting", "tag"], "left_anti"))
         skills = supersede(skills, skills.join(latest.hint("merge"), ["posting", "skill"], "left_anti"))
-        latest = materialize(step(tags, skills))
         links = links.unionByName(latest)
+    associated = materialize(_associated(_open(small, "tag").union(tags), _open(small, "skill").union(skills)))
     release(tags, skills)
-    return links
+    return links.unionByName(associated)
+
+
+def _open(postings: DataFrame, name: str) -> DataFrame:
+    return postings.select("posting", F.explode(f"{name}s").alias(name))
+
+
+def _link(tag: Column, skill: Column, match_kind: Column) -> Column:
+    return F.struct(tag.alias("tag"), skill.alias("skill"), match_kind.alias("match_kind"))
+
+
+def _with_links(postings: DataFrame, found: Column) -> DataFrame:
+    """Adds the links ``found`` to the postings that fit in a row, and takes their ends out of the running."""
+    latest = postings.withColumn("latest", F.when(F.col("in_row"), found).otherwise(F.array()))
+    remaining = {f"{name}s": F.array_except(f"{name}s", f"latest.{name}") for name in ("tag", "skill")}
+    return latest.withColumns(remaining | {"links": F.concat("links", "latest")}).drop("latest")
 
 
 def _equal(tags: DataFrame, skills: DataFrame) -> DataFrame:
@@ -89,27 +119,59 @@ def _equal(tags: DataFrame, skills: DataFrame) -> DataFrame:
     return same.withColumns({"skill": F.col("tag"), "match_kind": F.lit("same")})
 
 
-def _initials(name: str) -> Column:
-    return F.regexp_replace(folded(name), r"(\S)\S* ?", "$1")
+def _equal_in_row(postings: DataFrame) -> DataFrame:
+    same = F.array_intersect("tags", "skills")
+    return _with_links(postings, F.transform(same, lambda tag: _link(tag, tag, F.lit("same"))))
 
 
-def _skeleton(name: str) -> Column:
+def _initials(words: Column) -> Column:
+    return F.regexp_replace(words, r"(\S)\S* ?", "$1")
+
+
+def _skeleton(words: Column) -> Column:
     """Each word's first letter and next two consonants, which a contraction keeps."""
-    return F.regexp_replace(F.regexp_replace(folded(name), r"(?<=\S)[aeiouy+#]", ""), r"(\S{3})\S+", "$1")
+    return F.regexp_replace(F.regexp_replace(words, r"(?<=\S)[aeiouy+#]", ""), r"(\S{3})\S+", "$1")
+
+
+def _short_form(name: Column, match_kind: str, form: Column) -> Column:
+    return F.struct(name.alias("name"), F.lit(match_kind).alias("match_kind"), form.alias("form"))
+
+
+def _offered(skill: Column, words: Column) -> Column:
+    """Both short forms of a skill, from its folded ``words``."""
+    forms = {"initials": _initials(words), "contraction": _skeleton(words)}
+    return F.array(*[_short_form(skill, match_kind, form) for match_kind, form in forms.items()])
+
+
+def _typed(tag: Column) -> Column:
+    """A tag read as a short form. A contraction ends in a full stop."""
+    contraction = _short_form(tag, "contraction", _skeleton(folded(tag)))
+    return F.when(tag.endswith("."), contraction).otherwise(_short_form(tag, "initials", folded(tag)))
 
 
 def _abbreviated(tags: DataFrame, skills: DataFrame) -> DataFrame:
-    """Tags that abbreviate exactly one skill of their posting. A contraction ends in a full stop."""
-    forms = F.stack(F.lit(2), F.lit("initials"), _initials("skill"), F.lit("contraction"), _skeleton("skill"))
+    """Tags that abbreviate exactly one skill of their posting."""
     key = ["posting", "match_kind", "form"]
-    offered = skills.select("*", forms.alias("match_kind", "form")).groupBy(key)
-    only = offered.agg(F.min("skill").alias("skill"), F.count("*").alias("fitting")).where("fitting = 1 AND form != ''")
-    contracted = F.col("tag").endswith(".")
-    typed = {
-        "match_kind": F.when(contracted, "contraction").otherwise("initials"),
-        "form": F.when(contracted, _skeleton("tag")).otherwise(folded("tag")),
-    }
-    return tags.withColumns(typed).join(only.hint("merge"), key).drop("form", "fitting")
+    offered = skills.select("posting", F.inline(_offered(F.col("skill"), folded("skill")))).groupBy(key)
+    only = offered.agg(F.min("name").alias("skill"), F.count("*").alias("fitting")).where("fitting = 1 AND form != ''")
+    typed = tags.withColumn("typed", _typed(F.col("tag"))).select("posting", "tag", "typed.match_kind", "typed.form")
+    return typed.join(only.hint("merge"), key).drop("form", "fitting")
+
+
+def _abbreviated_in_row(postings: DataFrame) -> DataFrame:
+    def link(typed: Column) -> Column:
+        form, match_kind = typed["form"], typed["match_kind"]
+        fitting = F.filter("offered", lambda short: (short["form"] == form) & (short["match_kind"] == match_kind))
+        links = F.transform(fitting, lambda short: _link(typed["name"], short["name"], match_kind))
+        return F.when(form != "", links)
+
+    undecided = F.col("in_row") & (F.size("tags") > 0) & (F.size("skills") > 0)
+    offered = F.when(undecided, F.flatten(F.zip_with("skills", F.transform("skills", folded), _offered)))
+    # As a plain column the forms would be inlined, and worked out anew for every tag.
+    postings = postings.withColumn("offered", F.explode(F.array(offered)))
+    typed = F.transform(F.when(undecided, F.col("tags")).otherwise(F.array()), _typed)
+    only = F.filter(F.transform(typed, link), lambda links: F.size(links) == 1)
+    return _with_links(postings, F.flatten(only)).drop("offered")
 
 
 def _associated(tags: DataFrame, skills: DataFrame) -> DataFrame:
@@ -118,15 +180,15 @@ def _associated(tags: DataFrame, skills: DataFrame) -> DataFrame:
     def items(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("posting", F.struct(F.lit(name).alias("side"), F.col(name).alias("name")).alias("item"))
 
-    members = materialize(items(skills, "skill").union(items(tags, "tag")))
+    members = items(skills, "skill").union(items(tags, "tag"))
     candidates = materialize(
-        co_occurrences(members, "posting", "item", MIN_POSTINGS)
-        .where("item_a.side = 'skill' AND item_b.side = 'tag' AND 2 * pair_count > count_b")
+        co_occurrences(members, "posting", "item", MIN_POSTINGS, across=lambda item: item["side"] == "skill")
+        .where("2 * pair_count > count_b")
         .selectExpr("item_a.name AS skill", "item_b.name AS tag", "pair_count", "count_a AS skill_count")
     )
     present = lookup(tags, candidates, ["tag"]).join(skills.hint("merge"), ["posting", "skill"], "left_semi")
     closeness = [F.desc("pair_count"), "skill_count", "skill", "tag"]
-    wished = top_per_group(present, ["posting", "tag"], closeness, 1)
+    wished = top_per_group(spread(present, "posting"), ["posting", "tag"], closeness, 1)
     granted = top_per_group(wished, ["posting", "skill"], closeness, 1)
     return granted.select("posting", "tag", "skill", F.lit("context").alias("match_kind"))
 

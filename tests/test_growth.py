@@ -114,6 +114,10 @@ def test_the_glossary_is_learned_without_shuffling_a_link_with_each_tag(moved):
     assert not holding(moved("tag_glossary"), "job_link", "tag")
 
 
+def test_the_glossary_shuffles_the_lists_by_link_only_once(moved):
+    assert holding(moved("tag_glossary"), "job_link") == [{"job_link", "skill_tags", "job_skills"}]
+
+
 def test_contexts_are_shuffled_as_numbers(moved):
     contexts = holding(moved("skill_synonym_groups"), "companion")
     assert contexts and not set().union(*contexts) & {"name", "meant", "change"}

@@ -86,6 +86,17 @@ def test_co_occurrences_are_exact_with_large_baskets(spark, min_count):
     assert rows_of(co_occurrences(members, "n", "item", min_count, tile_size=6)) == expected
 
 
+@pytest.mark.parametrize("tile_size", [6, 1000])
+def test_co_occurrences_across_two_sides_are_exact(spark, tile_size):
+    rng = random.Random(0)
+    baskets = [sorted(rng.sample(range(30), size)) for size in [30, 22, 15, 15, 9, *rng.choices(range(1, 6), k=60)]]
+    items = collections.Counter(itertools.chain(*baskets))
+    pairs = collections.Counter(pair for basket in baskets for pair in itertools.combinations(basket, 2))
+    members = table_of(spark, [(n, item) for n, basket in enumerate(baskets) for item in basket], "n int, item int")
+    expected = sorted((a, b, count, items[a], items[b]) for (a, b), count in pairs.items() if count > 1 and (a + b) % 2)
+    assert rows_of(co_occurrences(members, "n", "item", 2, tile_size, across=lambda item: item % 2 == 0)) == expected
+
+
 @pytest.mark.parametrize("tile_size", [3, 1000])
 def test_frequent_itemsets_of_every_size(spark, tile_size):
     rng = random.Random(0)

@@ -1,10 +1,14 @@
 """The skills and the in-house terms here are made up for the tests."""
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from jobtide.resolution.tags import resolved_skill_tags, tag_glossary
 from jobtide.sources.datasets import read_table
 from jobtide.views import link_skills
+from jobtide.workspace import materialize
 from tests.support import assert_same_rows, frame
 
 # Each link's tags and its skill list.
@@ -54,6 +58,40 @@ def test_a_link_with_very_many_tags_and_skills_adds_no_chance_meanings(spark):
     assert_same_rows(tag_glossary(*tables(spark, POSTINGS | {"crowded": crowded})).collect(), expected)
 
 
+def test_tags_that_their_own_list_explains_are_not_stored_one_by_one(spark, monkeypatch):
+    stored = []
+
+    def counted(rows):
+        table = materialize(rows)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr("jobtide.resolution.tags.materialize", counted)
+    lists = ("Welding, CC, Tm. Sprt.", "Welding, Customer Care, Team Spirit, Rigging")
+    glossary = tag_glossary(*tables(spark, {f"link {number}": lists for number in range(50)}))
+    assert [row.posting_count for row in glossary.collect()] == [50, 50, 50]
+    assert sum(stored) == 50
+
+
+@pytest.mark.parametrize(("limit", "value"), [("resolution.tags.ROW_ITEMS", 0), ("views.BUSY_LISTS", 3)])
+def test_linking_by_joins_equals_linking_within_the_row(spark, monkeypatch, limit, value):
+    rng = random.Random(0)
+    meanings = [("CC", "Customer Care"), ("C-C", "Cost Control"), ("Cst. Cntr.", "Cost Control"), ("C.", "C++")]
+    meanings += [("C", "C"), ("Cf.", "Café"), ("Zorbl", "Welding"), ("Quux", "Rigging"), ("...", "?"), ("", " ")]
+    tags, skills = [], []
+    for _ in range(300):
+        link, drawn = f"link {rng.randrange(150)}", rng.sample(meanings, rng.randint(0, 5))
+        for side, (rows, column) in enumerate([(tags, "skill_tags"), (skills, "job_skills")]):
+            if rng.random() < 0.7:
+                rows.append({"job_link": link, column: ",".join(pair[side] for pair in drawn if rng.random() < 0.9)})
+    tags += [{"job_link": f"no list {number // 3}", "skill_tags": "Zorbl"} for number in range(300)]
+    given = frame(spark, "employer_skill_tags", tags), frame(spark, "job_skills", skills)
+    expected = tag_glossary(*given).collect()
+    assert {row.match_kind for row in expected} == {"same", "initials", "contraction", "context"}
+    monkeypatch.setattr(f"jobtide.{limit}", value)
+    assert_same_rows(tag_glossary(*given).collect(), expected)
+
+
 def test_translated_tags_turn_up_in_held_out_lists_nearly_as_often_as_plain_ones(spark, sample_data):
     tags, skills = (read_table(spark, sample_data, name) for name in ("employer_skill_tags", "job_skills"))
     held_out = F.pmod(F.xxhash64("job_link"), 5) == 0
