merged_postings: merge stored rows in one shuffle

Symptom: merged_postings shuffled about ten times the bytes it read.
Evidence: On 0.047 GB of input it wrote and read 462 MB of shuffle. Current rows were picked by link hash and link, so all of them were shuffled again to join the feed by link.
Fix: Pick current rows by the link alone (shuffle_once), so the join uses their partitions and order. Rows sorted by link also compress better.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 641 -> 703 s, shuffle 4.65 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2826 -> 2774 s, shuffle 28.21 -> 18.03 GB, spill 0.00 -> 0.00 GB, read 8.02 -> 8.02 GB, longest task 26 -> 35 s, peak JVM execution memory of a task 772 -> 738 MB; with hot keys, at 1 GB of input CPU 740 -> 648 s, shuffle 4.60 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -24,12 +24,18 @@ def live_postings(feed: DataFrame) -> DataFrame:
     return updates.groupBy("job_link").agg(*[F.expr(f"max({name}).value AS {name}") for name in POSTING_FIELDS])
 
 
-def merged_postings(postings: DataFrame, live: DataFrame, fields: Sequence[str] = POSTING_FIELDS) -> DataFrame:
+def merged_postings(
+    postings: DataFrame, live: DataFrame, fields: Sequence[str] = POSTING_FIELDS, shuffle_once: bool = False
+) -> DataFrame:
     """One row per link of either side, a live value taking precedence, with flags spelled 't' and 'f'.
 
     ``live`` has one row per link. ``origin`` is 'batch', 'live' or 'both'.
+
+    With ``shuffle_once`` the tasks that pick the current rows also join them, which saves a shuffle of all stored
+    postings. Leave it off if an aggregate follows directly, as that would share their memory.
     """
-    stored = current_postings(postings, *fields).withColumn("in_batch", F.lit(True)).alias("stored")
+    current = current_postings(postings, *fields, hashed=not shuffle_once)
+    stored = current.withColumn("in_batch", F.lit(True)).alias("stored")
     both = stored.join(live.withColumn("in_live", F.lit(True)).alias("live"), "job_link", "full")
     origin = F.when(F.col("in_live").isNull(), "batch").when(F.col("in_batch"), "both").otherwise("live")
     overlaid = both.select(
@@ -60,7 +66,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def run_merged_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one current row per posting from the batch table and the live feed together."""
     table = KeyedTable(spark, new_folder(spark, "merged_postings"), ["job_link"])
-    return table.overwrite(merged_postings(*_inputs(spark, data_dir))).read()
+    return table.overwrite(merged_postings(*_inputs(spark, data_dir), shuffle_once=True)).read()
 
 
 def run_merged_location_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,16 +21,17 @@ BUSY_LISTS = 100_000
 _LIST_WEIGHT = 4
 
 
-def _by_link(rows: DataFrame) -> GroupedData:
-    """Links all begin alike and are slow to sort, so their hash leads the key."""
-    return rows.where(non_empty("job_link")).groupBy(F.xxhash64("job_link").alias("_link_hash"), "job_link")
+def _by_link(rows: DataFrame, hashed: bool = True) -> GroupedData:
+    """Links all begin alike and are slow to sort, so by default their hash leads the key."""
+    lead = [F.xxhash64("job_link").alias("_link_hash")] if hashed else []
+    return rows.where(non_empty("job_link")).groupBy(*lead, "job_link")
 
 
-def _current_rows(postings: DataFrame, fields: Sequence[str]) -> DataFrame:
+def _current_rows(postings: DataFrame, fields: Sequence[str], hashed: bool = True) -> DataFrame:
     fields = fields or POSTING_FIELDS
     deciding = POSTING_FIELDS[: max(map(POSTING_FIELDS.index, fields)) + 1]
-    greatest = _by_link(postings).agg(F.max(F.struct(*deciding)).alias("row"))
-    return greatest.select("_link_hash", "job_link", *[f"row.{name}" for name in fields])
+    greatest = _by_link(postings, hashed).agg(F.max(F.struct(*deciding)).alias("row"))
+    return greatest.select("*", *[f"row.{name}" for name in fields]).drop("row")
 
 
 def _distinct_mentions(skills: DataFrame) -> DataFrame:
@@ -45,13 +46,16 @@ def _short_lists(skills: DataFrame) -> DataFrame:
     return skills.select("job_link", F.explode(pieces).alias("job_skills"))
 
 
-def current_postings(postings: DataFrame, *fields: str) -> DataFrame:
+def current_postings(postings: DataFrame, *fields: str, hashed: bool = True) -> DataFrame:
     """One row per non-empty link, with the given fields (all by default) of its greatest stored row.
 
     Rows compare column by column in table order, which puts the latest scan first. Columns after the last
     one asked for cannot change the answer and are not read.
+
+    Links that are not ``hashed`` are slower to sort. In return similar rows lie side by side and compress better
+    in the shuffle, and a join by link finds the result already partitioned and sorted.
     """
-    return _current_rows(postings, fields).drop("_link_hash")
+    return _current_rows(postings, fields, hashed).drop("_link_hash")
 
 
 def located(postings: DataFrame, location: str = "job_location") -> DataFrame:

@@ -12,9 +12,10 @@ from jobtide.catalog import jobs
 from jobtide.definitions import statements
 from jobtide.operators.graph import connected_components
 from jobtide.operators.joins import lookup
-from jobtide.plans import audits, companies, duplicates, engagement, feed_history, geography, skills
+from jobtide.plans import audits, companies, duplicates, engagement, feed_history, geography, merged, skills
 from jobtide.sources.datasets import read_table
 from jobtide.sources.feeds import valid_records
+from jobtide.sources.tables import KeyedTable
 from jobtide.workspace import materialize, scratch_scope, shared_root
 from tests.odd_tables import HOT_LINK
 from tests.support import assert_same_table, event, executed_plan, frame, rows_of, settings, skill_lists, sql_table
@@ -123,6 +124,24 @@ def test_postings_meet_their_skills_after_one_shuffle_each(spark, table):
     assert plan.count("Exchange") == 2 and "job_location" not in plan
 
 
+def test_stored_and_live_postings_are_merged_after_one_shuffle_each(spark, odd_data, monkeypatch):
+    plans, overwrite = [], KeyedTable.overwrite
+
+    def explained(table, rows):
+        plans.append(executed_plan(rows))
+        return overwrite(table, rows)
+
+    monkeypatch.setattr(KeyedTable, "overwrite", explained)
+    merged.run_merged_postings(spark, odd_data)
+    assert [plan.count("Exchange") for plan in plans] == [2]
+
+
+def test_merging_in_one_shuffle_changes_nothing_for_null_empty_and_repeated_rows(table):
+    postings, live = table("job_postings"), merged.live_postings(table("live_feed"))
+    for sides in [(postings, live), (postings.limit(0), live), (postings, live.limit(0))]:
+        assert_same_table(merged.merged_postings(*sides, shuffle_once=True), merged.merged_postings(*sides).toArrow())
+
+
 def test_a_message_is_parsed_once(table):
     assert executed_plan(valid_records(table("live_feed"))).count("from_json(ArrayType") == 1
 
