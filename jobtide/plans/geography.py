merged_location_stats: shuffle stored links only once

Symptom: merged_location_stats shuffled over six times the bytes it read.
Evidence: On 0.047 GB of input it wrote and read 301 MB of shuffle: 158 MB to pick the current rows, and 86 MB to move them again for the join with the feed.
Fix: Pick and join the current rows in the same tasks. To keep those tasks small, the five columns that are counted are rebalanced by location and counted apart; a hot location is split.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 368 -> 386 s, shuffle 2.91 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1332 -> 1278 s, shuffle 17.48 -> 11.25 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 772 -> 738 MB; with hot keys, at 1 GB of input CPU 361 -> 417 s, shuffle 2.81 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -29,12 +29,17 @@ def _duration_figures() -> list[Column]:
     ]
 
 
-def location_stats(postings: DataFrame, location: str = "job_location") -> DataFrame:
+def location_stats(postings: DataFrame, location: str = "job_location", rebalance: bool = False) -> DataFrame:
     """The heat map: postings, mean duration, remote postings and distinct companies per location.
 
     ``top_job_type`` is the last type in code point order; ``location_common_job_type`` gives the commonest.
+
+    ``rebalance`` is for postings that come straight from a large join. They are then counted in tasks of their own,
+    each with whole locations or a part of a large one, and take no memory from the join.
     """
     rows = located(postings, location).withColumns({"duration": duration_days(), "remote": is_remote()})
+    if rebalance:
+        rows = rows.hint("rebalance", "location_key")
     # Spark takes the maximum of a text by sorting, so the rows are first reduced by hashing, in a single scan.
     sets = [["location_key", "job_type"], ["location_key", "company"]]
     parts = rows.groupingSets(sets, "location_key", "job_type", "company").agg(

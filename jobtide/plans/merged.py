@@ -48,8 +48,8 @@ def merged_postings(
 
 def merged_location_stats(postings: DataFrame, live: DataFrame) -> DataFrame:
     """The location heat map with every stored or live posting counted once."""
-    merged = merged_postings(postings, live, ("job_location", "company", "job_type", *_DATE_FIELDS))
-    return location_stats(merged).drop(*DURATION_TOTALS)
+    merged = merged_postings(postings, live, ("job_location", "company", "job_type", *_DATE_FIELDS), shuffle_once=True)
+    return location_stats(merged, rebalance=True).drop(*DURATION_TOTALS)
 
 
 def merged_country_stats(postings: DataFrame, live: DataFrame) -> DataFrame:

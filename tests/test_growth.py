@@ -127,6 +127,12 @@ def test_duplicates_find_their_group_without_their_skills(moved):
     assert not holding(moved("duplicate_posting_groups"), "job_link", "tokens")
 
 
+def test_the_merged_heat_map_shuffles_links_once_for_each_source_and_then_only_what_it_counts(moved):
+    shuffles = moved("merged_location_stats")
+    assert len(holding(shuffles, "job_link")) == 2
+    assert holding(shuffles, "duration") == [{"location_key", "company", "job_type", "duration", "remote"}]
+
+
 def test_more_votes_make_more_tasks_to_weigh_them(spark, monkeypatch):
     entries = spark.range(400).selectExpr("id div 4 AS example", "int(id div 4 % 2) AS label", "id % 4 AS angle")
     entries = entries.selectExpr("*", "xxhash64(angle, example % 7) AS tally")

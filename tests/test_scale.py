@@ -108,6 +108,14 @@ def test_the_heat_map_scans_the_postings_once(table):
     assert plan.count("FileScan") == 1 and "job_link" not in plan
 
 
+def test_rebalancing_the_heat_map_splits_a_hot_location_and_changes_no_figure(spark, table):
+    postings = table("job_postings").repartition(6)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        stats = geography.location_stats(postings, rebalance=True)
+        assert "skewed" in executed_plan(stats)
+        assert_same_table(stats, geography.location_stats(postings).toArrow())
+
+
 def test_rankings_cut_each_group_before_the_shuffle(spark, odd_data):
     assert "5, Partial" in executed_plan(companies.run_top_companies_per_level(spark, odd_data))
 
