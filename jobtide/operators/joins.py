top_skills_by_location: count skills at their location

Symptom: top_skills_by_location shuffled almost five times the bytes it read.
Evidence: On 0.06 GB of input it wrote and read 285 MB of shuffle. Partial counts hardly combined: 2.9 million location and skill rows took 89 MB, and ranking them 18 MB more.
Fix: Send each posting's skills to its location as one text, and count and rank them there. Large locations are cut into portions and added up; their list is broadcast, and its length is bounded by the number of tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 420 -> 484 s, shuffle 2.60 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.70 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 319 -> 294 MB; at 6 GB of input CPU 1334 -> 1316 s, shuffle 15.74 -> 10.62 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 4.17 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 537 -> 705 MB; with hot keys, at 1 GB of input CPU 371 -> 440 s, shuffle 2.48 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.69 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 285 -> 294 MB.

@@ -46,6 +46,15 @@ def portioned(rows: DataFrame, groups: int, *by: Column | str) -> DataFrame:
     return rows.repartition(max(shuffle_partitions(rows.sparkSession), math.ceil(groups / GROUPS_PER_TASK)), *by)
 
 
+def large_keys(rows: DataFrame, key: str, shares: int) -> DataFrame:
+    """The keys with more than one of so many equal ``shares`` of the rows, and the number of ``portions`` each fills.
+
+    There are fewer than ``shares`` of them however large the table is, so they can be broadcast.
+    """
+    portions = F.ceil(F.col("count") * shares / rows.select(F.count("*")).scalar())
+    return rows.groupBy(key).count().select(key, portions.alias("portions")).where(F.col("portions") > 1)
+
+
 def repeated(rows: DataFrame, times: Column, index: str, run_length: int = 10_000) -> DataFrame:
     """Each row ``times`` times, at least once, numbered from 0 in ``index``. Many tasks share a long run."""
     runs = rows.withColumn("_from", F.explode(F.sequence(F.lit(0), times - 1, F.lit(run_length))))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.postings import text_date
-from jobtide.operators.joins import lookup
+from jobtide.functions.text import non_empty
+from jobtide.operators.joins import large_keys, lookup, shuffle_partitions
 from jobtide.operators.ranking import top_per_group
 from jobtide.plans.results import store_result
 from jobtide.sources.datasets import read_table
@@ -92,15 +93,47 @@ def distinctive_skills_by_level(
     )
 
 
+def _counts_by_portion(postings: DataFrame, skills: DataFrame) -> DataFrame:
+    """The ``posting_count`` per location, ``portion`` and skill. The portion is null where a location is whole.
+
+    Few pairs of a location and a skill repeat within a task of the join, so each posting's skills are sent to its
+    location as one text and counted there. Large locations are cut into portions by posting.
+    """
+    # A task both counts and ranks, so it gets half a usual partition. Four portions to a task keep the tasks even.
+    tasks = 2 * shuffle_partitions(postings.sparkSession)
+    parts = located(posting_skill_parts(postings, skills, "job_location"))
+    # The stored rows and the further parts of busy links bound a location's size without running the join.
+    sized = located(postings).select("location_key").union(parts.where("NOT opens").select("location_key"))
+    # The least skill tells a busy link's parts apart and, unlike the order of the skills, survives a task's retry.
+    portion = F.pmod(F.xxhash64("job_link", F.array_min("skills")), "portions")
+    return (
+        parts.join(F.broadcast(large_keys(sized, "location_key", 4 * tasks)), "location_key", "left")
+        .select("location_key", portion.alias("portion"), F.array_join("skills", ",").alias("job_skills"))
+        .repartition(tasks, "location_key", "portion")
+        .select("location_key", "portion", listed_items())
+        .where(non_empty("skill"))
+        .groupBy("location_key", "portion", "skill")
+        .agg(F.count("*").alias("posting_count"))
+    )
+
+
 def top_skills_by_location(postings: DataFrame, skills: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` skills that most postings of each location ask for."""
+    """The ``k`` skills that most postings of each location ask for.
+
+    A whole location passes on only its best ``k`` counts, and a portion all of them, to be added up.
+    """
+    order = [F.desc("posting_count"), "skill"]
+    place = F.row_number().over(Window.partitionBy("location_key", "portion").orderBy(*order))
     counts = (
-        located(posting_skill_parts(postings, skills, "job_location"))
-        .select("location_key", F.explode("skills").alias("skill"))
+        _counts_by_portion(postings, skills)
+        .withColumn("place", place)
+        .where((F.col("place") <= k) | F.col("portion").isNotNull())
+        # A partial sum would find next to nothing to add up, and only take memory.
+        .repartition("location_key", "skill")
         .groupBy("location_key", "skill")
-        .agg(F.count("*").alias("posting_count"))
+        .agg(F.sum("posting_count").alias("posting_count"))
     )
-    return top_per_group(counts, ["location_key"], [F.desc("posting_count"), "skill"], k, "skill_rank")
+    return top_per_group(counts, ["location_key"], order, k, "skill_rank")
 
 
 def skill_demand_by_year(postings: DataFrame, skills: DataFrame) -> DataFrame:

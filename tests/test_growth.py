@@ -133,6 +133,18 @@ def test_the_merged_heat_map_shuffles_links_once_for_each_source_and_then_only_w
     assert holding(shuffles, "duration") == [{"location_key", "company", "job_type", "duration", "remote"}]
 
 
+def test_skills_travel_to_their_location_as_whole_lists(moved):
+    assert holding(moved("top_skills_by_location"), "portion") == [{"location_key", "portion", "job_skills"}]
+
+
+@pytest.mark.parametrize("rows", [100, 100_000])
+def test_more_rows_make_no_more_large_keys(spark, rows):
+    keys = spark.range(rows).selectExpr("CASE WHEN id % 2 = 0 THEN -1 WHEN id % 10 = 1 THEN -2 ELSE id END AS key")
+    assert rows_of(joins.large_keys(keys, "key", 10)) == [(-1, 5)]
+    assert rows_of(joins.large_keys(keys, "key", 15)) == [(-2, 2), (-1, 8)]
+    assert rows_of(joins.large_keys(keys.where("key < -2"), "key", 10)) == []
+
+
 def test_more_votes_make_more_tasks_to_weigh_them(spark, monkeypatch):
     entries = spark.range(400).selectExpr("id div 4 AS example", "int(id div 4 % 2) AS label", "id % 4 AS angle")
     entries = entries.selectExpr("*", "xxhash64(angle, example % 7) AS tally")

@@ -18,7 +18,17 @@ from jobtide.sources.feeds import valid_records
 from jobtide.sources.tables import KeyedTable
 from jobtide.workspace import materialize, scratch_scope, shared_root
 from tests.odd_tables import HOT_LINK
-from tests.support import assert_same_table, event, executed_plan, frame, rows_of, settings, skill_lists, sql_table
+from tests.support import (
+    assert_same_table,
+    event,
+    executed_plan,
+    frame,
+    rows_of,
+    settings,
+    skill_lists,
+    sql_table,
+    write_tables,
+)
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -54,6 +64,27 @@ def test_cutting_up_the_skills_of_a_busy_link_changes_no_count(spark, odd_data,
     assert_same_table(jobs()[name](spark, odd_data), sql_table(odd_data, statements()[name]))
 
 
+@pytest.mark.parametrize("hot", ["location", "link"])
+def test_a_hot_location_or_link_is_counted_in_portions_and_ranked_as_a_whole(spark, tmp_path, monkeypatch, hot):
+    monkeypatch.setattr(views, "BUSY_LISTS", 20)
+    links = [f"link-{number}" if hot == "location" else "placeholder" for number in range(400)]
+    lists = [(link, f"Skill {number}, skill {number},") for number, link in enumerate(links)]
+    # Among many links this skill leads the location, though it comes last in both of its portions.
+    lists += [(links[0], "zoology"), (links[1], "zoology")]
+    lists += [("small", "a,b,c,d,e,f,\t"), ("small", None), ("bare", " , "), ("nowhere", "a"), ("", "a"), (None, "a")]
+    places = [*dict.fromkeys(links, "Aby").items(), ("small", "Ely"), ("small", "Ely"), ("bare", "Ely")]
+    places += [("nowhere", None), ("nowhere", " "), ("", "Ely"), (None, "Ely")]
+    data_dir = write_tables(
+        tmp_path,
+        job_postings=[{"job_link": link, "job_location": place} for link, place in places],
+        job_skills=[{"job_link": link, "job_skills": written} for link, written in lists],
+    )
+    counts = skills._counts_by_portion(*skills._inputs(spark, data_dir))
+    assert max(size for _, size in rows_of(counts.groupBy("portion").sum("posting_count"))) < 40
+    expected = sql_table(data_dir, statements()["top_skills_by_location"])
+    assert_same_table(skills.run_top_skills_by_location(spark, data_dir), expected)
+
+
 def test_a_busy_link_is_set_aside_only_if_no_other_has_about_as_many_skills(spark, monkeypatch):
     monkeypatch.setattr(views, "BUSY_LISTS", 10)
     busy = {"placeholder": 500, "twin": 100, "other twin": 100, "larger": 50, "smaller": 16}
