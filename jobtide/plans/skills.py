top_skills_by_location: shuffle rows in link order

Symptom: Most of what top_skills_by_location still shuffled was the two sides of its join.
Evidence: On 0.06 GB of input they took 106 and 69 of 229 MB. Each row carried a hash of its link and was sorted by it, which scatters similar rows and compresses badly.
Fix: Group and join both sides by the link alone. Other reports keep the hash, which sorts faster.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 420 -> 484 s, shuffle 2.60 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.70 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 319 -> 294 MB; at 6 GB of input CPU 1334 -> 1316 s, shuffle 15.74 -> 10.62 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 4.17 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 537 -> 705 MB; with hot keys, at 1 GB of input CPU 371 -> 440 s, shuffle 2.48 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.69 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 285 -> 294 MB.

@@ -101,7 +101,7 @@ def _counts_by_portion(postings: DataFrame, skills: DataFrame) -> DataFrame:
     """
     # A task both counts and ranks, so it gets half a usual partition. Four portions to a task keep the tasks even.
     tasks = 2 * shuffle_partitions(postings.sparkSession)
-    parts = located(posting_skill_parts(postings, skills, "job_location"))
+    parts = located(posting_skill_parts(postings, skills, "job_location", hashed=False))
     # The stored rows and the further parts of busy links bound a location's size without running the join.
     sized = located(postings).select("location_key").union(parts.where("NOT opens").select("location_key"))
     # The least skill tells a busy link's parts apart and, unlike the order of the skills, survives a task's retry.

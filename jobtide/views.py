@@ -34,10 +34,11 @@ def _current_rows(postings: DataFrame, fields: Sequence[str], hashed: bool = Tru
     return greatest.select("*", *[f"row.{name}" for name in fields]).drop("row")
 
 
-def _distinct_mentions(skills: DataFrame) -> DataFrame:
+def _distinct_mentions(skills: DataFrame, hashed: bool = True) -> DataFrame:
     """Lists are shuffled as they are written and split afterwards, so a link travels once and not with every item."""
     written = F.array_join(F.collect_set("job_skills"), ",")
-    return _by_link(skills.where(F.col("job_skills").rlike("[^ ,]"))).agg(distinct_skills(written).alias("skills"))
+    lists = skills.where(F.col("job_skills").rlike("[^ ,]"))
+    return _by_link(lists, hashed).agg(distinct_skills(written).alias("skills"))
 
 
 def _short_lists(skills: DataFrame) -> DataFrame:
@@ -100,8 +101,8 @@ def skilled_postings(postings: DataFrame, skills: DataFrame, *fields: str, how:
     return _current_rows(postings, fields).join(sets, ["_link_hash", "job_link"], how).drop("_link_hash")
 
 
-def _whole_and_cut(skills: DataFrame, busy: Column) -> tuple[DataFrame, DataFrame]:
-    whole = _distinct_mentions(skills.where(~busy)).withColumn("opens", F.lit(True))
+def _whole_and_cut(skills: DataFrame, busy: Column, hashed: bool = True) -> tuple[DataFrame, DataFrame]:
+    whole = _distinct_mentions(skills.where(~busy), hashed).withColumn("opens", F.lit(True))
     pieces = F.explode(F.array(F.array(), F.array("skill"))).alias("skills")
     cut = skill_mentions(skills.where(busy & non_empty("job_link"))).select("job_link", pieces).distinct()
     return whole, cut.withColumn("opens", F.size("skills") == 0)
@@ -153,11 +154,12 @@ def tagged_skill_parts(tags: DataFrame, skills: DataFrame) -> DataFrame:
     return parts
 
 
-def posting_skill_parts(postings: DataFrame, skills: DataFrame, *fields: str) -> DataFrame:
-    """The ``skill_parts`` of the ``current_postings``, with their fields."""
+def posting_skill_parts(postings: DataFrame, skills: DataFrame, *fields: str, hashed: bool = True) -> DataFrame:
+    """The ``skill_parts`` of the ``current_postings``, with their fields. ``hashed`` means the same as there."""
     busy = _busy_links(skills)
-    whole, cut = _whole_and_cut(skills, busy)
-    usual = _current_rows(postings, fields).join(whole, ["_link_hash", "job_link"]).drop("_link_hash")
+    whole, cut = _whole_and_cut(skills, busy, hashed)
+    key = ["_link_hash", "job_link"] if hashed else ["job_link"]
+    usual = _current_rows(postings, fields, hashed).join(whole, key).drop("_link_hash")
     return usual.unionByName(lookup(cut, current_postings(postings.where(busy), *fields), ["job_link"]))
 
 

@@ -137,6 +137,11 @@ def test_skills_travel_to_their_location_as_whole_lists(moved):
     assert holding(moved("top_skills_by_location"), "portion") == [{"location_key", "portion", "job_skills"}]
 
 
+def test_locations_meet_their_skills_after_one_shuffle_each_without_a_hash_of_the_link(moved):
+    shuffles = holding(moved("top_skills_by_location"), "job_link")
+    assert [len(columns) for columns in shuffles] == [2, 2]
+
+
 @pytest.mark.parametrize("rows", [100, 100_000])
 def test_more_rows_make_no_more_large_keys(spark, rows):
     keys = spark.range(rows).selectExpr("CASE WHEN id % 2 = 0 THEN -1 WHEN id % 10 = 1 THEN -2 ELSE id END AS key")
